@@ -1,0 +1,38 @@
+"""Rehearse recovery from the worst moment to fail: after publishing and before archiving."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from tillworks.jobs.batches import Batch, Run, Step
+from tillworks.jobs.workflow import Workflow
+from tillworks.storage.warehouse import Warehouse
+
+
+class PlannedStop(RuntimeError):
+    """Ends a run on purpose."""
+
+
+def run_with_restart(
+    warehouse: Warehouse, objects: DataFrame, runs: Sequence[Run], steps: Sequence[Step], stop_open_run: int
+) -> bool:
+    """Carry out the runs, breaking off the n-th one whose gate opens once its steps are done.
+
+    A second workflow, which knows only the warehouse's folder, then finishes the work. Its tables
+    should equal those of an undisturbed workflow. Returns whether there was such a run to stop.
+    """
+    open_runs = count(1)
+
+    def stop(_: Warehouse, batch: Batch) -> None:
+        if next(open_runs) == stop_open_run:
+            raise PlannedStop(f"Run {batch.number} was stopped before archiving")
+
+    try:
+        Workflow(warehouse, [*steps, stop]).catch_up(objects, runs)
+    except PlannedStop:
+        Workflow(Warehouse(warehouse.spark, warehouse.root, warehouse.id_type), steps).catch_up(objects, runs)
+        return True
+    return False
