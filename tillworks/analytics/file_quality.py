@@ -18,15 +18,14 @@ from tillworks.storage.scratch import materialize
 NUMERIC_TYPES = ("int", "bigint", "double")
 
 
-def _narrowest_type(value: Column) -> Column:
+def _narrowest_type(value: str) -> Column:
     """The position in ``NUMERIC_TYPES`` of the first type that fits; past its end for other text."""
     fitting = [F.when(convert(value, kind).isNotNull(), rank) for rank, kind in enumerate(NUMERIC_TYPES)]
-    return F.when(value.isNotNull(), F.coalesce(*fitting, F.lit(len(NUMERIC_TYPES))))
+    return F.when(F.isnotnull(value), F.coalesce(*fitting, F.lit(len(NUMERIC_TYPES))))
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:
     """Per dataset, delivery and column, the narrowest type that fits every value. One odd value decides."""
-    value = F.col("value")
     cells = (
         lines.selectExpr(
             "dataset",
@@ -35,14 +34,14 @@ def inferred_types(lines: DataFrame) -> DataFrame:
             """inline(transform(array_distinct(header), name -> struct(
                    name AS column_name, get(fields, int(array_position(header, name) - 1)) AS field)))""",
         )
-        .withColumn("value", value_of(F.col("field")))
+        .withColumn("value", value_of("field"))
     )
-    numeric_type = F.get(F.lit(list(NUMERIC_TYPES)), F.max(_narrowest_type(value)))
-    only_times = (F.count(convert(value, "timestamp")) == F.count(value)) & (F.count(value) > 0)
+    numeric_type = F.get(F.lit(list(NUMERIC_TYPES)), F.max(_narrowest_type("value")))
+    only_times = (F.count(convert("value", "timestamp")) == F.count("value")) & (F.count("value") > 0)
     return cells.groupBy("dataset", "batch_no", "column_name").agg(
         # Every file has exactly one row numbered 0 or 1.
         F.count_if(F.col("row_no") <= 1).alias("files"),
-        F.count(value).alias("value_count"),
+        F.count("value").alias("value_count"),
         F.coalesce(numeric_type, F.when(only_times, "timestamp"), F.lit("string")).alias("inferred_type"),
     )
 
@@ -52,13 +51,12 @@ def column_profile(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
 
     Cells are first folded by their text, which gives the distinct count and converts each text once.
     """
-    kinds = {(dataset.name, name): dataset.types()[name] for dataset in datasets for name in dataset.required}
 
     def cells_of(dataset: Dataset) -> Column:
         cells = (
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.lit(kinds[dataset.name, name]).alias("kind"),
+                F.lit(dataset.types()[name]).alias("kind"),
                 F.array_contains("header", name).alias("in_header"),
                 field_named(name).alias("text"),
             )
@@ -67,7 +65,8 @@ def column_profile(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
         return F.when(F.col("fields").isNotNull() & (F.col("dataset") == dataset.name), F.array(*cells))
 
     text, rows = F.col("text"), F.col("count")
-    valid = F.coalesce(*(F.when(F.col("kind") == k, convert(text, k).isNotNull()) for k in sorted(set(kinds.values()))))
+    kinds = sorted({kind for dataset in datasets for kind in dataset.types().values()})
+    valid = F.coalesce(*(F.when(F.col("kind") == kind, convert("text", kind).isNotNull()) for kind in kinds))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
@@ -94,7 +93,7 @@ def header_drift(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
     """Every well-formed header line that senders used, how it departs from the dataset and when it was seen."""
     known = names_by_dataset(datasets, lambda dataset: dataset.columns)
     return (
-        files.withColumn("lines", split_lines(F.col("body")))
+        files.withColumn("lines", split_lines("body"))
         .groupBy("dataset", F.get("lines", 0).alias("first_line"))
         .agg(
             # Taken from an aggregate, so that the filter below runs per layout and not per file.
@@ -104,7 +103,7 @@ def header_drift(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
             F.min("batch_no").alias("first_batch_no"),
             F.max("batch_no").alias("last_batch_no"),
         )
-        .withColumn("header", split_fields(F.col("header_line")))
+        .withColumn("header", split_fields("header_line"))
         .where(F.col("header").isNotNull())
         .select(
             "dataset",
@@ -125,7 +124,7 @@ def resent_files(files: DataFrame) -> DataFrame:
     Files are compared by the SHA-256 of their lines, so their text is read once and never shuffled.
     """
     fingerprints = materialize(
-        files.withColumn("lines", split_lines(F.col("body"))).select(
+        files.withColumn("lines", split_lines("body")).select(
             *FILE_KEY,
             "dataset",
             "landed_at",

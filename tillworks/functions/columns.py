@@ -13,9 +13,14 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_texts(values: Iterable[str]) -> str:
+    """The values as SQL string literals, separated by commas."""
+    return ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A literal ``array<string>``, typed even when it is empty."""
-    return F.lit(list(values)).cast("array<string>")
+    return F.expr(f"CAST(array({sql_texts(values)}) AS array<string>)")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

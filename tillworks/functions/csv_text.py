@@ -3,6 +3,9 @@
 Spark's CSV reader repairs broken quotes and accepts many spellings of a number or a time. A
 validator has to notice those, so lines are split and values are checked with explicit patterns.
 No field spans lines and nothing is trimmed.
+
+The functions take column names. They are written as SQL, which Spark builds in one call where the
+equivalent chain of Column methods would take hundreds in every run.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import sql_texts
+
 # Field values that mean "no value", besides the empty field.
 NULL_WORDS = (
     "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
@@ -18,58 +23,50 @@ NULL_WORDS = (
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# The quantifiers are possessive, so that a long field costs neither stack nor backtracking.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
-INTEGER = r"\A-?[0-9]+\z"
-NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
-TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?Z?\z"
+# A quoted or a bare field. The quantifiers are possessive, so a long field costs neither stack nor backtracking.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
+INTEGER = r"-?[0-9]+"
+NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
+TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?Z?"
 
-def without_byte_order_mark(text: Column) -> Column:
-    """Drop one leading byte-order mark."""
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
-
-def split_lines(body: Column) -> Column:
+def split_lines(body: str) -> Column:
     """A file's non-empty lines, without byte-order mark and without their LF or CRLF endings."""
-    text = F.replace(without_byte_order_mark(body), F.lit("\r\n"), F.lit("\n"))
-    return F.array_remove(F.split(text, "\n"), "")
+    text = f"IF(startswith({body}, '{BYTE_ORDER_MARK}'), substr({body}, 2), {body})"
+    return F.expr(f"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """A line's fields, unquoted; null if its quotes are broken. Lines without quotes take a plain split."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_FORMED_LINE), F.transform(written, _unquote)
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.expr(rf"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {line} RLIKE r'\A{FIELD}(?:,{FIELD})*+\z' THEN transform(
+                 regexp_extract_all(',' || {line}, r',({FIELD})'),
+                 field -> IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
+        END""")
 
 
-def value_of(field: Column) -> Column:
+def value_of(field: str) -> Column:
     """A field's text, or null if it is empty or a null word."""
-    return F.when(~field.isin("", *NULL_WORDS), field)
+    return F.expr(f"IF({field} IN ({sql_texts(['', *NULL_WORDS])}), NULL, {field})")
 
 
-def field_named(name: Column | str, header: Column | str = "header", fields: Column | str = "fields") -> Column:
-    """The value under the first header field called ``name``; null if the header or the line lacks it."""
-    return value_of(F.get(fields, (F.array_position(header, name) - 1).cast("int")))
+def field_named(name: str) -> Column:
+    """The value in ``fields`` under the first ``header`` entry called ``name``; null if either lacks it."""
+    return value_of(f"get(fields, int(array_position(header, {sql_texts([name])}) - 1))")
 
 
-def convert(text: Column, sql_type: str) -> Column:
+def convert(text: str, sql_type: str) -> Column:
     """Convert text to a column's type. Any other spelling, or a value beyond the type, gives null."""
     if sql_type == "string":
-        return text
+        return F.expr(text)
     if sql_type == "timestamp":
-        in_utc = F.concat(F.rtrim(text, F.lit("Z")), F.lit("Z"))
-        return F.when(text.rlike(TIMESTAMP), in_utc.try_cast(sql_type))
-    if sql_type in ("int", "bigint"):
-        return F.when(text.rlike(INTEGER), text.try_cast(sql_type))
-    if sql_type == "double" or sql_type.startswith("decimal"):
-        return F.when(text.rlike(NUMBER), text.try_cast(sql_type))
-    raise ValueError(f"CSV fields cannot be converted to {sql_type}")
+        form, castable = TIMESTAMP, f"trim(TRAILING 'Z' FROM {text}) || 'Z'"
+    elif sql_type in ("int", "bigint"):
+        form, castable = INTEGER, text
+    elif sql_type == "double" or sql_type.startswith("decimal"):
+        form, castable = NUMBER, text
+    else:
+        raise ValueError(f"CSV fields cannot be converted to {sql_type}")
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{form}\z' THEN try_cast({castable} AS {sql_type}) END")

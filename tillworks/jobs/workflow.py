@@ -57,7 +57,7 @@ class Workflow:
         """Carry out or finish one run, and say whether its gate opened."""
         self._refuse_unless_next(run)
         with self._alert_on_error(run, "validator_error"):
-            files = self._files_present(objects, run)
+            files = self._open_deliveries(objects, run)
             self._validate(files, run)
             gate_open, delivered = self._read_report(run)
         if gate_open:
@@ -88,15 +88,15 @@ class Workflow:
         if unfinished:
             raise RuntimeError(f"Run {min(unfinished)} has not finished; repeat it before run {run.batch_no}")
 
-    def _files_present(self, objects: DataFrame, run: Run) -> DataFrame:
-        """The run's files. The listing is checked first, so that finished deliveries are not read again."""
+    def _open_deliveries(self, objects: DataFrame, run: Run) -> DataFrame:
+        """The files from the oldest delivery that has an unmoved one. Of earlier ones only the listing is read."""
         landed = data_files(objects, self._datasets).where(f"batch_no <= {run.batch_no}")
-        present = self.intake.unmoved(landed, before=run.batch_no)
-        oldest = present.selectExpr("min(batch_no)").first()[0]
-        return present.where(F.col("batch_no") >= F.lit(oldest))
+        oldest = self.intake.unmoved(landed, before=run.batch_no).selectExpr("min(batch_no)").first()[0]
+        return landed.where("false" if oldest is None else f"batch_no >= {oldest}")
 
     def _validate(self, files: DataFrame, run: Run) -> None:
-        verdicts = self.intake.judge(files, run.batch_no).withColumn("batch_no", F.lit(run.batch_no))
+        present = self.intake.unmoved(files, before=run.batch_no)
+        verdicts = self.intake.judge(present, run.batch_no).withColumn("batch_no", F.lit(run.batch_no))
         stored = [d.name for d in self._datasets if self.intake.loaded(d.name).versions(before=run.batch_no)]
         this_run = self._row_for(run).withColumn("stored", text_array(stored))
         run_together(

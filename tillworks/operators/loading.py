@@ -27,6 +27,6 @@ def typed_rows(lines: DataFrame, dataset: Dataset, id_type: str = "string") -> D
     return (
         lines.where((F.col("dataset") == dataset.name) & F.expr("row_no > 0"))
         .select(*origin, *(field_named(name).alias(f"{name}_text") for name in types))
-        .withColumns({name: convert(F.col(f"{name}_text"), kind) for name, kind in types.items()})
+        .withColumns({name: convert(f"{name}_text", kind) for name, kind in types.items()})
         .selectExpr(*origin, *types, f"{' + '.join(['0', *failures])} AS bad_values")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, Dataset
-from tillworks.functions.columns import names_where, text_array
+from tillworks.functions.columns import names_where, sql_texts
 from tillworks.functions.csv_text import field_named, split_fields
 from tillworks.sources.landing import FILE_KEY
 
@@ -22,7 +22,8 @@ MALFORMED = "row_no > 0 AND fields IS NULL"
 
 def names_by_dataset(datasets: Sequence[Dataset], names_of: Callable[[Dataset], Iterable[str]]) -> Column:
     """A sorted array of column names, chosen by the row's ``dataset``."""
-    return F.coalesce(*(F.when(F.col("dataset") == d.name, text_array(sorted(names_of(d)))) for d in datasets))
+    choices = (f"WHEN '{dataset.name}' THEN array({sql_texts(sorted(names_of(dataset)))})" for dataset in datasets)
+    return F.expr(f"CASE dataset {' '.join(choices)} END")
 
 
 def missing_columns(datasets: Sequence[Dataset] = DATASETS) -> Column:
@@ -34,9 +35,9 @@ def _null_checks(datasets: Sequence[Dataset]) -> dict[str, Column]:
     """For each not-null column, by name: whether it is in this line's header and null in the line."""
     checks = {}
     for name in sorted({name for dataset in datasets for name in dataset.not_null}):
-        applies = F.col("dataset").isin([dataset.name for dataset in datasets if name in dataset.not_null])
-        present = F.col("fields").isNotNull() & F.array_contains("header", name)
-        checks[name] = applies & present & field_named(name).isNull()
+        applies_to = sql_texts(dataset.name for dataset in datasets if name in dataset.not_null)
+        checked = F.expr(f"dataset IN ({applies_to}) AND fields IS NOT NULL AND array_contains(header, '{name}')")
+        checks[name] = checked & F.isnull(field_named(name))
     return checks
 
 
@@ -57,22 +58,22 @@ def file_findings(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> D
 
     Lines of a dataset that has no rules fail the job, since no verdict on them would mean anything.
     """
-    has_rules = F.col("dataset").isin([dataset.name for dataset in datasets])
-    refusal = F.expr("raise_error(concat('No rules for dataset ', dataset))")
+    has_rules = f"dataset IN ({sql_texts(dataset.name for dataset in datasets)})"
     checks = _null_checks(datasets)
     flags = {name: f"null_{position}" for position, name in enumerate(checks)}
     bad = " OR ".join([f"({MALFORMED})", *flags.values()])
+    violated = ", ".join(f"IF(bool_or({flag}), '{name}', NULL)" for name, flag in flags.items())
     return (
         lines.withColumns({flags[name]: check for name, check in checks.items()})
         .groupBy(*FILE_KEY, "dataset", "header_line")
         .agg(
-            F.when(has_rules, F.expr("count_if(row_no > 0)")).otherwise(refusal).alias("data_rows"),
+            F.expr(f"IF({has_rules}, count_if(row_no > 0), raise_error('No rules for ' || dataset)) AS data_rows"),
             F.expr(f"count_if({MALFORMED}) AS malformed_rows"),
             F.expr(f"count_if({bad}) AS bad_rows"),
             F.expr(f"min(CASE WHEN {bad} THEN row_no END) AS first_bad_row"),
-            names_where({name: F.bool_or(flag) for name, flag in flags.items()}).alias("null_violations"),
+            F.expr(f"array_compact(CAST(array({violated}) AS array<string>)) AS null_violations"),
         )
-        .withColumn("header", split_fields(F.col("header_line")))
+        .withColumn("header", split_fields("header_line"))
         .withColumn("missing_cols", missing_columns(datasets))
         .selectExpr("*", "array_size(missing_cols) <=> 0 AS header_ok")
     )

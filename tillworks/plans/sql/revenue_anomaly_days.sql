@@ -1,5 +1,5 @@
 WITH daily AS (
-    SELECT category, day, sum(sale_price) AS amount FROM sold_items
+    SELECT category, day, coalesce(sum(sale_price), 0) AS amount FROM sold_items
     WHERE day IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
 judged AS (
     SELECT a.category, a.day + 7 AS order_date, coalesce(t.amount, 0)::DECIMAL(18,2) AS revenue,

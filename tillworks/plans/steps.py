@@ -171,7 +171,7 @@ def rounded_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Every way in which the item files spell a price, and the cents that it is read as."""
     lines = file_lines(Shop(spark, folder).files.where(F.col("dataset") == ITEMS.name))
     spellings = lines.select(field_named("sale_price").alias("text")).distinct()
-    return spellings.withColumn("sale_price", convert(F.col("text"), MONEY)).dropna(subset="text")
+    return spellings.withColumn("sale_price", convert("text", MONEY)).dropna(subset="text")
 
 
 def items_by_product_row(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,4 +129,4 @@ def folder_lines(spark: SparkSession, root: str, datasets: Sequence[Dataset] = D
         .selectExpr(*FILE_KEY, "dataset", "0L AS row_no")
     )
     lines = rows.unionByName(blank_files, allowMissingColumns=True)
-    return with_fields(lines.withColumn("header", split_fields(F.col("header_line"))))
+    return with_fields(lines.withColumn("header", split_fields("header_line")))

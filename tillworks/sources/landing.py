@@ -64,11 +64,11 @@ def file_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
     cut = f"""transform(sequence(2, greatest(size(lines), 2), {lines_per_block}),
                         start -> slice(lines, start, {lines_per_block}))"""
     blocks = (
-        files.select(*file_columns, split_lines(F.col("body")).alias("lines"))
+        files.select(*file_columns, split_lines("body").alias("lines"))
         .withColumn("header_line", F.get("lines", 0))
         .selectExpr(*file_columns, "header_line", f"posexplode_outer({cut}) AS (block_no, block)")
         .repartition(*FILE_KEY, "block_no")
-        .withColumn("header", split_fields(F.col("header_line")))
+        .withColumn("header", split_fields("header_line"))
     )
     header_columns = [*file_columns, "header_line", "header"]
     numbered = blocks.selectExpr(*header_columns, "block_no", "posexplode_outer(block) AS (position, line)").selectExpr(
@@ -79,6 +79,6 @@ def file_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
 
 def with_fields(numbered_lines: DataFrame) -> DataFrame:
     """Add ``fields``: null if the line has broken quotes, outgrows its header or has no sound header."""
-    return numbered_lines.withColumn("fields", split_fields(F.col("line"))).withColumn(
+    return numbered_lines.withColumn("fields", split_fields("line")).withColumn(
         "fields", F.expr("CASE WHEN array_size(fields) <= array_size(header) THEN fields END")
     )

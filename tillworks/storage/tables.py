@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +35,11 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """What logs and snapshots share: writing, listing and reading versions."""
@@ -44,10 +50,6 @@ class VersionedTable:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
-
     def versions(self, before: int | None = None) -> dict[int, str]:
         """The folder of each complete version, in ascending order."""
         found = {}
@@ -71,8 +73,7 @@ class VersionedTable:
 
     def _save(self, rows: DataFrame, version: int, revision: int) -> None:
         (
-            rows.selectExpr(*self.columns)
-            .to(StructType.fromDDL(self.schema))
+            rows.to(_parsed(self.schema))
             .write.format(self.file_format)
             .options(**FORMAT_OPTIONS[self.file_format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -85,7 +86,7 @@ class VersionedTable:
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        return reader.schema(self.schema).option("basePath", self.path).load(folders).selectExpr(*self.columns)
+        return reader.schema(self.schema).option("basePath", self.path).load(folders).to(_parsed(self.schema))
 
 
 class LogTable(VersionedTable):
