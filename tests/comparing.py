@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from tillworks.sources.shop import TABLE_SCHEMAS
 
 
-def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the shop's tables as views."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
+def sql_result(sql: str, folder: str) -> pa.Table:
+    """Run a statement in an in-process DuckDB that has the folder's tables as views."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in TABLE_SCHEMAS:
+            path = Path(folder) / f"{name}.parquet"
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        return connection.sql(sql).to_arrow_table()
 
 
 def _type_name(kind: pa.DataType) -> str:
@@ -55,11 +55,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(math.isclose(left, right, rel_tol=1e-9) for left, right in pairs), name
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    with open_duckdb(folder) as connection:
-        assert_same_table(actual.toArrow(), connection.sql(sql).to_arrow_table())
-
-
 def row_set(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset of tuples."""
     return Counter(_rows((rows.select(*columns) if columns else rows).toArrow()))

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from tillworks.concurrency import run_together
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS, Dataset
 from tillworks.functions.dates import event_id
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
+RUN_SCHEMA = "batch_no bigint, event_id string"
+
 
 @dataclass(frozen=True, order=True)
 class Run:
@@ -25,6 +28,10 @@ class Run:
         if not self.event_id or not self.event_id.strip():
             raise ValueError("A run cannot start without an event id")
 
+    def __iter__(self) -> Iterator[int | str]:
+        """The run as a row of ``RUN_SCHEMA``."""
+        return iter((self.batch_no, self.event_id))
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -62,8 +69,12 @@ def past_batches(**tables: DataFrame) -> Iterator[Batch]:
 
     Each table is laid out by batch once, so that the batches together read it once more, not once each.
     """
-    laid_out = {name: materialize(table, "batch_no") for name, table in tables.items()}
-    delivered = {name: set(batch_numbers(table)) for name, table in laid_out.items()}
-    for number in sorted(set().union(*delivered.values())):
-        present = [name for name in tables if number in delivered[name]]
-        yield Batch(number, **{name: laid_out[name].where(f"batch_no = {number}") for name in present})
+
+    def lay_out(table: DataFrame) -> dict[int, DataFrame]:
+        by_batch = materialize(table, "batch_no")
+        return {number: by_batch.where(f"batch_no = {number}") for number in batch_numbers(by_batch)}
+
+    spark = next(iter(tables.values())).sparkSession
+    parts = dict(zip(tables, run_together(spark, *(partial(lay_out, rows) for rows in tables.values())), strict=True))
+    for number in sorted(set().union(*parts.values())):
+        yield Batch(number, **{name: batches.get(number) for name, batches in parts.items()})

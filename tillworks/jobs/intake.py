@@ -4,34 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, Dataset, dataset_named
 from tillworks.functions import object_keys
 from tillworks.operators.loading import typed_rows, typed_schema
-from tillworks.operators.validation import file_verdicts, files_with_status, with_line_fault
+from tillworks.operators.validation import file_verdicts, with_line_fault
 from tillworks.sources.landing import FILE_KEY, OBJECT_SCHEMA, data_files, file_lines
 from tillworks.storage.tables import LogTable
 from tillworks.storage.warehouse import Warehouse
 
 VERDICT_SCHEMA = (
     "uri string, batch_no bigint, dataset string, status string, unreadable boolean, row_count bigint, "
-    "missing_cols array<string>, null_violations array<string>"
+    "missing_cols array<string>, null_violations array<string>, seen_by bigint"
 )
 MOVED_FILE_SCHEMA = f"{OBJECT_SCHEMA}, final_key string, moved_by bigint, dataset string"
 QUARANTINED_LINE_SCHEMA = "uri string, batch_no bigint, row_no bigint, dataset string, line string, reason string"
 
 
+def first_run_from(number: str, runs: Sequence[int]) -> Column:
+    """The first of the ascending runs that is at or above the named column; the last run if none is."""
+    numbers = ", ".join(f"{run}L" for run in runs)
+    return F.expr(f"coalesce(get(filter(array({numbers}), run -> run >= {number}), 0), {runs[-1]}L)")
+
+
 class Intake:
     """Takes files (see ``sources.landing``) from landing to quarantine or archive.
 
-    ``judge`` fixes which files belong to a version. The other steps pick their files by those stored
-    verdicts, so a file that lands in the middle of a run is never archived unread.
+    Each step takes the ascending numbers of the ``runs`` that it works for, and reads the files once
+    however many runs there are. The last run becomes the version that the step writes, so a table's
+    latest version says where the step has to go on.
+
+    A file is validated once, and its verdict names the first run that sees it (``seen_by``). The
+    other steps pick their files by the stored verdicts, so a file that lands in the middle of a run
+    is never archived unread.
 
     Moving a file means storing it unchanged, under its ``final_key``, in the quarantine or archive
-    table. Those two tables are also the ledger that hides it from later runs, so a file cannot be
-    moved without being recorded. The landing area itself is never changed.
+    table. Those two tables are also the ledger, so a file cannot be moved without being recorded.
+    The landing area itself is never changed.
     """
 
     def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS):
@@ -43,50 +54,77 @@ class Intake:
         self.archive = warehouse.log("archive", MOVED_FILE_SCHEMA, "dataset")
 
     def loaded(self, dataset_name: str) -> LogTable:
-        """The typed rows of a dataset's passing files."""
+        """The typed rows of a dataset's passing files, with the ``run`` that took them."""
         dataset = dataset_named(dataset_name, self._datasets)
-        return self._warehouse.log(f"loaded/{dataset.name}", typed_schema(dataset, self._warehouse.id_type))
-
-    def judge(self, files: DataFrame, version: int) -> DataFrame:
-        """Validate the files, store their verdicts and return them."""
-        self.verdicts.write(file_verdicts(file_lines(files), self._datasets), version)
-        return self.verdicts.at(version)
-
-    def passing(self, files: DataFrame, version: int) -> DataFrame:
-        """The clean input: those of the files that were judged in this version and passed."""
-        return files_with_status(files, self.verdicts.at(version), "passed")
-
-    def quarantine_failed(self, files: DataFrame, version: int) -> None:
-        """Move the files that failed to the quarantine."""
-        failed = files_with_status(files, self.verdicts.at(version), "failed")
-        moved = {"final_key": object_keys.quarantine_key("object_key"), "moved_by": F.lit(version)}
-        self.quarantine.write(failed.withColumns(moved), version)
+        schema = f"{typed_schema(dataset, self._warehouse.id_type)}, run bigint"
+        return self._warehouse.log(f"loaded/{dataset.name}", schema, "run")
+
+    def validate(self, files: DataFrame, runs: Sequence[int]) -> DataFrame:
+        """Store and return a verdict on each of the files that has none yet."""
+        if not self.verdicts.has_reached(runs[-1]):
+            new_files = files.join(self.verdicts.read(), FILE_KEY, "left_anti")
+            verdicts = file_verdicts(file_lines(new_files), self._datasets)
+            self.verdicts.write(verdicts.withColumn("seen_by", first_run_from("batch_no", runs)), runs[-1])
+        return self.verdicts.at(runs[-1])
+
+    def quarantine_failed(self, files: DataFrame) -> None:
+        """Move the files that have failed since the last call to the quarantine."""
+        version = self.verdicts.latest()
+        if version is None:
+            return
+        failed = self.verdicts.read(after=self.quarantine.latest()).where("status = 'failed'")
+        moved = files.join(failed.selectExpr(*FILE_KEY, "seen_by AS moved_by"), FILE_KEY)
+        self.quarantine.write(moved.withColumn("final_key", object_keys.quarantine_key("object_key")), version)
 
     def explain_quarantine(self, version: int) -> DataFrame:
         """Store and return the lines of the files quarantined in a version, each with what is wrong with it."""
         self.quarantined_lines.write(with_line_fault(file_lines(self.quarantine.at(version)), self._datasets), version)
         return self.quarantined_lines.at(version)
 
-    def load(self, files: DataFrame, dataset_name: str, version: int) -> DataFrame:
-        """Store and return the typed rows of one dataset's passing files."""
-        dataset, table = dataset_named(dataset_name, self._datasets), self.loaded(dataset_name)
-        table.write(typed_rows(file_lines(self.passing(files, version)), dataset, self._warehouse.id_type), version)
-        return table.at(version)
+    def seen_since(self, run: int | None, status: str) -> DataFrame:
+        """The ``passed`` or ``failed`` verdicts on the files that no run up to the given one saw."""
+        verdicts = self.verdicts.read(after=run).where(F.col("status") == status)
+        return verdicts if run is None else verdicts.where(f"seen_by > {run}")
+
+    def accepted(self, runs: Sequence[int], after: int | None = None) -> DataFrame:
+        """Each passing file's key and ``row_count``, with the ``run`` that consumes it: the first that sees it.
 
-    def archive_passing(self, files: DataFrame, version: int) -> None:
-        """Move the files that passed to the archive."""
-        moved = {"final_key": object_keys.archive_key("object_key"), "moved_by": F.lit(version)}
-        self.archive.write(self.passing(files, version).withColumns(moved), version)
+        ``after`` is the last run before these that consumed its files.
+        """
+        passed = self.seen_since(after, "passed").where(f"seen_by <= {runs[-1]}")
+        return passed.select(*FILE_KEY, "row_count", first_run_from("seen_by", runs).alias("run"))
 
-    def ledger(self, before: int | None = None) -> DataFrame:
+    def load(self, files: DataFrame, dataset_name: str, runs: Sequence[int]) -> DataFrame:
+        """Store and return the typed rows of one dataset's passing files. ``runs`` are those that consume files."""
+        dataset, table = dataset_named(dataset_name, self._datasets), self.loaded(dataset_name)
+        if not table.has_reached(runs[-1]):
+            lines = file_lines(files.join(self.accepted(runs, after=table.latest()), FILE_KEY), keep=["run"])
+            table.write(typed_rows(lines, dataset, self._warehouse.id_type, keep=["run"]), runs[-1])
+        return table.read(after=runs[0] - 1).where(f"run BETWEEN {runs[0]} AND {runs[-1]}")
+
+    def archive_consumed(self, files: DataFrame, runs: Sequence[int]) -> None:
+        """Move the files that the runs consumed to the archive."""
+        if not self.archive.has_reached(runs[-1]):
+            consumed = self.accepted(runs, after=self.archive.latest()).withColumnRenamed("run", "moved_by")
+            moved = files.join(consumed, FILE_KEY).withColumn("final_key", object_keys.archive_key("object_key"))
+            self.archive.write(moved, runs[-1])
+
+    def ledger(self) -> DataFrame:
         """Where each moved file went and which run moved it. File contents are not read."""
         columns = [*FILE_KEY, "final_key", "moved_by"]
-        quarantined = self.quarantine.read(before).selectExpr(*columns, "'quarantined' AS state")
-        return quarantined.union(self.archive.read(before).selectExpr(*columns, "'archived' AS state"))
-
-    def unmoved(self, files: DataFrame, before: int | None = None) -> DataFrame:
-        """The files that no run, or no run before the given one, has moved."""
-        return files.join(self.ledger(before), FILE_KEY, "left_anti")
+        quarantined = self.quarantine.read().selectExpr(*columns, "'quarantined' AS state")
+        return quarantined.union(self.archive.read().selectExpr(*columns, "'archived' AS state"))
+
+    def open_deliveries(self, objects: DataFrame) -> DataFrame:
+        """The data files from the oldest delivery on that has an unmoved one.
+
+        Of earlier deliveries only the listing is read, which keeps a run's cost from growing with history.
+        """
+        files = data_files(objects, self._datasets)
+        if self.archive.latest() is None:
+            return files
+        oldest = files.join(self.ledger(), FILE_KEY, "left_anti").selectExpr("min(batch_no)").first()[0]
+        return files.where("false" if oldest is None else f"batch_no >= {oldest}")
 
     def whereabouts(self, objects: DataFrame) -> DataFrame:
         """Account for every landed object: ``archived``, ``quarantined``, ``waiting`` or ``ignored``."""

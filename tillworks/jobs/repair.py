@@ -28,7 +28,7 @@ def _repaired_name(name: Column) -> Column:
 
 
 def under_repaired_header(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """Judge lines again with header names trimmed, lower-cased and renamed. Data lines stay as they are."""
+    """Check lines again with header names trimmed, lower-cased and renamed. Data lines stay as they are."""
     return with_line_fault(lines.withColumn("header", F.transform("header", _repaired_name)), datasets)
 
 

@@ -1,56 +1,90 @@
-"""The validator job: judge deliveries, quarantine what fails and store one JSON report per run."""
+"""The validator job: check deliveries, quarantine what fails and store one JSON report per run.
+
+A backlog of runs takes the same single pass over the files as one run does.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
 from tillworks.datasets import DATASETS, Dataset
 from tillworks.functions.object_keys import report_name
-from tillworks.jobs.batches import Run
-from tillworks.jobs.intake import Intake
-from tillworks.operators.run_reports import REPORT_SCHEMA, dataset_summaries, nest_reports, with_stored_datasets
-from tillworks.sources.landing import data_files
-from tillworks.storage.tables import LogTable
+from tillworks.jobs.batches import RUN_SCHEMA, Run
+from tillworks.jobs.intake import Intake, first_run_from
+from tillworks.operators import run_reports
+from tillworks.storage.tables import small_frame
 from tillworks.storage.warehouse import Warehouse
 
 
-def stored_reports(warehouse: Warehouse) -> LogTable:
-    """Validation reports: one JSON document per run, in a folder named for its event id."""
-    schema = f"{REPORT_SCHEMA}, report string, batch_no bigint"
-    return warehouse.log("reports", schema, "report", "batch_no", file_format="json")
+class Validator:
+    """Keeps ``reports``: one JSON document per run, in a folder named for its event id.
 
+    The reports are written last, so a run that has one has been validated in full. Such a run is skipped.
+    """
 
-def write_reports(warehouse: Warehouse, summaries: DataFrame, version: int) -> None:
-    """Store the reports made of the given dataset summaries."""
-    stored_reports(warehouse).write(nest_reports(summaries).withColumn("report", report_name("event_id")), version)
+    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS):
+        schema = f"{run_reports.REPORT_SCHEMA}, report string, batch_no bigint"
+        self.reports = warehouse.log("reports", schema, "report", "batch_no", file_format="json")
+        self._intake = Intake(warehouse, datasets)
+        self._spark = warehouse.spark
+        self._datasets = datasets
 
+    def report_deliveries(self, files: DataFrame, runs: Sequence[Run]) -> None:
+        """Report on each run's own delivery, as feedback to its senders.
 
-def validate_runs(
-    warehouse: Warehouse, objects: DataFrame, runs: Sequence[Run], datasets: Sequence[Dataset] = DATASETS
-) -> None:
-    """Report on each run's own delivery. A backlog of runs takes the same single pass as one run.
+        Deliveries without a run are checked too, because a products file among them can stand in
+        for a later delivery that has none.
+        """
+        if runs := self._validate_for_new_runs(files, runs):
+            self._intake.quarantine_failed(files)
+            verdicts = self._intake.verdicts.read()
+            run_rows = small_frame(self._spark, runs, RUN_SCHEMA)
+            self._write_reports(run_reports.standing_alone(run_rows, verdicts), verdicts, runs[-1])
 
-    All files that landed since the last call are judged, also those of deliveries without a run,
-    because a products file among them can stand in for a later delivery that has none.
-    """
-    if not runs:
-        raise ValueError("The validator cannot start without a run")
-    intake, version = Intake(warehouse, datasets), max(run.batch_no for run in runs)
-    files = data_files(objects, datasets).where(F.col("batch_no") <= version)
-    if judged := intake.verdicts.versions(before=version):
-        files = files.where(F.col("batch_no") > max(judged))
-    intake.judge(files, version)
-
-    verdicts = intake.verdicts.read(before=version + 1)
-    run_rows = warehouse.spark.createDataFrame(pa.Table.from_pylist([vars(run) for run in runs]))
-    summaries = dataset_summaries(with_stored_datasets(run_rows, verdicts), verdicts, datasets)
-    run_together(
-        warehouse.spark,
-        lambda: intake.quarantine_failed(files, version),
-        lambda: write_reports(warehouse, summaries, version),
-    )
+    def report_waiting_files(self, files: DataFrame, runs: Sequence[Run]) -> None:
+        """Report on all that each run finds: its new files, and the passing ones that earlier runs left waiting."""
+        if runs := self._validate_for_new_runs(files, runs):
+            found = (
+                self._intake.seen_since(self._intake.archive.latest(), "passed")
+                .union(self._intake.seen_since(self.reports.latest(), "failed"))
+                .where(f"seen_by <= {runs[-1].batch_no}")
+                .withColumn("batch_no", first_run_from("seen_by", [run.batch_no for run in runs]))
+            )
+            # Two rows per run and dataset at most.
+            counted = found.groupBy("batch_no", "dataset", "status").agg(F.count("*").alias("files"))
+            counts, _ = run_together(self._spark, counted.collect, lambda: self._intake.quarantine_failed(files))
+            schema = f"{RUN_SCHEMA}, stored array<string>, waiting array<bigint>"
+            self._write_reports(small_frame(self._spark, self._handed_down(runs, counts), schema), found, runs[-1])
+
+    def _validate_for_new_runs(self, files: DataFrame, runs: Sequence[Run]) -> list[Run]:
+        if not runs:
+            raise ValueError("The validator cannot start without a run")
+        reported = self.reports.latest()
+        new_runs = sorted(run for run in runs if reported is None or run.batch_no > reported)
+        if numbers := [run.batch_no for run in new_runs]:
+            self._intake.validate(files.where(f"batch_no <= {numbers[-1]}"), numbers)
+        return new_runs
+
+    def _handed_down(self, runs: Sequence[Run], counts: Sequence[Row]) -> Iterator[tuple]:
+        """Each run with what the runs before it leave behind: the stored datasets and each dataset's waiting files."""
+        found = Counter({(row.batch_no, row.dataset, row.status): row.files for row in counts})
+        names = [dataset.name for dataset in self._datasets]
+        stored, waiting = {name for name in names if self._intake.loaded(name).versions()}, Counter()
+        for run in runs:
+            yield (*run, sorted(stored), [waiting[name] for name in names])
+            waiting += Counter({name: found[run.batch_no, name, "passed"] for name in names})
+            failed = {name: found[run.batch_no, name, "failed"] for name in names}
+            if all(
+                run_reports.succeeds(waiting[name], failed[name], dataset.when_absent, name in stored)
+                for name, dataset in zip(names, self._datasets, strict=True)
+            ):
+                stored, waiting = stored | waiting.keys(), Counter()
+
+    def _write_reports(self, runs: DataFrame, verdicts: DataFrame, last: Run) -> None:
+        reports = run_reports.nest_reports(run_reports.dataset_summaries(runs, verdicts, self._datasets))
+        self.reports.write(reports.withColumn("report", report_name("event_id")), last.batch_no)

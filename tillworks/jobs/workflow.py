@@ -1,10 +1,11 @@
-"""One scheduled run from end to end: validate, gate, load, publish, archive."""
+"""Scheduled runs from end to end: validate, gate, load, publish, archive."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,35 +13,46 @@ from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
 from tillworks.datasets import DATASETS, ITEMS, ORDERS, PRODUCTS, Dataset
-from tillworks.functions.columns import text_array
 from tillworks.jobs.alerts import ALERT_TEXT_SCHEMA, append_new_alerts
-from tillworks.jobs.batches import Batch, Run, Step
+from tillworks.jobs.batches import RUN_SCHEMA, Batch, Run, Step
 from tillworks.jobs.cumulative import update_all_kpis
 from tillworks.jobs.intake import Intake
-from tillworks.jobs.validator import stored_reports, write_reports
+from tillworks.jobs.validator import Validator
 from tillworks.operators.executions import with_alert_text
-from tillworks.operators.run_reports import dataset_summaries
-from tillworks.sources.landing import data_files
+from tillworks.sources.landing import FILE_KEY
+from tillworks.storage.tables import small_frame
 from tillworks.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 OUTCOME_SCHEMA = (
-    "batch_no bigint, event_id string, validated_status boolean, files_seen bigint, files_quarantined bigint, "
+    f"{RUN_SCHEMA}, validated_status boolean, files_seen bigint, files_quarantined bigint, "
     "files_archived bigint, files_waiting bigint, rows_loaded bigint"
 )
 
 
+@dataclass(frozen=True)
+class _Gate:
+    """What a run's stored report says: whether it is valid, and which datasets have passing files."""
+
+    run: Run
+    is_open: bool
+    delivered: frozenset[str]
+
+
+def _open_runs(gates: Sequence[_Gate]) -> list[int]:
+    return [gate.run.batch_no for gate in gates if gate.is_open]
+
+
 class Workflow:
-    """Turns landed objects into published tables, one run at a time and in ascending ``batch_no``.
+    """Turns landed objects into published tables, run by run in ascending ``batch_no``.
 
     A run validates the files that no earlier run has moved and quarantines those that fail. If its
     report is valid, the gate opens: the passing files are loaded, handed to ``steps`` as one batch
     and only then archived. Otherwise they wait for a later run and an alert is raised.
 
-    A run that raises an error leaves an alert and consumes nothing. Calling ``run`` again finishes
-    it from the stored tables, and until then later runs are refused, for they would load its files
-    a second time.
+    A run that raises an error leaves an alert and consumes nothing. The next call, for the same run
+    or a later one, first finishes it from the stored tables.
     """
 
     def __init__(
@@ -48,102 +60,122 @@ class Workflow:
     ):
         self.warehouse = warehouse
         self.intake = Intake(warehouse, datasets)
+        self.validator = Validator(warehouse, datasets)
         self.outcomes = warehouse.log("run_outcomes", OUTCOME_SCHEMA)
-        self.alerts = warehouse.log("run_alerts", f"batch_no bigint, event_id string, {ALERT_TEXT_SCHEMA}")
+        self.alerts = warehouse.log("run_alerts", f"{RUN_SCHEMA}, {ALERT_TEXT_SCHEMA}")
         self._steps = steps
         self._datasets = datasets
 
     def run(self, objects: DataFrame, run: Run) -> bool:
-        """Carry out or finish one run, and say whether its gate opened."""
-        self._refuse_unless_next(run)
-        with self._alert_on_error(run, "validator_error"):
-            files = self._open_deliveries(objects, run)
-            self._validate(files, run)
-            gate_open, delivered = self._read_report(run)
-        if gate_open:
-            with self._alert_on_error(run, "transform_error"):
-                batch = self._load(files, run, delivered)
-                for step in self._steps:
-                    step(self.warehouse, batch)
-                self.intake.archive_passing(files, run.batch_no)
-        else:
-            self._alert(run, "validation_failed")
-        self._log_outcome(run, gate_open)
-        return gate_open
+        """Carry out or finish one scheduled run, and say whether its gate opened."""
+        self.catch_up(objects, [run])
+        outcome = self.outcomes.read(after=run.batch_no - 1).where(f"batch_no = {run.batch_no}").first()
+        if outcome is None:
+            raise ValueError(f"Run {run.batch_no} cannot follow run {self.outcomes.latest()}")
+        return outcome.validated_status
 
     def catch_up(self, objects: DataFrame, runs: Sequence[Run]) -> None:
-        """Carry out, in order, those of the runs that have not finished yet."""
-        finished = self.outcomes.versions()
-        for run in sorted(runs):
-            if run.batch_no not in finished:
-                self.run(objects, run)
+        """Carry out those of the runs that have not finished yet, with the same result as one call each.
+
+        The steps go run by run, as each builds on the last. Files are validated, loaded and archived
+        for all the runs together, so a backlog does not multiply the passes over them.
+        """
+        if not runs:
+            return
+        with self._alert_on_error(max(runs), "validator_error"):
+            files = self.intake.open_deliveries(objects)
+        self._finish_reported_runs(files)
+        with self._alert_on_error(max(runs), "validator_error"):
+            self.validator.report_waiting_files(files, runs)
+        self._finish_reported_runs(files)
 
     def outcomes_with_alerts(self) -> DataFrame:
         """One row per finished run, with the alert's message if its gate stayed closed."""
         closed = self.alerts.read().where("alert_type = 'validation_failed'").selectExpr("batch_no", "message AS alert")
         return self.outcomes.read().join(closed, "batch_no", "left")
 
-    def _refuse_unless_next(self, run: Run) -> None:
-        unfinished = self.intake.verdicts.versions(before=run.batch_no).keys() - self.outcomes.versions().keys()
-        if unfinished:
-            raise RuntimeError(f"Run {min(unfinished)} has not finished; repeat it before run {run.batch_no}")
-
-    def _open_deliveries(self, objects: DataFrame, run: Run) -> DataFrame:
-        """The files from the oldest delivery that has an unmoved one. Of earlier ones only the listing is read."""
-        landed = data_files(objects, self._datasets).where(f"batch_no <= {run.batch_no}")
-        oldest = self.intake.unmoved(landed, before=run.batch_no).selectExpr("min(batch_no)").first()[0]
-        return landed.where("false" if oldest is None else f"batch_no >= {oldest}")
-
-    def _validate(self, files: DataFrame, run: Run) -> None:
-        present = self.intake.unmoved(files, before=run.batch_no)
-        verdicts = self.intake.judge(present, run.batch_no).withColumn("batch_no", F.lit(run.batch_no))
-        stored = [d.name for d in self._datasets if self.intake.loaded(d.name).versions(before=run.batch_no)]
-        this_run = self._row_for(run).withColumn("stored", text_array(stored))
-        run_together(
-            self.warehouse.spark,
-            lambda: self.intake.quarantine_failed(files, run.batch_no),
-            lambda: write_reports(self.warehouse, dataset_summaries(this_run, verdicts, self._datasets), run.batch_no),
+    def _finish_reported_runs(self, files: DataFrame) -> None:
+        finished = self.outcomes.latest()
+        if finished == self.validator.reports.latest():
+            return
+        reports = self.validator.reports.read(after=finished)
+        reports = reports if finished is None else reports.where(f"batch_no > {finished}")
+        gates, done = self._read_gates(reports), []
+        alert = partial(self._alert, [gate.run for gate in gates if not gate.is_open], "validation_failed")
+        loaded, _ = run_together(self.warehouse.spark, partial(self._load, files, gates), alert)
+        try:
+            for gate in gates:
+                if gate.is_open:
+                    self._publish(gate, loaded)
+                done.append(gate)
+        finally:
+            if done:
+                self._archive(files, done)
+                self._log_outcomes(reports, done)
+
+    def _read_gates(self, reports: DataFrame) -> list[_Gate]:
+        gates = []
+        for report in reports.select("batch_no", "event_id", "validated_status", "summary.number_validated").collect():
+            passed = zip(self._datasets, report.number_validated, strict=True)
+            delivered = frozenset(dataset.name for dataset, files in passed if files)
+            gates.append(_Gate(Run(report.batch_no, report.event_id), report.validated_status is True, delivered))
+        return sorted(gates, key=lambda gate: gate.run)
+
+    def _load(self, files: DataFrame, gates: Sequence[_Gate]) -> dict[str, DataFrame]:
+        opened = [gate for gate in gates if gate.is_open]
+        if not opened:
+            return {}
+        names = sorted(frozenset().union(*(gate.delivered for gate in opened)))
+        loads = [partial(self.intake.load, files, name, _open_runs(gates)) for name in names]
+        with self._alert_on_error(opened[0].run, "transform_error"):
+            return dict(zip(names, run_together(self.warehouse.spark, *loads), strict=True))
+
+    def _publish(self, gate: _Gate, loaded: dict[str, DataFrame]) -> None:
+        number = gate.run.batch_no
+        rows = {name: loaded[name].where(f"run = {number}") for name in gate.delivered}
+        batch = Batch(number, rows.get(ORDERS.name), rows.get(ITEMS.name), rows.get(PRODUCTS.name))
+        with self._alert_on_error(gate.run, "transform_error"):
+            for step in self._steps:
+                step(self.warehouse, batch)
+
+    def _archive(self, files: DataFrame, done: Sequence[_Gate]) -> None:
+        if opened := [gate for gate in done if gate.is_open]:
+            with self._alert_on_error(opened[0].run, "transform_error"):
+                self.intake.archive_consumed(files, _open_runs(done))
+
+    def _log_outcomes(self, reports: DataFrame, done: Sequence[_Gate]) -> None:
+        first, last = done[0].run.batch_no, done[-1].run.batch_no
+        consumed = (
+            self.intake.archive.read(after=first - 1)
+            .join(self.intake.verdicts.read(), FILE_KEY)
+            .groupBy(F.expr("moved_by AS batch_no"))
+            .agg(F.expr("count(*) AS files_archived"), F.expr("sum(row_count) AS rows_loaded"))
         )
-
-    def _read_report(self, run: Run) -> tuple[bool, list[str]]:
-        """The stored report's verdict, and the datasets that have passing files."""
-        report = stored_reports(self.warehouse).at(run.batch_no)
-        valid, passed = report.selectExpr("validated_status", "summary.number_validated").first()
-        return valid is True, [dataset.name for dataset, files in zip(self._datasets, passed, strict=True) if files]
-
-    def _load(self, files: DataFrame, run: Run, delivered: list[str]) -> Batch:
-        loads = [partial(self.intake.load, files, name, run.batch_no) for name in delivered]
-        rows = dict(zip(delivered, run_together(self.warehouse.spark, *loads), strict=True))
-        return Batch(run.batch_no, rows.get(ORDERS.name), rows.get(ITEMS.name), rows.get(PRODUCTS.name))
-
-    def _log_outcome(self, run: Run, gate_open: bool) -> None:
-        consumed = f"status = 'passed' AND {gate_open}"
-        counts = self.intake.verdicts.at(run.batch_no).selectExpr(
-            f"{gate_open} AS validated_status",
-            "count(*) AS files_seen",
-            "count_if(status = 'failed') AS files_quarantined",
-            f"count_if({consumed}) AS files_archived",
-            f"count_if(status = 'passed' AND NOT {gate_open}) AS files_waiting",
-            f"coalesce(sum(row_count) FILTER (WHERE {consumed}), 0) AS rows_loaded",
+        outcomes = (
+            reports.where(f"batch_no <= {last}")
+            .join(consumed, "batch_no", "left")
+            .fillna(0, ["files_archived", "rows_loaded"])
+            .selectExpr(
+                "*",
+                "aggregate(summary.total_files, 0L, (seen, files) -> seen + files) AS files_seen",
+                "array_size(flatten(summary.files_failed_to_validate)) AS files_quarantined",
+            )
+            .selectExpr("*", "files_seen - files_quarantined - files_archived AS files_waiting")
         )
-        self.outcomes.write(_stamped(counts, run), run.batch_no)
-        logger.info("Run %s finished with its gate %s", run.event_id, "open" if gate_open else "closed")
+        self.outcomes.write(outcomes, last)
+        for gate in done:
+            logger.info("Run %s finished with its gate %s", gate.run.event_id, "open" if gate.is_open else "closed")
 
-    def _alert(self, run: Run, alert_type: str) -> None:
-        failure = self._row_for(run).selectExpr("*", f"'{alert_type}' AS alert_type", "string(NULL) AS file_uri")
-        append_new_alerts(self.alerts, with_alert_text(failure), once_per=["batch_no", "alert_type"])
+    def _alert(self, runs: Sequence[Run], alert_type: str) -> None:
+        if runs:
+            schema = f"{RUN_SCHEMA}, alert_type string, file_uri string"
+            failures = small_frame(self.warehouse.spark, [(*run, alert_type, None) for run in runs], schema)
+            append_new_alerts(self.alerts, with_alert_text(failures), once_per=["batch_no", "alert_type"])
 
     @contextmanager
     def _alert_on_error(self, run: Run, alert_type: str) -> Iterator[None]:
         try:
             yield
         except Exception:
-            self._alert(run, alert_type)
+            self._alert([run], alert_type)
             raise
-
-    def _row_for(self, run: Run) -> DataFrame:
-        return _stamped(self.warehouse.spark.range(1, numPartitions=1), run).drop("id")
-
-
-def _stamped(rows: DataFrame, run: Run) -> DataFrame:
-    return rows.withColumns({"batch_no": F.lit(run.batch_no), "event_id": F.lit(run.event_id)})

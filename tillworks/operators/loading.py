@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,13 @@ def typed_schema(dataset: Dataset, id_type: str = "string") -> str:
     return f"uri string, batch_no bigint, row_no bigint, {values}, bad_values int"
 
 
-def typed_rows(lines: DataFrame, dataset: Dataset, id_type: str = "string") -> DataFrame:
+def typed_rows(lines: DataFrame, dataset: Dataset, id_type: str = "string", keep: Sequence[str] = ()) -> DataFrame:
     """One row per data row of the dataset, with the file and position it came from.
 
     Columns are found by each file's own header, so their order is free and absent ones are null.
     A value that does not convert becomes null and is counted in ``bad_values``; its row stays.
     """
-    origin = ["uri", "batch_no", "row_no"]
+    origin = ["uri", "batch_no", "row_no", *keep]
     types = dataset.types(id_type)
     failures = [f"int({name}_text IS NOT NULL AND {name} IS NULL)" for name in types if types[name] != "string"]
     return (

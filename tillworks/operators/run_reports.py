@@ -22,6 +22,9 @@ REPORT_SCHEMA = """
         validation_success: boolean
     >>"""
 
+Count = Column | int
+Flag = Column | bool
+
 
 def _for_each_dataset(runs: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     rules = ", ".join(
@@ -53,44 +56,61 @@ def dataset_presence(files: DataFrame, runs: DataFrame, datasets: Sequence[Datas
     )
 
 
-def with_stored_datasets(runs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Add ``stored`` to each run: the datasets of which a file passed in an earlier batch."""
+def succeeds(passed: Count, failed: Count, when_absent: Column | str, stored: Flag) -> Flag:
+    """Whether a dataset lets its run go on. The rule takes plain values as well as Columns.
+
+    One passing file is enough, since failed files are never loaded. Without any file, the dataset's
+    ``when_absent`` decides.
+    """
+    may_be_absent = (when_absent == "skip") | ((when_absent == "use_stored") & stored)
+    return (passed > 0) | ((failed == 0) & may_be_absent)
+
+
+def standing_alone(runs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Prepare runs for a summary of their own delivery: no file waits, and what passed earlier counts as stored."""
     first_passed = verdicts.where("status = 'passed'").groupBy("dataset").agg(F.min("batch_no").alias("since"))
     one_per_dataset = first_passed.agg(F.collect_list(F.struct("dataset", "since")))
-    return runs.withColumn("stored", one_per_dataset.scalar()).withColumn(
-        "stored", F.expr("filter(stored, first -> first.since < batch_no).dataset")
+    return runs.withColumn("firsts", one_per_dataset.scalar()).selectExpr(
+        *runs.columns,
+        "filter(firsts, first -> first.since < batch_no).dataset AS stored",
+        "CAST(array() AS array<bigint>) AS waiting",
     )
 
 
 def dataset_summaries(runs: DataFrame, verdicts: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """One row per run and dataset, from the verdicts with the run's ``batch_no``.
 
-    ``runs`` have ``batch_no``, ``event_id`` and ``stored``. One passing file is enough for a dataset
-    to succeed, since failed files are never loaded. Without files, its ``when_absent`` rule decides.
+    Besides ``batch_no`` and ``event_id``, ``runs`` have the names of the ``stored`` datasets and, in
+    dataset order, the numbers of passing files that are ``waiting`` from earlier runs.
     """
     failed_key = F.when(F.expr("status = 'failed'"), object_key("uri"))
     counts = verdicts.groupBy("batch_no", "dataset").agg(
-        F.expr("count(*) AS files"),
-        F.expr("count_if(status = 'passed') AS passed"),
-        F.sort_array(F.collect_list(failed_key)).alias("failed"),
+        F.expr("count_if(status = 'passed') AS passed"), F.sort_array(F.collect_list(failed_key)).alias("failed")
     )
+    success = succeeds(F.col("passed"), F.array_size("failed"), F.col("when_absent"), F.col("is_stored"))
     return (
         _for_each_dataset(runs, datasets)
         .join(counts, ["batch_no", "dataset"], "left")
+        .withColumns(
+            {
+                "passed": F.expr("coalesce(passed, 0) + coalesce(get(waiting, position), 0)"),
+                "failed": F.expr("coalesce(failed, array())"),
+                "is_stored": F.expr("array_contains(stored, dataset)"),
+            }
+        )
+        .withColumns({"total_files": F.expr("passed + array_size(failed)"), "validation_success": success})
         .selectExpr(
             "batch_no",
             "event_id",
             "position",
             "dataset",
-            """CASE WHEN files > 0 THEN label
+            """CASE WHEN total_files > 0 THEN label
                     WHEN when_absent = 'use_stored' THEN 'table'
                     ELSE 'files' END AS file_type""",
-            "coalesce(files, 0) AS total_files",
-            "coalesce(passed, 0) AS number_validated",
-            "coalesce(failed, array()) AS files_failed_to_validate",
-            """CASE WHEN files > 0 THEN passed > 0
-                    WHEN when_absent = 'use_stored' THEN array_contains(stored, dataset)
-                    ELSE when_absent = 'skip' END AS validation_success""",
+            "total_files",
+            "passed AS number_validated",
+            "failed AS files_failed_to_validate",
+            "validation_success",
         )
     )
 

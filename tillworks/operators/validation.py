@@ -1,4 +1,4 @@
-"""Judge CSV files against their dataset's rules, every row of each against the file's own header.
+"""Check CSV files against their dataset's rules, every row of each against the file's own header.
 
 A file passes if its header has all required columns, none of its lines is malformed and no
 not-null column is null. The functions take *lines* (see ``sources.landing``) of any mix of datasets
@@ -96,9 +96,9 @@ def file_verdicts(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> D
     )
 
 
-def files_with_status(files: DataFrame, verdicts: DataFrame, status: str) -> DataFrame:
-    """The files, or lines of files, whose verdict is ``passed`` or ``failed``."""
-    return files.join(verdicts.where(F.col("status") == status).selectExpr(*FILE_KEY), FILE_KEY, "left_semi")
+def passing(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The clean input: those of the files that passed."""
+    return files.join(verdicts.where("status = 'passed'").selectExpr(*FILE_KEY), FILE_KEY, "left_semi")
 
 
 def head_per_file(lines: DataFrame, rows: int) -> DataFrame:

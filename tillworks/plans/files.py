@@ -11,29 +11,29 @@ from tillworks.jobs.batches import batch_numbers, scheduled_runs
 from tillworks.jobs.intake import Intake
 from tillworks.jobs.product_stage import ProductStage
 from tillworks.jobs.repair import repair_quarantine
-from tillworks.jobs.validator import stored_reports, validate_runs
+from tillworks.jobs.validator import Validator
 from tillworks.operators import run_reports, validation
 from tillworks.sources.landing import file_lines, manifest
 from tillworks.sources.shop import Shop
 from tillworks.storage.warehouse import Warehouse
 
-# These queries take in all deliveries together, as the first version of a new warehouse.
-VERSION = 0
+# These queries take in all deliveries together, as the only run of a new warehouse.
+ONLY_RUN = 0
 
 
 def _screened(files: DataFrame) -> Warehouse:
-    """A new warehouse in which the files have been judged and the failed ones quarantined."""
+    """A new warehouse in which the files have been validated and the failed ones quarantined."""
     warehouse = Warehouse.scratch(files.sparkSession)
     intake = Intake(warehouse)
-    intake.judge(files, VERSION)
-    intake.quarantine_failed(files, VERSION)
+    intake.validate(files, [ONLY_RUN])
+    intake.quarantine_failed(files)
     return warehouse
 
 
 def _loaded(shop: Shop, dataset: Dataset) -> DataFrame:
     intake, files = Intake(Warehouse.scratch(shop.spark)), shop.files.where(F.col("dataset") == dataset.name)
-    intake.judge(files, VERSION)
-    return intake.load(files, dataset.name, VERSION)
+    intake.validate(files, [ONLY_RUN])
+    return intake.load(files, dataset.name, [ONLY_RUN]).drop("run")
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def dataset_presence(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_drop_files(spark: SparkSession, folder: str) -> DataFrame:
     """The stored verdict on every file; failed files are quarantined."""
-    return Intake(_screened(Shop(spark, folder).files)).verdicts.read()
+    return Intake(_screened(Shop(spark, folder).files)).verdicts.read().drop("seen_by")
 
 
 def validate_first_500_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,10 +59,10 @@ def validate_first_500_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON report of each scheduled run, as read back from storage."""
-    shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark)
+    shop, validator = Shop(spark, folder), Validator(Warehouse.scratch(spark))
     if runs := scheduled_runs(shop.schedule):
-        validate_runs(warehouse, shop.objects, runs)
-    return stored_reports(warehouse).read()
+        validator.report_deliveries(shop.files, runs)
+    return validator.reports.read()
 
 
 def validation_run_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,12 +77,12 @@ def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_failed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the quarantined files, each with what is wrong with it."""
-    return Intake(_screened(Shop(spark, folder).files)).explain_quarantine(VERSION)
+    return Intake(_screened(Shop(spark, folder).files)).explain_quarantine(ONLY_RUN)
 
 
 def repair_quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
     """What could be rescued of each failed file."""
-    return repair_quarantine(_screened(Shop(spark, folder).files), VERSION)
+    return repair_quarantine(_screened(Shop(spark, folder).files), ONLY_RUN)
 
 
 def load_order_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,9 +105,9 @@ def bootstrap_product_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type that each column of the valid files appears to have in each delivery."""
-    intake, files = Intake(Warehouse.scratch(spark)), Shop(spark, folder).files
-    intake.judge(files, VERSION)
-    return file_quality.inferred_types(file_lines(intake.passing(files, VERSION)))
+    files = Shop(spark, folder).files
+    verdicts = Intake(Warehouse.scratch(spark)).validate(files, [ONLY_RUN])
+    return file_quality.inferred_types(file_lines(validation.passing(files, verdicts)))
 
 
 def csv_column_profile(spark: SparkSession, folder: str) -> DataFrame:

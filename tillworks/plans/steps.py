@@ -121,9 +121,9 @@ def datasets_delivered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _summaries(shop: Shop) -> DataFrame:
-    verdicts = Intake(Warehouse.scratch(shop.spark)).judge(shop.files, files.VERSION)
+    verdicts = Intake(Warehouse.scratch(shop.spark)).validate(shop.files, [files.ONLY_RUN])
     runs = shop.schedule.select("batch_no", dates.event_id("triggered_at").alias("event_id"))
-    return run_reports.dataset_summaries(run_reports.with_stored_datasets(runs, verdicts), verdicts)
+    return run_reports.dataset_summaries(run_reports.standing_alone(runs, verdicts), verdicts)
 
 
 def dataset_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +140,8 @@ def delivery_gates(spark: SparkSession, folder: str) -> DataFrame:
 def archived_files(spark: SparkSession, folder: str) -> DataFrame:
     """The archive after all valid files were consumed together: each unchanged, under its new key."""
     intake, landed = Intake(Warehouse.scratch(spark)), Shop(spark, folder).files
-    intake.judge(landed, files.VERSION)
-    intake.archive_passing(landed, files.VERSION)
+    intake.validate(landed, [files.ONLY_RUN])
+    intake.archive_consumed(landed, [files.ONLY_RUN])
     return intake.archive.read().drop("moved_by")
 
 

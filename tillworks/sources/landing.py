@@ -54,13 +54,13 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def file_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Turn files into lines.
+def file_lines(files: DataFrame, keep: Sequence[str] = (), lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Turn files into lines, which also carry the files' columns named in ``keep``.
 
     Files are cut into blocks of lines and the blocks are spread over the cluster before any field
     is parsed, so a file that holds much of the delivery does not keep one task busy.
     """
-    file_columns = [*FILE_KEY, "dataset"]
+    file_columns = [*FILE_KEY, "dataset", *keep]
     cut = f"""transform(sequence(2, greatest(size(lines), 2), {lines_per_block}),
                         start -> slice(lines, start, {lines_per_block}))"""
     blocks = (

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,13 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT typed.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS typed) LIMIT 0")
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
+    """A few rows of bookkeeping, such as one per run. Passed as Arrow, they need no Python worker to be read."""
+    names = _parsed(schema).names
+    table = pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.createDataFrame(table, _parsed(schema))
+
+
 def schema_of(rows: DataFrame) -> str:
     """The schema of a table that takes these rows."""
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
@@ -58,6 +66,14 @@ class VersionedTable:
             found[int(folder.split("/")[-2].removeprefix("version="))] = folder
         return {version: found[version] for version in sorted(found) if before is None or version < before}
 
+    def latest(self) -> int | None:
+        """The highest complete version, if there is any."""
+        return max(self.versions(), default=None)
+
+    def has_reached(self, version: int) -> bool:
+        """Whether the table is at this version or a later one."""
+        return any(written >= version for written in self.versions())
+
     def write(self, rows: DataFrame, version: int) -> None:
         """Store the rows as a version, unless it exists. New versions must come in ascending order."""
         written = self.versions()
@@ -92,9 +108,9 @@ class VersionedTable:
 class LogTable(VersionedTable):
     """An append-only table: each version adds rows."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the versions below ``before``."""
-        return self._load(self.versions(before).values())
+    def read(self, before: int | None = None, after: int | None = None) -> DataFrame:
+        """All rows, or those of the versions below ``before`` and above ``after``."""
+        return self._load(folder for number, folder in self.versions(before).items() if after is None or number > after)
 
 
 class SnapshotTable(VersionedTable):

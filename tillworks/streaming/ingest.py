@@ -24,9 +24,9 @@ def ingest_files(
     intake = Intake(warehouse, datasets)
 
     def ingest(files: DataFrame, trigger: int) -> None:
-        intake.judge(files, trigger)
-        loads = [partial(intake.load, files, dataset.name, trigger) for dataset in datasets]
-        run_together(warehouse.spark, partial(intake.quarantine_failed, files, trigger), *loads)
+        intake.validate(files, [trigger])
+        loads = [partial(intake.load, files, dataset.name, [trigger]) for dataset in datasets]
+        run_together(warehouse.spark, partial(intake.quarantine_failed, files), *loads)
 
     return start_query(warehouse, "ingest", data_files(objects, datasets), ingest, every)
 
