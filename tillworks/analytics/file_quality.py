@@ -2,47 +2,67 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, Dataset
-from tillworks.functions.csv_text import convert, field_named, split_fields, split_lines, value_of
+from tillworks.functions.csv_text import NUMBER, convert, has_form, split_fields, split_lines, value_of
 from tillworks.operators.joins import lookup
 from tillworks.operators.validation import missing_columns, names_by_dataset
 from tillworks.sources.landing import FILE_KEY
 from tillworks.storage.scratch import materialize
 
-# From narrowest to widest: a value that fits one fits all later ones.
-NUMERIC_TYPES = ("int", "bigint", "double")
+# The types that a column can be inferred to have, narrowest first, each with its bit in a set of types.
+TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
-def _narrowest_type(value: str) -> Column:
-    """The position in ``NUMERIC_TYPES`` of the first type that fits; past its end for other text."""
-    fitting = [F.when(convert(value, kind).isNotNull(), rank) for rank, kind in enumerate(NUMERIC_TYPES)]
-    return F.when(F.isnotnull(value), F.coalesce(*fitting, F.lit(len(NUMERIC_TYPES))))
+def _fitting_types(value: str) -> Column:
+    """The set of ``TYPE_BITS`` that a value fits; null for a null value.
+
+    The range of ``int`` is tested by comparison, because a cast that overflows costs an exception.
+    """
+    as_integer = convert(value, "bigint")
+    integer_types = F.when(as_integer.between(-(2**31), 2**31 - 1), TYPE_BITS["int"] | TYPE_BITS["bigint"]).when(
+        as_integer.isNotNull(), TYPE_BITS["bigint"]
+    )
+    return (
+        F.when(has_form(value, NUMBER), integer_types.otherwise(0) + TYPE_BITS["double"])
+        .when(convert(value, "timestamp").isNotNull(), TYPE_BITS["timestamp"])
+        .when(F.isnotnull(value), 0)
+    )
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:
     """Per dataset, delivery and column, the narrowest type that fits every value. One odd value decides."""
-    cells = (
-        lines.selectExpr(
-            "dataset",
-            "batch_no",
-            "row_no",
-            """inline(transform(array_distinct(header), name -> struct(
-                   name AS column_name, get(fields, int(array_position(header, name) - 1)) AS field)))""",
+    narrowest = [F.when(F.col("types").bitwiseAND(bit) != 0, name) for name, bit in TYPE_BITS.items()]
+    return (
+        lines.selectExpr("*", "posexplode(header) AS (position, column_name)")
+        .where("array_position(header, column_name) = position + 1")
+        .withColumn("value", value_of("get(fields, position)"))
+        .groupBy("dataset", "batch_no", "column_name")
+        .agg(
+            # Every file has exactly one row numbered 0 or 1.
+            F.count_if(F.col("row_no") <= 1).alias("files"),
+            F.count("value").alias("value_count"),
+            F.bit_and(_fitting_types("value")).alias("types"),
         )
-        .withColumn("value", value_of("field"))
+        .withColumn("inferred_type", F.coalesce(*narrowest, F.lit("string")))
+        .drop("types")
     )
-    numeric_type = F.get(F.lit(list(NUMERIC_TYPES)), F.max(_narrowest_type("value")))
-    only_times = (F.count(convert("value", "timestamp")) == F.count("value")) & (F.count("value") > 0)
-    return cells.groupBy("dataset", "batch_no", "column_name").agg(
-        # Every file has exactly one row numbered 0 or 1.
-        F.count_if(F.col("row_no") <= 1).alias("files"),
-        F.count("value").alias("value_count"),
-        F.coalesce(numeric_type, F.when(only_times, "timestamp"), F.lit("string")).alias("inferred_type"),
+
+
+def _converts(text: str, datasets: Sequence[Dataset]) -> Column:
+    """Whether a text converts to the type of the row's ``column_name`` in its ``dataset``."""
+    columns_by_type = defaultdict(list)
+    for dataset in datasets:
+        for name, kind in dataset.types().items():
+            columns_by_type[kind].append(f"{dataset.name}/{name}")
+    column = F.concat_ws("/", "dataset", "column_name")
+    return F.coalesce(
+        *(F.when(column.isin(names), convert(text, kind).isNotNull()) for kind, names in columns_by_type.items())
     )
 
 
@@ -51,40 +71,27 @@ def column_profile(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
 
     Cells are first folded by their text, which gives the distinct count and converts each text once.
     """
-
-    def cells_of(dataset: Dataset) -> Column:
-        cells = (
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(dataset.types()[name]).alias("kind"),
-                F.array_contains("header", name).alias("in_header"),
-                field_named(name).alias("text"),
-            )
-            for name in dataset.required
-        )
-        return F.when(F.col("fields").isNotNull() & (F.col("dataset") == dataset.name), F.array(*cells))
-
-    text, rows = F.col("text"), F.col("count")
-    kinds = sorted({kind for dataset in datasets for kind in dataset.types().values()})
-    valid = F.coalesce(*(F.when(F.col("kind") == kind, convert("text", kind).isNotNull()) for kind in kinds))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0))
-
+    counted = {
+        "row_count": "true",
+        "absent_count": "NOT in_header",
+        "null_count": "in_header AND text IS NULL",
+        "unconvertible_count": "text IS NOT NULL AND NOT valid",
+        "valid_count": "valid",
+    }
+    # A filter on ``fields`` would be pushed below their projection and split every line a second time.
+    profiled = F.when(F.isnotnull("fields"), names_by_dataset(datasets, lambda dataset: dataset.required))
     return (
-        lines.select("dataset", "batch_no", F.inline(F.coalesce(*map(cells_of, datasets))))
-        .groupBy("dataset", "batch_no", "column_name", "kind", "in_header", "text")
+        lines.withColumn("column_name", F.explode(profiled))
+        .selectExpr("*", "int(array_position(header, column_name)) - 1 AS position")
+        .withColumns({"in_header": F.col("position") >= 0, "text": value_of("get(fields, position)")})
+        .groupBy("dataset", "batch_no", "column_name", "in_header", "text")
         .count()
-        .withColumn("valid", valid)
+        .withColumn("valid", _converts("text", datasets))
         .groupBy("dataset", "batch_no", "column_name")
         .agg(
-            F.sum(rows).alias("row_count"),
-            rows_where(~F.col("in_header")).alias("absent_count"),
-            rows_where(F.col("in_header") & text.isNull()).alias("null_count"),
-            rows_where(text.isNotNull() & ~F.col("valid")).alias("unconvertible_count"),
-            rows_where(F.col("valid")).alias("valid_count"),
-            F.count(text).alias("distinct_values"),
-            F.max(F.length(text)).alias("max_length"),
+            *(F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in counted.items()),
+            F.count("text").alias("distinct_values"),
+            F.max(F.length("text")).alias("max_length"),
         )
     )
 

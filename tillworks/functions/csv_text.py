@@ -23,6 +23,9 @@ NULL_WORDS = (
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# A non-empty line with its ending and the empty lines before it.
+LINE = r"(?:\r?\n)*+[^\n]+\n?"
+
 # A quoted or a bare field. The quantifiers are possessive, so a long field costs neither stack nor backtracking.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
@@ -31,10 +34,20 @@ NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?Z?"
 
 
+def split_block(block: str) -> Column:
+    """The non-empty lines of a piece of a file, without their LF or CRLF endings."""
+    return F.expr(rf"array_remove(split({block}, r'\r?\n'), '')")
+
+
 def split_lines(body: str) -> Column:
-    """A file's non-empty lines, without byte-order mark and without their LF or CRLF endings."""
-    text = f"IF(startswith({body}, '{BYTE_ORDER_MARK}'), substr({body}, 2), {body})"
-    return F.expr(f"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')")
+    """The non-empty lines of a file, or of its first piece, without a leading byte-order mark."""
+    return split_block(f"IF(startswith({body}, '{BYTE_ORDER_MARK}'), substr({body}, 2), {body})")
+
+
+def cut_into_blocks(body: str, lines_per_block: int) -> Column:
+    """A file's text in pieces, found in one pass: its header, then blocks of so many non-empty lines."""
+    piece = rf"\A{BYTE_ORDER_MARK}?+{LINE}|\G(?:{LINE}){{1,{lines_per_block}}}+"
+    return F.expr(f"regexp_extract_all({body}, r'{piece}', 0)")
 
 
 def split_fields(line: str) -> Column:
@@ -52,9 +65,9 @@ def value_of(field: str) -> Column:
     return F.expr(f"IF({field} IN ({sql_texts(['', *NULL_WORDS])}), NULL, {field})")
 
 
-def field_named(name: str) -> Column:
-    """The value in ``fields`` under the first ``header`` entry called ``name``; null if either lacks it."""
-    return value_of(f"get(fields, int(array_position(header, {sql_texts([name])}) - 1))")
+def has_form(text: str, form: str) -> Column:
+    """Whether the whole text matches ``INTEGER``, ``NUMBER`` or ``TIMESTAMP``."""
+    return F.expr(rf"{text} RLIKE r'\A{form}\z'")
 
 
 def convert(text: str, sql_type: str) -> Column:
@@ -62,11 +75,11 @@ def convert(text: str, sql_type: str) -> Column:
     if sql_type == "string":
         return F.expr(text)
     if sql_type == "timestamp":
-        form, castable = TIMESTAMP, f"trim(TRAILING 'Z' FROM {text}) || 'Z'"
+        form, castable = TIMESTAMP, f"IF(endswith({text}, 'Z'), {text}, {text} || 'Z')"
     elif sql_type in ("int", "bigint"):
         form, castable = INTEGER, text
     elif sql_type == "double" or sql_type.startswith("decimal"):
         form, castable = NUMBER, text
     else:
         raise ValueError(f"CSV fields cannot be converted to {sql_type}")
-    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{form}\z' THEN try_cast({castable} AS {sql_type}) END")
+    return F.when(has_form(text, form), F.expr(f"try_cast({castable} AS {sql_type})"))

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
 from tillworks.datasets import DATASETS, Dataset
-from tillworks.functions.csv_text import field_named
 from tillworks.jobs.intake import Intake
 from tillworks.operators.validation import missing_columns, with_line_fault
-from tillworks.sources.landing import FILE_KEY, file_lines
+from tillworks.sources.landing import FILE_KEY, file_lines, with_texts
 from tillworks.storage.tables import LogTable
 from tillworks.storage.warehouse import Warehouse
 
@@ -62,7 +61,7 @@ def repair_quarantine(warehouse: Warehouse, version: int, datasets: Sequence[Dat
 
     def rescue(dataset: Dataset) -> None:
         sound = lines.where((F.col("dataset") == dataset.name) & (F.col("reason") == "sound"))
-        values = sound.select(*(field_named(name).alias(name) for name in dataset.columns))
+        values = with_texts(sound, dataset.columns).selectExpr(*(f"{name}_text AS {name}" for name in dataset.columns))
         rescued_rows(warehouse, dataset).write(values, version)
 
     run_together(warehouse.spark, *(partial(rescue, dataset) for dataset in datasets))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.datasets import Dataset
-from tillworks.functions.csv_text import convert, field_named
+from tillworks.functions.csv_text import convert
+from tillworks.sources.landing import with_texts
 
 
 def typed_schema(dataset: Dataset, id_type: str = "string") -> str:
@@ -27,8 +28,7 @@ def typed_rows(lines: DataFrame, dataset: Dataset, id_type: str = "string", keep
     types = dataset.types(id_type)
     failures = [f"int({name}_text IS NOT NULL AND {name} IS NULL)" for name in types if types[name] != "string"]
     return (
-        lines.where((F.col("dataset") == dataset.name) & F.expr("row_no > 0"))
-        .select(*origin, *(field_named(name).alias(f"{name}_text") for name in types))
+        with_texts(lines.where((F.col("dataset") == dataset.name) & F.expr("row_no > 0")), dataset.columns)
         .withColumns({name: convert(f"{name}_text", kind) for name, kind in types.items()})
         .selectExpr(*origin, *types, f"{' + '.join(['0', *failures])} AS bad_values")
     )

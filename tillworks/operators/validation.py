@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, Dataset
-from tillworks.functions.columns import names_where, sql_texts
-from tillworks.functions.csv_text import field_named, split_fields
-from tillworks.sources.landing import FILE_KEY
+from tillworks.functions.columns import sql_texts
+from tillworks.functions.csv_text import split_fields
+from tillworks.sources.landing import FILE_KEY, with_texts
 
 MALFORMED = "row_no > 0 AND fields IS NULL"
 
@@ -31,26 +31,28 @@ def missing_columns(datasets: Sequence[Dataset] = DATASETS) -> Column:
     return F.array_except(names_by_dataset(datasets, lambda dataset: dataset.required), "header")
 
 
-def _null_checks(datasets: Sequence[Dataset]) -> dict[str, Column]:
-    """For each not-null column, by name: whether it is in this line's header and null in the line."""
-    checks = {}
-    for name in sorted({name for dataset in datasets for name in dataset.not_null}):
-        applies_to = sql_texts(dataset.name for dataset in datasets if name in dataset.not_null)
-        checked = F.expr(f"dataset IN ({applies_to}) AND fields IS NOT NULL AND array_contains(header, '{name}')")
-        checks[name] = checked & F.isnull(field_named(name))
-    return checks
+def _with_null_flags(lines: DataFrame, datasets: Sequence[Dataset]) -> tuple[DataFrame, dict[str, str]]:
+    """Flag each not-null column that is in a line's header and null in the line; also name each column's flag."""
+    flags = {name: f"{name}_is_null" for name in sorted({name for dataset in datasets for name in dataset.not_null})}
+    checks = []
+    for name, flag in flags.items():
+        applies = f"dataset IN ({sql_texts(dataset.name for dataset in datasets if name in dataset.not_null)})"
+        checked = f"{applies} AND fields IS NOT NULL AND array_contains(header, '{name}')"
+        checks.append(f"{name}_text IS NULL AND {checked} AS {flag}")
+    return with_texts(lines, list(flags)).selectExpr(*lines.columns, *checks), flags
 
 
 def with_line_fault(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Add ``reason``: the first of ``no_rows``, ``malformed``, ``missing_column`` and ``null_key``, or ``sound``."""
-    return lines.withColumn(
-        "reason",
+    flagged, flags = _with_null_flags(lines, datasets)
+    reason = (
         F.when(F.col("row_no") == 0, "no_rows")
         .when(F.expr(MALFORMED), "malformed")
         .when(F.array_size(missing_columns(datasets)) > 0, "missing_column")
-        .when(F.array_size(names_where(_null_checks(datasets))) > 0, "null_key")
-        .otherwise("sound"),
+        .when(F.expr(" OR ".join(["false", *flags.values()])), "null_key")
+        .otherwise("sound")
     )
+    return flagged.select(*lines.columns, reason.alias("reason"))
 
 
 def file_findings(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -59,13 +61,11 @@ def file_findings(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> D
     Lines of a dataset that has no rules fail the job, since no verdict on them would mean anything.
     """
     has_rules = f"dataset IN ({sql_texts(dataset.name for dataset in datasets)})"
-    checks = _null_checks(datasets)
-    flags = {name: f"null_{position}" for position, name in enumerate(checks)}
+    flagged, flags = _with_null_flags(lines, datasets)
     bad = " OR ".join([f"({MALFORMED})", *flags.values()])
     violated = ", ".join(f"IF(bool_or({flag}), '{name}', NULL)" for name, flag in flags.items())
     return (
-        lines.withColumns({flags[name]: check for name, check in checks.items()})
-        .groupBy(*FILE_KEY, "dataset", "header_line")
+        flagged.groupBy(*FILE_KEY, "dataset", "header_line")
         .agg(
             F.expr(f"IF({has_rules}, count_if(row_no > 0), raise_error('No rules for ' || dataset)) AS data_rows"),
             F.expr(f"count_if({MALFORMED}) AS malformed_rows"),

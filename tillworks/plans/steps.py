@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import ITEMS, MONEY, ORDERS, PRODUCTS
 from tillworks.functions import dates, money, status
-from tillworks.functions.csv_text import convert, field_named
+from tillworks.functions.csv_text import convert
 from tillworks.jobs.batches import past_batches
 from tillworks.jobs.intake import Intake
 from tillworks.jobs.product_stage import ProductStage
@@ -15,7 +15,7 @@ from tillworks.operators import executions, kpis, pending, run_reports, validati
 from tillworks.operators.joins import lookup
 from tillworks.plans import files
 from tillworks.sources.folders import read_or_empty
-from tillworks.sources.landing import FILE_KEY, file_lines
+from tillworks.sources.landing import FILE_KEY, file_lines, with_texts
 from tillworks.sources.shop import ID_TYPE, Shop
 from tillworks.storage.kpi_store import CATEGORY_LEVEL, LAYOUTS, ORDER_LEVEL, KpiStore, convert_for_store
 from tillworks.storage.warehouse import Warehouse
@@ -170,7 +170,7 @@ def item_return_flags(spark: SparkSession, folder: str) -> DataFrame:
 def rounded_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Every way in which the item files spell a price, and the cents that it is read as."""
     lines = file_lines(Shop(spark, folder).files.where(F.col("dataset") == ITEMS.name))
-    spellings = lines.select(field_named("sale_price").alias("text")).distinct()
+    spellings = with_texts(lines, ["sale_price"]).selectExpr("sale_price_text AS text").distinct()
     return spellings.withColumn("sale_price", convert("text", MONEY)).dropna(subset="text")
 
 

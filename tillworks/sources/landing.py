@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, Dataset
 from tillworks.functions import object_keys
-from tillworks.functions.csv_text import split_fields, split_lines
+from tillworks.functions.columns import sql_texts
+from tillworks.functions.csv_text import cut_into_blocks, split_block, split_fields, split_lines, value_of
 
 OBJECT_SCHEMA = "uri string, batch_no bigint, landed_at timestamp, body string"
 FILE_KEY = ["uri", "batch_no"]
@@ -57,22 +58,19 @@ def manifest(files: DataFrame) -> DataFrame:
 def file_lines(files: DataFrame, keep: Sequence[str] = (), lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Turn files into lines, which also carry the files' columns named in ``keep``.
 
-    Files are cut into blocks of lines and the blocks are spread over the cluster before any field
-    is parsed, so a file that holds much of the delivery does not keep one task busy.
+    Files are cut into blocks of lines and the blocks are spread over the cluster before any line
+    is split, so a file that holds much of the delivery does not keep one task busy.
     """
-    file_columns = [*FILE_KEY, "dataset", *keep]
-    cut = f"""transform(sequence(2, greatest(size(lines), 2), {lines_per_block}),
-                        start -> slice(lines, start, {lines_per_block}))"""
-    blocks = (
-        files.select(*file_columns, split_lines("body").alias("lines"))
-        .withColumn("header_line", F.get("lines", 0))
-        .selectExpr(*file_columns, "header_line", f"posexplode_outer({cut}) AS (block_no, block)")
+    file_columns = [*FILE_KEY, "dataset", *keep, "header_line"]
+    numbered = (
+        files.withColumn("pieces", cut_into_blocks("body", lines_per_block))
+        .withColumn("header_line", F.get(split_lines("get(pieces, 0)"), 0))
+        .selectExpr(*file_columns, "posexplode_outer(slice(pieces, 2, array_size(pieces))) AS (block_no, block)")
         .repartition(*FILE_KEY, "block_no")
         .withColumn("header", split_fields("header_line"))
-    )
-    header_columns = [*file_columns, "header_line", "header"]
-    numbered = blocks.selectExpr(*header_columns, "block_no", "posexplode_outer(block) AS (position, line)").selectExpr(
-        *header_columns, f"coalesce(block_no * {lines_per_block}L + position + 1, 0) AS row_no", "line"
+        .select(*file_columns, "header", "block_no", F.posexplode_outer(split_block("block")).alias("position", "line"))
+        .withColumn("row_no", F.expr(f"coalesce(block_no * {lines_per_block}L + position + 1, 0)"))
+        .select(*file_columns, "header", "row_no", "line")
     )
     return with_fields(numbered)
 
@@ -82,3 +80,13 @@ def with_fields(numbered_lines: DataFrame) -> DataFrame:
     return numbered_lines.withColumn("fields", split_fields("line")).withColumn(
         "fields", F.expr("CASE WHEN array_size(fields) <= array_size(header) THEN fields END")
     )
+
+
+def with_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``<name>_text`` for each name: the field under its first header entry, null if absent or a null word.
+
+    Each field is looked up once, in a projection of its own. Looking it up wherever it is used
+    makes the generated method too long for the JVM to compile.
+    """
+    found = [f"get(fields, int(array_position(header, {sql_texts([name])})) - 1) AS {name}_text" for name in names]
+    return lines.selectExpr("*", *found).withColumns({f"{name}_text": value_of(f"{name}_text") for name in names})
