@@ -28,6 +28,11 @@ class Run:
         if not self.event_id or not self.event_id.strip():
             raise ValueError("A run cannot start without an event id")
 
+    @classmethod
+    def triggered_at(cls, epoch_seconds: int) -> Run:
+        """The run that sees the files written to a landing folder up to the end of that second."""
+        return cls(epoch_seconds * 1000 + 999, str(epoch_seconds))
+
     def __iter__(self) -> Iterator[int | str]:
         """The run as a row of ``RUN_SCHEMA``."""
         return iter((self.batch_no, self.event_id))

@@ -61,6 +61,10 @@ class Validator:
             schema = f"{RUN_SCHEMA}, stored array<string>, waiting array<bigint>"
             self._write_reports(small_frame(self._spark, self._handed_down(runs, counts), schema), found, runs[-1])
 
+    def report_of(self, run: Run) -> DataFrame:
+        """One run's stored report; no row if it has none."""
+        return self.reports.read(after=run.batch_no - 1).where(f"batch_no = {run.batch_no}")
+
     def _validate_for_new_runs(self, files: DataFrame, runs: Sequence[Run]) -> list[Run]:
         if not runs:
             raise ValueError("The validator cannot start without a run")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import kpi_audits
+from tillworks.concurrency import run_together
 from tillworks.jobs import backfill, transform
 from tillworks.jobs.batches import past_batches
 from tillworks.operators import kpis
@@ -36,7 +37,7 @@ def order_grain_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def transform_run_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The stored order KPI table after one transform run per delivery."""
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
-    for batch in past_batches(orders=shop.orders, items=shop.items):
+    for batch in past_batches(orders=shop.orders, items=shop.items.select("order_id", "sale_price", "batch_no")):
         transform.publish_order_kpis(warehouse, batch)
     return KpiStore(warehouse).table(ORDER_LEVEL).read()
 
@@ -44,7 +45,8 @@ def transform_run_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def transform_run_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The stored category KPI table after one transform run per delivery."""
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
-    for batch in past_batches(items=shop.items, products=shop.products):
+    sales = shop.items.select("order_id", "product_id", "status", "created_at", "sale_price", "batch_no")
+    for batch in past_batches(items=sales, products=shop.products):
         transform.publish_category_kpis(warehouse, batch)
     return KpiStore(warehouse).table(CATEGORY_LEVEL).read()
 
@@ -74,8 +76,11 @@ def rebuilt_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_sink_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI rows of every run that the store could not take, with the reason."""
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
-    transform.rebuild_order_kpis(warehouse, shop.orders, shop.items)
-    transform.rebuild_category_kpis(warehouse, shop.items, shop.products)
+    run_together(
+        spark,
+        lambda: transform.rebuild_order_kpis(warehouse, shop.orders, shop.items),
+        lambda: transform.rebuild_category_kpis(warehouse, shop.items, shop.products),
+    )
     store = KpiStore(warehouse)
     return store.rejects(ORDER_LEVEL).read().union(store.rejects(CATEGORY_LEVEL).read())
 

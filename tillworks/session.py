@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Successive runs repeat the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, so beyond this Spark should generate several.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +96,15 @@ class KpiStore:
     def rejects(self, kpi_type: str) -> LogTable:
         return self._warehouse.log(f"kpi_rejects/{kpi_type}", REJECT_SCHEMA)
 
+    def read(
+        self, kpi_type: str, first: date = date.min, last: date = date.max, category: str | None = None
+    ) -> DataFrame:
+        """The published rows from day ``first`` to day ``last`` inclusive, optionally of one category only."""
+        if category is not None and "category" not in LAYOUTS[kpi_type].keys:
+            raise ValueError(f"The {kpi_type} KPIs have no categories")
+        rows = self.table(kpi_type).read().where(F.col("order_date").between(first.isoformat(), last.isoformat()))
+        return rows if category is None else rows.where(F.col("category") == category)
+
     def upsert(self, kpi_type: str, kpis: DataFrame, version: int, clear_days: DataFrame | None = None) -> None:
         """Replace stored rows by key, and append the rows with a null key or measure to the rejects.
 

@@ -16,7 +16,7 @@ from tillworks.storage.scratch import new_folder
 from tillworks.storage.warehouse import Warehouse
 
 
-def replay(job: Callable[..., StreamingQuery], warehouse: Warehouse, triggers: int = 4, **tables: DataFrame) -> None:
+def replay(job: Callable[..., StreamingQuery], warehouse: Warehouse, triggers: int = 3, **tables: DataFrame) -> None:
     """Run ``job(warehouse, **streams)`` over the tables, as file streams in ascending ``batch_no``.
 
     The deliveries are dropped, whole and unchanged, into watched folders in up to ``triggers`` lots.
@@ -29,7 +29,9 @@ def replay(job: Callable[..., StreamingQuery], warehouse: Warehouse, triggers: i
     def drop(name: str, lot: tuple[int, ...]) -> None:
         tables[name].where(f"batch_no BETWEEN {lot[0]} AND {lot[-1]}").write.mode("append").parquet(f"{inbox}/{name}")
 
+    def watch(name: str) -> DataFrame:
+        return spark.readStream.schema(tables[name].schema).parquet(f"{inbox}/{name}")
+
     for lot in batched(numbers, max(math.ceil(len(numbers) / triggers), 1)):
         run_together(spark, *(partial(drop, name, lot) for name in tables))
-        streams = {name: spark.readStream.schema(rows.schema).parquet(f"{inbox}/{name}") for name, rows in tables.items()}
-        job(warehouse, **streams).awaitTermination()
+        job(warehouse, **{name: watch(name) for name in tables}).awaitTermination()

@@ -6,16 +6,39 @@ to repeat the same number and the same rows, so each row takes effect exactly on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.storage.tables import LogTable, schema_of
 from tillworks.storage.warehouse import Warehouse
 
+# State that never expires outgrows the executors' heaps, so it is kept on their disks and saved as changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those ``STATE_SETTINGS`` that it has not chosen itself. A query copies them when it starts."""
+    lent = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in lent.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
 
 def start_query(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], every: str | None
@@ -26,13 +49,14 @@ def start_query(
     has arrived and stops, which suits a scheduler.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.path(f"{name}/progress"))
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", warehouse.path(f"{name}/progress"))
+            .trigger(**trigger)
+            .foreachBatch(handle)
+            .start()
+        )
 
 
 def start_logged_query(
