@@ -10,7 +10,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillworks.plans.sql import with_shared_views
 from tillworks.sources.shop import TABLE_SCHEMAS
+from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore
+from tillworks.storage.warehouse import Warehouse
 
 
 def sql_result(sql: str, folder: str) -> pa.Table:
@@ -55,6 +58,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(math.isclose(left, right, rel_tol=1e-9) for left, right in pairs), name
 
 
+def sql_rows(select: str, folder: str) -> list[tuple]:
+    """The rows of a statement that may use the shared views."""
+    return _rows(sql_result(with_shared_views(select), folder))
+
+
 def row_set(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset of tuples."""
     return Counter(_rows((rows.select(*columns) if columns else rows).toArrow()))
+
+
+def stored_kpis(warehouse: Warehouse) -> tuple[Counter, Counter]:
+    """The rows of the order and the category KPI table, without the run that wrote them."""
+    store = KpiStore(warehouse)
+    return row_set(store.read(ORDER_LEVEL).drop("batch_no")), row_set(store.read(CATEGORY_LEVEL).drop("batch_no"))

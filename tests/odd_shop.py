@@ -25,7 +25,7 @@ ARROW_TYPES = {
 START = datetime(2023, 11, 27, tzinfo=UTC)
 BATCHES = [0, 2, 3, 7, 8, 5_000_000_000]
 STATUSES = ["returned", "returned", "delivered", "shipped", "Returned", "returned ", "on hold", ""]
-CATEGORIES = ["Toys", "toys", "Toys ", "Café", "Café", "", "\U0001f9f8", "Ａ", 'Pots, "pans"']
+CATEGORIES = ["Toys", "toys", "Toys ", "Café", "Cafe\u0301", "", "\U0001f9f8", "\uff21", 'Pots, "pans"']
 ODD_FIELDS = [
     "", "NA", '"null"', "007", "-0", "10.005", "-10.005", '"12,50"', "$19.99", " 5", "1e3", "2147483648",
     "9" * 19, "2024-02-30 10:00:00", "2024-01-05T23:59:59.999999Z", "2024-01-05 24:00:00", "2024-01-05",
@@ -73,7 +73,7 @@ def _body(random: Random, dataset: Dataset) -> str | None:
     lines = [",".join(_field(random, row[name], name in dataset.not_null) for name in header) for row in rows]
     match random.randrange(24):
         case 0:
-            return random.choice([None, "", "﻿", "\r\n\n"])
+            return random.choice([None, "", "\ufeff", "\r\n\n"])
         case 1:
             header = [f" {name.upper()}" for name in header]
         case 2:
@@ -87,7 +87,7 @@ def _body(random: Random, dataset: Dataset) -> str | None:
         case 6 | 7:
             header += ["note", header[0], ""]
     ending = random.choice(["\n", "\r\n", "\n\n"])
-    return random.choice(["", "﻿"]) + ending.join([",".join(header), *lines]) + random.choice(["", ending])
+    return random.choice(["", "\ufeff"]) + ending.join([",".join(header), *lines]) + random.choice(["", ending])
 
 
 def _objects(random: Random) -> list[dict]:
