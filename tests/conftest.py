@@ -23,8 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # On a few rows, optimising machine code and describing plans take longer than the work.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # On a few rows, describing a plan in full takes longer than running it.
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)

@@ -7,6 +7,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests import examples
 from tests.comparing import assert_same_table, sql_result, stored_kpis
@@ -14,39 +15,27 @@ from tests.examples import frame
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS
 from tillworks.jobs.restart_drill import PlannedStop
 from tillworks.plans import streams
+from tillworks.plans.catalog import all_queries
 from tillworks.plans.sql import statement
-from tillworks.storage.tables import VersionedTable
 from tillworks.streaming.kpis import maintain_kpis
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import STATE_SETTINGS
 
-# Each streaming query with the table that its triggers write last.
-LAST_TABLES = {
-    "stream_ingest_new_files": "loaded/orders",
-    "stream_order_kpis": "kpis/order_level",
-    "stream_category_kpis": "kpis/category_level",
-    "stream_dedup_items": "distinct_items/rows",
-    "stream_sliding_revenue": "sliding_revenue/windows",
-    "stream_close_days": "closed_days/late_items",
-    "stream_match_orders_items": "matching/matches",
-    "stream_order_completion": "completion/completed",
-    "stream_status_transitions": "status_changes/events",
-}
-
-
-@pytest.mark.parametrize("name", LAST_TABLES)
+STREAMING_QUERIES = [name for name, query in all_queries().items() if query.__module__ == streams.__name__]
+
+
+@pytest.mark.parametrize("name", STREAMING_QUERIES)
 def test_a_trigger_that_fails_after_writing_is_repeated_without_effect(spark, folders, monkeypatch, name):
-    write, writes = VersionedTable.write, Counter()
+    foreach_batch, attempts = DataStreamWriter.foreachBatch, Counter()
 
-    def write_and_fail_once(table, rows, version) -> None:
-        write(table, rows, version)
-        if table.path.endswith(LAST_TABLES[name]):
-            writes[version] += 1
-            if writes == {0: 1}:
-                raise PlannedStop
+    def handle_and_fail_once(handle, rows, trigger) -> None:
+        handle(rows, trigger)
+        attempts[trigger] += 1
+        if attempts == {0: 1}:
+            raise PlannedStop
 
     def start_twice(job, warehouse, **sources):
-        if not writes:
+        if not attempts:
             with pytest.raises(StreamingQueryException, match="PlannedStop"):
                 job(warehouse, **sources).awaitTermination()
         return job(warehouse, **sources)
@@ -54,10 +43,13 @@ def test_a_trigger_that_fails_after_writing_is_repeated_without_effect(spark, fo
     def replay_with_failure(job, warehouse, **tables) -> None:
         replay(partial(start_twice, job), warehouse, triggers=2, **tables)
 
-    monkeypatch.setattr(VersionedTable, "write", write_and_fail_once)
+    def failing_foreach_batch(writer, handle):
+        return foreach_batch(writer, partial(handle_and_fail_once, handle))
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", failing_foreach_batch)
     monkeypatch.setattr(streams, "replay", replay_with_failure)
-    result = getattr(streams, name)(spark, folders["odd"])
-    assert writes == {0: 2, 1: 1}
+    result = all_queries()[name](spark, folders["odd"])
+    assert attempts == {0: 2, 1: 1}
     assert_same_table(result.toArrow(), sql_result(statement(name), folders["odd"]))
 
 

@@ -104,9 +104,9 @@ def weekly_trend(items: DataFrame, products: DataFrame) -> DataFrame:
         .agg(total("revenue").alias("revenue"))
     )
     so_far = Window.partitionBy("category").orderBy(F.unix_date("week_start"))
-    previous = F.col("previous_revenue")
+    whole_week, previous = money(F.sum("revenue").over(Window.partitionBy("week_start"))), F.col("previous_revenue")
     return (
-        weekly.withColumn("share_pct", percent("revenue", money(F.sum("revenue").over(Window.partitionBy("week_start")))))
+        weekly.withColumn("share_pct", percent("revenue", whole_week))
         .withColumn("previous_revenue", money(F.zeroifnull(F.max("revenue").over(so_far.rangeBetween(-7, -7)))))
         .withColumn("growth_pct", F.when(previous > 0, percent(F.col("revenue") - previous, previous)))
         .withColumn("revenue_to_date", money(F.sum("revenue").over(so_far)))
@@ -137,7 +137,7 @@ def net_revenue(items: DataFrame) -> DataFrame:
 
 
 def revenue_classes(items: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Rank all products with positive revenue; class A earns the first ``a_percent`` of it and B up to ``b_percent``."""
+    """Rank products with positive revenue; class A earns the first ``a_percent`` of it, B up to ``b_percent``."""
     earners = (
         current_rows(items, ITEMS, "product_id", "sale_price")
         .where("product_id IS NOT NULL")

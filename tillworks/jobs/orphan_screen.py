@@ -52,6 +52,6 @@ class KnownOrders:
         bits = (f"shiftleft(1L, int(shiftright(pattern, {6 * n}) & 63))" for n in range(BITS_PER_ID))
         return (
             rows.where("order_id IS NOT NULL")
-            .selectExpr("*", f"pmod(xxhash64({order_id}), {self._words}) AS word", f"xxhash64({order_id}, 1) AS pattern")
-            .selectExpr("*", f"{' | '.join(bits)} AS mask")
+            .selectExpr("*", f"xxhash64({order_id}, 1) AS pattern")
+            .selectExpr("*", f"pmod(xxhash64({order_id}), {self._words}) AS word", f"{' | '.join(bits)} AS mask")
         )

@@ -31,11 +31,9 @@ def _tokens() -> Column:
 def impute_categories(products: DataFrame) -> DataFrame:
     """Learn from the categorised products of the first delivery, and predict a category for all others."""
     in_first_delivery = F.col("first_batch_no") == products.agg(F.min("batch_no")).scalar()
-    examples = materialize(
-        current_rows(products, PRODUCTS, *PRODUCTS.columns[1:], "first_batch_no").select(
-            "id", "category", _tokens().alias("tokens"), (in_first_delivery & F.col("category").isNotNull()).alias("known")
-        )
-    )
+    known = in_first_delivery & F.col("category").isNotNull()
+    current = current_rows(products, PRODUCTS, *PRODUCTS.columns[1:], "first_batch_no")
+    examples = materialize(current.select("id", "category", _tokens().alias("tokens"), known.alias("known")))
     training, scored = examples.where("known"), examples.where("NOT known")
     if training.isEmpty():
         return scored.selectExpr("id", "category", "string(NULL) AS predicted_category")

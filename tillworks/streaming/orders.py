@@ -42,7 +42,10 @@ def match_items_to_orders(
         orders=keyed(orders, ORDERS).select(*ORDERS.columns, "batch_no"),
         items=keyed(items, ITEMS).select(*ITEMS.columns, "batch_no"),
     ).selectExpr(
-        "orders.order_id AS order_key", "items.id AS item_key", "coalesce(orders.batch_no, items.batch_no) batch_no", "*"
+        "orders.order_id AS order_key",
+        "items.id AS item_key",
+        "coalesce(orders.batch_no, items.batch_no) AS batch_no",
+        "*",
     )
 
     def order_side(arrived: DataFrame) -> DataFrame:
@@ -119,7 +122,8 @@ def announce_completed_orders(
         known = within_key_range(announced.read(before=trigger), touched, "order_id")
         announced.write(complete.join(known, "order_id", "left_anti"), trigger)
 
-    first_items = first_arrivals(items.select("order_id", "id", "batch_no").dropna(subset="order_id"), ["order_id", "id"])
+    ordered_items = items.select("order_id", "id", "batch_no").dropna(subset="order_id")
+    first_items = first_arrivals(ordered_items, ["order_id", "id"])
     stream = combine(orders=keyed(orders, ORDERS), items=first_items).selectExpr(
         "coalesce(orders.order_id, items.order_id) AS order_id", "*"
     )
