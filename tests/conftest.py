@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -37,11 +38,15 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the plans of large ones."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change a setting of the session until the end of the test."""
+    with ExitStack() as restore:
+
+        def change(name: str, value: object) -> None:
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, str(value))
+
+        yield change
 
 
 @pytest.fixture(scope="session")

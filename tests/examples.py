@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS, Dataset
 from tillworks.jobs.batches import Batch
 from tillworks.sources.landing import OBJECT_SCHEMA
-from tillworks.storage.tables import empty_frame, small_frame
+from tillworks.storage.tables import small_frame
 
 
 def utc(text: str) -> datetime:
@@ -74,7 +74,7 @@ COMPLETE_CATEGORY_KPIS = Counter(
 
 
 def frame(spark: SparkSession, dataset: Dataset, rows: Sequence[tuple]) -> DataFrame:
-    return small_frame(spark, rows, dataset.schema()) if rows else empty_frame(spark, dataset.schema())
+    return small_frame(spark, rows, dataset.schema())
 
 
 def delivered(dataset: Dataset, number: int) -> list[tuple]:

@@ -15,9 +15,12 @@ from tests.comparing import row_set, stored_kpis
 from tests.examples import example_files
 from tillworks import cli
 from tillworks.datasets import ITEMS
+from tillworks.jobs.batches import Run
 from tillworks.jobs.intake import Intake
-from tillworks.sources import folders as folder_readers
+from tillworks.jobs.workflow import Workflow
+from tillworks.sources.folders import LandingFolder, read_csv, read_or_empty
 from tillworks.sources.landing import data_files, file_lines
+from tillworks.streaming.ingest import ingest_files
 
 
 def land(root: Path, bodies: dict[str, str | bytes], at: int = 1_000) -> str:
@@ -37,34 +40,47 @@ def command(spark, monkeypatch):
 
 def test_every_file_is_listed_under_its_own_name(spark, tmp_path):
     bodies = {"orders/a b+c%20é.csv": "x", "orders/deep/zero 100%.csv": "", "products/latin.csv": b"caf\xe9"}
-    objects = folder_readers.landed_objects(spark, land(tmp_path / "raw drops", bodies))
+    objects = LandingFolder(spark, land(tmp_path / "raw drops", bodies)).objects()
     assert row_set(data_files(objects), "object_key", "batch_no", "body") == Counter(
         zip(bodies, [1_000_000] * 3, ["x", "", None], strict=True)
     )
 
 
-def test_reading_files_in_splits_gives_the_same_lines(spark, tmp_path):
+def test_reading_files_in_splits_gives_the_same_lines(spark, tmp_path, configure):
     large = "\ufeffid,name\r\n" + "".join(f'{number},"a, b"\r\n\n' for number in range(400))
     root = land(tmp_path, {"products/large.csv": large, "products/header.csv": "id", "orders/blank.csv": "\n"})
-    whole = file_lines(data_files(folder_readers.landed_objects(spark, root)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
-        in_splits = folder_readers.folder_lines(spark, root)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert row_set(in_splits, *whole.columns) == row_set(whole)
+    whole = file_lines(data_files(LandingFolder(spark, root).objects()))
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    landing = LandingFolder(spark, root, max_body_bytes=0)
+    assert row_set(landing.lines(data_files(landing.objects())), *whole.columns) == row_set(whole)
+
+
+@pytest.mark.parametrize("scheduled", [True, False])
+def test_files_too_large_for_one_row_are_validated_and_loaded(spark, warehouse, tmp_path, configure, scheduled):
+    files = example_files(1)
+    not_utf8 = files["order_items/part1.csv"].encode().replace(b"shipped", b"exp\xe9di\xe9")
+    landing = LandingFolder(spark, land(tmp_path, {**files, "order_items/latin.csv": not_utf8}), max_body_bytes=200)
+    configure("spark.sql.sources.binaryFile.maxLength", 200)
+    if scheduled:
+        assert Workflow(warehouse, steps=[], lines=landing.lines).run(landing.objects(), Run.triggered_at(1_000))
+    else:
+        ingest_files(warehouse, landing.watch(), lines=landing.lines).awaitTermination()
+
+    intake = Intake(warehouse)
+    assert row_set(intake.loaded(ITEMS.name).read(), "row_no", "id") == Counter((n, f"i{n}") for n in (1, 2, 3, 4))
+    assert row_set(intake.quarantine.read(), "final_key") == Counter([("quarantine/order_items/latin.csv",)])
 
 
 def test_trusted_files_must_share_their_header(spark, tmp_path):
     root = land(tmp_path, {"a.csv": "id,price\n1,2.5\n"})
-    assert folder_readers.read_csv(spark, root).dtypes == [("id", "int"), ("price", "double")]
+    assert read_csv(spark, root).dtypes == [("id", "int"), ("price", "double")]
     land(tmp_path, {"b.csv": "price,id\n2.5,1\n"})
     with pytest.raises(Py4JJavaError, match="does not conform"):
-        folder_readers.read_csv(spark, root).collect()
+        read_csv(spark, root).collect()
 
 
 def test_a_missing_table_reads_as_empty(spark, tmp_path):
-    rows = folder_readers.read_or_empty(spark, str(tmp_path / "nothing"), "id bigint")
+    rows = read_or_empty(spark, str(tmp_path / "nothing"), "id bigint")
     assert (rows.dtypes, rows.count()) == ([("id", "bigint")], 0)
 
 

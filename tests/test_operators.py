@@ -46,10 +46,10 @@ def test_size_decides_what_may_be_broadcast(spark):
     assert not fits_broadcast(spark.range(1_000_000_000))
 
 
-@pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 @pytest.mark.parametrize("listed", [[7, 7, 8, -1, None], [8, -1]])
-def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how, listed):
+def test_a_salted_lookup_equals_a_plain_join(spark, skewed, configure, how, listed):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     dimension = small_frame(spark, [(key, position) for position, key in enumerate(listed)], "key bigint, label int")
     assert row_set(lookup(skewed, dimension, "key", how)) == row_set(skewed.join(dimension, "key", how))
 

@@ -22,7 +22,7 @@ from tillworks.jobs.workflow import Workflow
 from tillworks.operators.run_reports import report_json
 from tillworks.plans.catalog import all_queries
 from tillworks.session import build_session
-from tillworks.sources.folders import landed_objects, watch_objects
+from tillworks.sources.folders import LandingFolder
 from tillworks.storage.kpi_store import LAYOUTS, KpiStore
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.ingest import ingest_files
@@ -38,6 +38,10 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
+def _landing(args: Namespace) -> LandingFolder:
+    return LandingFolder(build_session(), args.landing)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> int:
     if args.output:
         rows.write.parquet(args.output)
@@ -48,18 +52,16 @@ def _deliver(rows: DataFrame, args: Namespace) -> int:
 
 def run(args: Namespace) -> int:
     """Carry out one scheduled run: validate, and if the gate opens load, publish and archive."""
-    warehouse = _warehouse(args)
-    objects = landed_objects(warehouse.spark, args.landing)
-    opened = Workflow(warehouse, [MODES[args.mode]]).run(objects, Run.triggered_at(args.event_time))
-    return EXIT_OK if opened else EXIT_GATE_CLOSED
+    landing = _landing(args)
+    workflow = Workflow(_warehouse(args), [MODES[args.mode]], lines=landing.lines)
+    return EXIT_OK if workflow.run(landing.objects(), Run.triggered_at(args.event_time)) else EXIT_GATE_CLOSED
 
 
 def validate(args: Namespace) -> int:
     """Do only the validation of a scheduled run, and print its report."""
-    warehouse, this_run = _warehouse(args), Run.triggered_at(args.event_time)
-    files = Intake(warehouse).open_deliveries(landed_objects(warehouse.spark, args.landing))
-    validator = Validator(warehouse)
-    validator.report_waiting_files(files, [this_run])
+    warehouse, landing, this_run = _warehouse(args), _landing(args), Run.triggered_at(args.event_time)
+    validator = Validator(warehouse, lines=landing.lines)
+    validator.report_waiting_files(Intake(warehouse).open_deliveries(landing.objects()), [this_run])
     report = validator.report_of(this_run).select("validated_status", report_json().alias("document")).first()
     if report is None:
         raise ValueError(f"A run later than {args.event_time} has already been validated")
@@ -69,8 +71,8 @@ def validate(args: Namespace) -> int:
 
 def watch(args: Namespace) -> int:
     """Validate and load files as they land, without schedule or gate."""
-    warehouse = _warehouse(args)
-    ingest_files(warehouse, watch_objects(warehouse.spark, args.landing), args.every).awaitTermination()
+    landing = _landing(args)
+    ingest_files(_warehouse(args), landing.watch(), args.every, lines=landing.lines).awaitTermination()
     return EXIT_OK
 
 

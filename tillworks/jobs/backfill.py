@@ -5,10 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillworks.operators.kpis import complete_order_kpis
-from tillworks.storage.kpi_store import ORDER_LEVEL, KpiStore
+from tillworks.storage.kpi_store import ORDER_LEVEL, KpiStore, days_between
 from tillworks.storage.warehouse import Warehouse
 
 
@@ -20,6 +19,5 @@ def backfill_order_kpis(warehouse: Warehouse, orders: DataFrame, items: DataFram
     """
     if last < first:
         raise ValueError(f"The range ends on {last}, before it starts on {first}")
-    days = warehouse.spark.sql("SELECT explode(sequence(:first, :last)) AS order_date", {"first": first, "last": last})
-    kpis = complete_order_kpis(orders, items).where(F.col("order_date").between(first, last))
-    KpiStore(warehouse).restate(ORDER_LEVEL, kpis, days)
+    in_range = days_between(first, last)
+    KpiStore(warehouse).restate(ORDER_LEVEL, complete_order_kpis(orders, items).where(in_range), clear=in_range)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS, Dataset
+from tillworks.functions.dates import date_key
 from tillworks.jobs.batches import Batch
 from tillworks.operators.joins import lookup, within_key_range
 from tillworks.operators.kpis import category_measures, order_measures, with_day_and_return
@@ -115,18 +116,21 @@ def _refresh(warehouse: Warehouse, view: _KpiView, version: int) -> None:
     parts = warehouse.log(
         f"kpi_parts/{view.kpi_type}", f"{grain}, item_rows bigint, priced_rows bigint, revenue decimal(38,2)"
     )
-    parts.write(_changed_parts(warehouse, view, version), version)
+    parts.write(_changed_parts(warehouse, view, version).sortWithinPartitions("order_date"), version)
 
-    # One row per calendar day at most, so it is safe to broadcast.
-    touched_days = parts.at(version).select("order_date").distinct()
+    # As literals, unlike in a join, the days reach the scan, which skips the parts of all other days.
+    days = parts.at(version).select(date_key("order_date")).distinct().collect()
+    if not days:
+        return
+    touched = F.expr(f"date(order_date) IN ({', '.join(f'DATE {day!r}' for (day,) in days)})")
     standing = (
         parts.read(before=version + 1)
-        .join(F.broadcast(touched_days), "order_date", "left_semi")
+        .where(touched)
         .groupBy(*view.grain)
         .agg(F.expr("sum(item_rows) AS item_rows"), F.expr("IF(sum(priced_rows) > 0, sum(revenue), NULL) AS revenue"))
         .where("item_rows > 0")
     )
-    KpiStore(warehouse).upsert(view.kpi_type, view.measures(standing), version, clear_days=touched_days)
+    KpiStore(warehouse).upsert(view.kpi_type, view.measures(standing), version, clear=touched)
 
 
 def _update(warehouse: Warehouse, batch: Batch, *views: _KpiView) -> None:

@@ -11,7 +11,7 @@ from tillworks.datasets import DATASETS, Dataset, dataset_named
 from tillworks.functions import object_keys
 from tillworks.operators.loading import typed_rows, typed_schema
 from tillworks.operators.validation import file_verdicts, with_line_fault
-from tillworks.sources.landing import FILE_KEY, OBJECT_SCHEMA, data_files, file_lines
+from tillworks.sources.landing import FILE_KEY, OBJECT_SCHEMA, LineReader, data_files, file_lines
 from tillworks.storage.tables import LogTable
 from tillworks.storage.warehouse import Warehouse
 
@@ -43,11 +43,15 @@ class Intake:
     Moving a file means storing it unchanged, under its ``final_key``, in the quarantine or archive
     table. Those two tables are also the ledger, so a file cannot be moved without being recorded.
     The landing area itself is never changed.
+
+    ``lines`` reads the files. The default needs their bodies; ``LandingFolder.lines`` also reads
+    files that are too large to have one, whose move is then recorded without their text.
     """
 
-    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS):
+    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS, lines: LineReader = file_lines):
         self._warehouse = warehouse
         self._datasets = datasets
+        self._lines = lines
         self.verdicts = warehouse.log("verdicts", VERDICT_SCHEMA)
         self.quarantine = warehouse.log("quarantine", MOVED_FILE_SCHEMA, "dataset")
         self.quarantined_lines = warehouse.log("quarantined_lines", QUARANTINED_LINE_SCHEMA, "dataset")
@@ -63,7 +67,7 @@ class Intake:
         """Store and return a verdict on each of the files that has none yet."""
         if not self.verdicts.has_reached(runs[-1]):
             new_files = files.join(self.verdicts.read(), FILE_KEY, "left_anti")
-            verdicts = file_verdicts(file_lines(new_files), self._datasets)
+            verdicts = file_verdicts(self._lines(new_files, []), self._datasets)
             self.verdicts.write(verdicts.withColumn("seen_by", first_run_from("batch_no", runs)), runs[-1])
         return self.verdicts.at(runs[-1])
 
@@ -98,7 +102,8 @@ class Intake:
         """Store and return the typed rows of one dataset's passing files. ``runs`` are those that consume files."""
         dataset, table = dataset_named(dataset_name, self._datasets), self.loaded(dataset_name)
         if not table.has_reached(runs[-1]):
-            lines = file_lines(files.join(self.accepted(runs, after=table.latest()), FILE_KEY), keep=["run"])
+            own_files = files.where(F.col("dataset") == dataset.name)
+            lines = self._lines(own_files.join(self.accepted(runs, after=table.latest()), FILE_KEY), ["run"])
             table.write(typed_rows(lines, dataset, self._warehouse.id_type, keep=["run"]), runs[-1])
         return table.read(after=runs[0] - 1).where(f"run BETWEEN {runs[0]} AND {runs[-1]}")
 

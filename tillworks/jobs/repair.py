@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
 from tillworks.datasets import DATASETS, Dataset
+from tillworks.functions.csv_text import split_fields
 from tillworks.jobs.intake import Intake
 from tillworks.operators.validation import missing_columns, with_line_fault
 from tillworks.sources.landing import FILE_KEY, file_lines, with_texts
+from tillworks.storage.scratch import materialize
 from tillworks.storage.tables import LogTable
 from tillworks.storage.warehouse import Warehouse
 
@@ -26,9 +28,10 @@ def _repaired_name(name: Column) -> Column:
     return F.coalesce(*(F.when(tidy == synonym, proper) for synonym, proper in COLUMN_SYNONYMS.items()), tidy)
 
 
-def under_repaired_header(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """Check lines again with header names trimmed, lower-cased and renamed. Data lines stay as they are."""
-    return with_line_fault(lines.withColumn("header", F.transform("header", _repaired_name)), datasets)
+def lines_under_repaired_header(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """Check the files' lines again with header names trimmed, lower-cased and renamed. The lines stay as they are."""
+    lines = file_lines(files, split_header=lambda line: F.transform(split_fields(line), _repaired_name))
+    return with_line_fault(lines, datasets)
 
 
 def repair_outcomes(repaired_lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -57,7 +60,8 @@ def repair_quarantine(warehouse: Warehouse, version: int, datasets: Sequence[Dat
 
     The quarantine is only read.
     """
-    lines = under_repaired_header(file_lines(Intake(warehouse, datasets).quarantine.at(version)), datasets)
+    checked = lines_under_repaired_header(Intake(warehouse, datasets).quarantine.at(version), datasets)
+    lines = materialize(checked.drop("header_line", "line"), "dataset")
 
     def rescue(dataset: Dataset) -> None:
         sound = lines.where((F.col("dataset") == dataset.name) & (F.col("reason") == "sound"))

@@ -17,6 +17,7 @@ from tillworks.functions.object_keys import report_name
 from tillworks.jobs.batches import RUN_SCHEMA, Run
 from tillworks.jobs.intake import Intake, first_run_from
 from tillworks.operators import run_reports
+from tillworks.sources.landing import LineReader, file_lines
 from tillworks.storage.tables import small_frame
 from tillworks.storage.warehouse import Warehouse
 
@@ -27,10 +28,10 @@ class Validator:
     The reports are written last, so a run that has one has been validated in full. Such a run is skipped.
     """
 
-    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS):
+    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS, lines: LineReader = file_lines):
         schema = f"{run_reports.REPORT_SCHEMA}, report string, batch_no bigint"
         self.reports = warehouse.log("reports", schema, "report", "batch_no", file_format="json")
-        self._intake = Intake(warehouse, datasets)
+        self._intake = Intake(warehouse, datasets, lines)
         self._spark = warehouse.spark
         self._datasets = datasets
 

@@ -19,7 +19,7 @@ from tillworks.jobs.cumulative import update_all_kpis
 from tillworks.jobs.intake import Intake
 from tillworks.jobs.validator import Validator
 from tillworks.operators.executions import with_alert_text
-from tillworks.sources.landing import FILE_KEY
+from tillworks.sources.landing import FILE_KEY, LineReader, file_lines
 from tillworks.storage.tables import small_frame
 from tillworks.storage.warehouse import Warehouse
 
@@ -56,11 +56,15 @@ class Workflow:
     """
 
     def __init__(
-        self, warehouse: Warehouse, steps: Sequence[Step] = (update_all_kpis,), datasets: Sequence[Dataset] = DATASETS
+        self,
+        warehouse: Warehouse,
+        steps: Sequence[Step] = (update_all_kpis,),
+        datasets: Sequence[Dataset] = DATASETS,
+        lines: LineReader = file_lines,
     ):
         self.warehouse = warehouse
-        self.intake = Intake(warehouse, datasets)
-        self.validator = Validator(warehouse, datasets)
+        self.intake = Intake(warehouse, datasets, lines)
+        self.validator = Validator(warehouse, datasets, lines)
         self.outcomes = warehouse.log("run_outcomes", OUTCOME_SCHEMA)
         self.alerts = warehouse.log("run_alerts", f"{RUN_SCHEMA}, {ALERT_TEXT_SCHEMA}")
         self._steps = steps

@@ -1,28 +1,23 @@
-"""Read CSV drops from a real folder or bucket.
-
-Files in a folder carry no delivery number, so their modification time in epoch milliseconds serves
-as ``batch_no``: later is higher, and a name that is written again is a new file. Their ``uri`` is
-``landing://<name of the folder>/<path within it>``.
-"""
+"""Read CSV drops from a real folder or bucket."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.datasets import DATASETS, Dataset
 from tillworks.functions.csv_text import split_fields
 from tillworks.operators.joins import lookup
-from tillworks.sources.landing import FILE_KEY, data_files, with_fields
+from tillworks.sources.landing import FILE_KEY, file_lines, with_fields
 from tillworks.storage.files import absolute_path, glob, modified_millis
-from tillworks.storage.scratch import materialize
-from tillworks.storage.tables import FORMAT_OPTIONS, empty_frame
+from tillworks.storage.scratch import checkpoint, materialize
+from tillworks.storage.tables import FORMAT_OPTIONS, empty_frame, small_frame
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLIT_KEY = [*FILE_KEY, "split"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -41,92 +36,101 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, file_format: str
     return spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
 
 
-def _landing_uri(spark: SparkSession, root: str, file_url: Column) -> Column:
-    root_path = absolute_path(spark, root).rstrip("/")
-    encoded_path = F.regexp_replace(file_url, "^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    name = root.rstrip("/").rpartition("/")[2]
-    return F.concat(F.lit(f"landing://{name}"), F.substr(path, F.lit(len(root_path) + 1)))
-
-
-def _identity(spark: SparkSession, root: str) -> list[Column]:
-    """Taken from ``_metadata``, so that a filter on these columns skips files without opening them."""
-    modified = F.col("_metadata.file_modification_time")
-    uri = _landing_uri(spark, root, F.col("_metadata.file_path"))
-    return [uri.alias("uri"), F.unix_millis(modified).alias("batch_no"), modified.alias("landed_at")]
-
-
-def _as_objects(scan: DataFrame, root: str) -> DataFrame:
-    return scan.select(*_identity(scan.sparkSession, root), F.expr("try_validate_utf8(string(content)) AS body"))
-
-
-def _empty_objects(scan: DataFrame, root: str) -> DataFrame:
-    """Files of zero bytes, which Spark has in its listing but does not scan."""
-    spark = scan.sparkSession
-    listed = spark.createDataFrame(pa.table({"url": pa.array(scan.inputFiles(), pa.string())}))
-    unscanned = listed.withColumn("uri", _landing_uri(spark, root, F.col("url"))).join(
-        _as_objects(scan, root), "uri", "left_anti"
-    )
-    found = [{"uri": row.uri, "batch_no": modified_millis(spark, unquote(row.url))} for row in unscanned.collect()]
-    table = pa.Table.from_pylist(found, pa.schema({"uri": pa.string(), "batch_no": pa.int64()}))
-    return spark.createDataFrame(table).selectExpr("*", "timestamp_millis(batch_no) AS landed_at", "'' AS body")
-
+@dataclass(frozen=True)
+class LandingFolder:
+    """The files under ``root`` as *objects* and *lines* (see ``sources.landing``).
 
-def landed_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` as an *object*; the body of one that is not UTF-8 is null.
+    Files in a folder carry no delivery number, so their modification time in epoch milliseconds
+    serves as ``batch_no``: later is higher, and a name that is written again is a new file. Their
+    ``uri`` is ``landing://<name of the folder>/<path within it>``.
 
-    A file must fit in one cell (2 GB). ``folder_lines`` reads larger ones.
+    A file of more than ``max_body_bytes`` is ``oversized``. It is never held in one row, so its body
+    is null, and ``lines`` reads it in splits with many tasks.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _as_objects(scan, root).unionByName(_empty_objects(scan, root))
-
-
-def watch_objects(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the non-empty files that appear under ``root``, as *objects*. Each path is seen once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_objects(reader.load(root), root)
 
+    spark: SparkSession
+    root: str
+    max_body_bytes: int = 64 * 2**20
+
+    def objects(self) -> DataFrame:
+        """Every file there is now. The body of one that is not UTF-8 is null."""
+        scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
+        return self._as_objects(scan).unionByName(self._empty_objects(scan))
+
+    def watch(self) -> DataFrame:
+        """A stream of the non-empty files as they appear. Each path is seen once."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        return self._as_objects(reader.option("recursiveFileLookup", True).load(self.root))
+
+    def lines(self, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """What ``file_lines`` gives, for some of this folder's files, oversized ones included."""
+        from_bodies = file_lines(files.where("NOT oversized"), keep)
+        oversized = checkpoint(files.where("oversized").select(*FILE_KEY, "dataset", *keep))
+        uris = [row.uri for row in oversized.select("uri").collect()]
+        return from_bodies.unionByName(_lines_of_splits(self._read_splits(uris), oversized)) if uris else from_bodies
+
+    def _uri(self, file_url: Column) -> Column:
+        root_path = absolute_path(self.spark, self.root).rstrip("/")
+        encoded_path = F.regexp_replace(file_url, "^[^:/]+:(//[^/]*)?", "")
+        path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
+        return F.concat(F.lit(f"landing://{root_path.rpartition('/')[2]}"), F.substr(path, F.lit(len(root_path) + 1)))
+
+    def _identity(self) -> list[Column]:
+        """Taken from ``_metadata``, so that a filter on these columns skips files without opening them."""
+        modified = F.col("_metadata.file_modification_time")
+        uri = self._uri(F.col("_metadata.file_path"))
+        return [uri.alias("uri"), F.unix_millis(modified).alias("batch_no"), modified.alias("landed_at")]
+
+    def _as_objects(self, scan: DataFrame) -> DataFrame:
+        oversized = F.col("length") > self.max_body_bytes
+        listing = [*self._identity(), oversized.alias("oversized")]
+        with_bodies = scan.where(~oversized).select(*listing, F.expr("try_validate_utf8(string(content)) AS body"))
+        return with_bodies.unionByName(scan.where(oversized).select(*listing), allowMissingColumns=True)
+
+    def _empty_objects(self, scan: DataFrame) -> DataFrame:
+        """Files of zero bytes, which Spark has in its listing but does not scan."""
+        urls = small_frame(self.spark, [[url] for url in scan.inputFiles()], "url string")
+        listed = urls.withColumn("uri", self._uri(F.col("url")))
+        unscanned = listed.join(scan.select(*self._identity()), "uri", "left_anti").collect()
+        found = [(row.uri, modified_millis(self.spark, unquote(row.url))) for row in unscanned]
+        return small_frame(self.spark, found, "uri string, batch_no bigint").selectExpr(
+            "*", "timestamp_millis(batch_no) AS landed_at", "false AS oversized", "'' AS body"
+        )
 
-def folder_lines(spark: SparkSession, root: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """The *lines* of the data files under ``root``, with large files read in splits by many tasks.
+    def _read_splits(self, uris: Sequence[str]) -> DataFrame:
+        """The files' non-empty lines, null where not UTF-8, with ids that are consecutive within each split.
+
+        They are stored, because another scan might split the files differently.
+        """
+        text = self.spark.read.options(recursiveFileLookup=True, lineSep="\n").text(self.root)
+        line = F.regexp_replace(F.try_validate_utf8("value"), r"\r\z", "")
+        return materialize(
+            text.select(*self._identity(), F.col("_metadata.file_block_start").alias("split"), line.alias("line"))
+            .where(F.col("uri").isin(uris) & F.expr("NOT line <=> ''"))
+            .select(*_SPLIT_KEY, "line", F.monotonically_increasing_id().alias("line_id"))
+        )
 
-    Tasks number the lines of their splits; the sizes of a file's earlier splits then turn those into
-    row numbers. The numbered lines are stored first, so that both steps see the same splits.
-    """
-    text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n").text(root)
-    scanned = text.select(
-        *_identity(spark, root),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    split_key = [*FILE_KEY, "split"]
-    numbered = materialize(
-        data_files(scanned, datasets)
-        .where("line != ''")
-        .select(*split_key, "dataset", "line", F.monotonically_increasing_id().alias("line_id"))
-    )
 
+def _lines_of_splits(scanned: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each scanned line its file's header and, from the sizes of the file's earlier splits, its row number."""
     in_file = Window.partitionBy(*FILE_KEY).orderBy("split")
     splits = materialize(
-        numbered.groupBy(*split_key)
+        scanned.groupBy(*_SPLIT_KEY)
         .agg(F.count("*").alias("lines"), F.min(F.struct("line_id", "line")).alias("first"))
         .select(
-            *split_key,
+            *_SPLIT_KEY,
             F.first("first.line").over(in_file).alias("header_line"),
             (F.sum("lines").over(in_file) - F.col("lines") - F.col("first.line_id")).alias("shift"),
             F.sum("lines").over(Window.partitionBy(*FILE_KEY)).alias("file_lines"),
         )
+        .join(files, FILE_KEY)
     )
     rows = (
-        lookup(numbered, splits, split_key, "inner")
+        lookup(scanned, splits, _SPLIT_KEY, "inner")
         .selectExpr("*", "line_id + shift AS row_no")
         .where("row_no > 0 OR file_lines = 1")
-        .selectExpr(*FILE_KEY, "dataset", "header_line", "row_no", "IF(row_no > 0, line, NULL) AS line")
-    )
-    blank_files = (
-        data_files(landed_objects(spark, root), datasets)
-        .join(splits, FILE_KEY, "left_anti")
-        .selectExpr(*FILE_KEY, "dataset", "0L AS row_no")
+        .selectExpr(*files.columns, "header_line", "row_no", "IF(row_no > 0, line, NULL) AS line")
     )
+    blank_files = files.join(splits, FILE_KEY, "left_anti").selectExpr("*", "0L AS row_no")
     lines = rows.unionByName(blank_files, allowMissingColumns=True)
     return with_fields(lines.withColumn("header", split_fields("header_line")))

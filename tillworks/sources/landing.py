@@ -15,9 +15,9 @@ lines
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, Dataset
@@ -30,6 +30,9 @@ FILE_KEY = ["uri", "batch_no"]
 
 LINES_PER_BLOCK = 2_000
 
+# Turns files into lines that also carry the named columns, as ``file_lines`` does.
+LineReader = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def data_files(objects: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Keep the ``.csv`` objects that lie, at any depth, in a dataset's folder."""
@@ -55,7 +58,12 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def file_lines(files: DataFrame, keep: Sequence[str] = (), lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def file_lines(
+    files: DataFrame,
+    keep: Sequence[str] = (),
+    lines_per_block: int = LINES_PER_BLOCK,
+    split_header: Callable[[str], Column] = split_fields,
+) -> DataFrame:
     """Turn files into lines, which also carry the files' columns named in ``keep``.
 
     Files are cut into blocks of lines and the blocks are spread over the cluster before any line
@@ -67,7 +75,7 @@ def file_lines(files: DataFrame, keep: Sequence[str] = (), lines_per_block: int
         .withColumn("header_line", F.get(split_lines("get(pieces, 0)"), 0))
         .selectExpr(*file_columns, "posexplode_outer(slice(pieces, 2, array_size(pieces))) AS (block_no, block)")
         .repartition(*FILE_KEY, "block_no")
-        .withColumn("header", split_fields("header_line"))
+        .withColumn("header", split_header("header_line"))
         .select(*file_columns, "header", "block_no", F.posexplode_outer(split_block("block")).alias("position", "line"))
         .withColumn("row_no", F.expr(f"coalesce(block_no * {lines_per_block}L + position + 1, 0)"))
         .select(*file_columns, "header", "row_no", "line")

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
@@ -61,6 +61,11 @@ LAYOUTS = {
 }
 
 
+def days_between(first: date, last: date) -> Column:
+    """Whether ``order_date``, as a day or as its key, lies from ``first`` to ``last`` inclusive."""
+    return F.col("order_date").between(first.isoformat(), last.isoformat())
+
+
 def convert_for_store(kpis: DataFrame, layout: KpiLayout) -> DataFrame:
     """Give KPI rows the store's types and a ``reason`` if they cannot be stored, else a null one."""
     faults = [
@@ -102,15 +107,15 @@ class KpiStore:
         """The published rows from day ``first`` to day ``last`` inclusive, optionally of one category only."""
         if category is not None and "category" not in LAYOUTS[kpi_type].keys:
             raise ValueError(f"The {kpi_type} KPIs have no categories")
-        rows = self.table(kpi_type).read().where(F.col("order_date").between(first.isoformat(), last.isoformat()))
+        rows = self.table(kpi_type).read().where(days_between(first, last))
         return rows if category is None else rows.where(F.col("category") == category)
 
-    def upsert(self, kpi_type: str, kpis: DataFrame, version: int, clear_days: DataFrame | None = None) -> None:
+    def upsert(self, kpi_type: str, kpis: DataFrame, version: int, clear: Column | None = None) -> None:
         """Replace stored rows by key, and append the rows with a null key or measure to the rejects.
 
         ``kpis`` may hold several runs' rows, told apart by ``batch_no``; without that column they
-        are the rows of run ``version``. Stored rows on the ``order_date`` values of ``clear_days`` are
-        dropped first. Nothing is written for an unknown type, or if there is nothing to change.
+        are the rows of run ``version``. Stored rows that meet the condition ``clear`` are dropped
+        first. Nothing is written for an unknown type, or if there is nothing to change.
         """
         if kpi_type not in LAYOUTS:
             logger.error("There is no table for KPI type %r; nothing was written", kpi_type)
@@ -118,28 +123,27 @@ class KpiStore:
         if "batch_no" not in kpis.columns:
             kpis = kpis.withColumn("batch_no", F.lit(version))
         offered = checkpoint(convert_for_store(kpis, LAYOUTS[kpi_type]))
-        if clear_days is None and offered.isEmpty():
+        if clear is None and offered.isEmpty():
             logger.info("Run %d has no %s KPIs to write", version, kpi_type)
             return
         table = self.table(kpi_type)
         run_together(
             self._warehouse.spark,
-            lambda: table.write(_merged(kpi_type, table.read(before=version), offered, clear_days), version),
+            lambda: table.write(_merged(kpi_type, table.read(before=version), offered, clear), version),
             lambda: self.rejects(kpi_type).write(_rejected(kpi_type, offered), version),
         )
 
-    def restate(self, kpi_type: str, kpis: DataFrame, days: DataFrame) -> None:
-        """Between runs, replace all rows on the given days by those of ``kpis`` that can be stored."""
+    def restate(self, kpi_type: str, kpis: DataFrame, clear: Column) -> None:
+        """Between runs, replace the stored rows that meet ``clear`` by those of ``kpis`` that can be stored."""
         offered = convert_for_store(kpis.selectExpr("*", "bigint(NULL) AS batch_no"), LAYOUTS[kpi_type])
         table = self.table(kpi_type)
-        table.revise(_merged(kpi_type, table.read(), offered, days))
+        table.revise(_merged(kpi_type, table.read(), offered, clear))
 
 
-def _merged(kpi_type: str, stored: DataFrame, offered: DataFrame, clear_days: DataFrame | None) -> DataFrame:
-    if clear_days is not None:
-        stored = stored.join(clear_days.select(date_key("order_date").alias("order_date")), "order_date", "left_anti")
+def _merged(kpi_type: str, stored: DataFrame, offered: DataFrame, clear: Column | None) -> DataFrame:
+    kept = stored if clear is None else stored.where(~clear)
     accepted = offered.where("reason IS NULL").selectExpr(*stored.columns)
-    return last_written(stored.unionByName(accepted), LAYOUTS[kpi_type])
+    return last_written(kept.unionByName(accepted), LAYOUTS[kpi_type])
 
 
 def _rejected(kpi_type: str, offered: DataFrame) -> DataFrame:

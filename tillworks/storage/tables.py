@@ -18,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from tillworks.storage.files import glob
 
-# CSV is written and read in the dialect of the drops: a header, doubled quotes and no trimming.
 FORMAT_OPTIONS = {
-    "parquet": {},
+    # A row may hold a whole file, so the writer must not wait for a hundred rows to check a page's size.
+    "parquet": {"parquet.page.size.row.check.min": 1},
     "json": {},
+    # The dialect of the drops: a header, doubled quotes and no trimming.
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 
@@ -35,7 +36,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> D
     """A few rows of bookkeeping, such as one per run. Passed as Arrow, they need no Python worker to be read."""
     names = _parsed(schema).names
     table = pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in rows])
-    return spark.createDataFrame(table, _parsed(schema))
+    return spark.createDataFrame(table, _parsed(schema)) if table.num_rows else empty_frame(spark, schema)
 
 
 def schema_of(rows: DataFrame) -> str:

@@ -12,16 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.concurrency import run_together
 from tillworks.datasets import DATASETS, Dataset
 from tillworks.jobs.intake import Intake
-from tillworks.sources.landing import data_files
+from tillworks.sources.landing import LineReader, data_files, file_lines
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.runner import start_query
 
 
 def ingest_files(
-    warehouse: Warehouse, objects: DataFrame, every: str | None = None, datasets: Sequence[Dataset] = DATASETS
+    warehouse: Warehouse,
+    objects: DataFrame,
+    every: str | None = None,
+    datasets: Sequence[Dataset] = DATASETS,
+    lines: LineReader = file_lines,
 ) -> StreamingQuery:
     """Append the typed rows of each arriving file to its dataset's table, or quarantine the file."""
-    intake = Intake(warehouse, datasets)
+    intake = Intake(warehouse, datasets, lines)
 
     def ingest(files: DataFrame, trigger: int) -> None:
         intake.validate(files, [trigger])

@@ -102,14 +102,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     folds copies before the shuffle. A key is new if all its rows came in this trigger. Nothing
     expires, since a row may be sent again at any time.
     """
-    values = [name for name in stream.columns if name not in keys]
+    values = [name for name in stream.columns if name not in (*keys, "batch_no")]
+    first_values = [F.max(F.struct(F.bitwise_not("batch_no").alias("earliness"), *values)).alias("first")]
     return (
         stream.withColumn("trigger_time", F.current_timestamp())
         .groupBy(*keys)
         .agg(
-            F.max(F.struct(F.bitwise_not("batch_no").alias("earliness"), *values)).alias("first"),
             (F.min("trigger_time") == F.max("trigger_time")).alias("is_new"),
+            F.min("batch_no").alias("batch_no"),
+            *(first_values if values else []),
         )
         .where("is_new")
-        .selectExpr(*(name if name in keys else f"first.{name}" for name in stream.columns))
+        .selectExpr(*(f"first.{name}" if name in values else name for name in stream.columns))
     )
