@@ -23,7 +23,7 @@ from tillworks.jobs.batches import Batch
 from tillworks.operators.joins import lookup, within_key_range
 from tillworks.operators.kpis import category_measures, order_measures, with_day_and_return
 from tillworks.storage.history import History
-from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore
+from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore, on_days
 from tillworks.storage.tables import LogTable
 from tillworks.storage.warehouse import Warehouse
 
@@ -118,11 +118,11 @@ def _refresh(warehouse: Warehouse, view: _KpiView, version: int) -> None:
     )
     parts.write(_changed_parts(warehouse, view, version).sortWithinPartitions("order_date"), version)
 
-    # As literals, unlike in a join, the days reach the scan, which skips the parts of all other days.
-    days = parts.at(version).select(date_key("order_date")).distinct().collect()
+    # At most one per calendar day. As literals they reach the scan, which then skips the parts of other days.
+    days = [day for (day,) in parts.at(version).select(date_key("order_date")).distinct().collect()]
     if not days:
         return
-    touched = F.expr(f"date(order_date) IN ({', '.join(f'DATE {day!r}' for (day,) in days)})")
+    touched = on_days(days)
     standing = (
         parts.read(before=version + 1)
         .where(touched)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -66,6 +67,12 @@ def days_between(first: date, last: date) -> Column:
     return F.col("order_date").between(first.isoformat(), last.isoformat())
 
 
+def on_days(date_keys: Iterable[str]) -> Column:
+    """Whether ``order_date``, as a day or as its key, is one of one or more days."""
+    days = ", ".join(f"DATE '{key}'" for key in date_keys)
+    return F.expr(f"date(order_date) IN ({days})")
+
+
 def convert_for_store(kpis: DataFrame, layout: KpiLayout) -> DataFrame:
     """Give KPI rows the store's types and a ``reason`` if they cannot be stored, else a null one."""
     faults = [
