@@ -15,7 +15,7 @@ from tillworks.datasets import ITEMS, ORDERS, PRODUCTS
 from tillworks.jobs.backfill import backfill_order_kpis
 from tillworks.jobs.batches import Batch
 from tillworks.jobs.cumulative import update_all_kpis
-from tillworks.jobs.transform import pending_orders, publish_order_kpis, run_journal, transform_batch
+from tillworks.jobs.transform import pending_orders, run_journal, transform_batch
 from tillworks.operators.kpis import category_daily_kpis, order_daily_kpis
 from tillworks.storage.kpi_store import ORDER_LEVEL, KpiStore
 
@@ -55,9 +55,9 @@ def test_in_batch_mode_the_last_run_wins_and_repeats_change_nothing(spark, wareh
 
 
 def test_orders_wait_through_a_run_without_items_for_a_run_without_orders(spark, warehouse):
-    publish_order_kpis(warehouse, Batch(1, orders=example_batch(spark, 1).orders))
+    transform_batch(warehouse, Batch(1, orders=example_batch(spark, 1).orders))
     assert KpiStore(warehouse).table(ORDER_LEVEL).latest() is None
-    publish_order_kpis(warehouse, Batch(2, items=example_batch(spark, 2).items))
+    transform_batch(warehouse, Batch(2, items=example_batch(spark, 2).items))
     assert stored_kpis(warehouse)[0] == Counter([("2024-03-01", 2, 3, Decimal(0), 2, Decimal(8))])
     assert row_set(pending_orders(warehouse).read(), "order_id", "batch_no") == Counter([("o1", 1)])
 
@@ -83,7 +83,7 @@ def test_backfill_replaces_its_range_only(spark, warehouse):
     days = {"o8": "2024-02-28", "o9": "2024-02-29"}
     stale_orders = frame(spark, ORDERS, [order(1, key, "u", "shipped", day, 1) for key, day in days.items()])
     stale_items = frame(spark, ITEMS, [item(1, key, key, "p1", "shipped", day, "1") for key, day in days.items()])
-    publish_order_kpis(warehouse, Batch(1, stale_orders, stale_items))
+    transform_batch(warehouse, Batch(1, stale_orders, stale_items))
 
     history = [frame(spark, dataset, examples.ROWS[dataset]) for dataset in (ORDERS, ITEMS)]
     for _ in range(2):

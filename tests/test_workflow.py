@@ -93,6 +93,21 @@ def test_a_run_stopped_before_archiving_is_finished_by_the_next(spark, warehouse
     assert row_set(KpiStore(warehouse).rejects(ORDER_LEVEL).read(), "batch_no") == Counter([(1,), (2,)])
 
 
+def test_in_a_backlog_the_runs_before_a_failed_one_finish_and_those_after_it_wait(spark, warehouse):
+    published = []
+
+    def fail_second(_, batch) -> None:
+        if batch.number == 2:
+            raise PlannedStop
+
+    workflow = Workflow(warehouse, [fail_second, lambda _, batch: published.append(batch.number)])
+    with pytest.raises(PlannedStop):
+        workflow.catch_up(landed(spark, dict.fromkeys((1, 2, 3), example_files(1))), RUNS)
+    assert published == [1]
+    assert row_set(workflow.outcomes.read(), "batch_no", "files_archived") == Counter([(1, 3)])
+    assert row_set(workflow.alerts.read().where("alert_type = 'transform_error'"), "batch_no") == Counter([(2,)])
+
+
 def test_a_validator_error_raises_an_alert_and_the_run_can_be_repeated(spark, warehouse):
     objects, workflow = landed(spark, {1: example_files(1)}), Workflow(warehouse, steps=[])
     with pytest.raises(SparkRuntimeException, match="unreachable"):

@@ -11,12 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillworks.datasets import ITEMS, ORDERS
+from tillworks.jobs import cumulative, transform
 from tillworks.jobs.backfill import backfill_order_kpis
 from tillworks.jobs.batches import Run
-from tillworks.jobs.cumulative import update_all_kpis
 from tillworks.jobs.intake import Intake
 from tillworks.jobs.repair import repair_quarantine
-from tillworks.jobs.transform import transform_batch
 from tillworks.jobs.validator import Validator
 from tillworks.jobs.workflow import Workflow
 from tillworks.operators.run_reports import report_json
@@ -27,7 +26,7 @@ from tillworks.storage.kpi_store import LAYOUTS, KpiStore
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.ingest import ingest_files
 
-MODES = {"cumulative": update_all_kpis, "batch": transform_batch}
+MODES = {"cumulative": cumulative.ALL_STEPS, "batch": transform.ALL_STEPS}
 
 # Python itself exits with 1 after an error and with 2 after a wrong argument.
 EXIT_OK = 0
@@ -53,7 +52,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> int:
 def run(args: Namespace) -> int:
     """Carry out one scheduled run: validate, and if the gate opens load, publish and archive."""
     landing = _landing(args)
-    workflow = Workflow(_warehouse(args), [MODES[args.mode]], lines=landing.lines)
+    workflow = Workflow(_warehouse(args), MODES[args.mode], lines=landing.lines)
     return EXIT_OK if workflow.run(landing.objects(), Run.triggered_at(args.event_time)) else EXIT_GATE_CLOSED
 
 

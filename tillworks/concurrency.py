@@ -1,20 +1,45 @@
-"""Submit independent Spark actions together, so that one's tail overlaps another's start."""
+"""Submit independent Spark actions together, so that one's tail overlaps another's start.
+
+The actions inherit the caller's job group, so cancelling the caller cancels them. A failure is
+raised only after every action under way has ended, which keeps a retry from racing with a write.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run the actions concurrently and return their results in order.
-
-    They inherit the caller's job group, so cancelling the caller cancels them. A failure is raised
-    only after every action has ended, which keeps a retry from racing with a write still under way.
-    """
+    """Run the actions concurrently and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_staggered(spark: SparkSession, steps: Sequence[Callable], items: Sequence) -> None:
+    """Call each step with each item, as soon as the step has had the item before and the item the step before.
+
+    If an item fails, the items before it still go through all steps, and no later one gets past it.
+    """
+
+    def work(step: Callable, item: object, earlier: list[Future]) -> None:
+        for future in earlier:
+            future.result()
+        step(item)
+
+    progress: list[list[Future]] = [[] for _ in items]
+    with ExitStack() as cleanup:
+        for step in steps:
+            worker, previous = ThreadPoolExecutor(max_workers=1), []
+            cleanup.callback(worker.shutdown, cancel_futures=True)
+            for item, futures in zip(items, progress, strict=True):
+                previous = [worker.submit(inheritable_thread_target(spark)(work), step, item, futures + previous)]
+                futures.extend(previous)
+        for futures in progress:
+            for future in futures:
+                future.result()

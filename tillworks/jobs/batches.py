@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tillworks.concurrency import run_together
+from tillworks.concurrency import run_staggered, run_together
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS, Dataset
 from tillworks.functions.dates import event_id
 from tillworks.storage.scratch import materialize
@@ -54,9 +54,16 @@ class Batch:
         return {ORDERS.name: self.orders, ITEMS.name: self.items, PRODUCTS.name: self.products}[dataset.name]
 
 
+# One step of a job. It may read what it wrote for earlier batches, and what the steps before it
+# wrote up to its own batch. It writes versions numbered by the batch, so repeating it changes nothing.
 Step = Callable[[Warehouse, Batch], None]
 
 
+def run_steps(warehouse: Warehouse, steps: Sequence[Step], batches: Sequence[Batch]) -> None:
+    """Make one run per batch, in order. In a backlog, a run's first steps overlap the previous run's last."""
+    run_staggered(warehouse.spark, [partial(step, warehouse) for step in steps], batches)
+
+
 def scheduled_runs(schedule: DataFrame) -> list[Run]:
     """The runs of a table of ``batch_no`` and ``triggered_at``, in order."""
     rows = schedule.select("batch_no", event_id("triggered_at")).collect()
@@ -69,7 +76,7 @@ def batch_numbers(*tables: DataFrame) -> list[int]:
     return sorted(row.batch_no for row in numbers.collect())
 
 
-def past_batches(**tables: DataFrame) -> Iterator[Batch]:
+def past_batches(**tables: DataFrame) -> list[Batch]:
     """Split ``orders``, ``items`` or ``products`` back into their deliveries, to process them again in order.
 
     Each table is laid out by batch once, so that the batches together read it once more, not once each.
@@ -81,5 +88,5 @@ def past_batches(**tables: DataFrame) -> Iterator[Batch]:
 
     spark = next(iter(tables.values())).sparkSession
     parts = dict(zip(tables, run_together(spark, *(partial(lay_out, rows) for rows in tables.values())), strict=True))
-    for number in sorted(set().union(*parts.values())):
-        yield Batch(number, **{name: batches.get(number) for name, batches in parts.items()})
+    numbers = sorted(set().union(*parts.values()))
+    return [Batch(number, **{name: batches.get(number) for name, batches in parts.items()}) for number in numbers]

@@ -9,7 +9,7 @@ move an order to another day and products that change category all take this one
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
-from tillworks.datasets import ITEMS, ORDERS, PRODUCTS, Dataset
+from tillworks.datasets import DATASETS, ITEMS, ORDERS, PRODUCTS, Dataset
 from tillworks.functions.dates import date_key
-from tillworks.jobs.batches import Batch
+from tillworks.jobs.batches import Batch, Step, run_steps
 from tillworks.operators.joins import lookup, within_key_range
 from tillworks.operators.kpis import category_measures, order_measures, with_day_and_return
 from tillworks.storage.history import History
@@ -49,6 +49,11 @@ class _KpiView:
     from_parent: tuple[str, ...]
     measures: Callable[[DataFrame], DataFrame]
 
+    def parts(self, warehouse: Warehouse) -> LogTable:
+        grain = ", ".join(f"{name} {kind or warehouse.id_type}" for name, kind in self.grain.items())
+        schema = f"{grain}, item_rows bigint, priced_rows bigint, revenue decimal(38,2)"
+        return warehouse.log(f"kpi_parts/{self.kpi_type}", schema)
+
     def parent_side(self, rows: DataFrame, *also: str) -> DataFrame:
         rows = with_day_and_return(rows) if self.dated_by is self.parent else rows
         return rows.selectExpr(f"{self.parent.key} AS {self.link}", *self.from_parent, *also)
@@ -111,82 +116,78 @@ def _changed_parts(warehouse: Warehouse, view: _KpiView, version: int) -> DataFr
     )
 
 
-def _refresh(warehouse: Warehouse, view: _KpiView, version: int) -> None:
-    grain = ", ".join(f"{name} {kind or warehouse.id_type}" for name, kind in view.grain.items())
-    parts = warehouse.log(
-        f"kpi_parts/{view.kpi_type}", f"{grain}, item_rows bigint, priced_rows bigint, revenue decimal(38,2)"
-    )
-    parts.write(_changed_parts(warehouse, view, version).sortWithinPartitions("order_date"), version)
+def merge_histories(warehouse: Warehouse, batch: Batch, datasets: Sequence[Dataset] = DATASETS) -> None:
+    """Merge the batch's rows of each dataset into its history."""
+    delivered = [dataset for dataset in datasets if batch.rows(dataset) is not None]
+    merges = [partial(History(warehouse, dataset).merge, batch.rows(dataset), batch.number) for dataset in delivered]
+    run_together(warehouse.spark, *merges)
 
+
+def _record_changed_parts(warehouse: Warehouse, batch: Batch, view: _KpiView) -> None:
+    changed = _changed_parts(warehouse, view, batch.number)
+    view.parts(warehouse).write(changed.sortWithinPartitions("order_date"), batch.number)
+
+
+def _restate_changed_days(warehouse: Warehouse, batch: Batch, view: _KpiView) -> None:
+    parts = view.parts(warehouse)
     # At most one per calendar day. As literals they reach the scan, which then skips the parts of other days.
-    days = [day for (day,) in parts.at(version).select(date_key("order_date")).distinct().collect()]
+    days = [day for (day,) in parts.at(batch.number).select(date_key("order_date")).distinct().collect()]
     if not days:
         return
-    touched = on_days(days)
     standing = (
-        parts.read(before=version + 1)
-        .where(touched)
+        parts.read(before=batch.number + 1)
+        .where(on_days(days))
         .groupBy(*view.grain)
         .agg(F.expr("sum(item_rows) AS item_rows"), F.expr("IF(sum(priced_rows) > 0, sum(revenue), NULL) AS revenue"))
         .where("item_rows > 0")
     )
-    KpiStore(warehouse).upsert(view.kpi_type, view.measures(standing), version, clear=touched)
-
-
-def _update(warehouse: Warehouse, batch: Batch, *views: _KpiView) -> None:
-    merge_histories(warehouse, batch, ITEMS, *(view.parent for view in views))
-    run_together(warehouse.spark, *(partial(_refresh, warehouse, view, batch.number) for view in views))
+    KpiStore(warehouse).upsert(view.kpi_type, view.measures(standing), batch.number, clear=on_days(days))
 
 
-def merge_histories(warehouse: Warehouse, batch: Batch, *datasets: Dataset) -> None:
-    """Merge the batch's rows of the given datasets into their histories."""
-    delivered = [dataset for dataset in datasets if batch.rows(dataset) is not None]
-    merges = [partial(History(warehouse, dataset).merge, batch.rows(dataset), batch.number) for dataset in delivered]
-    run_together(warehouse.spark, *merges)
-
-
-def update_order_kpis(warehouse: Warehouse, batch: Batch) -> None:
-    """Merge the batch's orders and items, and restate or delete the days that they change."""
-    _update(warehouse, batch, _ORDER_VIEW)
+def _steps(*views: _KpiView) -> tuple[Step, ...]:
+    merge = partial(merge_histories, datasets=[ITEMS, *(view.parent for view in views)])
+    per_view = (_record_changed_parts, _restate_changed_days)
+    return (merge, *(partial(step, view=view) for view in views for step in per_view))
 
 
-def update_category_kpis(warehouse: Warehouse, batch: Batch) -> None:
-    """Merge the batch's items and products, and restate or delete the category days that they change."""
-    _update(warehouse, batch, _CATEGORY_VIEW)
+ORDER_STEPS = _steps(_ORDER_VIEW)
+CATEGORY_STEPS = _steps(_CATEGORY_VIEW)
+ALL_STEPS = _steps(_ORDER_VIEW, _CATEGORY_VIEW)
 
 
 def update_all_kpis(warehouse: Warehouse, batch: Batch) -> None:
-    """The whole job for one batch: the three histories and both KPI tables."""
-    _update(warehouse, batch, _ORDER_VIEW, _CATEGORY_VIEW)
+    """The whole job for one batch: merge the three histories, and restate or delete the days that change."""
+    run_steps(warehouse, ALL_STEPS, [batch])
 
 
-def merge_counts(warehouse: Warehouse, dataset: Dataset) -> LogTable:
-    """What became of the rows offered to each merge of a dataset."""
-    return warehouse.log(f"merge_counts/{dataset.name}", MERGE_COUNTS_SCHEMA)
+def merge_counts(warehouse: Warehouse) -> LogTable:
+    """What became of the rows offered to each merge of each dataset."""
+    return warehouse.log("merge_counts", MERGE_COUNTS_SCHEMA)
 
 
-def merge_and_count(warehouse: Warehouse, batch: Batch, dataset: Dataset) -> None:
-    """Merge the batch's rows of one dataset and account for each of them in ``merge_counts``."""
-    if batch.rows(dataset) is None:
-        return
-    history, counts = History(warehouse, dataset), merge_counts(warehouse, dataset)
-    history.merge(batch.rows(dataset), batch.number)
-    marks = (
-        history.changes.at(batch.number)
-        .selectExpr("change", "received", "0 AS stored")
-        .union(history.rejects.at(batch.number).selectExpr("'rejected'", "1", "0"))
-        .union(counts.read(before=batch.number).selectExpr("'earlier'", "0", "inserted"))
-    )
+def count_merges(warehouse: Warehouse, batch: Batch) -> None:
+    """After ``merge_histories``, account for each of the batch's rows in ``merge_counts``."""
+    counts = merge_counts(warehouse)
+    earlier = counts.read(before=batch.number)
+    marks = earlier.selectExpr("dataset", "'' AS change", "0 AS received", "inserted AS stored")
+    for dataset in DATASETS:
+        history, name = History(warehouse, dataset), f"'{dataset.name}'"
+        marks = marks.union(history.changes.at(batch.number).selectExpr(name, "change", "received", "0"))
+        marks = marks.union(history.rejects.at(batch.number).selectExpr(name, "'rejected'", "1", "0"))
     fates = ["rejected", "inserted", "updated", "unchanged"]
-    entry = marks.selectExpr(
-        "coalesce(sum(received), 0) AS received",
-        "coalesce(sum(stored), 0) AS stored",
-        *(f"count_if(change = '{fate}') AS {fate}" for fate in fates),
-    ).selectExpr(
-        "*",
-        f"'{dataset.name}' AS dataset",
-        f"{batch.number} AS batch_no",
-        f"received - {' - '.join(fates)} AS superseded",
-        "stored + inserted AS table_rows",
+    entries = (
+        marks.groupBy("dataset")
+        .agg(
+            F.expr("sum(received) AS received"),
+            F.expr("sum(stored) AS stored"),
+            *(F.expr(f"count_if(change = '{fate}') AS {fate}") for fate in fates),
+        )
+        .where("received > 0")
+        .selectExpr(
+            "*",
+            f"{batch.number} AS batch_no",
+            f"received - {' - '.join(fates)} AS superseded",
+            "stored + inserted AS table_rows",
+        )
     )
-    counts.write(entry, batch.number)
+    counts.write(entries, batch.number)

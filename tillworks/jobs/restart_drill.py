@@ -7,7 +7,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from tillworks.jobs.batches import Batch, Run, Step
+from tillworks.jobs.batches import Batch, Run, Step, run_steps
 from tillworks.jobs.workflow import Workflow
 from tillworks.storage.warehouse import Warehouse
 
@@ -26,12 +26,13 @@ def run_with_restart(
     """
     open_runs = count(1)
 
-    def stop(_: Warehouse, batch: Batch) -> None:
+    def publish_and_stop(target: Warehouse, batch: Batch) -> None:
+        run_steps(target, steps, [batch])
         if next(open_runs) == stop_open_run:
             raise PlannedStop(f"Run {batch.number} was stopped before archiving")
 
     try:
-        Workflow(warehouse, [*steps, stop]).catch_up(objects, runs)
+        Workflow(warehouse, [publish_and_stop]).catch_up(objects, runs)
     except PlannedStop:
         Workflow(Warehouse(warehouse.spark, warehouse.root, warehouse.id_type), steps).catch_up(objects, runs)
         return True

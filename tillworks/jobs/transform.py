@@ -13,13 +13,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tillworks.concurrency import run_together
 from tillworks.datasets import ITEMS, MONEY, ORDERS
-from tillworks.jobs.batches import Batch, batch_numbers
+from tillworks.jobs.batches import Batch, batch_numbers, run_steps
 from tillworks.jobs.product_stage import ProductStage
 from tillworks.operators.kpis import category_daily_kpis, order_daily_kpis
 from tillworks.operators.pending import category_kpis_of_every_run, open_orders, order_kpis_of_every_run, still_pending
-from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore
+from tillworks.storage.kpi_store import CATEGORY_LEVEL, LAYOUTS, ORDER_LEVEL, KpiStore
 from tillworks.storage.tables import LogTable, SnapshotTable
 from tillworks.storage.warehouse import Warehouse
 
@@ -34,6 +33,11 @@ def pending_orders(warehouse: Warehouse) -> SnapshotTable:
     return warehouse.snapshots("pending_orders", warehouse.schema_of(ORDERS))
 
 
+def computed_kpis(warehouse: Warehouse, kpi_type: str) -> LogTable:
+    """Each run's KPI rows, including those that the store rejected or has since replaced."""
+    return warehouse.log(f"computed_kpis/{kpi_type}", LAYOUTS[kpi_type].computed_schema)
+
+
 def run_journal(warehouse: Warehouse) -> LogTable:
     """What each run took in, left pending and published."""
     return warehouse.log("run_journal", JOURNAL_SCHEMA)
@@ -49,29 +53,38 @@ def carry_pending_orders(warehouse: Warehouse, batch: Batch) -> None:
     pending_orders(warehouse).write(waiting, batch.number)
 
 
-def publish_order_kpis(warehouse: Warehouse, batch: Batch) -> None:
-    """Upsert the order KPIs of the batch's items, and carry over the orders that they do not match."""
+def compute_order_kpis(warehouse: Warehouse, batch: Batch) -> None:
+    """Work out the order KPIs of the batch's items from the new and the waiting orders."""
+    if batch.items is not None:
+        kpis = order_daily_kpis(_orders_of_run(warehouse, batch), batch.items)
+        computed_kpis(warehouse, ORDER_LEVEL).write(kpis, batch.number)
 
-    def publish() -> None:
-        if batch.items is not None:
-            kpis = order_daily_kpis(_orders_of_run(warehouse, batch), batch.items)
-            KpiStore(warehouse).upsert(ORDER_LEVEL, kpis, batch.number)
 
-    run_together(warehouse.spark, publish, lambda: carry_pending_orders(warehouse, batch))
+def publish_order_kpis(warehouse: Warehouse, batch: Batch) -> None:
+    """Let the run's order KPIs replace the stored rows of their days."""
+    KpiStore(warehouse).upsert(ORDER_LEVEL, computed_kpis(warehouse, ORDER_LEVEL).at(batch.number), batch.number)
 
 
-def publish_category_kpis(warehouse: Warehouse, batch: Batch) -> None:
-    """Bring the product stage up to date, then upsert the category KPIs of the batch's items."""
-    stage = ProductStage(warehouse)
+def update_product_stage(warehouse: Warehouse, batch: Batch) -> None:
+    """Create the product stage or upsert into it. Without new products the stored ones stay in force."""
     if batch.products is not None:
-        stage.upsert(batch.products, batch.number)
+        ProductStage(warehouse).upsert(batch.products, batch.number)
+
+
+def compute_category_kpis(warehouse: Warehouse, batch: Batch) -> None:
+    """Work out the category KPIs of the batch's items from the product stage as of this batch."""
     if batch.items is not None:
-        kpis = category_daily_kpis(batch.items, stage.table.read(before=batch.number + 1))
-        KpiStore(warehouse).upsert(CATEGORY_LEVEL, kpis, batch.number)
+        kpis = category_daily_kpis(batch.items, ProductStage(warehouse).table.read(before=batch.number + 1))
+        computed_kpis(warehouse, CATEGORY_LEVEL).write(kpis, batch.number)
+
+
+def publish_category_kpis(warehouse: Warehouse, batch: Batch) -> None:
+    """Let the run's category KPIs replace the stored rows of their categories and days."""
+    KpiStore(warehouse).upsert(CATEGORY_LEVEL, computed_kpis(warehouse, CATEGORY_LEVEL).at(batch.number), batch.number)
 
 
 def write_run_journal(warehouse: Warehouse, batch: Batch) -> None:
-    """Count, from the stored tables, what ``publish_order_kpis`` did with the batch."""
+    """Count, from the stored tables, what the ``ORDER_STEPS`` did with the batch."""
     store, pending = KpiStore(warehouse), pending_orders(warehouse)
     written = store.table(ORDER_LEVEL).at(batch.number).where(f"batch_no = {batch.number}")
     counted = {
@@ -94,12 +107,14 @@ def write_run_journal(warehouse: Warehouse, batch: Batch) -> None:
     run_journal(warehouse).write(entry, batch.number)
 
 
+ORDER_STEPS = (carry_pending_orders, compute_order_kpis, publish_order_kpis)
+CATEGORY_STEPS = (update_product_stage, compute_category_kpis, publish_category_kpis)
+ALL_STEPS = (*ORDER_STEPS, write_run_journal, *CATEGORY_STEPS)
+
+
 def transform_batch(warehouse: Warehouse, batch: Batch) -> None:
-    """The whole job for one batch: both KPI tables, the pending orders and the journal."""
-    run_together(
-        warehouse.spark, lambda: publish_order_kpis(warehouse, batch), lambda: publish_category_kpis(warehouse, batch)
-    )
-    write_run_journal(warehouse, batch)
+    """The whole job for one batch: pending orders, product stage, both KPI tables and the journal."""
+    run_steps(warehouse, ALL_STEPS, [batch])
 
 
 def rebuild_order_kpis(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> None:

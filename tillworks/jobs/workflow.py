@@ -11,11 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.concurrency import run_together
+from tillworks.concurrency import run_staggered, run_together
 from tillworks.datasets import DATASETS, ITEMS, ORDERS, PRODUCTS, Dataset
+from tillworks.jobs import cumulative
 from tillworks.jobs.alerts import ALERT_TEXT_SCHEMA, append_new_alerts
 from tillworks.jobs.batches import RUN_SCHEMA, Batch, Run, Step
-from tillworks.jobs.cumulative import update_all_kpis
 from tillworks.jobs.intake import Intake
 from tillworks.jobs.validator import Validator
 from tillworks.operators.executions import with_alert_text
@@ -58,7 +58,7 @@ class Workflow:
     def __init__(
         self,
         warehouse: Warehouse,
-        steps: Sequence[Step] = (update_all_kpis,),
+        steps: Sequence[Step] = cumulative.ALL_STEPS,
         datasets: Sequence[Dataset] = DATASETS,
         lines: LineReader = file_lines,
     ):
@@ -107,11 +107,12 @@ class Workflow:
         gates, done = self._read_gates(reports), []
         alert = partial(self._alert, [gate.run for gate in gates if not gate.is_open], "validation_failed")
         loaded, _ = run_together(self.warehouse.spark, partial(self._load, files, gates), alert)
+        steps = [partial(self._take_step, step, loaded) for step in self._steps]
         try:
-            for gate in gates:
-                if gate.is_open:
-                    self._publish(gate, loaded)
-                done.append(gate)
+            run_staggered(self.warehouse.spark, [*steps, done.append], gates)
+        except Exception:
+            self._alert([gates[len(done)].run], "transform_error")
+            raise
         finally:
             if done:
                 self._archive(files, done)
@@ -134,13 +135,12 @@ class Workflow:
         with self._alert_on_error(opened[0].run, "transform_error"):
             return dict(zip(names, run_together(self.warehouse.spark, *loads), strict=True))
 
-    def _publish(self, gate: _Gate, loaded: dict[str, DataFrame]) -> None:
+    def _take_step(self, step: Step, loaded: dict[str, DataFrame], gate: _Gate) -> None:
+        if not gate.is_open:
+            return
         number = gate.run.batch_no
         rows = {name: loaded[name].where(f"run = {number}") for name in gate.delivered}
-        batch = Batch(number, rows.get(ORDERS.name), rows.get(ITEMS.name), rows.get(PRODUCTS.name))
-        with self._alert_on_error(gate.run, "transform_error"):
-            for step in self._steps:
-                step(self.warehouse, batch)
+        step(self.warehouse, Batch(number, rows.get(ORDERS.name), rows.get(ITEMS.name), rows.get(PRODUCTS.name)))
 
     def _archive(self, files: DataFrame, done: Sequence[_Gate]) -> None:
         if opened := [gate for gate in done if gate.is_open]:

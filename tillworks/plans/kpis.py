@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.analytics import kpi_audits
 from tillworks.concurrency import run_together
 from tillworks.jobs import backfill, transform
-from tillworks.jobs.batches import past_batches
+from tillworks.jobs.batches import past_batches, run_steps
 from tillworks.operators import kpis
 from tillworks.sources.shop import ID_TYPE, Shop
 from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore
@@ -37,8 +37,8 @@ def order_grain_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def transform_run_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The stored order KPI table after one transform run per delivery."""
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
-    for batch in past_batches(orders=shop.orders, items=shop.items.select("order_id", "sale_price", "batch_no")):
-        transform.publish_order_kpis(warehouse, batch)
+    sales = shop.items.select("order_id", "sale_price", "batch_no")
+    run_steps(warehouse, transform.ORDER_STEPS, past_batches(orders=shop.orders, items=sales))
     return KpiStore(warehouse).table(ORDER_LEVEL).read()
 
 
@@ -46,8 +46,7 @@ def transform_run_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The stored category KPI table after one transform run per delivery."""
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     sales = shop.items.select("order_id", "product_id", "status", "created_at", "sale_price", "batch_no")
-    for batch in past_batches(items=sales, products=shop.products):
-        transform.publish_category_kpis(warehouse, batch)
+    run_steps(warehouse, transform.CATEGORY_STEPS, past_batches(items=sales, products=shop.products))
     return KpiStore(warehouse).table(CATEGORY_LEVEL).read()
 
 

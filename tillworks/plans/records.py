@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import feed_quality
-from tillworks.concurrency import run_together
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS
-from tillworks.jobs.batches import past_batches
-from tillworks.jobs.cumulative import merge_and_count, merge_counts
+from tillworks.jobs.batches import past_batches, run_steps
+from tillworks.jobs.cumulative import count_merges, merge_counts, merge_histories
 from tillworks.jobs.product_stage import ProductStage
 from tillworks.operators.enrichment import item_facts
 from tillworks.operators.versions import distinct_rows, version_history
@@ -29,9 +26,8 @@ def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
 def merge_order_history(spark: SparkSession, folder: str) -> DataFrame:
     """What merging each delivery into the order and item histories inserted, updated and skipped."""
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
-    for batch in past_batches(orders=shop.orders, items=shop.items):
-        run_together(spark, *(partial(merge_and_count, warehouse, batch, dataset) for dataset in (ORDERS, ITEMS)))
-    return merge_counts(warehouse, ORDERS).read().union(merge_counts(warehouse, ITEMS).read())
+    run_steps(warehouse, [merge_histories, count_merges], past_batches(orders=shop.orders, items=shop.items))
+    return merge_counts(warehouse).read()
 
 
 def product_version_history(spark: SparkSession, folder: str) -> DataFrame:

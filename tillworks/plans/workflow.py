@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import cumulative, transform
@@ -15,14 +17,14 @@ from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore
 from tillworks.storage.warehouse import Warehouse
 
 
-def _after_all_runs(shop: Shop, *steps: Step) -> Workflow:
+def _after_all_runs(shop: Shop, steps: Sequence[Step] = ()) -> Workflow:
     workflow = Workflow(Warehouse.scratch(shop.spark), steps)
     workflow.catch_up(shop.objects, scheduled_runs(shop.schedule))
     return workflow
 
 
-def _published(shop: Shop, step: Step, kpi_type: str) -> DataFrame:
-    return KpiStore(_after_all_runs(shop, step).warehouse).table(kpi_type).read()
+def _published(shop: Shop, steps: Sequence[Step], kpi_type: str) -> DataFrame:
+    return KpiStore(_after_all_runs(shop, steps).warehouse).table(kpi_type).read()
 
 
 def gated_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,28 +40,28 @@ def archive_consumed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def gated_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The order KPI table that the workflow publishes in batch mode."""
-    return _published(Shop(spark, folder), transform.publish_order_kpis, ORDER_LEVEL)
+    return _published(Shop(spark, folder), transform.ORDER_STEPS, ORDER_LEVEL)
 
 
 def gated_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The category KPI table that the workflow publishes in batch mode."""
-    return _published(Shop(spark, folder), transform.publish_category_kpis, CATEGORY_LEVEL)
+    return _published(Shop(spark, folder), transform.CATEGORY_STEPS, CATEGORY_LEVEL)
 
 
 def gated_cumulative_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The order KPI table that the workflow publishes in cumulative mode."""
-    return _published(Shop(spark, folder), cumulative.update_order_kpis, ORDER_LEVEL).drop("batch_no")
+    return _published(Shop(spark, folder), cumulative.ORDER_STEPS, ORDER_LEVEL).drop("batch_no")
 
 
 def gated_cumulative_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The category KPI table of the full workflow, which keeps both tables in cumulative mode."""
-    return _published(Shop(spark, folder), cumulative.update_all_kpis, CATEGORY_LEVEL).drop("batch_no")
+    return _published(Shop(spark, folder), cumulative.ALL_STEPS, CATEGORY_LEVEL).drop("batch_no")
 
 
 def gated_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The run journal of a workflow whose second open run, or its only one, was stopped and resumed."""
     shop = Shop(spark, folder)
-    runs, steps = scheduled_runs(shop.schedule), [transform.publish_order_kpis, transform.write_run_journal]
+    runs, steps = scheduled_runs(shop.schedule), [*transform.ORDER_STEPS, transform.write_run_journal]
     for open_run in (2, 1):
         warehouse = Warehouse.scratch(spark)
         if run_with_restart(warehouse, shop.objects, runs, steps, open_run):

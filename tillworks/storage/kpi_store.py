@@ -38,7 +38,16 @@ class KpiLayout:
 
     @property
     def schema(self) -> str:
-        types = {**dict.fromkeys(self.keys, "string"), **self.measures, "batch_no": "bigint"}
+        """The rows as they are stored."""
+        return self._schema_with(batch_no="bigint")
+
+    @property
+    def computed_schema(self) -> str:
+        """The rows as they are computed."""
+        return self._schema_with(order_date="date", total_orders="bigint")
+
+    def _schema_with(self, **other_types: str) -> str:
+        types = {**dict.fromkeys(self.keys, "string"), **self.measures, **other_types}
         return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 

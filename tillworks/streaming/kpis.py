@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.jobs.batches import Batch, Step
-from tillworks.jobs.cumulative import update_all_kpis, update_category_kpis, update_order_kpis
+from tillworks.jobs import cumulative
+from tillworks.jobs.batches import Batch, run_steps
 from tillworks.storage.tables import LogTable
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.runner import combine, part, start_logged_query
 
-_STEPS: dict[frozenset[str], Step] = {
-    frozenset({"items", "orders"}): update_order_kpis,
-    frozenset({"items", "products"}): update_category_kpis,
-    frozenset({"items", "orders", "products"}): update_all_kpis,
+_STEPS = {
+    frozenset({"items", "orders"}): cumulative.ORDER_STEPS,
+    frozenset({"items", "products"}): cumulative.CATEGORY_STEPS,
+    frozenset({"items", "orders", "products"}): cumulative.ALL_STEPS,
 }
 
 
@@ -32,12 +32,12 @@ def maintain_kpis(
     """Maintain the order KPIs if ``orders`` is given, and the category KPIs if ``products`` is."""
     given = {"items": items, "orders": orders, "products": products}
     streams = {name: stream for name, stream in given.items() if stream is not None}
-    step = _STEPS.get(frozenset(streams))
-    if step is None:
+    steps = _STEPS.get(frozenset(streams))
+    if steps is None:
         raise ValueError("KPIs need a stream of orders or of products besides the items")
 
     def update(arrivals: LogTable, trigger: int) -> None:
         rows = arrivals.at(trigger)
-        step(warehouse, Batch(trigger, **{name: part(rows, name) for name in streams}))
+        run_steps(warehouse, steps, [Batch(trigger, **{name: part(rows, name) for name in streams})])
 
     return start_logged_query(warehouse, "kpi_stream", combine(**streams), update, every)
