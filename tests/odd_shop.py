@@ -1,4 +1,4 @@
-"""A small shop in which almost every row is odd. All of it, the broken files and reports too, is made up for the tests."""
+"""A small shop in which almost every row is odd. All of it, broken files and reports too, is made up for tests."""
 
 from __future__ import annotations
 

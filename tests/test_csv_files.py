@@ -57,9 +57,11 @@ def rows_by_hand(body: str) -> list[tuple]:
 
 @pytest.mark.parametrize("lines_per_block", [1, 3, 2000])
 def test_random_text_is_split_as_a_reader_would_by_hand(spark, lines_per_block):
-    random, pieces = Random(lines_per_block), ["a", "é", "\U0001f9f8", ",", ",", '"', '""', "\n", "\r\n", "\r", "\ufeff"]
+    random = Random(lines_per_block)
+    pieces = ["a", "é", "\U0001f9f8", ",", ",", '"', '""', "\n", "\r\n", "\r", "\ufeff"]
     bodies = {str(number): "".join(random.choices(pieces, k=number % 50)) for number in range(1500)}
-    found = row_set(lines_of(spark, bodies, lines_per_block=lines_per_block), "uri", "header", "row_no", "line", "fields")
+    lines = lines_of(spark, bodies, lines_per_block=lines_per_block)
+    found = row_set(lines, "uri", "header", "row_no", "line", "fields")
     assert found == Counter((name, *row) for name, body in bodies.items() for row in rows_by_hand(body))
 
 
@@ -137,6 +139,6 @@ def test_a_dataset_without_rules_is_refused(spark):
 
 def test_callers_can_declare_their_own_datasets(spark):
     stores = [Dataset("stores", (("code", "string"), ("staff", "int")), not_null=("code",), optional=("staff",))]
-    objects = landed(spark, {1: {"stores/a.csv": "code\nx", "stores/b.csv": "code,staff\n,3", "products/c.csv": HEADER}})
+    objects = landed(spark, {1: {"stores/a.csv": "code\nx", "stores/b.csv": "code,staff\n,3", "orders/c.csv": ""}})
     verdicts = file_verdicts(file_lines(data_files(objects, stores)), stores)
     assert row_set(verdicts, "status", "null_violations") == Counter([("passed", ()), ("failed", ("code",))])

@@ -53,7 +53,7 @@ def test_order_value_quantiles_are_within_one_percent_in_rank(spark, folder):
 
 
 def test_best_sellers_are_found_and_counted_closely(spark, folder):
-    exact = dict(sql_rows("SELECT product_id, count(*) FROM order_items WHERE product_id NOT NULL GROUP BY ALL", folder))
+    exact = dict(sql_rows("SELECT product_id, count(*) FROM order_items WHERE product_id NOT NULL GROUP BY 1", folder))
     rows, total = row_set(reports.approx_best_sellers(spark, folder)), sum(exact.values())
     assert {product for product, _, _ in rows} >= {product for product in exact if exact[product] >= total / 1000}
     for product, estimate, total_rows in rows:

@@ -100,14 +100,19 @@ def test_scheduled_runs_from_the_command_line(command, warehouse, tmp_path, caps
     printed = capsys.readouterr().out
     assert "12.53" in printed and "Toys" not in printed and "lost" in printed
 
+    for record in cli.RECORDS:
+        command(f"show {record} --warehouse {warehouse.root}")
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("event time 500.", "quarantine/orders/empty.csv", "null_category"))
+
 
 def test_a_backfill_completes_the_days_of_batch_mode(command, warehouse, tmp_path):
     for number in (1, 2):
         land(tmp_path, example_files(number), at=number)
         command(f"run --mode batch --landing {tmp_path} --warehouse {warehouse.root} --event-time {number}")
-    assert stored_kpis(warehouse)[0] == examples.LAST_RUN_ORDER_KPIS
+    assert stored_kpis(warehouse) == (examples.LAST_RUN_ORDER_KPIS, examples.LAST_RUN_CATEGORY_KPIS)
     command(f"backfill --warehouse {warehouse.root} --first 2024-03-01 --last 2024-03-31")
-    assert stored_kpis(warehouse)[0] == examples.COMPLETE_ORDER_KPIS
+    assert stored_kpis(warehouse) == (examples.COMPLETE_ORDER_KPIS, examples.COMPLETE_CATEGORY_KPIS)
 
 
 def test_watching_a_folder_loads_each_file_once(command, warehouse, tmp_path):

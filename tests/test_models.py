@@ -83,8 +83,8 @@ def test_the_forecast_is_as_close_as_repeating_last_week(spark, folder):
 
 def test_imputed_categories_beat_the_departments_commonest(spark, folder):
     products = sql_frame(
-        """SELECT id, category, coalesce(department, '(none)') AS department, category IS NOT NULL AND id IN (
-                  SELECT id FROM products WHERE id NOT NULL AND batch_no = (SELECT min(batch_no) FROM products)) AS known
+        """SELECT id, category, coalesce(department, '(none)') AS department,
+                  category IS NOT NULL AND first_batch_no = (SELECT min(batch_no) FROM products) AS known
            FROM current_products""",
         folder,
     )
@@ -150,6 +150,7 @@ def test_later_outcomes_do_not_leak_into_estimates(spark, tmp_path_factory, quer
     tables = odd_shop.odd_tables(seed=2)
     items = list({row["id"]: row for row in tables["order_items"] if row["created_at"]}.values())
     altered = [row | outcomes if row["created_at"] >= utc(since) else row for row in items]
-    shops = [odd_shop.write(tmp_path_factory.mktemp("shop"), tables | {"order_items": rows}) for rows in (items, altered)]
+    variants = [tables | {"order_items": rows} for rows in (items, altered)]
+    shops = [odd_shop.write(tmp_path_factory.mktemp("shop"), variant) for variant in variants]
     first, second = (sorted(row_set(query(spark, shop), *estimates).elements()) for shop in shops)
     np.testing.assert_allclose(first, second, rtol=1e-6)

@@ -54,6 +54,14 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, configure, how, list
     assert row_set(lookup(skewed, dimension, "key", how)) == row_set(skewed.join(dimension, "key", how))
 
 
+def test_exact_copies_of_one_row_are_spread_over_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    copies = spark.range(60_000, numPartitions=30).selectExpr("id DIV 60000 AS key")
+    joined = lookup(copies, spark.range(10).toDF("key"), "key")
+    assert max(row_set(joined.select(F.spark_partition_id())).values()) <= 30_000
+
+
 def test_running_totals_continue_across_ranges(spark):
     rows = spark.range(400_000).selectExpr("xxhash64(id) AS key", "id % 11 - 5 AS amount")
     totals = running_totals(rows, [F.desc("key")], {"so_far": F.col("amount")})

@@ -87,7 +87,8 @@ def test_the_stage_is_created_once_and_then_only_upserted(spark, warehouse):
     assert created == [False, True, False]
 
     stage.upsert(frame(spark, PRODUCTS, [product(4, "a", None), product(4, None, "Books")]), version=4)
-    assert row_set(stage.table.read(), "id", "category", "first_batch_no") == Counter([("a", None, 2), ("b", "Toys", 2)])
+    stored = row_set(stage.table.read(), "id", "category", "first_batch_no")
+    assert stored == Counter([("a", None, 2), ("b", "Toys", 2)])
     assert row_set(stage.rejects.read(), "category") == Counter([("Books",)])
 
 

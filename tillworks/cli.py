@@ -8,11 +8,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillworks.datasets import ITEMS, ORDERS
+from tillworks.datasets import ITEMS, ORDERS, PRODUCTS
 from tillworks.jobs import cumulative, transform
-from tillworks.jobs.backfill import backfill_order_kpis
+from tillworks.jobs.backfill import backfill_category_kpis, backfill_order_kpis
 from tillworks.jobs.batches import Run
 from tillworks.jobs.intake import Intake
 from tillworks.jobs.repair import repair_quarantine
@@ -28,6 +29,15 @@ from tillworks.streaming.ingest import ingest_files
 
 MODES = {"cumulative": cumulative.ALL_STEPS, "batch": transform.ALL_STEPS}
 
+RECORDS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "runs": lambda warehouse: Workflow(warehouse).outcomes.read(),
+    "alerts": lambda warehouse: Workflow(warehouse).alerts.read(),
+    "verdicts": lambda warehouse: Intake(warehouse).verdicts.read(),
+    "moves": lambda warehouse: Intake(warehouse).ledger(),
+    "pending": lambda warehouse: transform.pending_orders(warehouse).read(),
+    "rejects": lambda warehouse: KpiStore(warehouse).all_rejects(),
+}
+
 # Python itself exits with 1 after an error and with 2 after a wrong argument.
 EXIT_OK = 0
 EXIT_GATE_CLOSED = 3
@@ -41,11 +51,11 @@ def _landing(args: Namespace) -> LandingFolder:
     return LandingFolder(build_session(), args.landing)
 
 
-def _deliver(rows: DataFrame, args: Namespace) -> int:
+def _deliver(rows: DataFrame, args: Namespace, order_by: Sequence[Column | str] = ()) -> int:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(args.rows, truncate=False)
+        (rows.orderBy(*order_by) if order_by else rows).show(args.rows, truncate=False)
     return EXIT_OK
 
 
@@ -76,10 +86,11 @@ def watch(args: Namespace) -> int:
 
 
 def backfill(args: Namespace) -> int:
-    """Recompute a range of days of the order KPIs from all the rows loaded so far."""
+    """Recompute a range of days of both KPI tables from all the rows loaded so far."""
     warehouse = _warehouse(args)
-    orders, items = (Intake(warehouse).loaded(dataset.name).read() for dataset in (ORDERS, ITEMS))
+    orders, items, products = (Intake(warehouse).loaded(dataset.name).read() for dataset in (ORDERS, ITEMS, PRODUCTS))
     backfill_order_kpis(warehouse, orders, items, args.first, args.last)
+    backfill_category_kpis(warehouse, items, products, args.first, args.last)
     return EXIT_OK
 
 
@@ -91,7 +102,12 @@ def repair(args: Namespace) -> int:
 def kpis(args: Namespace) -> int:
     """Read published KPIs by day and category."""
     rows = KpiStore(_warehouse(args)).read(args.table, args.first, args.last, args.category)
-    return _deliver(rows.orderBy(*LAYOUTS[args.table].keys), args)
+    return _deliver(rows, args, order_by=LAYOUTS[args.table].keys)
+
+
+def show(args: Namespace) -> int:
+    """Read what the runs have recorded, newest first."""
+    return _deliver(RECORDS[args.record](_warehouse(args)), args, order_by=[F.desc("batch_no")])
 
 
 def query(args: Namespace) -> int:
@@ -136,6 +152,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--first", type=date.fromisoformat, default=date.min)
     command.add_argument("--last", type=date.fromisoformat, default=date.max)
     command.add_argument("--category")
+    command = add(show, warehouse, result)
+    command.add_argument("record", choices=RECORDS)
     command = add(query, result)
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("--tables", required=True, help="folder of the shop's Parquet tables")

@@ -1,4 +1,8 @@
-"""Repair a range of days in the order KPI table from full history."""
+"""Repair a range of days in a KPI table from full history, leaving all other days as they are.
+
+Rows in the range that the history no longer gives are deleted. The range is applied to current
+rows only, because a correction can move an order or item into it or out of it.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +10,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillworks.operators.kpis import complete_order_kpis
-from tillworks.storage.kpi_store import ORDER_LEVEL, KpiStore, days_between
+from tillworks.operators.kpis import complete_category_kpis, complete_order_kpis
+from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore, days_between
 from tillworks.storage.warehouse import Warehouse
 
 
 def backfill_order_kpis(warehouse: Warehouse, orders: DataFrame, items: DataFrame, first: date, last: date) -> None:
-    """Recompute the days from ``first`` to ``last`` inclusive, leaving all others as they are.
+    """Recompute the order KPIs of the days from ``first`` to ``last`` inclusive."""
+    _replace_range(warehouse, ORDER_LEVEL, complete_order_kpis(orders, items), first, last)
+
+
+def backfill_category_kpis(
+    warehouse: Warehouse, items: DataFrame, products: DataFrame, first: date, last: date
+) -> None:
+    """Recompute the category KPIs of the days from ``first`` to ``last`` inclusive, by the current catalogue."""
+    _replace_range(warehouse, CATEGORY_LEVEL, complete_category_kpis(items, products), first, last)
+
 
-    Days in the range that no longer have a row are deleted. The range is applied to current rows
-    only, because a correction can move an order into it or out of it.
-    """
+def _replace_range(warehouse: Warehouse, kpi_type: str, kpis: DataFrame, first: date, last: date) -> None:
     if last < first:
         raise ValueError(f"The range ends on {last}, before it starts on {first}")
     in_range = days_between(first, last)
-    KpiStore(warehouse).restate(ORDER_LEVEL, complete_order_kpis(orders, items).where(in_range), clear=in_range)
+    KpiStore(warehouse).restate(kpi_type, kpis.where(in_range), clear=in_range)

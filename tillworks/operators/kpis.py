@@ -19,6 +19,7 @@ from tillworks.datasets import ITEMS, ORDERS
 from tillworks.functions.dates import utc_day
 from tillworks.functions.money import percent, ratio, total
 from tillworks.functions.status import is_returned
+from tillworks.operators.enrichment import items_with_products
 from tillworks.operators.joins import lookup
 from tillworks.operators.versions import current_rows
 
@@ -83,14 +84,18 @@ def order_daily_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
     return order_measures(delivered_order_parts(orders, items), "order_date")
 
 
+def product_listings(products: DataFrame) -> DataFrame:
+    """How many rows list each product under each category; joining these keeps a much-repeated product cheap."""
+    return products.groupBy(F.expr("id AS product_id"), "category").agg(F.expr("count(*) AS listings"))
+
+
 def category_daily_kpis(items: DataFrame, products: DataFrame) -> DataFrame:
     """Category KPIs by the item's own day and status, from rows as they were delivered.
 
     An item counts once for every row of its product, and under the null category if there is none.
     """
-    listings = products.groupBy(F.expr("id AS product_id"), "category").agg(F.expr("count(*) AS listings"))
     sales = with_day_and_return(items).selectExpr("product_id", "order_id", "order_date", "returned", "sale_price")
-    parts = lookup(sales, listings, "product_id").selectExpr(
+    parts = lookup(sales, product_listings(products), "product_id").selectExpr(
         "*", "coalesce(listings, 1) AS item_rows", "sale_price * coalesce(listings, 1) AS revenue"
     )
     return category_measures(parts, "category", "order_date")
@@ -109,6 +114,13 @@ def complete_order_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
     return order_measures(parts, "order_date", one_part_per_order=True)
 
 
+def complete_category_kpis(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Category KPIs over the current rows of the whole history."""
+    sold = items_with_products(items, products, ["order_id", "status", "created_at", "sale_price"], ["category"])
+    parts = with_day_and_return(sold).selectExpr("*", "1 AS item_rows", "sale_price AS revenue")
+    return category_measures(parts, "category", "order_date")
+
+
 def order_grain_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Daily KPIs that count each current order with items once, so the return rate stays within 100."""
     order_count, revenue = F.count("*"), total("revenue")

@@ -80,8 +80,7 @@ def kpi_sink_rejects(spark: SparkSession, folder: str) -> DataFrame:
         lambda: transform.rebuild_order_kpis(warehouse, shop.orders, shop.items),
         lambda: transform.rebuild_category_kpis(warehouse, shop.items, shop.products),
     )
-    store = KpiStore(warehouse)
-    return store.rejects(ORDER_LEVEL).read().union(store.rejects(CATEGORY_LEVEL).read())
+    return KpiStore(warehouse).all_rejects()
 
 
 def backfill_order_kpis(
@@ -91,7 +90,20 @@ def backfill_order_kpis(
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     transform.rebuild_order_kpis(warehouse, shop.orders, shop.items)
     backfill.backfill_order_kpis(warehouse, shop.orders, shop.items, first, last)
-    stored = KpiStore(warehouse).table(ORDER_LEVEL).read()
+    return _with_backfill_mark(KpiStore(warehouse).table(ORDER_LEVEL).read())
+
+
+def backfill_category_kpis(
+    spark: SparkSession, folder: str, first: date = date(2023, 12, 1), last: date = date(2024, 1, 31)
+) -> DataFrame:
+    """The stored category KPI table after a range of days was recomputed from full history."""
+    shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
+    transform.rebuild_category_kpis(warehouse, shop.items, shop.products)
+    backfill.backfill_category_kpis(warehouse, shop.items, shop.products, first, last)
+    return _with_backfill_mark(KpiStore(warehouse).table(CATEGORY_LEVEL).read())
+
+
+def _with_backfill_mark(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("* EXCEPT (batch_no)", "batch_no IS NULL AS backfilled")
 
 

@@ -175,9 +175,9 @@ def rounded_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def items_by_product_row(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs behind the category KPIs: each item row with every delivered row of its product."""
+    """The pairs behind the category KPIs: each item row with its product's rows, counted by category."""
     shop = Shop(spark, folder)
-    listings = shop.products.selectExpr("id AS product_id", "category")
+    listings = kpis.product_listings(shop.products)
     return lookup(shop.items.select("product_id", "id", "sale_price"), listings, "product_id")
 
 

@@ -117,6 +117,10 @@ class KpiStore:
     def rejects(self, kpi_type: str) -> LogTable:
         return self._warehouse.log(f"kpi_rejects/{kpi_type}", REJECT_SCHEMA)
 
+    def all_rejects(self) -> DataFrame:
+        """The rows that either table could not take."""
+        return self.rejects(ORDER_LEVEL).read().union(self.rejects(CATEGORY_LEVEL).read())
+
     def read(
         self, kpi_type: str, first: date = date.min, last: date = date.max, category: str | None = None
     ) -> DataFrame:

@@ -7,6 +7,7 @@ skipped, and nothing is ever renamed, overwritten or deleted. Each table has one
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.storage.files import glob
 
+logger = logging.getLogger(__name__)
+
 FORMAT_OPTIONS = {
     # A row may hold a whole file, so the writer must not wait for a hundred rows to check a page's size.
     "parquet": {"parquet.page.size.row.check.min": 1},
@@ -97,6 +100,7 @@ class VersionedTable:
             .partitionBy(*self.partition_by)
             .save(f"{self.path}/version={version}/attempt={revision:09d}_{uuid.uuid4().hex}")
         )
+        logger.info("Wrote version %d of %s", version, self.path)
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
         folders = list(folders)
