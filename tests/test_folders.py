@@ -103,14 +103,17 @@ def test_scheduled_runs_from_the_command_line(command, warehouse, tmp_path, caps
     for record in cli.RECORDS:
         command(f"show {record} --warehouse {warehouse.root}")
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("event time 500.", "quarantine/orders/empty.csv", "null_category"))
+    assert "event time 500." in printed and "quarantine/orders/empty.csv" in printed
 
 
-def test_a_backfill_completes_the_days_of_batch_mode(command, warehouse, tmp_path):
+def test_a_backfill_completes_the_days_of_batch_mode(command, warehouse, tmp_path, capsys):
     for number in (1, 2):
         land(tmp_path, example_files(number), at=number)
         command(f"run --mode batch --landing {tmp_path} --warehouse {warehouse.root} --event-time {number}")
     assert stored_kpis(warehouse) == (examples.LAST_RUN_ORDER_KPIS, examples.LAST_RUN_CATEGORY_KPIS)
+    command(f"show rejects --warehouse {warehouse.root}")
+    assert "null_category" in capsys.readouterr().out
+
     command(f"backfill --warehouse {warehouse.root} --first 2024-03-01 --last 2024-03-31")
     assert stored_kpis(warehouse) == (examples.COMPLETE_ORDER_KPIS, examples.COMPLETE_CATEGORY_KPIS)
 

@@ -61,15 +61,14 @@ def lookup(
 def salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], how: str, hot: DataFrame) -> DataFrame:
     """Spread each of the ``hot_keys`` over its pieces and give every piece a copy of its dimension rows.
 
-    The salt is a hash of the row and of the partition that it comes from. So exact copies are
-    spread too, and a retried task sends each row where its first attempt did.
+    The salt is a hash of the row plus the number of the partition that it comes from. So exact
+    copies are dealt out evenly too, and a retried task sends each row where its first attempt did.
     """
     is_hot = F.struct(*on) == F.col("hot_key")
     can_match = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in on))
+    salt = F.pmod(F.pmod(F.xxhash64(*rows.columns), "pieces") + F.spark_partition_id(), "pieces")
     salted = rows.join(F.broadcast(hot), is_hot, "left").select(
-        *rows.columns,
-        F.coalesce(F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "pieces"), F.lit(0)).alias("salt"),
-        F.lit(True).alias("has_row"),
+        *rows.columns, F.coalesce(salt, F.lit(0)).alias("salt"), F.lit(True).alias("has_row")
     )
     copies = dimension.join(F.broadcast(hot), is_hot & can_match, "left").withColumn(
         "salt", F.expr("explode(sequence(0L, coalesce(pieces, 1) - 1))")

@@ -37,23 +37,36 @@ def _loaded(shop: Shop, dataset: Dataset) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files in the dataset folders, with sizes and archive and quarantine locations."""
+    """The CSV files in the dataset folders, with sizes and archive and quarantine locations.
+
+    It is the inventory of what a run would pick up; stray objects are left out and no file is parsed.
+    """
     return manifest(Shop(spark, folder).files)
 
 
 def dataset_presence(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each run got files of all datasets, and when each dataset last came."""
+    """Whether each run got files of all datasets, and when each dataset last came.
+
+    It needs only the listing, so a sender that has gone silent shows up before any file is opened.
+    """
     shop = Shop(spark, folder)
     return run_reports.dataset_presence(shop.files, shop.schedule)
 
 
 def validate_drop_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored verdict on every file; failed files are quarantined."""
+    """The stored verdict on every file; failed files are quarantined.
+
+    A verdict names the missing columns and the null keys, so that the sender knows what to mend.
+    """
     return Intake(_screened(Shop(spark, folder).files)).verdicts.read().drop("seen_by")
 
 
 def validate_first_500_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Which bad files a check of only the first 500 rows would let through."""
+    """Which bad files a check of only the first 500 rows would let through.
+
+    It gives the quick and the full verdict side by side, which shows whether the shortcut is safe for a
+    feed.
+    """
     return validation.quick_and_full_verdicts(file_lines(Shop(spark, folder).files), rows=500)
 
 
@@ -66,7 +79,11 @@ def validation_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_run_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each scheduled run's stored report, as one row per dataset."""
+    """Each scheduled run's stored report, as one row per dataset.
+
+    A run is judged on its own delivery. It is valid if each dataset has a passing file, though a catalogue
+    that passed earlier may stand in when no products file came.
+    """
     return run_reports.flatten_reports(validation_reports(spark, folder))
 
 
@@ -76,27 +93,43 @@ def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_failed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the quarantined files, each with what is wrong with it."""
+    """The lines of the quarantined files, each with what is wrong with it.
+
+    A single bad line fails its file; this finds that line among the sound ones.
+    """
     return Intake(_screened(Shop(spark, folder).files)).explain_quarantine(ONLY_RUN)
 
 
 def repair_quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
-    """What could be rescued of each failed file."""
+    """What could be rescued of each failed file.
+
+    Many files fail only for the spelling of their header. Their sound rows are written as new CSV files, so
+    that the sender need not deliver them again.
+    """
     return repair_quarantine(_screened(Shop(spark, folder).files), ONLY_RUN)
 
 
 def load_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows of all valid order files, with their origin."""
+    """The typed rows of all valid order files, with their origin.
+
+    Each row keeps its file and position, so that a doubtful value can be traced to its line.
+    """
     return _loaded(Shop(spark, folder), ORDERS)
 
 
 def load_item_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows of all valid item files, with their origin."""
+    """The typed rows of all valid item files, with their origin.
+
+    Prices become exact cents. One that cannot be read becomes null and is counted, and its row stays.
+    """
     return _loaded(Shop(spark, folder), ITEMS)
 
 
 def bootstrap_product_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The product stage after every valid product drop was offered to it; only the first is taken."""
+    """The product stage after every valid product drop was offered to it; only the first is taken.
+
+    This is how a new deployment gets a catalogue without ever overwriting one that exists.
+    """
     products, stage = _loaded(Shop(spark, folder), PRODUCTS), ProductStage(Warehouse.scratch(spark))
     for number in batch_numbers(products):
         stage.bootstrap(products.where(F.col("batch_no") == number), number)
@@ -104,22 +137,34 @@ def bootstrap_product_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
-    """The type that each column of the valid files appears to have in each delivery."""
+    """The type that each column of the valid files appears to have in each delivery.
+
+    A type that changes between deliveries would break any consumer that reads the files without a schema.
+    """
     files = Shop(spark, folder).files
     verdicts = Intake(Warehouse.scratch(spark)).validate(files, [ONLY_RUN])
     return file_quality.inferred_types(file_lines(validation.passing(files, verdicts)))
 
 
 def csv_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, unconvertible values and distinct values in each required column of each delivery."""
+    """Nulls, unconvertible values and distinct values in each required column of each delivery.
+
+    Validation does not look at types, so this is where a sender's new date or price format shows.
+    """
     return file_quality.column_profile(file_lines(Shop(spark, folder).files))
 
 
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every header layout that senders have used."""
+    """Every header layout that senders have used.
+
+    Each comes with its missing and extra columns and the deliveries it was seen in, which dates a change.
+    """
     return file_quality.header_drift(Shop(spark, folder).files)
 
 
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files whose content was already delivered."""
+    """Files whose content was already delivered.
+
+    In batch mode a second copy would count its revenue again, whatever the file is called.
+    """
     return file_quality.resent_files(Shop(spark, folder).files)

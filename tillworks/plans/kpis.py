@@ -17,25 +17,39 @@ from tillworks.storage.warehouse import Warehouse
 
 
 def order_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, units, return rate, customers and revenue per day, taking all deliveries as one batch."""
+    """Orders, units, return rate, customers and revenue per day, taking all deliveries as one batch.
+
+    Every item row is dated by its order, and items without one fall on the null day. ``operators.kpis``
+    defines the measures.
+    """
     shop = Shop(spark, folder)
     return kpis.order_daily_kpis(shop.orders, shop.items)
 
 
 def category_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, average order value and return rate per category and day, taking all deliveries as one batch."""
+    """Revenue, average order value and return rate per category and day, taking all deliveries as one batch.
+
+    Every item row is dated by its own time, and unknown products fall under the null category.
+    """
     shop = Shop(spark, folder)
     return kpis.category_daily_kpis(shop.items, shop.products).drop("total_orders")
 
 
 def order_grain_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily KPIs that count each order once."""
+    """Daily KPIs that count each order once.
+
+    The published KPIs count item rows, which inflates units and return rates; these are the figures per
+    order.
+    """
     shop = Shop(spark, folder)
     return kpis.order_grain_kpis(shop.orders, shop.items)
 
 
 def transform_run_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored order KPI table after one transform run per delivery."""
+    """The stored order KPI table after one transform run per delivery.
+
+    Each run matches its own items to its new and pending orders, and replaces the days that it touches.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     sales = shop.items.select("order_id", "sale_price", "batch_no")
     run_steps(warehouse, transform.ORDER_STEPS, past_batches(orders=shop.orders, items=sales))
@@ -43,7 +57,10 @@ def transform_run_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_run_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored category KPI table after one transform run per delivery."""
+    """The stored category KPI table after one transform run per delivery.
+
+    Each run uses the catalogue as it stood then, so a later change of category leaves stored days alone.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     sales = shop.items.select("order_id", "product_id", "status", "created_at", "sale_price", "batch_no")
     run_steps(warehouse, transform.CATEGORY_STEPS, past_batches(items=sales, products=shop.products))
@@ -51,7 +68,10 @@ def transform_run_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carry_pending_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders still waiting for items after one run per delivery."""
+    """The orders still waiting for items after one run per delivery.
+
+    An order often comes a delivery before its items; keeping it lets them be dated when they arrive.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     for batch in past_batches(orders=shop.orders, items=shop.items.select("order_id", "batch_no")):
         transform.carry_pending_orders(warehouse, batch)
@@ -73,7 +93,10 @@ def rebuilt_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_sink_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The KPI rows of every run that the store could not take, with the reason."""
+    """The KPI rows of every run that the store could not take, with the reason.
+
+    Their revenue is missing from the published tables, mostly for want of an order or a category.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     run_together(
         spark,
@@ -86,7 +109,10 @@ def kpi_sink_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_order_kpis(
     spark: SparkSession, folder: str, first: date = date(2023, 12, 1), last: date = date(2024, 1, 31)
 ) -> DataFrame:
-    """The stored order KPI table after a range of days was recomputed from full history."""
+    """The stored order KPI table after a range of days was recomputed from full history.
+
+    It completes the days that batch mode left with only their last run's figures.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     transform.rebuild_order_kpis(warehouse, shop.orders, shop.items)
     backfill.backfill_order_kpis(warehouse, shop.orders, shop.items, first, last)
@@ -108,24 +134,36 @@ def _with_backfill_mark(stored: DataFrame) -> DataFrame:
 
 
 def kpi_restatement_log(spark: SparkSession, folder: str) -> DataFrame:
-    """How each delivery restated the daily order counts and revenue."""
+    """How each delivery restated the daily order counts and revenue.
+
+    A consumer that applies these inserts, updates and deletes in order has the figures as of any delivery.
+    """
     shop = Shop(spark, folder)
     return kpi_audits.restatement_log(shop.orders, shop.items)
 
 
 def kpi_overwrite_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day, what the last-run-wins KPI table loses against full history."""
+    """Per day, what the last-run-wins KPI table loses against full history.
+
+    It tells which days need a backfill, and whether cumulative mode is worth its cost.
+    """
     shop = Shop(spark, folder)
     return kpi_audits.overwrite_loss(rebuilt_order_kpis(spark, folder), shop.orders, shop.items)
 
 
 def kpi_revenue_cross_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Why a day's revenue differs between the order KPIs and the category KPIs."""
+    """Why a day's revenue differs between the order KPIs and the category KPIs.
+
+    The gap is split into items without a category, items without an order and items dated on another day.
+    """
     shop = Shop(spark, folder)
     return kpi_audits.revenue_cross_check(shop.orders, shop.items, shop.products)
 
 
 def uncategorised_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """The products whose sales are missing from the category KPIs."""
+    """The products whose sales are missing from the category KPIs.
+
+    With the revenue at stake for each, it is a work list for whoever keeps the catalogue.
+    """
     shop = Shop(spark, folder)
     return kpi_audits.uncategorised_revenue(shop.items, shop.products)

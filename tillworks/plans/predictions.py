@@ -12,34 +12,52 @@ from tillworks.storage.scratch import new_folder
 
 
 def predict_item_returns(spark: SparkSession, folder: str, cutoff: date = date(2024, 2, 5)) -> DataFrame:
-    """The probability of a return for each item sold from ``cutoff`` on."""
+    """The probability of a return for each item sold from ``cutoff`` on.
+
+    Returns take days to come in, so the return rate of recent days can only be estimated.
+    """
     shop, model_path = Shop(spark, folder), new_folder(spark, "return-model")
     returns.train_return_model(shop.items, shop.products, cutoff, model_path)
     return returns.score_returns(shop.items, shop.products, cutoff, model_path)
 
 
 def predict_delivery_hours(spark: SparkSession, folder: str, cutoff: date = date(2024, 2, 5)) -> DataFrame:
-    """The expected hours to delivery for each item sold from ``cutoff`` on."""
+    """The expected hours to delivery for each item sold from ``cutoff`` on.
+
+    It uses only what is known at the sale, so it also serves items that are still on their way.
+    """
     shop = Shop(spark, folder)
     return delivery.predict_delivery_hours(shop.items, shop.products, cutoff)
 
 
 def forecast_category_revenue(spark: SparkSession, folder: str, start: date = date(2024, 3, 4)) -> DataFrame:
-    """Each category's forecast and actual revenue for the two weeks from ``start``."""
+    """Each category's forecast and actual revenue for the two weeks from ``start``.
+
+    The last week before ``start`` stands beside them as the baseline that the forecast has to beat.
+    """
     shop = Shop(spark, folder)
     return forecast.forecast_revenue(shop.items, shop.products, start)
 
 
 def impute_product_category(spark: SparkSession, folder: str) -> DataFrame:
-    """A predicted category for products that have none or were listed later."""
+    """A predicted category for products that have none or were listed later.
+
+    Without a category, a product's sales are missing from the category KPIs.
+    """
     return categories.impute_categories(Shop(spark, folder).products)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's recency, orders, revenue and segment."""
+    """Each customer's recency, orders, revenue and segment.
+
+    The five segments group customers who buy alike, so that each can be addressed in its own way.
+    """
     return segments.segment_customers(Shop(spark, folder).items)
 
 
 def recommend_products(spark: SparkSession, folder: str, cutoff: date = date(2024, 2, 19)) -> DataFrame:
-    """Ten new products for each customer, from the sales before ``cutoff``."""
+    """Ten new products for each customer, from the sales before ``cutoff``.
+
+    They are what others bought together with the customer's purchases, filled up with best sellers.
+    """
     return recommend.recommend_products(Shop(spark, folder).items, cutoff)

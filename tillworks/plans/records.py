@@ -16,7 +16,10 @@ from tillworks.storage.warehouse import Warehouse
 
 
 def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product stage after every delivery was upserted into it."""
+    """The product stage after every delivery was upserted into it.
+
+    Deliveries carry only new and changed products, so the stage is the one place that has them all.
+    """
     stage = ProductStage(Warehouse.scratch(spark, ID_TYPE))
     for batch in past_batches(products=Shop(spark, folder).products):
         stage.upsert(batch.products, batch.number)
@@ -24,36 +27,54 @@ def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_order_history(spark: SparkSession, folder: str) -> DataFrame:
-    """What merging each delivery into the order and item histories inserted, updated and skipped."""
+    """What merging each delivery into the order and item histories inserted, updated and skipped.
+
+    Every received row is accounted for, so a delivery that is mostly repeats or rejects stands out.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     run_steps(warehouse, [merge_histories, count_merges], past_batches(orders=shop.orders, items=shop.items))
     return merge_counts(warehouse).read()
 
 
 def product_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The published table of every product version and the deliveries during which it was in force."""
+    """The published table of every product version and the deliveries during which it was in force.
+
+    It answers what a product's category or cost was at the time of a sale.
+    """
     return Warehouse.scratch(spark).publish("product_versions", version_history(Shop(spark, folder).products, PRODUCTS))
 
 
 def curated_item_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The published table of sold items with their order's and product's attributes."""
+    """The published table of sold items with their order's and product's attributes.
+
+    It has each current item exactly once, so analysts can sum it without minding versions or joins.
+    """
     shop = Shop(spark, folder)
     return Warehouse.scratch(spark).publish("item_facts", item_facts(shop.items, shop.orders, shop.products))
 
 
 def dedup_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct order rows, with how often and when each came."""
+    """The distinct order rows, with how often and when each came.
+
+    Only exact repeats are folded; versions of an order that differ in any column all stay.
+    """
     return distinct_rows(Shop(spark, folder).orders, ORDERS)
 
 
 def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders for which no item has ever arrived."""
+    """Orders for which no item has ever arrived.
+
+    They appear in no KPI. The runs and days that they have waited tell the late from the lost.
+    """
     shop = Shop(spark, folder)
     return feed_quality.orders_without_items(shop.orders, shop.items, shop.schedule)
 
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, items and products that were delivered more than once."""
+    """Orders, items and products that were delivered more than once.
+
+    Repeats and updates are routine; two different rows for a key in one delivery point to a faulty sender.
+    """
     shop = Shop(spark, folder)
     return (
         feed_quality.duplicate_keys(shop.orders, ORDERS)
@@ -63,25 +84,37 @@ def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_items_by_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue that run-by-run matching catches and loses in each delivery."""
+    """The revenue that run-by-run matching catches and loses in each delivery.
+
+    In batch mode an item is lost if its order comes later, never, or was already released by other items.
+    """
     shop = Shop(spark, folder)
     return feed_quality.orphan_items(shop.orders, shop.items)
 
 
 def order_item_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders that disagree with their items."""
+    """Orders that disagree with their items.
+
+    Either side may be missing, or they may differ on the number of items, the customer or a return.
+    """
     shop = Shop(spark, folder)
     return feed_quality.reconcile_orders(shop.orders, shop.items)
 
 
 def row_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders and items with impossible times, statuses or amounts."""
+    """Orders and items with impossible times, statuses or amounts.
+
+    Such rows pass file validation, which checks only columns and nulls.
+    """
     shop = Shop(spark, folder)
     return feed_quality.rule_violations(shop.orders, ORDERS).union(feed_quality.rule_violations(shop.items, ITEMS))
 
 
 def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """How many days pass before orders and items reach a run."""
+    """How many days pass before orders and items reach a run.
+
+    The upper percentiles say how long a day's figures keep changing, and so when it can be closed.
+    """
     shop = Shop(spark, folder)
     of_orders = feed_quality.arrival_lateness(shop.orders, ORDERS, shop.schedule)
     return of_orders.union(feed_quality.arrival_lateness(shop.items, ITEMS, shop.schedule))

@@ -11,109 +11,167 @@ from tillworks.storage.warehouse import Warehouse
 
 
 def order_kpis_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    """The order KPIs per week, per month and overall."""
+    """The order KPIs per week, per month and overall.
+
+    They are computed afresh, because a customer who orders on two days would count twice in a sum of days.
+    """
     shop = Shop(spark, folder)
     return orders.kpis_by_period(shop.orders, shop.items)
 
 
 def rolling_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, customers and revenue over the trailing 7 and 28 days."""
+    """Orders, customers and revenue over the trailing 7 and 28 days.
+
+    Whole weeks even out the weekday pattern. Each customer counts once per window.
+    """
     shop = Shop(spark, folder)
     return orders.rolling_kpis(shop.orders, shop.items)
 
 
 def fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
-    """How long shipping, delivery and returns take, per order week."""
+    """How long shipping, delivery and returns take, per order week.
+
+    Exact medians and 90th percentiles show a slow week that a few outliers would hide in a mean.
+    """
     return orders.fulfilment_times(Shop(spark, folder).orders)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly retention and revenue by the week of the customer's first order."""
+    """Weekly retention and revenue by the week of the customer's first order.
+
+    It separates the customers who come back from those who are new.
+    """
     shop = Shop(spark, folder)
     return orders.cohort_retention(shop.orders, shop.items)
 
 
 def margin_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, margin, orders and returns by department, category and brand."""
+    """Revenue, margin, orders and returns by department, category and brand.
+
+    All levels come in one table for drilling down, each with its own exact count of orders.
+    """
     shop = Shop(spark, folder)
     return sales.margin_rollup(shop.items, shop.products)
 
 
 def category_margin_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly category revenue and margin by the catalogue as it was when each item arrived."""
+    """Monthly category revenue and margin by the catalogue as it was when each item arrived.
+
+    Later changes of cost or category thus do not rewrite past margins.
+    """
     shop = Shop(spark, folder)
     return sales.margin_as_of_arrival(shop.items, shop.products)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products with most revenue in each category and month."""
+    """The ten products with most revenue in each category and month.
+
+    Their returns stand beside them, since revenue includes items that came back.
+    """
     shop = Shop(spark, folder)
     return sales.top_products(shop.items, shop.products)
 
 
 def category_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's weekly revenue, share and growth."""
+    """Each category's weekly revenue, share and growth.
+
+    The share tells a category's own rise or fall from that of the whole shop.
+    """
     shop = Shop(spark, folder)
     return sales.weekly_trend(shop.items, shop.products)
 
 
 def net_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales less refunds per day, and to date."""
+    """Sales less refunds per day, and to date.
+
+    The published revenue includes returned items; here a return is deducted on the day it happens.
+    """
     return sales.net_revenue(Shop(spark, folder).items)
 
 
 def product_revenue_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """All products ranked by revenue, in classes A, B and C."""
+    """All products ranked by revenue, in classes A, B and C.
+
+    Class A earns the first 80% of revenue and B the next 15%, which says where stock and attention pay.
+    """
     return sales.revenue_classes(Shop(spark, folder).items)
 
 
 def revenue_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Days on which a category's revenue spiked or collapsed."""
+    """Days on which a category's revenue spiked or collapsed.
+
+    Each day is compared with the same weekday in the last four weeks. A doubled or missing delivery looks
+    like this.
+    """
     shop = Shop(spark, folder)
     return sales.anomaly_days(shop.items, shop.products)
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of products that share at least three orders."""
+    """Pairs of products that share at least three orders.
+
+    A lift above 1 marks a pair that sells together more often than its popularity explains.
+    """
     return baskets.bought_together(Shop(spark, folder).items)
 
 
 def copurchase_product_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Ranges of products that are bought together, directly or through others."""
+    """Ranges of products that are bought together, directly or through others.
+
+    The groups come from sales alone, so they can cut across the catalogue's categories.
+    """
     return baskets.product_groups(Shop(spark, folder).items)
 
 
 def copurchase_product_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """How central each product is among those bought together."""
+    """How central each product is among those bought together.
+
+    A central product is one around which many baskets are built, whatever its own revenue.
+    """
     return baskets.product_rank(Shop(spark, folder).items)
 
 
 def frequent_category_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Combinations of up to four categories that often occur in one order."""
+    """Combinations of up to four categories that often occur in one order.
+
+    They are candidates for bundles and joint promotions.
+    """
     shop = Shop(spark, folder)
     return baskets.category_sets(shop.items, shop.products)
 
 
 def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated unique customers per day, week, month and overall, from stored daily sketches."""
+    """Estimated unique customers per day, week, month and overall, from stored daily sketches.
+
+    Sketches of days can be merged, so a longer period needs no second pass over the orders.
+    """
     shop = Shop(spark, folder)
     daily = sketches.daily_customer_sketches(shop.orders, shop.items)
     return sketches.customers_by_period(Warehouse.scratch(spark).publish("customer_sketches", daily))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of order value per category and month."""
+    """The estimated median, 90th and 99th percentile of order value per category and month.
+
+    A few huge orders pull the published average far from what a typical order spends.
+    """
     shop = Shop(spark, folder)
     return sketches.order_value_quantiles(shop.items, shop.products)
 
 
 def approx_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    """Products that hold at least a thousandth of the item feed."""
+    """Products that hold at least a thousandth of the item feed.
+
+    A sketch finds them in one pass and fixed memory, without shuffling the items.
+    """
     return sketches.best_sellers(Shop(spark, folder).items)
 
 
 def approx_orphan_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Order ids that items name but that certainly never arrived."""
+    """Order ids that items name but that certainly never arrived.
+
+    Items are tested against a few bytes per known order. A few orphans slip through, but no alarm is false.
+    """
     shop = Shop(spark, folder)
     known = KnownOrders(Warehouse.scratch(spark, ID_TYPE), capacity=shop.orders.count())
     known.extend(shop.orders, version=0)
@@ -121,5 +179,8 @@ def approx_orphan_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_items_for_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """A fair, repeatable sample of 500 items per delivery."""
+    """A fair, repeatable sample of 500 items per delivery.
+
+    Unlike the head of a file, it is as likely to hold any one item as any other.
+    """
     return sketches.audit_sample(Shop(spark, folder).items)

@@ -19,21 +19,30 @@ from tillworks.streaming.replay import replay
 
 
 def stream_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """What was loaded and quarantined of each delivery as its files streamed in."""
+    """What was loaded and quarantined of each delivery as its files streamed in.
+
+    Each file is handled once, as it arrives, instead of waiting for a schedule and a gate.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(ingest.ingest_files, warehouse, objects=Shop(spark, folder).objects)
     return ingest.ingested_counts(warehouse)
 
 
 def stream_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The order KPI table, maintained from the order and item streams."""
+    """The order KPI table, maintained from the order and item streams.
+
+    Nothing is too late: a correction restates the day that it leaves and the day that it joins.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     replay(maintain_kpis, warehouse, items=shop.items, orders=shop.orders)
     return KpiStore(warehouse).table(ORDER_LEVEL).read().drop("batch_no")
 
 
 def stream_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The category KPI table, maintained from the item and product streams."""
+    """The category KPI table, maintained from the item and product streams.
+
+    A product that comes late or changes category takes its earlier sales with it.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     replay(maintain_kpis, warehouse, items=shop.items, products=shop.products)
     return KpiStore(warehouse).table(CATEGORY_LEVEL).read().drop("batch_no")
@@ -50,14 +59,20 @@ def stream_daily_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedup_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The item stream without re-sent rows."""
+    """The item stream without re-sent rows.
+
+    Consumers that add up the stream then count a re-sent row once, and still see real changes.
+    """
     warehouse = Warehouse.scratch(spark, ID_TYPE)
     replay(items.drop_resent_items, warehouse, items=Shop(spark, folder).items)
     return items.distinct_items(warehouse).read()
 
 
 def stream_sliding_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Category revenue over 24-hour windows that slide by six hours."""
+    """Category revenue over 24-hour windows that slide by six hours.
+
+    It shows a change in sales without waiting for the end of the day.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     stage = warehouse.publish("product_categories", current_rows(shop.products, PRODUCTS, "category"))
     replay(partial(items.track_sliding_revenue, product_stage=stage), warehouse, items=shop.items)
@@ -65,28 +80,40 @@ def stream_sliding_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_close_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's revenue as frozen after seven days, and what came later."""
+    """Each day's revenue as frozen after seven days, and what came later.
+
+    It suits books that must not be restated: late items are set aside instead of changing a closed day.
+    """
     warehouse = Warehouse.scratch(spark, ID_TYPE)
     replay(items.close_days, warehouse, items=Shop(spark, folder).items)
     return items.day_totals(warehouse)
 
 
 def stream_match_orders_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Items matched to their orders, whichever came first."""
+    """Items matched to their orders, whichever came first.
+
+    Both sides wait without limit, so none of the items that run-by-run matching loses is lost here.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     replay(orders.match_items_to_orders, warehouse, orders=shop.orders, items=shop.items)
     return orders.matched_items(warehouse).read()
 
 
 def stream_order_completion(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders announced as complete."""
+    """The orders announced as complete.
+
+    An order is announced once, when it has as many items as it states, so that work on it can begin.
+    """
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     replay(orders.announce_completed_orders, warehouse, orders=shop.orders, items=shop.items)
     return orders.completed_orders(warehouse).read()
 
 
 def stream_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """An event for every change of an order's status."""
+    """An event for every change of an order's status.
+
+    The feed sends whole versions of orders; consumers of these events need not compare them.
+    """
     warehouse = Warehouse.scratch(spark, ID_TYPE)
     replay(orders.emit_status_changes, warehouse, orders=Shop(spark, folder).orders)
     return orders.status_events(warehouse).read()

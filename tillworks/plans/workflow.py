@@ -28,28 +28,44 @@ def _published(shop: Shop, steps: Sequence[Step], kpi_type: str) -> DataFrame:
 
 
 def gated_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """What each scheduled run saw, whether its gate opened and what it loaded or alerted on."""
+    """What each scheduled run saw, whether its gate opened and what it loaded or alerted on.
+
+    Every file that a run sees is quarantined, archived or left waiting, so the counts add up.
+    """
     return _after_all_runs(Shop(spark, folder)).outcomes_with_alerts()
 
 
 def archive_consumed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every landed object is after all scheduled runs."""
+    """Where every landed object is after all scheduled runs.
+
+    It proves that no file was lost or archived unread, and shows which still wait for an open gate.
+    """
     shop = Shop(spark, folder)
     return _after_all_runs(shop).intake.whereabouts(shop.objects)
 
 
 def gated_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The order KPI table that the workflow publishes in batch mode."""
+    """The order KPI table that the workflow publishes in batch mode.
+
+    This is the whole way from raw CSV: only files that pass validation, behind an open gate, count.
+    """
     return _published(Shop(spark, folder), transform.ORDER_STEPS, ORDER_LEVEL)
 
 
 def gated_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The category KPI table that the workflow publishes in batch mode."""
+    """The category KPI table that the workflow publishes in batch mode.
+
+    A run that gets no products file goes on with the catalogue stored by earlier runs.
+    """
     return _published(Shop(spark, folder), transform.CATEGORY_STEPS, CATEGORY_LEVEL)
 
 
 def gated_cumulative_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The order KPI table that the workflow publishes in cumulative mode."""
+    """The order KPI table that the workflow publishes in cumulative mode.
+
+    Every day reflects the latest version of all orders and items consumed so far, in whatever order they
+    came.
+    """
     return _published(Shop(spark, folder), cumulative.ORDER_STEPS, ORDER_LEVEL).drop("batch_no")
 
 
@@ -59,7 +75,10 @@ def gated_cumulative_category_kpis(spark: SparkSession, folder: str) -> DataFram
 
 
 def gated_run_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The run journal of a workflow whose second open run, or its only one, was stopped and resumed."""
+    """The run journal of a workflow whose second open run, or its only one, was stopped and resumed.
+
+    It is a recovery drill: the journal must equal that of a workflow that was never disturbed.
+    """
     shop = Shop(spark, folder)
     runs, steps = scheduled_runs(shop.schedule), [*transform.ORDER_STEPS, transform.write_run_journal]
     for open_run in (2, 1):
@@ -70,15 +89,24 @@ def gated_run_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts for the executions that went wrong."""
+    """The alerts for the executions that went wrong.
+
+    Each names the first stage that failed: the validator itself, its verdict or the transform.
+    """
     return alert_on_executions(Warehouse.scratch(spark), Shop(spark, folder).executions).read()
 
 
 def parse_run_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The logged validation reports, as one row per dataset summary."""
+    """The logged validation reports, as one row per dataset summary.
+
+    A broken report or a mistyped field gives nulls instead of stopping the analysis.
+    """
     return executions.report_summaries(Shop(spark, folder).executions)
 
 
 def run_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each storefront's unbroken series of failed executions."""
+    """Each storefront's unbroken series of failed executions.
+
+    A series is an outage of that storefront's KPIs, which lasts until the next good execution.
+    """
     return executions.failure_streaks(Shop(spark, folder).executions)
