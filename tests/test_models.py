@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import date
 from decimal import Decimal
 from itertools import islice
 
@@ -13,8 +14,10 @@ import pytest
 from tests import odd_shop
 from tests.comparing import row_set, sql_result, sql_rows
 from tests.examples import utc
+from tillworks.models.delivery import predict_delivery_hours
 from tillworks.plans import predictions
 from tillworks.plans.sql import with_shared_views
+from tillworks.sources.shop import Shop
 
 
 def sql_frame(select: str, folder: str) -> pd.DataFrame:
@@ -69,6 +72,15 @@ def test_delivery_hours_are_as_close_as_group_medians(spark, folder):
         assert (rows.predicted_hours - rows.hours).abs().mean() <= 1.05 * (rows.baseline - rows.hours).abs().mean()
 
 
+def test_delivery_hours_do_not_depend_on_how_rows_are_partitioned(spark, folders, configure):
+    shop, results = Shop(spark, folders["sf0.01"]), []
+    configure("spark.sql.adaptive.enabled", False)
+    for partitions in (1, 5):
+        configure("spark.sql.shuffle.partitions", partitions)
+        results.append(row_set(predict_delivery_hours(shop.items, shop.products, date(2024, 2, 5))))
+    assert results[0] == results[1]
+
+
 def test_the_forecast_is_as_close_as_repeating_last_week(spark, folder):
     sales = "SELECT category, day, coalesce(sum(sale_price), 0), count(*) FROM sold_items GROUP BY ALL"
     days = {(category, day): figures for category, day, *figures in sql_rows(sales, folder)}

@@ -26,7 +26,11 @@ def _add_effect(rows: DataFrame, term: tuple[str, ...], effects: DataFrame) -> D
 
 
 def predict_delivery_hours(items: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the items delivered before ``cutoff`` and estimate the hours for each item sold from then on."""
+    """Learn from the items delivered before ``cutoff`` and estimate the hours for each item sold from then on.
+
+    Durations are first counted per tenth of an hour. The medians of those counts are exact, so they do
+    not depend on row order, and their cost does not grow with the number of items.
+    """
     examples = materialize(
         items_with_products(items, products, ["created_at", "delivered_at"], ["department"]).select(
             "id",
@@ -37,13 +41,17 @@ def predict_delivery_hours(items: DataFrame, products: DataFrame, cutoff: date)
             (utc_day("created_at") >= cutoff).alias("for_scoring"),
         )
     )
-    training = examples.where("for_training AND actual_hours IS NOT NULL")
-    overall = training.agg(F.percentile_approx("actual_hours", 0.5)).first()[0] or 0.0
+    training = materialize(
+        examples.where("for_training AND actual_hours IS NOT NULL")
+        .groupBy("department", "weekday", F.round("actual_hours", 1).alias("hours"))
+        .count()
+    )
+    overall = training.agg(F.percentile("hours", 0.5, F.col("count"))).first()[0] or 0.0
     training = training.withColumn("estimate", F.lit(overall))
     scored = examples.where("for_scoring").withColumn("estimate", F.lit(overall))
 
-    residual = F.percentile_approx(F.col("actual_hours") - F.col("estimate"), 0.5, 1_000)
-    effect = residual * F.count("*") / (F.count("*") + SHRINKAGE_ITEMS)
+    residual = F.percentile(F.col("hours") - F.col("estimate"), 0.5, F.col("count"))
+    effect = residual * F.sum("count") / (F.sum("count") + SHRINKAGE_ITEMS)
     for term in TERMS:
         effects = materialize(training.groupBy(F.struct(*term).alias("group")).agg(effect.alias("effect")))
         training, scored = _add_effect(training, term, effects), _add_effect(scored, term, effects)

@@ -40,7 +40,8 @@ def train_return_model(items: DataFrame, products: DataFrame, before: date, mode
     """Fit on the items sold before a day and save the model in a new folder.
 
     Equal examples are folded into one weighted row, so the optimiser's passes do not grow with the
-    number of items. One imagined item of each outcome keeps the fit defined on any history.
+    number of items or depend on their order. One imagined item of each outcome keeps the fit
+    defined on any history.
     """
     imagined = items.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS returned", "1L AS count")
     examples = checkpoint(
@@ -48,6 +49,7 @@ def train_return_model(items: DataFrame, products: DataFrame, before: date, mode
         .where(F.col("day") < before)
         .groupBy(*FEATURES, "returned")
         .count()
+        .sortWithinPartitions(*FEATURES, "returned")
         .unionByName(imagined, allowMissingColumns=True)
     )
     weight, usual_price = examples.agg(F.sum("count"), F.percentile("log_price", 0.5, F.col("count"))).first()
