@@ -127,6 +127,13 @@ def test_segments_are_compact_clusters(spark, folder):
         assert distances[rows.index, rows.segment].sum() <= (points**2).to_numpy().sum() / 2
 
 
+@pytest.mark.parametrize("customers", [1, 3])
+def test_fewer_customers_than_segments_get_one_each(spark, tmp_path, customers):
+    items = [row | {"user_id": n % customers} for n, row in enumerate(odd_shop.odd_tables(seed=3)["order_items"])]
+    segments = predictions.customer_segments(spark, odd_shop.write(tmp_path, {"order_items": items}))
+    assert list(row_set(segments, "segment").values()) == [1] * customers
+
+
 def test_recommendations_are_new_and_hit_as_often_as_best_sellers(spark, folder):
     purchases = sql_rows("SELECT DISTINCT user_id, product_id, day < '2024-02-19' FROM current_items", folder)
     before, after, recommended = defaultdict(set), defaultdict(set), defaultdict(dict)

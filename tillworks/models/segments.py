@@ -42,5 +42,6 @@ def segment_customers(items: DataFrame, segments: int = 5, seed: int = 0) -> Dat
 
     standardised = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads, strict=True)]
     points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005, predictionCol="segment").fit(points)
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
