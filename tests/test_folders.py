@@ -9,17 +9,21 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from tests import examples
 from tests.comparing import row_set, stored_kpis
 from tests.examples import example_files
 from tillworks import cli
 from tillworks.datasets import ITEMS
+from tillworks.functions.dates import date_key
 from tillworks.jobs.batches import Run
 from tillworks.jobs.intake import Intake
 from tillworks.jobs.workflow import Workflow
+from tillworks.operators.kpis import order_daily_kpis
 from tillworks.sources.folders import LandingFolder, read_csv, read_or_empty
 from tillworks.sources.landing import data_files, file_lines
+from tillworks.sources.shop import Shop
 from tillworks.streaming.ingest import ingest_files
 
 
@@ -118,6 +122,21 @@ def test_a_backfill_completes_the_days_of_batch_mode(command, warehouse, tmp_pat
     assert stored_kpis(warehouse) == (examples.COMPLETE_ORDER_KPIS, examples.COMPLETE_CATEGORY_KPIS)
 
 
+def test_a_missing_landing_folder_raises_an_alert(command, warehouse, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        command(f"run --landing {tmp_path}/nothing --warehouse {warehouse.root} --event-time 1")
+    assert row_set(Workflow(warehouse).alerts.read(), "alert_type") == Counter([("validator_error",)])
+
+
+@pytest.mark.parametrize("id_type", ["string", "bigint"])
+def test_the_transform_takes_only_the_named_delivery(command, warehouse, folders, id_type):
+    places = f"--tables {folders['sf0.001']} --warehouse {warehouse.root}"
+    command(f"transform {places} --id-type {id_type} --mode batch --batch 3")
+    shop = Shop(warehouse.spark, folders["sf0.001"])
+    expected = order_daily_kpis(shop.orders.where("batch_no = 3"), shop.items.where("batch_no = 3")).dropna()
+    assert stored_kpis(warehouse)[0] == row_set(expected.withColumn("order_date", date_key("order_date"))) != Counter()
+
+
 def test_watching_a_folder_loads_each_file_once(command, warehouse, tmp_path):
     for number in (1, 2, 2):
         land(tmp_path, example_files(number))

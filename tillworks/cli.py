@@ -10,11 +10,13 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS
-from tillworks.jobs import cumulative, transform
+from tillworks.jobs import cumulative
+from tillworks.jobs import transform as batch_mode
 from tillworks.jobs.backfill import backfill_category_kpis, backfill_order_kpis
-from tillworks.jobs.batches import Run
+from tillworks.jobs.batches import Batch, Run, run_steps
 from tillworks.jobs.intake import Intake
 from tillworks.jobs.repair import repair_quarantine
 from tillworks.jobs.validator import Validator
@@ -23,18 +25,19 @@ from tillworks.operators.run_reports import report_json
 from tillworks.plans.catalog import all_queries
 from tillworks.session import build_session
 from tillworks.sources.folders import LandingFolder
+from tillworks.sources.shop import Shop
 from tillworks.storage.kpi_store import LAYOUTS, KpiStore
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.ingest import ingest_files
 
-MODES = {"cumulative": cumulative.ALL_STEPS, "batch": transform.ALL_STEPS}
+MODES = {"cumulative": cumulative.ALL_STEPS, "batch": batch_mode.ALL_STEPS}
 
 RECORDS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "runs": lambda warehouse: Workflow(warehouse).outcomes.read(),
     "alerts": lambda warehouse: Workflow(warehouse).alerts.read(),
     "verdicts": lambda warehouse: Intake(warehouse).verdicts.read(),
     "moves": lambda warehouse: Intake(warehouse).ledger(),
-    "pending": lambda warehouse: transform.pending_orders(warehouse).read(),
+    "pending": lambda warehouse: batch_mode.pending_orders(warehouse).read(),
     "rejects": lambda warehouse: KpiStore(warehouse).all_rejects(),
 }
 
@@ -44,7 +47,7 @@ EXIT_GATE_CLOSED = 3
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+    return Warehouse(build_session(), args.warehouse, args.id_type)
 
 
 def _landing(args: Namespace) -> LandingFolder:
@@ -61,9 +64,11 @@ def _deliver(rows: DataFrame, args: Namespace, order_by: Sequence[Column | str]
 
 def run(args: Namespace) -> int:
     """Carry out one scheduled run: validate, and if the gate opens load, publish and archive."""
-    landing = _landing(args)
+    landing, this_run = _landing(args), Run.triggered_at(args.event_time)
     workflow = Workflow(_warehouse(args), MODES[args.mode], lines=landing.lines)
-    return EXIT_OK if workflow.run(landing.objects(), Run.triggered_at(args.event_time)) else EXIT_GATE_CLOSED
+    with workflow.alert_on_error(this_run, "validator_error"):
+        objects = landing.objects()
+    return EXIT_OK if workflow.run(objects, this_run) else EXIT_GATE_CLOSED
 
 
 def validate(args: Namespace) -> int:
@@ -78,6 +83,19 @@ def validate(args: Namespace) -> int:
     return EXIT_OK if report.validated_status else EXIT_GATE_CLOSED
 
 
+def transform(args: Namespace) -> int:
+    """Publish the KPIs of one delivery in the shop's Parquet tables, which need no validation."""
+    warehouse = _warehouse(args)
+    shop = Shop(warehouse.spark, args.tables)
+    tables = {ORDERS: shop.orders, ITEMS: shop.items, PRODUCTS: shop.products}
+    rows = [
+        table.where(F.col("batch_no") == args.batch).to(StructType.fromDDL(warehouse.schema_of(dataset)))
+        for dataset, table in tables.items()
+    ]
+    run_steps(warehouse, MODES[args.mode], [Batch(args.batch, *rows)])
+    return EXIT_OK
+
+
 def watch(args: Namespace) -> int:
     """Validate and load files as they land, without schedule or gate."""
     landing = _landing(args)
@@ -123,8 +141,11 @@ def queries(_: Namespace) -> int:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, landing, event, result = (ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, landing, tables, event, mode, result = (ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, help="folder of the tables kept between runs")
+    warehouse.add_argument("--id-type", choices=["string", "bigint"], default="string", help="one per warehouse")
+    mode.add_argument("--mode", choices=MODES, default="cumulative", help="one per warehouse")
+    tables.add_argument("--tables", required=True, help="folder of the shop's Parquet tables")
     landing.add_argument("--landing", required=True, help="folder with orders/, order_items/ and products/")
     event.add_argument("--event-time", required=True, type=int, help="when the run was triggered, in epoch seconds")
     result.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing")
@@ -138,9 +159,10 @@ def _parser() -> ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    command = add(run, warehouse, landing, event)
-    command.add_argument("--mode", choices=MODES, default="cumulative", help="keep one mode per warehouse")
+    add(run, warehouse, landing, event, mode)
     add(validate, warehouse, landing, event)
+    command = add(transform, warehouse, tables, mode)
+    command.add_argument("--batch", required=True, type=int, help="the delivery's batch_no")
     command = add(watch, warehouse, landing)
     command.add_argument("--every", help="interval such as '5 minutes'; without it, take what is there and stop")
     command = add(backfill, warehouse)
@@ -154,9 +176,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--category")
     command = add(show, warehouse, result)
     command.add_argument("record", choices=RECORDS)
-    command = add(query, result)
+    command = add(query, tables, result)
     command.add_argument("name", choices=all_queries(), metavar="name")
-    command.add_argument("--tables", required=True, help="folder of the shop's Parquet tables")
     add(queries)
     return parser
 

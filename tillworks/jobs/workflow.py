@@ -86,10 +86,10 @@ class Workflow:
         """
         if not runs:
             return
-        with self._alert_on_error(max(runs), "validator_error"):
+        with self.alert_on_error(max(runs), "validator_error"):
             files = self.intake.open_deliveries(objects)
         self._finish_reported_runs(files)
-        with self._alert_on_error(max(runs), "validator_error"):
+        with self.alert_on_error(max(runs), "validator_error"):
             self.validator.report_waiting_files(files, runs)
         self._finish_reported_runs(files)
 
@@ -98,7 +98,17 @@ class Workflow:
         closed = self.alerts.read().where("alert_type = 'validation_failed'").selectExpr("batch_no", "message AS alert")
         return self.outcomes.read().join(closed, "batch_no", "left")
 
+    @contextmanager
+    def alert_on_error(self, run: Run, alert_type: str) -> Iterator[None]:
+        """Store an alert for the run if the block raises an error, and pass the error on."""
+        try:
+            yield
+        except Exception:
+            self._alert([run], alert_type)
+            raise
+
     def _finish_reported_runs(self, files: DataFrame) -> None:
+        """Load, publish and archive for the runs that have a report but no outcome, up to the first that fails."""
         finished = self.outcomes.latest()
         if finished == self.validator.reports.latest():
             return
@@ -132,7 +142,7 @@ class Workflow:
             return {}
         names = sorted(frozenset().union(*(gate.delivered for gate in opened)))
         loads = [partial(self.intake.load, files, name, _open_runs(gates)) for name in names]
-        with self._alert_on_error(opened[0].run, "transform_error"):
+        with self.alert_on_error(opened[0].run, "transform_error"):
             return dict(zip(names, run_together(self.warehouse.spark, *loads), strict=True))
 
     def _take_step(self, step: Step, loaded: dict[str, DataFrame], gate: _Gate) -> None:
@@ -144,7 +154,7 @@ class Workflow:
 
     def _archive(self, files: DataFrame, done: Sequence[_Gate]) -> None:
         if opened := [gate for gate in done if gate.is_open]:
-            with self._alert_on_error(opened[0].run, "transform_error"):
+            with self.alert_on_error(opened[0].run, "transform_error"):
                 self.intake.archive_consumed(files, _open_runs(done))
 
     def _log_outcomes(self, reports: DataFrame, done: Sequence[_Gate]) -> None:
@@ -175,11 +185,3 @@ class Workflow:
             schema = f"{RUN_SCHEMA}, alert_type string, file_uri string"
             failures = small_frame(self.warehouse.spark, [(*run, alert_type, None) for run in runs], schema)
             append_new_alerts(self.alerts, with_alert_text(failures), once_per=["batch_no", "alert_type"])
-
-    @contextmanager
-    def _alert_on_error(self, run: Run, alert_type: str) -> Iterator[None]:
-        try:
-            yield
-        except Exception:
-            self._alert([run], alert_type)
-            raise
