@@ -24,6 +24,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` it runs wherever ``spark-submit`` says."""
+    """Start or reuse a session. Without ``master`` it runs wherever ``spark-submit`` says.
+
+    ``settings`` take precedence over the recommended ones, and both over those of ``spark-submit``.
+    """
     builder = SparkSession.builder.appName("tillworks").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
