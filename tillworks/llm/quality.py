@@ -42,17 +42,22 @@ class QualityRules:
 
     A histogram is judged only from ``min_chars_judged`` characters or ``min_words_judged`` words.
     Above that, its limit is widened by ``noise_allowance`` times the divergence that chance alone
-    gives a sample of its size.
+    gives a sample of so many words. Characters come a word at a time, so they are no larger a sample.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.19
-    max_word_distance: float = 0.30
+    max_char_distance: float = 0.15
+    max_word_distance: float = 0.20
     min_chars_judged: int = 100
     min_words_judged: int = 50
     noise_allowance: float = 2.0
 
+    def widened(self, limit: float, bins: int, n_words: np.ndarray) -> np.ndarray:
+        """A distance limit for histograms with so many bins, drawn from so many words."""
+        by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(n_words, 1))
+        return np.sqrt(limit**2 + self.noise_allowance * by_chance)
+
 
 @dataclass(frozen=True)
 class LanguageReference:
@@ -202,13 +207,6 @@ def _repeated_words(word_ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return W.run_sums(W.covered_by(repeated, repeated + REPEAT_WINDOW, len(word_ids)), bounds)
 
 
-def _strain(counts: np.ndarray, distance: np.ndarray, limit: float, min_count: int, allowance: float) -> np.ndarray:
-    """Each distance as a multiple of its limit; 0 where the histogram has too few counts to be judged."""
-    totals = counts.sum(axis=1)
-    by_chance = (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(totals, 1))
-    return np.where(totals >= min_count, distance / np.sqrt(limit**2 + allowance * by_chance), 0)
-
-
 def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageReference], rules: QualityRules) -> pa.Array:
     words = W.Words.of(texts)
     spellings, word_ids = words.distinct()
@@ -220,6 +218,9 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
     bins = pc.index_in(_plain(spellings), pa.array(vocabulary, spellings.type)).fill_null(len(vocabulary)).to_numpy()
     word_counts = _histograms(bins[word_ids], words.bounds, len(vocabulary) + 1)
     class_counts = _class_counts(texts)
+    chars_judged = class_counts.sum(axis=1) >= rules.min_chars_judged
+    words_judged = words.counts >= rules.min_words_judged
+    char_limit = rules.widened(rules.max_char_distance, len(CHARACTER_CLASSES), words.counts)
 
     own_langs = langs.to_numpy(zero_copy_only=False)
     nearest = np.full(len(texts), None)
@@ -229,10 +230,8 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
         common = np.column_stack([common, words.counts - common.sum(axis=1)])
         by_chars = jensen_shannon(class_counts, reference.class_shares)
         by_words = jensen_shannon(common, reference.word_shares)
-        strain = np.maximum(
-            _strain(class_counts, by_chars, rules.max_char_distance, rules.min_chars_judged, rules.noise_allowance),
-            _strain(common, by_words, rules.max_word_distance, rules.min_words_judged, rules.noise_allowance),
-        )
+        word_limit = rules.widened(rules.max_word_distance, common.shape[1], words.counts)
+        strain = np.maximum(chars_judged * by_chars / char_limit, words_judged * by_words / word_limit)
         # Among the references that a document passes, the one with the nearest words is reported.
         strain = np.maximum(strain, 1)
         nearer = (strain < least_strain) | ((strain == least_strain) & (by_words < word_distance))
