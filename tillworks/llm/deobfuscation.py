@@ -74,7 +74,7 @@ NUMBER_PART = re.compile(rf"(?P<dot>{DISGUISED_DOT})|(?<=\+) |plus | dash |(?:{D
 DOT = re.compile(DISGUISED_DOT, re.I)
 AT_AND_DOMAIN = re.compile(
     rf"(?P<at>{DISGUISED_AT}|(?P<spoken>{SPOKEN_AT})|@)"
-    rf"(?P<domain>(?:[a-z0-9-]++(?:{DISGUISED_DOT}|\.))+(?P<top>[a-z]{{2,}}+))(?![^\W_])",
+    rf"(?P<domain>(?:[a-z0-9-]++(?:{DISGUISED_DOT}|\.))+(?P<top>[a-z]{{2,}}+))(?![^\W_]|[\w.%+-]{{0,64}}@)",
     re.I,
 )
 MAILBOX = re.compile(rf"(?<![a-z0-9%+-])[a-z0-9%+-]++(?:(?:{DISGUISED_DOT}|[._])[a-z0-9%+-]++)*+\Z", re.I)
@@ -100,16 +100,20 @@ def plain_numbers(text: str) -> Iterator[Edit]:
             if sign.isdigit() and edits and edits[-1][2].isdigit() and text[edits[-1][1] : start] == " ":
                 start -= 1
             edits.append((start, part.end(), sign))
-        if sum(map(str.isdigit, number[0])) + sum(sign.isdigit() for _, _, sign in edits) >= MIN_DIGITS:
+        spelled = sum(sign.isdigit() for _, _, sign in edits)
+        # A lone "one" or "un" before or after a number belongs to the sentence.
+        is_prose = len(edits) == spelled == 1 and (edits[0][0] == number.start() or edits[0][1] == number.end())
+        if sum(map(str.isdigit, number[0])) + spelled >= MIN_DIGITS and not is_prose:
             yield from edits
 
 
 def _reads_as_address(mailbox: str, rest: re.Match) -> bool:
-    """A bare "at" is mostly prose, as in "look at example.com", so it needs a second sign."""
+    """A bare "at" is mostly prose, as in "look at example.com" or "at one point in", so it needs a second sign."""
     if not rest["spoken"]:
         return True
-    usual_ending = len(rest["top"]) == 2 or rest["top"].lower() in GENERIC_TOP_DOMAINS
-    return usual_ending and bool(rest["spoken"].isupper() or DOT.search(rest["domain"]) or not mailbox.isalpha())
+    is_generic = rest["top"].lower() in GENERIC_TOP_DOMAINS
+    dots = {dot.strip().lower() for dot in DOT.findall(rest["domain"])} - (set() if is_generic else {"point", "."})
+    return (is_generic or len(rest["top"]) == 2) and bool(dots or rest["spoken"].isupper() or not mailbox.isalpha())
 
 
 def plain_addresses(text: str) -> Iterator[Edit]:
