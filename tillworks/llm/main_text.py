@@ -44,6 +44,7 @@ IMPLIED_ENDS = {
 
 # Words in a class, id or role that announce an article, and those that announce something else.
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
+OWN_HEADER_NAMES = frozenset("article entry post story".split())
 FRAME_NAMES = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
@@ -54,6 +55,7 @@ FRAME_NAMES = frozenset(
 # A class such as "has-sidebar" or "tag-cookies" tells what an element comes with, not what it is.
 MODIFIER = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 TAG_START = re.compile(r"<[A-Za-z/!?]")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -63,9 +65,11 @@ FULL_PARAGRAPH_CHARS = 25
 # The share of a paragraph's points that its nearest container gets, then the next one up, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_TAG_WEIGHT = 3
+TITLED_WEIGHT = 1.9
 ARTICLE_NAME_WEIGHT = 1.5
 SIBLING_SHARE = 0.2
 MAX_SIBLING_LINK_DENSITY = 0.25
+MENU_LINK_DENSITY = 0.5
 
 
 @dataclass(eq=False)
@@ -81,12 +85,14 @@ class Element:
     weight: float = 1
     frame: Element | None = None
     unreadable: bool = False
+    in_article: bool = False
+    is_own_header: bool = False
+    has_title: bool = False
     first: int = 0
     end: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0
-    all_points: float = 0
     children: list[Element] = field(default_factory=list)
 
     @property
@@ -110,16 +116,22 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: Element) -
         element.weight = ARTICLE_TAG_WEIGHT
     elif names & ARTICLE_NAMES:
         element.weight = ARTICLE_NAME_WEIGHT
+
+    # An article's own header is a frame too, but its headings belong to the article.
+    element.in_article = parent.in_article or tag in ("article", "main")
+    element.is_own_header = (tag == "header" or "header" in names) and bool(parent.in_article or names & OWN_HEADER_NAMES)
+    if tag in HEADINGS and element.frame and element.frame.is_own_header:
+        element.frame = element.frame.parent.frame
     return element
 
 
 def _tidied(html: str) -> str:
-    """Drop a last comment or tag that was cut off, and turn marked sections into comments, as browsers do."""
+    """Mend, as a browser would, what the parser trips over: a cut-off end, marked sections and absurd references."""
     unclosed = html.find("<!--", html.rfind("-->") + 1)
     html = html if unclosed < 0 else html[:unclosed]
     if cut_off := TAG_START.search(html, html.rfind(">") + 1):
         html = html[: cut_off.start()]
-    return html.removeprefix("﻿").replace("<![", "<!-[")
+    return OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).removeprefix("﻿").replace("<![", "<!-[")
 
 
 class Page(HTMLParser):
@@ -201,42 +213,58 @@ def _points(text: str) -> float:
 
 def _article_frame(page: Page) -> Element | None:
     """Normally none. But a page may be wrapped whole in a form, or in an element with a misleading name."""
-    prose = [leaf for leaf, text in page.blocks if 2 * leaf.link_chars < len(text)]
-    if any(leaf.frame is None for leaf in prose):
+    prose = Counter()
+    for leaf, text in page.blocks:
+        prose[leaf.frame] += max(len(text) - 2 * leaf.link_chars, 0)
+    frames = [element.frame for element in page.elements if element.tag in ("main", "h1")]
+    frames = frames or [element.frame for element in page.elements if element.tag == "article"]
+    if None in frames:
         return None
-    announced = (element.frame for element in page.elements if element.weight > 1 or element.tag == "h1")
-    return next((frame for frame in announced if frame and frame.tag not in FRAMES), None)
+    return max([None, *(frame for frame in frames if frame.tag not in FRAMES)], key=prose.__getitem__)
 
 
 def _score(page: Page, frame: Element | None) -> None:
     """Hand the points of the blocks that lie directly in ``frame`` up the tree."""
+    container_of = {}
+    for element in page.elements[1:]:
+        parent = element.parent
+        holds_article = parent.parent is None or (parent.tag in CONTAINERS and not parent.is_own_header)
+        container_of[element] = parent if holds_article else container_of[parent]
+
     for leaf, text in page.blocks:
         if leaf.frame is not frame:
             leaf.link_chars = 0
             continue
-        leaf.chars, leaf.all_points = len(text), _points(text)
-        ancestor = leaf.parent
+        leaf.chars, ancestor, points = len(text), container_of[leaf], _points(text)
+        if leaf.parent.tag == "h1":
+            leaf.has_title, ancestor.weight = True, max(ancestor.weight, TITLED_WEIGHT)
         for share in ANCESTOR_SHARES:
-            while ancestor.tag in PARAGRAPHS or ancestor.tag in ARRANGERS:
-                ancestor = ancestor.parent
-            ancestor.points += share * leaf.all_points
-            if (ancestor := ancestor.parent) is None:
+            ancestor.points += share * points
+            if (ancestor := container_of.get(ancestor)) is None:
                 break
     for element in reversed(page.elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
-        element.parent.all_points += element.all_points
+        element.parent.has_title |= element.has_title
 
 
 def _continues(sibling: Element, best: Element) -> bool:
-    """Whether a sibling of the best container is more of its article: loose prose, a twin, or of some weight."""
+    """Whether a sibling of the best container is more of its article.
+
+    An article element, or a container with a title, is taken to be complete but for parts of its own kind.
+    Any other also takes the loose paragraphs around it, and the containers that score well.
+    """
     if sibling.link_density > MAX_SIBLING_LINK_DENSITY:
         return False
-    is_twin = (sibling.tag, sibling.classes) == (best.tag, best.classes) and (best.classes or best.tag == "section")
-    has_weight = sibling.all_points * sibling.weight >= SIBLING_SHARE * best.all_points * best.weight
+    if sibling.has_title and not best.has_title:
+        return sibling.tag == "h1" or best.tag not in ("article", "main")
+    is_twin = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+    scores_well = sibling.score >= SIBLING_SHARE * best.score
     if best.tag in ("article", "main"):
-        return sibling.tag == "h1" or (sibling.tag == best.tag and has_weight)
-    return bool(sibling.tag not in CONTAINERS or is_twin or has_weight)
+        return is_twin and scores_well
+    if is_twin and (best.classes or best.tag == "section"):
+        return True
+    return not best.has_title and (sibling.tag not in CONTAINERS or scores_well)
 
 
 def _article(page: Page) -> list[Element]:
@@ -251,6 +279,12 @@ def _article(page: Page) -> list[Element]:
     return [sibling for sibling in siblings if sibling is best or _continues(sibling, best)]
 
 
+def _is_menu_entry(leaf: Element) -> bool:
+    """A link among links is a menu; a paragraph of the article may be all link."""
+    group = leaf.parent.parent if leaf.parent.tag in PARAGRAPHS else leaf.parent
+    return not leaf.has_title and min(leaf.link_density, group.link_density) > MENU_LINK_DENSITY
+
+
 def article_text(html: str) -> str:
     """The article's blocks in page order, one to a line, with references decoded and white space folded.
 
@@ -261,7 +295,7 @@ def article_text(html: str) -> str:
     frame = _article_frame(page)
     _score(page, frame)
     kept = (block for element in _article(page) for block in page.blocks[element.first : element.end])
-    return "\n".join(text for leaf, text in kept if leaf.frame is frame)
+    return "\n".join(text for leaf, text in kept if leaf.frame is frame and not _is_menu_entry(leaf))
 
 
 def main_text(html: Column | str) -> Column:
