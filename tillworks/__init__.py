@@ -1,3 +1,10 @@
 """Validation, daily KPIs and analytics for an online shop's order feeds, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the functions that they run, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

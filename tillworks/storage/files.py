@@ -1,7 +1,11 @@
-"""Read-only access to the file system behind a path, with the session's Hadoop settings."""
+"""Access to the file system behind a path: through Hadoop where a job is planned, and through Arrow in its tasks."""
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -16,12 +20,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and host of its file system, so that it means the same on every machine."""
     file_system, located = _locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
+def arrow_path(url: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a ``qualified`` path, and the path within it. To Arrow, Hadoop's S3 schemes are s3."""
+    scheme, host, path = re.fullmatch(r"([^:/]+):(//[^/]*|)(.*)", url, re.DOTALL).groups()
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{host or '//'}{quote(path)}")
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     file_system, located = _locate(spark, path)
