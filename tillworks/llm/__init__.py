@@ -8,10 +8,3 @@ A table of documents has a ``doc_id`` and a ``text``. Unless an operator says ot
 * it reads only the columns that it names, so others may be called anything. Functions that filter
   or repeat documents return all input columns unchanged.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's functions with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

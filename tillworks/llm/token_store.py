@@ -16,7 +16,7 @@ last. So lost executors and repeated tasks leave at most some files that nothing
 from __future__ import annotations
 
 import io
-import re
+import os
 import uuid
 import zlib
 from bisect import bisect_left
@@ -38,7 +38,7 @@ from tillworks.llm.bits import BitVector
 from tillworks.llm.encoding import Encoder, Vocabulary
 from tillworks.llm.frames import releasing_shuffles
 from tillworks.llm.perfect_hash import PerfectHash
-from tillworks.storage.files import qualified
+from tillworks.storage.files import arrow_path, qualified
 
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("count", "<i8")])
 # Rows without an id come last, under the id 0 with occurrence numbers from here on.
@@ -59,11 +59,6 @@ SHARD_SCHEMA = pa.schema(
 )
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a local path or a Hadoop URI."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", folder)))
-
-
 def _fingerprints(keys: np.ndarray) -> np.ndarray:
     """For first occurrences this is one to one, so an id that is not in the store is never taken for another."""
     return W.combine(keys[:, 1], W.mix(keys[:, 0].astype(np.uint64)))
@@ -88,7 +83,7 @@ def _write_index(files: FileSystem, stem: str, keys: np.ndarray, counts: np.ndar
 
 def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Vocabulary, size: int) -> Iterator[dict]:
     """Encode one sorted partition into shards of about ``size`` ids, and describe each."""
-    files, root = _locate(folder)
+    files, root = arrow_path(folder)
     slice_bytes = min(ENCODING_SLICE_BYTES, size)
     parts = (batch[rows] for batch in batches for rows in W.slices(batch["text"], slice_bytes))
     encoder = None
@@ -151,7 +146,7 @@ class Shard:
     """One shard of a store, given by its row of the manifest, with its index in memory."""
 
     def __init__(self, folder: str, entry: Mapping) -> None:
-        self._files, root = _locate(folder)
+        self._files, root = arrow_path(folder)
         self._stem, self._id_type = f"{root}/shards/{entry['name']}", np.dtype(entry["id_type"])
         index = np.load(io.BytesIO(self._read(".index")))
         self._function, self._slots = PerfectHash(BitVector(index["bits"]), index["level_sizes"]), index["slots"]
@@ -180,7 +175,8 @@ class TokenStore:
     """Fetches single documents without Spark. Once a shard's index is loaded, a document costs one read."""
 
     def __init__(self, folder: str) -> None:
-        files, root = _locate(folder)
+        folder = folder if ":/" in folder else f"file:{os.path.abspath(folder)}"
+        files, root = arrow_path(folder)
         manifest = pq.read_table(f"{root}/manifest", filesystem=files).drop_null().sort_by("start")
         self._folder, self._entries, self._shards = folder, manifest.to_pylist(), {}
 
