@@ -15,8 +15,7 @@ ALERT_TEXT_SCHEMA = "alert_type string, subject string, message string"
 
 def append_new_alerts(table: LogTable, alerts: DataFrame, once_per: Sequence[str]) -> None:
     """Append the alerts whose ``once_per`` columns the table does not hold yet."""
-    next_version = max(table.versions(), default=-1) + 1
-    table.write(alerts.join(table.read(), list(once_per), "left_anti"), next_version)
+    table.append(alerts.join(table.read(), list(once_per), "left_anti"))
 
 
 def alert_on_executions(warehouse: Warehouse, log: DataFrame) -> LogTable:

@@ -12,6 +12,7 @@ from tillworks.concurrency import run_staggered, run_together
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS, Dataset
 from tillworks.functions.dates import event_id
 from tillworks.storage.scratch import materialize
+from tillworks.storage.tables import Version
 from tillworks.storage.warehouse import Warehouse
 
 RUN_SCHEMA = "batch_no bigint, event_id string"
@@ -45,7 +46,7 @@ class Batch:
     ``number`` becomes the version of every table that the run writes.
     """
 
-    number: int
+    number: Version
     orders: DataFrame | None = None
     items: DataFrame | None = None
     products: DataFrame | None = None

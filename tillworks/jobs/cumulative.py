@@ -5,11 +5,14 @@ does not scale. So a run merges its rows into the histories, works out from thei
 the join of items to their orders or products changed, and appends that to a log of signed *parts*.
 Only the days in those new parts are aggregated again. Late items, late orders, corrections that
 move an order to another day and products that change category all take this one path.
+
+Every log is clustered by the key that runs look it up by, so a run reads only the ranges of ids and
+the months that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
-from tillworks.datasets import DATASETS, ITEMS, ORDERS, PRODUCTS, Dataset
+from tillworks.datasets import DATASETS, ITEMS, MONEY, ORDERS, PRODUCTS, Dataset
 from tillworks.functions.dates import date_key
 from tillworks.jobs.batches import Batch, Step, run_steps
-from tillworks.operators.joins import lookup, within_key_range
+from tillworks.operators.joins import lookup
 from tillworks.operators.kpis import category_measures, order_measures, with_day_and_return
+from tillworks.storage.clustered import ClusteredLog
 from tillworks.storage.history import History
 from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore, on_days
-from tillworks.storage.tables import LogTable
+from tillworks.storage.tables import LogTable, Version
 from tillworks.storage.warehouse import Warehouse
 
 MERGE_COUNTS_SCHEMA = (
@@ -49,10 +53,22 @@ class _KpiView:
     from_parent: tuple[str, ...]
     measures: Callable[[DataFrame], DataFrame]
 
-    def parts(self, warehouse: Warehouse) -> LogTable:
-        grain = ", ".join(f"{name} {kind or warehouse.id_type}" for name, kind in self.grain.items())
-        schema = f"{grain}, item_rows bigint, priced_rows bigint, revenue decimal(38,2)"
-        return warehouse.log(f"kpi_parts/{self.kpi_type}", schema)
+    @property
+    def from_item(self) -> list[str]:
+        """The link, and the columns of a part that the item supplies."""
+        return [self.link, *(name for name in self.grain if name not in (self.link, *self.from_parent))]
+
+    def parts(self, warehouse: Warehouse) -> ClusteredLog:
+        schema = f"{self._typed(warehouse, self.grain)}, item_rows bigint, priced_rows bigint, revenue decimal(38,2)"
+        return warehouse.clustered_log(f"kpi_parts/{self.kpi_type}", schema, "order_date")
+
+    def linked_items(self, warehouse: Warehouse) -> ClusteredLog:
+        """The signed changes of the items again, clustered by their parent."""
+        schema = f"{self._typed(warehouse, ['id', *self.from_item])}, sale_price {MONEY}, sign int"
+        return warehouse.clustered_log(f"kpi_items/{self.kpi_type}", schema, self.link)
+
+    def _typed(self, warehouse: Warehouse, names: Iterable[str]) -> str:
+        return ", ".join(f"{name} {self.grain.get(name) or warehouse.id_type}" for name in names)
 
     def parent_side(self, rows: DataFrame, *also: str) -> DataFrame:
         rows = with_day_and_return(rows) if self.dated_by is self.parent else rows
@@ -60,8 +76,8 @@ class _KpiView:
 
     def item_side(self, changes: DataFrame) -> DataFrame:
         changes = with_day_and_return(changes) if self.dated_by is ITEMS else changes
-        own = [name for name in self.grain if name not in (self.link, *self.from_parent)]
-        return changes.where("sign != 0").selectExpr("id", self.link, *own, "sale_price", "sign")
+        linked = changes.where(f"sign != 0 AND {self.link} IS NOT NULL")
+        return linked.selectExpr("id", *self.from_item, "sale_price", "sign")
 
 
 _ORDER_VIEW = _KpiView(
@@ -85,14 +101,11 @@ _CATEGORY_VIEW = _KpiView(
 )
 
 
-def _changed_parts(warehouse: Warehouse, view: _KpiView, version: int) -> DataFrame:
+def _changed_parts(warehouse: Warehouse, view: _KpiView, version: Version) -> DataFrame:
     """How the join changed: changed items meet today's parents, and earlier items meet changed parents."""
     items, parents = History(warehouse, ITEMS), History(warehouse, view.parent)
 
     changed_items = view.item_side(items.changes.at(version))
-    their_parents = parents.current(changed_items.selectExpr(f"{view.link} AS {view.parent.key}"), before=version + 1)
-    from_items = lookup(changed_items, view.parent_side(their_parents), view.link, "inner")
-
     # A change that leaves the parent's KPI columns as they were cancels out here.
     changed_parents = (
         view.parent_side(parents.changes.at(version), "sign")
@@ -100,7 +113,12 @@ def _changed_parts(warehouse: Warehouse, view: _KpiView, version: int) -> DataFr
         .agg(F.expr("int(sum(sign)) AS parent_sign"))
         .where("parent_sign != 0")
     )
-    earlier_items = within_key_range(view.item_side(items.changes.read(before=version)), changed_parents, view.link)
+    their_parents, earlier_items = run_together(
+        warehouse.spark,
+        lambda: parents.current(changed_items.selectExpr(f"{view.link} AS {view.parent.key}"), before=version + 1),
+        lambda: view.linked_items(warehouse).near(changed_parents, before=version),
+    )
+    from_items = lookup(changed_items, view.parent_side(their_parents), view.link, "inner")
     from_parents = lookup(earlier_items, changed_parents, view.link, "inner")
 
     return (
@@ -124,8 +142,12 @@ def merge_histories(warehouse: Warehouse, batch: Batch, datasets: Sequence[Datas
 
 
 def _record_changed_parts(warehouse: Warehouse, batch: Batch, view: _KpiView) -> None:
-    changed = _changed_parts(warehouse, view, batch.number)
-    view.parts(warehouse).write(changed.sortWithinPartitions("order_date"), batch.number)
+    changed_items = view.item_side(History(warehouse, ITEMS).changes.at(batch.number))
+    run_together(
+        warehouse.spark,
+        lambda: view.parts(warehouse).write(_changed_parts(warehouse, view, batch.number), batch.number),
+        lambda: view.linked_items(warehouse).write(changed_items, batch.number),
+    )
 
 
 def _restate_changed_days(warehouse: Warehouse, batch: Batch, view: _KpiView) -> None:
@@ -135,8 +157,7 @@ def _restate_changed_days(warehouse: Warehouse, batch: Batch, view: _KpiView) ->
     if not days:
         return
     standing = (
-        parts.read(before=batch.number + 1)
-        .where(on_days(days))
+        parts.on_days(days, before=batch.number + 1)
         .groupBy(*view.grain)
         .agg(F.expr("sum(item_rows) AS item_rows"), F.expr("IF(sum(priced_rows) > 0, sum(revenue), NULL) AS revenue"))
         .where("item_rows > 0")
@@ -160,6 +181,20 @@ def update_all_kpis(warehouse: Warehouse, batch: Batch) -> None:
     run_steps(warehouse, ALL_STEPS, [batch])
 
 
+def compact_logs(warehouse: Warehouse) -> None:
+    """Between runs, net the signed rows of each log, so that later runs open few files and read no cancelled row."""
+
+    def netted(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        sums = rows.groupBy(rows.drop(*amounts).columns).agg(*(F.sum(name).alias(name) for name in amounts))
+        return sums.where(" OR ".join(f"{name} != 0" for name in amounts))
+
+    jobs = [History(warehouse, dataset).compact for dataset in DATASETS]
+    for view in (_ORDER_VIEW, _CATEGORY_VIEW):
+        logs = {view.parts(warehouse): ["item_rows", "priced_rows", "revenue"], view.linked_items(warehouse): ["sign"]}
+        jobs += [partial(log.compact, partial(netted, amounts=amounts)) for log, amounts in logs.items()]
+    run_together(warehouse.spark, *jobs)
+
+
 def merge_counts(warehouse: Warehouse) -> LogTable:
     """What became of the rows offered to each merge of each dataset."""
     return warehouse.log("merge_counts", MERGE_COUNTS_SCHEMA)

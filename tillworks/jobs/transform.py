@@ -47,6 +47,10 @@ def _orders_of_run(warehouse: Warehouse, batch: Batch) -> DataFrame:
     return open_orders(warehouse.or_empty(batch.orders, ORDERS), pending_orders(warehouse).read(before=batch.number))
 
 
+def _publish(warehouse: Warehouse, kpi_type: str, batch: Batch) -> None:
+    KpiStore(warehouse).upsert(kpi_type, computed_kpis(warehouse, kpi_type).at(batch.number), batch.number, stored=True)
+
+
 def carry_pending_orders(warehouse: Warehouse, batch: Batch) -> None:
     """Keep for the next run the new and waiting orders for which this batch has no item."""
     waiting = still_pending(_orders_of_run(warehouse, batch), warehouse.or_empty(batch.items, ITEMS))
@@ -62,7 +66,7 @@ def compute_order_kpis(warehouse: Warehouse, batch: Batch) -> None:
 
 def publish_order_kpis(warehouse: Warehouse, batch: Batch) -> None:
     """Let the run's order KPIs replace the stored rows of their days."""
-    KpiStore(warehouse).upsert(ORDER_LEVEL, computed_kpis(warehouse, ORDER_LEVEL).at(batch.number), batch.number)
+    _publish(warehouse, ORDER_LEVEL, batch)
 
 
 def update_product_stage(warehouse: Warehouse, batch: Batch) -> None:
@@ -80,7 +84,7 @@ def compute_category_kpis(warehouse: Warehouse, batch: Batch) -> None:
 
 def publish_category_kpis(warehouse: Warehouse, batch: Batch) -> None:
     """Let the run's category KPIs replace the stored rows of their categories and days."""
-    KpiStore(warehouse).upsert(CATEGORY_LEVEL, computed_kpis(warehouse, CATEGORY_LEVEL).at(batch.number), batch.number)
+    _publish(warehouse, CATEGORY_LEVEL, batch)
 
 
 def write_run_journal(warehouse: Warehouse, batch: Batch) -> None:

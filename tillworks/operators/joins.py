@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of the data, and cheap against a long history."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -78,18 +78,3 @@ def salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], how: str,
         # A hot key has rows, so a copy that met none of them is not an unmatched dimension row.
         joined = joined.where("has_row OR pieces IS NULL")
     return joined.drop("salt", "has_row", "hot_key", "pieces")
-
-
-def within_key_range(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The stored rows between the lowest and the highest of the keys.
-
-    Ids mostly grow with time, so Parquet's statistics let this filter skip the old part of a long
-    history without reading it.
-    """
-    low, high = keys.selectExpr(f"min({key})", f"max({key})").first()
-    return stored.where(F.col(key).between(F.lit(low), F.lit(high)))
-
-
-def rows_with_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The stored rows, of which there are few per key, whose key occurs in ``keys``."""
-    return within_key_range(stored, keys, key).join(keys.select(key).distinct(), key, "left_semi")

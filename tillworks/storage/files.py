@@ -38,15 +38,3 @@ def arrow_path(url: str) -> tuple[FileSystem, str]:
     if scheme == "file":
         return LocalFileSystem(), path
     return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{host or '//'}{quote(path)}")
-
-
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toUri().getPath()
-
-
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in epoch milliseconds."""
-    file_system, located = _locate(spark, path)
-    return file_system.getFileStatus(located).getModificationTime()

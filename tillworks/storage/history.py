@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
 from tillworks.datasets import Dataset
-from tillworks.operators.joins import rows_with_keys
 from tillworks.operators.versions import current_rows, keyed, recency, unkeyed
+from tillworks.storage.tables import Version
 from tillworks.storage.warehouse import Warehouse
 
 
@@ -35,15 +35,22 @@ class History:
     def __init__(self, warehouse: Warehouse, dataset: Dataset):
         schema = warehouse.schema_of(dataset)
         self.dataset = dataset
-        self.changes = warehouse.log(f"history/{dataset.name}", f"{schema}, change string, sign int, received bigint")
+        self.changes = warehouse.clustered_log(
+            f"history/{dataset.name}", f"{schema}, change string, sign int, received bigint", dataset.key
+        )
         self.rejects = warehouse.log(f"history_rejects/{dataset.name}", schema)
 
-    def current(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def current(self, keys: DataFrame | None = None, before: Version | None = None) -> DataFrame:
         """The current rows, of all keys or the given ones, optionally as they stood before a version."""
-        rows = self.changes.read(before)
-        return current_rows(rows if keys is None else rows_with_keys(rows, keys, self.dataset.key), self.dataset)
+        rows = self.changes.read(before) if keys is None else self.changes.with_keys(keys, before)
+        return current_rows(rows, self.dataset)
+
+    def compact(self) -> None:
+        """Let later merges start from the current rows instead of all the changes that led to them."""
+        as_new = ("*", "'inserted' AS change", "1 AS sign", "1L AS received")
+        self.changes.compact(lambda changes: current_rows(changes, self.dataset).selectExpr(*as_new))
 
-    def merge(self, rows: DataFrame, version: int) -> None:
+    def merge(self, rows: DataFrame, version: Version) -> None:
         """Merge delivered rows, which may be of several batches and out of order."""
         run_together(
             rows.sparkSession,
@@ -51,9 +58,9 @@ class History:
             lambda: self.rejects.write(unkeyed(rows, self.dataset), version),
         )
 
-    def _changes_from(self, incoming: DataFrame, version: int) -> DataFrame:
+    def _changes_from(self, incoming: DataFrame, version: Version) -> DataFrame:
         key, values = self.dataset.key, self.dataset.columns[1:]
-        stored = rows_with_keys(self.changes.read(before=version), incoming, key)
+        stored = self.changes.with_keys(incoming, before=version)
         row = recency(self.dataset)
         same = " AND ".join(f"new.{name} <=> old.{name}" for name in values)
         return (

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from tillworks.concurrency import run_together
 from tillworks.datasets import MONEY
 from tillworks.functions.dates import date_key
+from tillworks.functions.money import total_or_zero
 from tillworks.storage.scratch import checkpoint
-from tillworks.storage.tables import LogTable, SnapshotTable
+from tillworks.storage.tables import LogTable, SnapshotTable, Version, empty_frame
 from tillworks.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -130,19 +132,28 @@ class KpiStore:
         rows = self.table(kpi_type).read().where(days_between(first, last))
         return rows if category is None else rows.where(F.col("category") == category)
 
-    def upsert(self, kpi_type: str, kpis: DataFrame, version: int, clear: Column | None = None) -> None:
+    def revenue_after(self, kpi_type: str, runs: Iterable[int]) -> DataFrame:
+        """For each of a few runs, by ``batch_no``, the whole ``stored_revenue`` of the table as that run left it."""
+        revenue, table = total_or_zero(LAYOUTS[kpi_type].revenue), self.table(kpi_type)
+        totals = (table.read(before=run + 1).select(F.lit(run), revenue) for run in runs)
+        return reduce(DataFrame.union, totals, empty_frame(table.spark, f"batch_no bigint, stored_revenue {MONEY}"))
+
+    def upsert(
+        self, kpi_type: str, kpis: DataFrame, version: Version, clear: Column | None = None, stored: bool = False
+    ) -> None:
         """Replace stored rows by key, and append the rows with a null key or measure to the rejects.
 
         ``kpis`` may hold several runs' rows, told apart by ``batch_no``; without that column they
         are the rows of run ``version``. Stored rows that meet the condition ``clear`` are dropped
-        first. Nothing is written for an unknown type, or if there is nothing to change.
+        first. Nothing is written for an unknown type, or if there is nothing to change. The rows are
+        read several times, so they are checkpointed unless they come straight from a ``stored`` table.
         """
         if kpi_type not in LAYOUTS:
             logger.error("There is no table for KPI type %r; nothing was written", kpi_type)
             return
         if "batch_no" not in kpis.columns:
-            kpis = kpis.withColumn("batch_no", F.lit(version))
-        offered = checkpoint(convert_for_store(kpis, LAYOUTS[kpi_type]))
+            kpis = kpis.withColumn("batch_no", F.lit(int(version)))
+        offered = convert_for_store(kpis if stored else checkpoint(kpis), LAYOUTS[kpi_type])
         if clear is None and offered.isEmpty():
             logger.info("Run %d has no %s KPIs to write", version, kpi_type)
             return

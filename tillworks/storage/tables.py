@@ -2,27 +2,32 @@
 
 A version is one Spark write into ``<table>/version=<n>/attempt=<revision>_<random>``. It exists once
 Spark has put ``_SUCCESS`` there. An interrupted write is therefore invisible, a repeated one is
-skipped, and nothing is ever renamed, overwritten or deleted. Each table has one writer at a time.
+skipped, and nothing is ever renamed, overwritten or deleted. Of a version's attempts the highest
+revision counts, and one named ``withdrawn`` takes the version back. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from decimal import Decimal
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.storage.files import glob
+from tillworks.storage.files import glob, touch
 
 logger = logging.getLogger(__name__)
 
+# Runs have whole numbers. What is written between two runs adds a fraction to the earlier one's.
+Version = int | Decimal
+
 FORMAT_OPTIONS = {
-    # A row may hold a whole file, so the writer must not wait for a hundred rows to check a page's size.
+    # A row may hold megabytes of a file, so the writer must not wait for a hundred rows to check a page's size.
     "parquet": {"parquet.page.size.row.check.min": 1},
     "json": {},
     # The dialect of the drops: a header, doubled quotes and no trimming.
@@ -52,9 +57,17 @@ def _parsed(schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
+def _version_of(folder: str) -> Version:
+    number = folder.rpartition("version=")[2].partition("/")[0]
+    return Decimal(number) if "." in number else int(number)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """What logs and snapshots share: writing, listing and reading versions."""
+    """What logs and snapshots share: writing, listing and reading versions.
+
+    Only the names of the version folders are ever listed in full; a call looks into those that it needs.
+    """
 
     spark: SparkSession
     path: str
@@ -62,75 +75,113 @@ class VersionedTable:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
-    def versions(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each complete version, in ascending order."""
-        found = {}
-        for marker in glob(self.spark, f"{self.path}/version=*/attempt=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            found[int(folder.split("/")[-2].removeprefix("version="))] = folder
-        return {version: found[version] for version in sorted(found) if before is None or version < before}
+    def versions(self, before: Version | None = None, after: Version | None = None) -> dict[Version, str]:
+        """The folder of each complete version, or of those between two bounds, in ascending order."""
+        return self._complete(self._numbers(before, after))
 
-    def latest(self) -> int | None:
-        """The highest complete version, if there is any."""
-        return max(self.versions(), default=None)
+    def latest(self, before: Version | None = None) -> Version | None:
+        """The highest complete version, or the highest below ``before``, if there is any."""
+        return next((number for number in reversed(self._numbers(before)) if self._complete([number])), None)
 
-    def has_reached(self, version: int) -> bool:
+    def has_reached(self, version: Version) -> bool:
         """Whether the table is at this version or a later one."""
-        return any(written >= version for written in self.versions())
+        return bool(self._complete([number for number in self._numbers() if number >= version]))
 
-    def write(self, rows: DataFrame, version: int) -> None:
+    def write(self, rows: DataFrame, version: Version) -> None:
         """Store the rows as a version, unless it exists. New versions must come in ascending order."""
-        written = self.versions()
-        if version in written:
-            return
-        if written and version < max(written):
-            raise ValueError(f"{self.path} is at version {max(written)} and cannot take version {version}")
-        self._save(rows, version, revision=0)
-
-    def at(self, version: int) -> DataFrame:
+        if not self.has_reached(version):
+            self._save(rows, version)
+        elif not self._complete([version]):
+            raise ValueError(f"{self.path} is at version {self.latest()} and cannot take version {version}")
+
+    def withdraw(self, version: Version) -> None:
+        """Hide a version from all later readers. It can then be written again."""
+        if self._complete([version]):
+            touch(self.spark, f"{self._next_attempt(version, 'withdrawn')}/_SUCCESS")
+            logger.info("Withdrew version %s of %s", version, self.path)
+
+    def at(self, version: Version | None) -> DataFrame:
         """The rows written as one version; none if it does not exist."""
-        return self._load(folder for number, folder in self.versions().items() if number == version)
+        return self._load([] if version is None else self._complete([version]).values())
+
+    def _numbers(self, before: Version | None = None, after: Version | None = None) -> list[Version]:
+        numbers = sorted(map(_version_of, glob(self.spark, f"{self.path}/version=*")))
+        return [n for n in numbers if (before is None or n < before) and (after is None or n > after)]
+
+    def _last_attempts(self, numbers: Sequence[Version]) -> dict[Version, str]:
+        choice = str(numbers[0]) if len(numbers) == 1 else "{" + ",".join(map(str, numbers)) + "}"
+        markers = glob(self.spark, f"{self.path}/version={choice}/attempt=*/_SUCCESS") if numbers else []
+        return {_version_of(marker): marker.removesuffix("/_SUCCESS") for marker in markers}
+
+    def _complete(self, numbers: Sequence[Version]) -> dict[Version, str]:
+        attempts = sorted(self._last_attempts(numbers).items())
+        return {number: folder for number, folder in attempts if not folder.endswith("_withdrawn")}
 
-    def _save(self, rows: DataFrame, version: int, revision: int) -> None:
+    def _next_attempt(self, version: Version, name: str) -> str:
+        last = self._last_attempts([version]).get(version)
+        revision = int(last.rpartition("attempt=")[2].partition("_")[0]) + 1 if last else 0
+        return f"{self.path}/version={version}/attempt={revision:09d}_{name}"
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.to(_parsed(self.schema))
+
+    def _save(self, rows: DataFrame, version: Version) -> None:
         (
-            rows.to(_parsed(self.schema))
+            self._laid_out(rows)
             .write.format(self.file_format)
             .options(**FORMAT_OPTIONS[self.file_format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
-            .save(f"{self.path}/version={version}/attempt={revision:09d}_{uuid.uuid4().hex}")
+            .save(self._next_attempt(version, uuid.uuid4().hex))
         )
-        logger.info("Wrote version %d of %s", version, self.path)
+        logger.info("Wrote version %s of %s", version, self.path)
+
+    def _stored_schema(self) -> str:
+        return self.schema
 
-    def _load(self, folders: Iterable[str]) -> DataFrame:
+    def _load(self, folders: Iterable[str], where: Column | None = None) -> DataFrame:
         folders = list(folders)
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        return reader.schema(self.schema).option("basePath", self.path).load(folders).to(_parsed(self.schema))
+        rows = reader.schema(self._stored_schema()).option("basePath", self.path).load(folders)
+        return (rows if where is None else rows.where(where)).to(_parsed(self.schema))
 
 
 class LogTable(VersionedTable):
     """An append-only table: each version adds rows."""
 
-    def read(self, before: int | None = None, after: int | None = None) -> DataFrame:
-        """All rows, or those of the versions below ``before`` and above ``after``."""
-        return self._load(folder for number, folder in self.versions(before).items() if after is None or number > after)
+    def read(
+        self, before: Version | None = None, after: Version | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """All rows, or those of the versions below ``before`` and above ``after`` that meet a condition."""
+        compacted = self._compacted()
+        base = compacted.latest(before) if after is None else None
+        if base is None:
+            return self._load(self.versions(before, after).values(), where)
+        since = self._load(self.versions(before, base).values(), where)
+        return compacted._load(compacted._complete([base]).values(), where).union(since)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a log whose versions are simply counted."""
+        self.write(rows, (self.latest() or 0) + 1)
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Copy all rows so far, after ``fold``, into one folder that reads from the start then use instead."""
+        if (latest := self.latest()) is not None:
+            self._compacted().write(fold(self.read()), latest)
+
+    def _compacted(self) -> LogTable:
+        return replace(self, path=f"{self.path}_compacted")
 
 
 class SnapshotTable(VersionedTable):
     """A table that each version replaces whole. A new version may be computed from the previous one."""
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: Version | None = None) -> DataFrame:
         """The latest version, or the latest below ``before``; no rows if there is none."""
-        return self._load(list(self.versions(before).values())[-1:])
+        return self.at(self.latest(before))
 
     def revise(self, rows: DataFrame) -> None:
         """Replace the table between runs, without using up the version number of the next run."""
-        written = self.versions()
-        if not written:
-            self._save(rows, version=0, revision=0)
-            return
-        latest = max(written)
-        revision = int(written[latest].rpartition("attempt=")[2].partition("_")[0])
-        self._save(rows, latest, revision + 1)
+        self._save(rows, self.latest() or 0)

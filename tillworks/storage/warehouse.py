@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.datasets import Dataset
+from tillworks.storage.clustered import ClusteredLog
+from tillworks.storage.files import glob, qualified
 from tillworks.storage.scratch import new_folder
-from tillworks.storage.tables import LogTable, SnapshotTable, empty_frame, schema_of
+from tillworks.storage.tables import (
+    LogTable,
+    SnapshotTable,
+    Version,
+    VersionedTable,
+    empty_frame,
+    schema_of,
+    small_frame,
+)
 
 
 @dataclass(frozen=True)
@@ -33,6 +44,9 @@ class Warehouse:
     def log(self, name: str, schema: str, *partition_by: str, file_format: str = "parquet") -> LogTable:
         return LogTable(self.spark, self.path(name), schema, partition_by, file_format)
 
+    def clustered_log(self, name: str, schema: str, key: str) -> ClusteredLog:
+        return ClusteredLog(self.spark, self.path(name), schema, key=key)
+
     def snapshots(self, name: str, schema: str) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(name), schema)
 
@@ -42,6 +56,31 @@ class Warehouse:
         table.revise(rows)
         return table.read()
 
+    def withdraw(self, version: Version, but: Collection[VersionedTable] = ()) -> None:
+        """Take a version back from every table that has it, which undoes the run of that number."""
+        spared = {qualified(self.spark, table.path) for table in (*but, self._settings)}
+        for folder in glob(self.spark, self.path(f"{{*,*/*}}/version={version}")):
+            if (path := folder.rpartition("/")[0]) not in spared:
+                VersionedTable(self.spark, path, schema="").withdraw(version)
+
+    @property
+    def _settings(self) -> SnapshotTable:
+        return self.snapshots("settings", "name string, value string")
+
+    def settings(self) -> dict[str, str]:
+        """The choices that the warehouse has been bound to."""
+        return dict(self._settings.read().collect())
+
+    def bind(self, **choices: str) -> None:
+        """Store choices that must hold for the warehouse's whole life, and refuse any that differs from its own."""
+        stored = self.settings()
+        for name, value in choices.items():
+            if stored.get(name, value) != value:
+                raise ValueError(f"The {name} of {self.root} is {stored[name]!r} and cannot become {value!r}")
+        if not choices.keys() <= stored.keys():
+            rows = small_frame(self.spark, (stored | choices).items(), self._settings.schema)
+            self._settings.revise(rows.coalesce(1))
+
     def schema_of(self, dataset: Dataset) -> str:
         return dataset.schema(self.id_type)
 

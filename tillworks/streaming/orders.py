@@ -1,7 +1,7 @@
 """Events in the life of an order. Deliveries must arrive whole and in ascending ``batch_no``.
 
 Nothing expires: an item may follow its order by any length of time. What has to be remembered
-lies in Parquet tables, of which a trigger reads only the range of order ids that it touches.
+lies in Parquet tables, of which a trigger reads only the ranges of order ids that it touches.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.concurrency import run_together
 from tillworks.datasets import ITEMS, MONEY, ORDERS
 from tillworks.functions.dates import utc_day
-from tillworks.operators.joins import lookup, rows_with_keys, within_key_range
+from tillworks.operators.joins import lookup
 from tillworks.operators.versions import batch_winners, keyed
+from tillworks.storage.clustered import ClusteredLog
 from tillworks.storage.tables import LogTable
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.runner import combine, first_arrivals, part, start_logged_query
@@ -55,12 +56,12 @@ def match_items_to_orders(
     def item_side(arrived: DataFrame) -> DataFrame:
         return part(arrived, "items").selectExpr("id", "order_id", "sale_price", "batch_no AS item_batch")
 
-    def match(arrivals: LogTable, trigger: int) -> None:
+    def match(arrivals: ClusteredLog, trigger: int) -> None:
         new_items, new_orders = item_side(arrivals.at(trigger)), order_side(arrivals.at(trigger))
         known_orders, earlier_items = run_together(
             warehouse.spark,
-            lambda: within_key_range(order_side(arrivals.read(before=trigger + 1)), new_items, "order_id"),
-            lambda: within_key_range(item_side(arrivals.read(before=trigger)), new_orders, "order_id"),
+            lambda: order_side(arrivals.near(new_items, before=trigger + 1)),
+            lambda: item_side(arrivals.near(new_orders, before=trigger)),
         )
         pairs = lookup(new_items, known_orders, "order_id", "inner").unionByName(
             lookup(earlier_items, new_orders, "order_id", "inner")
@@ -74,17 +75,19 @@ def match_items_to_orders(
         )
         matched_items(warehouse).write(matches, trigger)
 
-    first_rows = first_arrivals(tagged, ["order_key", "item_key"]).select("orders", "items")
-    return start_logged_query(warehouse, "matching", first_rows, match, every)
+    first_rows = first_arrivals(tagged, ["order_key", "item_key"]).selectExpr(
+        "coalesce(orders.order_id, items.order_id) AS order_id", "orders", "items"
+    )
+    return start_logged_query(warehouse, "matching", first_rows, match, every, key="order_id")
 
 
-def completed_orders(warehouse: Warehouse) -> LogTable:
+def completed_orders(warehouse: Warehouse) -> ClusteredLog:
     """Orders whose stated items have all arrived, with both counts as of that delivery."""
     schema = (
         f"order_id {warehouse.id_type}, first_batch_no bigint, completed_batch_no bigint, "
         "stated_items int, received_items bigint"
     )
-    return warehouse.log("completion/completed", schema)
+    return warehouse.clustered_log("completion/completed", schema, "order_id")
 
 
 def _first_completions(orders: DataFrame, first_items: DataFrame, order_ids: DataFrame) -> DataFrame:
@@ -115,11 +118,11 @@ def announce_completed_orders(
     """Announce each order once, after the first delivery by which it has as many distinct items as it states."""
     announced = completed_orders(warehouse)
 
-    def announce(arrivals: LogTable, trigger: int) -> None:
+    def announce(arrivals: ClusteredLog, trigger: int) -> None:
         touched = arrivals.at(trigger).select("order_id")
-        history = within_key_range(arrivals.read(before=trigger + 1), touched, "order_id")
+        history = arrivals.near(touched, before=trigger + 1)
         complete = _first_completions(part(history, "orders"), part(history, "items"), touched)
-        known = within_key_range(announced.read(before=trigger), touched, "order_id")
+        known = announced.near(touched, before=trigger)
         announced.write(complete.join(known, "order_id", "left_anti"), trigger)
 
     ordered_items = items.select("order_id", "id", "batch_no").dropna(subset="order_id")
@@ -127,13 +130,13 @@ def announce_completed_orders(
     stream = combine(orders=keyed(orders, ORDERS), items=first_items).selectExpr(
         "coalesce(orders.order_id, items.order_id) AS order_id", "*"
     )
-    return start_logged_query(warehouse, "completion", stream, announce, every)
+    return start_logged_query(warehouse, "completion", stream, announce, every, key="order_id")
 
 
-def status_events(warehouse: Warehouse) -> LogTable:
+def status_events(warehouse: Warehouse) -> ClusteredLog:
     """Each order's first status and every change of it."""
     schema = f"order_id {warehouse.id_type}, batch_no bigint, event_no int, from_status string, to_status string"
-    return warehouse.log("status_changes/events", schema)
+    return warehouse.clustered_log("status_changes/events", schema, "order_id")
 
 
 def emit_status_changes(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -143,7 +146,7 @@ def emit_status_changes(warehouse: Warehouse, orders: DataFrame, every: str | No
     def emit(arrivals: LogTable, trigger: int) -> None:
         versions = arrivals.at(trigger)
         latest = (
-            rows_with_keys(events.read(before=trigger), versions, "order_id")
+            events.with_keys(versions, before=trigger)
             .groupBy("order_id")
             .agg(F.expr("max(struct(event_no AS stored_no, to_status AS status)) AS latest"))
             .select("order_id", "latest.*")

@@ -60,13 +60,20 @@ def start_query(
 
 
 def start_logged_query(
-    warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[LogTable, int], None], every: str | None
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[LogTable, int], None],
+    every: str | None,
+    key: str | None = None,
 ) -> StreamingQuery:
     """Append each trigger's rows to a table, then call ``handle`` with that table and the trigger's number.
 
     The handler can then read the rows as often as it likes without running the stream's state again.
+    With a ``key``, the table is a ``ClusteredLog`` in which it can look up earlier rows.
     """
-    arrivals = warehouse.log(f"{name}/arrivals", schema_of(stream))
+    table = (f"{name}/arrivals", schema_of(stream))
+    arrivals = warehouse.clustered_log(*table, key) if key else warehouse.log(*table)
 
     def log_and_handle(rows: DataFrame, trigger: int) -> None:
         append_trigger(arrivals, rows, trigger)
@@ -77,7 +84,7 @@ def start_logged_query(
 
 def append_trigger(table: LogTable, rows: DataFrame, trigger: int) -> None:
     """Append a trigger's rows once. A repeated trigger is still computed, as Spark saves state only then."""
-    if trigger in table.versions():
+    if table.has_reached(trigger):
         rows.write.format("noop").mode("append").save()
     else:
         table.write(rows, trigger)
