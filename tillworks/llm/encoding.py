@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillworks.llm import words as W
@@ -40,7 +39,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """One task's tokenizer. Its ids have the ``id_type``: 16 bits if all of them fit, else 32."""
+    """A tokenizer with its memory of words. Its ids have the ``id_type``: 16 bits if all of them fit, else 32."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         # Spark already runs one task on each core.
@@ -71,19 +70,23 @@ class Encoder:
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
+        self._numbers: dict[str, int] = {}
         self._ids, self._counts = np.zeros(0, self.id_type), np.zeros(0, np.int64)
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > REMEMBERED_WORDS:
+        if len(self._numbers) > REMEMBERED_WORDS:
             self._forget()
-        words, known = W.Words.of(texts.cast(pa.string())), len(self._known)
-        # A dictionary numbers values as they first appear, so the known words keep their numbers.
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._known, words.values]))
-        self._known, word = numbered.dictionary, numbered.indices[known:].to_numpy()
-        new = [self._words(list(part)) for part in batched(self._known[known:].to_pylist(), WORDS_PER_CALL)]
+        words, numbers = W.Words.of(texts), self._numbers
+        spellings, spelling = words.distinct()
+        spellings = spellings.to_numpy(zero_copy_only=False)
+        numbered = np.fromiter(map(numbers.get, spellings, repeat(-1)), np.int64, len(spellings))
+        unknown = spellings[numbered < 0]
+        numbered[numbered < 0] = new_numbers = range(len(numbers), len(numbers) + len(unknown))
+        new = [self._words(list(part)) for part in batched(unknown, WORDS_PER_CALL)]
+        numbers.update(zip(unknown, new_numbers, strict=True))
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in new)])
         self._counts = np.concatenate([self._counts, *(counts for _, counts in new)])
 
+        word = numbered[spelling]
         counts = self._counts[word]
         return self._ids[W.ranges(W.bounds_of(self._counts)[word], counts)], W.run_sums(counts, words.bounds)

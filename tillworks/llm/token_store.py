@@ -81,14 +81,12 @@ def _write_index(files: FileSystem, stem: str, keys: np.ndarray, counts: np.ndar
             file.write(content)
 
 
-def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Vocabulary, size: int) -> Iterator[dict]:
+def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, size: int) -> Iterator[dict]:
     """Encode one sorted partition into shards of about ``size`` ids, and describe each."""
     files, root = arrow_path(folder)
     slice_bytes = min(ENCODING_SLICE_BYTES, size)
     parts = (batch[rows] for batch in batches for rows in W.slices(batch["text"], slice_bytes))
-    encoder = None
     for number, first in enumerate(parts):
-        encoder = encoder or Encoder(vocabulary)
         partition = TaskContext.get().partitionId()
         name = f"{partition:06}-{number:04}-{uuid.uuid4().hex}"
         doc_ids, counts = [], []
@@ -122,9 +120,14 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: Vocabulary, shar
     a store without shards. The texts are shuffled once, into ranges of ids.
     """
     folder = qualified(docs.sparkSession, folder)
+    # Each worker process keeps its copy of a broadcast between tasks, so they can share an encoder's memory.
+    encoders = docs.sparkSession.sparkContext.broadcast([])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pylist(list(_write_shards(batches, folder, vocabulary, shard_tokens)), SHARD_SCHEMA)
+        encoder = encoders.value.pop() if encoders.value else Encoder(vocabulary)
+        written = list(_write_shards(batches, folder, encoder, shard_tokens))
+        encoders.value.append(encoder)
+        yield pa.RecordBatch.from_pylist(written, SHARD_SCHEMA)
 
     # Equal rows may lie in any order, so the partition that they come from deals a crowd of them out.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
