@@ -2,8 +2,8 @@
 
 With all shingles in one order, rarest first, two sets can only be similar if their short prefixes share
 a shingle. Prefixes are stripped of the shingles that no other prefix has. Sets whose size and prefix are
-then identical form a *group*, as most near copies of one text do. Pairs of groups are filtered by size
-and position, and only those that pass are expanded into members and verified on their words.
+then identical form a *group*, as most near copies of one text do. Pairs of groups are filtered by size,
+position and parity, and only those that pass are expanded into members and verified on their words.
 
 Thousands of near copies have millions of links, but a few of those decide the components. So the join
 first verifies one link from each set towards the likeliest centre around it. Then it joins all groups
@@ -14,7 +14,7 @@ the components are exactly those of all links.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -33,6 +33,8 @@ from tillworks.operators.joins import lookup
 # A set's parity has one bit for each of this many classes of shingles: whether it has an odd number of them.
 PARITY_WORDS = 16
 PARITY_BITS = 64 * PARITY_WORDS
+# A group's summary of its members' parities goes with each of its shingles, so it is folded to fewer words.
+GROUP_PARITY_WORDS = 4
 
 PROFILE_SCHEMA = "size long, set_digest binary, prefix array<long>, parity array<long>"
 
@@ -88,8 +90,8 @@ def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
             yield (hashes % size).view(np.int64)
 
     counts = count_slots(texts.select("text"), slots, size)
-    quantiles = np.quantile(counts, np.arange(1, 128) / 128)
-    edges = np.concatenate([quantiles, np.geomspace(quantiles[-1] + 1, counts.max() + 2, 128)])
+    quantiles = np.quantile(counts, np.arange(1, 128) / 128, method="lower")
+    edges = np.concatenate([quantiles, np.geomspace(quantiles[-1] + 1, counts.max() + 2, 128, dtype=np.int64)])
     return np.searchsorted(edges, counts).astype(np.uint8)
 
 
@@ -155,8 +157,30 @@ def _can_overlap(similarity: Similarity) -> Column:
 
 def _can_be_close(similarity: Similarity) -> Column:
     """The parity filter: each bit in which two parities differ takes a shingle that only one of the sets has."""
-    differing = " + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(PARITY_WORDS))
-    return F.expr(f"{100 + similarity.percent} * ({differing}) <= {100 - similarity.percent} * (size + other_size)")
+    return _few_enough((f"parity[{word}] ^ other_parity[{word}]" for word in range(PARITY_WORDS)), similarity)
+
+
+def _members_can_be_close(similarity: Similarity) -> Column:
+    """The parity filter for whole groups, on the bits in which the members of each agree."""
+    words = range(GROUP_PARITY_WORDS)
+    return _few_enough((f"(ones[{w}] ^ other_ones[{w}]) & ~(mixed[{w}] | other_mixed[{w}])" for w in words), similarity)
+
+
+def _few_enough(differences: Iterable[str], similarity: Similarity) -> Column:
+    bits = " + ".join(f"bit_count({word})" for word in differences)
+    return F.expr(f"{100 + similarity.percent} * ({bits}) <= {100 - similarity.percent} * (size + other_size)")
+
+
+def _group_parity() -> list[Column]:
+    """Aggregates: the folded parity bits that are ``ones`` in all members, and those that are ``mixed``."""
+    folded = [
+        " ^ ".join(f"parity[{word}]" for word in range(first, PARITY_WORDS, GROUP_PARITY_WORDS))
+        for first in range(GROUP_PARITY_WORDS)
+    ]
+    return [
+        F.array(*(F.expr(f"bit_and({word})") for word in folded)).alias("ones"),
+        F.array(*(F.expr(f"bit_and({word}) ^ bit_or({word})") for word in folded)).alias("mixed"),
+    ]
 
 
 def _towards_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,8 +211,8 @@ def _across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     Among the groups that share a shingle, such a pair has at least one end outside their largest
     component. Only those outsiders are joined to the others.
     """
-    parts = store(members.groupBy("group", "component").agg(*_shared_by_group()))
-    postings = _postings(parts, "group", "component")
+    parts = store(members.groupBy("group", "component").agg(*_shared_by_group(), *_group_parity()))
+    postings = _postings(parts, "group", "component", "ones", "mixed")
     contested = store(
         postings.groupBy("shingle", "component")
         .count()
@@ -202,7 +226,7 @@ def _across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     group_pairs = (
         lookup(rivals, outsiders, "shingle", "inner")
         .where("component = largest OR component < other_component")
-        .where(_can_overlap(similarity))
+        .where(_can_overlap(similarity) & _members_can_be_close(similarity))
         .select("group", "component", "other_group", "other_component")
         .distinct()
     )
