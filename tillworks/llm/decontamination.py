@@ -1,9 +1,9 @@
 """Find benchmark items in documents, also where their numbers, names and units were changed.
 
 Items and documents are reduced to ``templates``, and windows of both are joined by hash, once verbatim
-and once with placeholders. A window with placeholders counts only if its slots are filled consistently:
-where the item repeats a value the document repeats one too, and where the item brings a new value so
-does the document. Matching windows close to each other form a passage, and a long one is a leak.
+and once with placeholders. Matching windows close to each other form a passage. A long passage is a
+leak if its slots are filled consistently: where the item repeats a value the document repeats one too,
+and where the item brings a new value so does the document.
 
 A Bloom filter of the benchmark's windows stops nearly all others in the scan, so no text is shuffled.
 """
@@ -33,13 +33,15 @@ class LeakRules:
 
     Texts are compared in windows of ``window`` tokens, at most half of them slots. A shorter item is
     one window, and one of under ``min_item_tokens`` is too common a phrase to be looked for. A passage
-    must cover ``min_tokens``, or ``min_item_share`` of its item if that is less.
+    must cover ``min_tokens``, or ``min_item_share`` of its item if that is less, and the share
+    ``min_consistency`` of its windows must be consistent; an item may repeat a number by chance.
     """
 
     window: int = 8
     min_item_tokens: int = 5
     min_tokens: int = 12
     min_item_share: float = 0.6
+    min_consistency: float = 0.5
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], wanted: BloomFilter | None = None) -> DataFrame:
@@ -90,8 +92,8 @@ def _benchmark_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """One row for the ``key`` of each contaminated document."""
+def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows of documents that the benchmark has too: verbatim or ``altered``, and ``consistent`` or not."""
     known = _benchmark_windows(benchmark, rules)
     widths = sorted(row.width for row in known.select("width").distinct().collect())
     found = _windows(docs.select(row_key(docs).alias("key"), "text"), widths, BloomFilter.of(known, "hash"))
@@ -99,29 +101,40 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
 
     # A value that is new in the item may have occurred in the document before the item starts there.
     agrees = "if(theirs > 0, ours = theirs, ours = 0 OR ours >= offset + width)"
-    matches = lookup(found, known, ["hash", "width"], "inner").where(
-        f"NOT array_contains(zip_with(slots, item_slots, (ours, theirs) -> {agrees}), false)"
+    consistent = f"NOT array_contains(zip_with(slots, item_slots, (ours, theirs) -> {agrees}), false)"
+    return (
+        lookup(found, known, ["hash", "width"], "inner")
+        .groupBy("key", "position", "width")
+        .agg(
+            F.min("item_id").alias("item_id"),
+            F.min("needed").alias("needed"),
+            F.expr("min(size(slots)) > 0 AS altered"),
+            F.expr(f"bool_or({consistent}) AS consistent"),
+        )
     )
 
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """One row for the ``key`` of each contaminated document."""
     in_order = Window.partitionBy("key").orderBy("position", "width")
     end = F.col("position") + F.col("width")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_passage = F.col("position") > F.col("reached") + rules.window
     passages = (
-        matches.groupBy("key", "position", "width")
-        .agg(F.min("item_id").alias("item_id"), F.min("needed").alias("needed"), F.expr("min(size(slots)) > 0 AS altered"))
+        _matches(docs, benchmark, rules)
         .withColumn("reached", reached)
         .withColumn("passage", F.count_if(starts_passage).over(in_order))
         .groupBy("key", "passage")
         .agg(
             F.sum(F.greatest(end - F.greatest("position", "reached"), F.lit(0))).alias("covered"),
             F.min("needed").alias("needed"),
+            F.avg(F.col("consistent").cast("int")).alias("consistency"),
             F.collect_set("item_id").alias("item_ids"),
             F.bool_or("altered").alias("altered"),
         )
     )
     return store(
-        passages.where("covered >= needed")
+        passages.where(f"covered >= needed AND consistency >= {rules.min_consistency}")
         .groupBy("key")
         .agg(
             F.sum("covered").alias("n_leaked_tokens"),
