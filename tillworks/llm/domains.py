@@ -55,7 +55,8 @@ def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str], features:
             for rows in W.slices(texts):
                 yield domains.index(domain) * features + _features(texts[rows], features)[0]
 
-    examples = labelled.select(F.col("domain").cast("string"), "text").where(F.col("domain").isin(domains))
+    examples = labelled.select(F.col("domain").cast("string"), F.make_valid_utf8("text").alias("text"))
+    examples = examples.where(F.col("domain").isin(domains))
     counts = count_slots(examples, slots, len(domains) * features).reshape(len(domains), features)
     seen = np.flatnonzero(counts.any(axis=1))
     shares = counts[seen] / counts[seen].sum(axis=1, keepdims=True)

@@ -119,7 +119,7 @@ def _membership(classifier: DomainClassifier) -> Column:
     def membership(texts: pa.Array) -> pa.Array:
         return W.map_slices(predict, texts)
 
-    return membership("text")
+    return membership(F.make_valid_utf8("text"))
 
 
 def _draw(mixture: Mixture) -> Column:
