@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import islice
 
@@ -13,8 +13,11 @@ import pytest
 
 from tests import odd_shop
 from tests.comparing import row_set, sql_result, sql_rows
-from tests.examples import utc
+from tests.examples import frame, item, product, utc
+from tillworks.datasets import ITEMS, PRODUCTS
 from tillworks.models.delivery import predict_delivery_hours
+from tillworks.models.forecast import forecast_revenue
+from tillworks.models.recommend import recommend_products
 from tillworks.plans import predictions
 from tillworks.plans.sql import with_shared_views
 from tillworks.sources.shop import Shop
@@ -93,6 +96,30 @@ def test_the_forecast_is_as_close_as_repeating_last_week(spark, folder):
         assert np.abs(forecast - actual).sum() <= 1.05 * np.abs(baseline - actual).sum()
 
 
+def test_days_of_months_ago_still_move_the_forecast(spark):
+    start = date(2024, 3, 4)
+
+    def forecast(old_price: int) -> float:
+        prices = {age: old_price if age > 60 else 100 + age * age % 41 for age in range(1, 200)}
+        sales = [item(1, f"i{n}", "o", "p", "", str(start - timedelta(n)), str(price)) for n, price in prices.items()]
+        rows = forecast_revenue(frame(spark, ITEMS, sales), frame(spark, PRODUCTS, [product(1, "p", "Toys")]), start)
+        return sum(row.forecast_revenue for row in rows.collect())
+
+    assert forecast(1) != pytest.approx(forecast(500), rel=0.005)
+
+
+def test_a_product_with_very_many_even_partners_keeps_its_rules(spark):
+    orders = [("hub", f"partner{number % 300}") for number in range(600)] + [("hub",), *[("filler",)] * 3]
+    sales = [
+        (f"{number}{name}", f"o{number}", f"u{number}", name, "", utc("2024-01-01"), None, None, None, Decimal(1), 1)
+        for number, names in enumerate(orders)
+        for name in names
+    ]
+    lists = recommend_products(frame(spark, ITEMS, sales), date(2024, 2, 1), places=40).where("user_id = 'u600'")
+    best = sorted(f"partner{number}" for number in range(300))[:40]
+    assert row_set(lists, "position", "product_id") == Counter(enumerate(best, start=1))
+
+
 def test_imputed_categories_beat_the_departments_commonest(spark, folder):
     products = sql_frame(
         """SELECT id, category, coalesce(department, '(none)') AS department,

@@ -19,6 +19,9 @@ CUSTOMER_SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many, in rank.
 QUANTILE_ACCURACY = 2_000
 
+# Frequent-items sketches are first merged into this many, about the root of the tasks of a very large scan.
+SKETCH_LOTS = 512
+
 
 def daily_customer_sketches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per day, the number of current orders with items and a mergeable sketch of their customers."""
@@ -62,14 +65,22 @@ def order_value_quantiles(items: DataFrame, products: DataFrame, percents: Seque
 def best_sellers(items: DataFrame, one_in: int = 1_000) -> DataFrame:
     """Products that hold at least one in ``one_in`` of the delivered item rows, from a frequent-items sketch.
 
-    Each task keeps ``10 * one_in`` counters however large the catalogue is. An estimate is never too
-    low, and too high by at most a quarter of the threshold, so no such product is missed.
+    Each task keeps ``20 * one_in`` counters however large the catalogue is. The tasks' sketches are
+    merged in lots and the lots' estimates added up, so no task merges them all. An estimate is off by
+    less than a quarter of the threshold, and the threshold is lowered by that, so no such product is missed.
     """
-    return (
+    lots = (
         items.where("product_id IS NOT NULL")
-        .selectExpr(f"approx_top_k(product_id, {2 * one_in}, {10 * one_in}) AS top", "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (product_id, approx_rows)", "total_rows")
-        .where(F.col("approx_rows") * one_in >= F.col("total_rows"))
+        .select("product_id", (F.spark_partition_id() % SKETCH_LOTS).alias("lot"))
+        .groupBy("lot")
+        .agg(F.expr(f"approx_top_k(product_id, {20 * one_in}, {20 * one_in}) AS top"))
+    )
+    return (
+        lots.selectExpr("inline(top) AS (product_id, estimate)")
+        .groupBy("product_id")
+        .agg(F.sum("estimate").alias("approx_rows"))
+        .withColumn("total_rows", items.agg(F.count("product_id")).scalar())
+        .where(4 * one_in * F.col("approx_rows") >= 3 * F.col("total_rows"))
     )
 
 

@@ -23,6 +23,7 @@ def _tokens() -> Column:
         "brand": F.col("brand"),
         "department": F.col("department"),
         "price_band": F.floor(F.log2("retail_price")),
+        "cost_share": F.floor(10 * F.try_divide(F.col("cost").cast("double"), "retail_price")),
     }
     tagged = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in attributes.items()))
     return F.array_union(F.array_except(words, F.array(F.lower("brand"))), tagged)

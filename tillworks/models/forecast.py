@@ -1,8 +1,10 @@
 """Forecast each category's daily revenue.
 
-The smooth forecast is the category's level times the whole shop's weekday pattern and trend. It
-wins where days are noisy; repeating last week wins where they are not and categories drift. The two
-are mixed in the proportion that would have done best over the days just before the forecast.
+The smooth forecast is the category's level times the whole shop's weekday pattern and trend. All three
+are fitted to every earlier day, with weights that halve as a day ages, and all are medians, so one
+promotion or one absurd price does not bend them. The smooth forecast wins where days are noisy;
+repeating last week wins where they are not and categories drift. The two are mixed in the proportion
+that would have done best over the days just before the forecast.
 """
 
 from __future__ import annotations
@@ -10,67 +12,77 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.analytics.sales import category_daily_revenue
 from tillworks.functions.money import money
 from tillworks.storage.scratch import checkpoint
 
-HISTORY_WEEKS = 6
-HISTORY_DAYS = 7 * HISTORY_WEEKS
 SMOOTH_WEIGHTS = (1.0, 0.75, 0.5, 0.25, 0.0)
+# The trend is the typical change between two days this far apart, which fall on the same weekday.
+TREND_LAG_DAYS = 21
 
 
-def shop_pattern(daily_totals: np.ndarray, horizon: int) -> list[float]:
-    """Weekday pattern times linear trend, around 1, for each day of the history and of the horizon.
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf")) if weights.any() else 0.0
 
-    Both come from medians, so one promotion or one absurd price does not bend them.
-    """
-    weeks = daily_totals.reshape(HISTORY_WEEKS, 7)
-    weekdays = np.median(weeks, axis=0)
+
+def shop_pattern(daily_totals: dict[int, float], half_life: float) -> Column:
+    """Weekday pattern times linear trend, around 1, as a function of ``day_no``, which is negative in the past."""
+    days, totals = np.array(list(daily_totals), int), np.array(list(daily_totals.values()), float)
+    weights = np.exp2(days / half_life)
+    weekdays = np.array([_weighted_median(totals[days % 7 == n], weights[days % 7 == n]) for n in range(7)])
     if weekdays.min() <= 0:
-        return [1.0] * (HISTORY_DAYS + horizon)
-    levels = (weeks / weekdays).ravel()
-    half = HISTORY_DAYS // 2
-    slope = np.median(levels[half:] - levels[:half]) / half
-    days = np.arange(HISTORY_DAYS + horizon)
-    trend = np.maximum(1 + slope * (days - half), 0.1)
-    return (weekdays[days % 7] / weekdays.mean() * trend).tolist()
+        return F.lit(1.0)
+    levels = totals / weekdays[days % 7]
+    _, later, earlier = np.intersect1d(days, days + TREND_LAG_DAYS, return_indices=True)
+    slope = _weighted_median(levels[later] - levels[earlier], weights[later]) / TREND_LAG_DAYS
+    trend = F.greatest(1 + slope * (F.col("day_no") - _weighted_median(days, weights)), F.lit(0.1))
+    return F.get(F.lit((weekdays / weekdays.mean()).tolist()), F.pmod("day_no", F.lit(7))) * trend
 
 
-def _candidates(daily: DataFrame, start: date, horizon: int) -> DataFrame:
+def _candidates(daily: DataFrame, start: date, horizon: int, half_life: float) -> DataFrame:
     """Per category known before ``start`` and day of the horizon: what happened, and both forecasts."""
-    numbered = daily.withColumn("day_no", F.datediff("day", F.lit(start)) + HISTORY_DAYS)
-    totals = np.zeros(HISTORY_DAYS)
-    history = numbered.where(F.col("day_no").between(0, HISTORY_DAYS - 1))
-    for day_no, revenue in history.groupBy("day_no").sum("revenue").collect():
-        totals[day_no] = revenue or 0
+    numbered = daily.withColumn("day_no", F.datediff("day", F.lit(start)))
+    history = numbered.where("day_no < 0").withColumn("amount", F.expr("coalesce(double(revenue), 0)"))
+    # One row for each day on which the shop sold anything.
+    totals = dict(history.groupBy("day_no").agg(F.zeroifnull(F.sum("revenue"))).orderBy("day_no").collect())
+    pattern = shop_pattern(totals, half_life)
 
-    in_view = F.when(F.col("day_no").between(0, HISTORY_DAYS + horizon - 1), F.struct("day_no", "revenue"))
-    adjusted = f"transform(sequence(0, {HISTORY_DAYS - 1}), n -> coalesce(double(revenues[n]), 0) / pattern[n])"
+    # The weighted median from above. A category's days without sales are zeros below all that, and are not rows.
+    from_above = Window.partitionBy("category").orderBy(F.desc("adjusted"), "day_no")
+    levels = (
+        history.withColumn("adjusted", F.col("amount") / pattern)
+        .withColumn("weight_above", F.sum(F.pow(2, F.col("day_no") / half_life)).over(from_above))
+        .where(F.col("weight_above") >= sum(2 ** (day / half_life) for day in totals) / 2)
+        .groupBy("category")
+        .agg(F.max("adjusted").alias("level"))
+    )
+    in_view = F.when(F.col("day_no").between(-7, horizon - 1), F.struct("day_no", "revenue"))
     return (
         numbered.groupBy("category")
         .agg(F.min("day").alias("first_day"), F.map_from_entries(F.collect_list(in_view)).alias("revenues"))
         .where(F.col("first_day") < start)
-        .withColumn("pattern", F.lit(shop_pattern(totals, horizon)))
-        .withColumn("level", F.expr(f"sort_array({adjusted})[{HISTORY_DAYS // 2}]"))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        .join(levels, "category", "left")
+        .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .select(
             "category",
-            F.date_add(F.lit(start), "ahead").alias("order_date"),
-            money(F.expr(f"coalesce(revenues[{HISTORY_DAYS} + ahead], 0)")).alias("actual_revenue"),
-            money(F.expr(f"coalesce(revenues[{HISTORY_DAYS - 7} + ahead % 7], 0)")).alias("baseline_revenue"),
-            F.expr(f"level * pattern[{HISTORY_DAYS} + ahead]").alias("smooth"),
+            F.date_add(F.lit(start), "day_no").alias("order_date"),
+            money(F.expr("coalesce(revenues[day_no], 0)")).alias("actual_revenue"),
+            money(F.expr("coalesce(revenues[day_no % 7 - 7], 0)")).alias("baseline_revenue"),
+            (F.zeroifnull("level") * pattern).alias("smooth"),
         )
     )
 
 
-def forecast_revenue(items: DataFrame, products: DataFrame, start: date, horizon: int = 14) -> DataFrame:
+def forecast_revenue(
+    items: DataFrame, products: DataFrame, start: date, horizon: int = 14, half_life_days: float = 21
+) -> DataFrame:
     """Forecast ``horizon`` days from ``start`` using earlier sales only, beside the outcome and last week's figure."""
     daily = checkpoint(category_daily_revenue(items, products))
     mixes = [F.expr(f"greatest({w}D * smooth + {1 - w}D * baseline_revenue, 0D)") for w in SMOOTH_WEIGHTS]
-    trial = _candidates(daily, start - timedelta(days=horizon), horizon)
+    trial = _candidates(daily, start - timedelta(days=horizon), horizon, half_life_days)
     errors = trial.agg(*(F.zeroifnull(F.sum(F.abs(mix - F.col("actual_revenue")))) for mix in mixes)).first()
     best = mixes[int(np.argmin(errors))]
-    return _candidates(daily, start, horizon).withColumn("forecast_revenue", best).drop("smooth")
+    return _candidates(daily, start, horizon, half_life_days).withColumn("forecast_revenue", best).drop("smooth")

@@ -2,54 +2,84 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.concurrency import run_together
 from tillworks.datasets import ITEMS
 from tillworks.functions.dates import utc_day
-from tillworks.operators.cooccurrence import frequent_pairs
-from tillworks.operators.graph import both_directions
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import running_totals
 from tillworks.operators.versions import current_rows
 from tillworks.storage.scratch import materialize
 
-# A rule "who bought this buys that" needs this many shared orders.
-MIN_SHARED_ORDERS = 2
-# A product's rules are weighted as if it had this many more co-purchases, which damps thin evidence.
-SHRINKAGE = 30
-# Weaker rules are noise. As a product's weights add up to less than 1, it has fewer than 1 / MIN_WEIGHT rules.
-MIN_WEIGHT = 0.01
+# Ranked lists are joined in blocks of so many ranks, and a long list's blocks are generated so many at a time.
+RANKS_PER_BLOCK = 16
+BLOCKS_PER_LOT = 1_024
 
 
-def _rules(history: DataFrame) -> DataFrame:
-    members = materialize(history.selectExpr("order_id AS basket", "product_id AS member").dropna().distinct())
-    links = both_directions(materialize(frequent_pairs(members, MIN_SHARED_ORDERS)))
-    strengths = links.groupBy("node").agg(F.sum("together").alias("strength"))
+def _popularity(bought: DataFrame) -> DataFrame:
+    """Each product as a ``suggestion``, with its ``rank`` from 0 and its share of all purchases as ``score``."""
+    amounts = {"place": F.lit(1), "buyers": F.col("count")}
+    ranked = running_totals(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"], amounts)
     return materialize(
-        lookup(links, strengths, "node", "inner")
-        .selectExpr("node AS product_id", "neighbour AS suggestion", f"together / (strength + {SHRINKAGE}) AS weight")
-        .where(F.col("weight") >= MIN_WEIGHT)
+        ranked.selectExpr("product_id AS suggestion", "place - 1 AS rank", "count / buyers_overall AS score")
     )
 
 
-def _popularity(bought: DataFrame) -> DataFrame:
-    """Each product's rank by distinct buyers, and its share of all purchases."""
-    amounts = {"rank": F.lit(1), "buyers": F.col("count")}
-    ranked = running_totals(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"], amounts)
-    return materialize(ranked.selectExpr("product_id", "rank", "count / buyers_overall AS popularity"))
+def _neighbours(history: DataFrame, reach: int) -> DataFrame:
+    """How often two products stand within ``reach`` places of each other, with each order's products shuffled.
+
+    Those are all pairs of a small order, while a huge one costs no more than its size.
+    """
+    members = history.select("order_id", "product_id").dropna().distinct()
+    in_line = ["order_id", F.xxhash64("order_id", "product_id"), "product_id"]
+    line = materialize(running_totals(members, in_line, {"place": F.lit(1)}))
+    behind = f"explode(sequence(place + 1, place + {reach})) AS place"
+    return (
+        line.join(line.selectExpr("order_id", "product_id AS other", behind), ["order_id", "place"])
+        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, suggestion)")
+        .groupBy("product_id", "suggestion")
+        .count()
+    )
 
 
-def recommend_products(items: DataFrame, before: date, places: int = 10) -> DataFrame:
-    """For each customer, the best products that they have not bought, judging by the sales before a day.
+def _rules(pairs: DataFrame, popular: DataFrame, discount: float, shrinkage: float) -> tuple[DataFrame, DataFrame]:
+    """Every pair as a rule with its ``score`` and its ``rank`` for its product; and each product's ``listed`` rules."""
+    sizes = pairs.groupBy("product_id").agg(F.sum("count").alias("strength"), F.count("*").alias("listed"))
+    sizes = materialize(running_totals(sizes, ["product_id"], {"last_place": F.col("listed")}))
+    scored = lookup(lookup(pairs, sizes, "product_id", "inner"), popular, "suggestion", "inner", key_source=pairs)
+    scored = scored.withColumn("score", F.expr(f"score + (count - {discount}D) / (strength + {shrinkage}D)"))
+    ranked = running_totals(scored, ["product_id", F.desc("score"), "suggestion"], {"place": F.lit(1)})
+    rules = ranked.selectExpr("product_id", "suggestion", "place - 1 - (last_place - listed) AS rank", "score")
+    return materialize(rules), sizes.select("product_id", "listed")
 
-    A product's score is its popularity plus the weights of the rules that lead to it from the
-    customer's purchases. Customers are never crossed with the catalogue, yet the result is the exact
-    top of that score: without a rule, a product can only make the list of a customer with ``n``
-    purchases if it is among the ``n + places`` most popular.
+
+def _leading(wanted: DataFrame, ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each wanted ``user_id``, the first ``depth`` suggestions of the ranked list with the same keys."""
+    blocks = (
+        wanted.withColumn("last", F.expr(f"(depth - 1) DIV {RANKS_PER_BLOCK}"))
+        .withColumn("lot", F.expr(f"explode(sequence(0L, last, {BLOCKS_PER_LOT}L))"))
+        .withColumn("block", F.expr(f"explode(sequence(lot, least(lot + {BLOCKS_PER_LOT - 1}, last)))"))
+    )
+    ranked = ranked.withColumn("block", F.expr(f"rank DIV {RANKS_PER_BLOCK}"))
+    found = lookup(blocks, ranked, [*keys, "block"], "inner").where("rank < depth")
+    return found.selectExpr("user_id", "suggestion AS product_id", "score", "false AS owned")
+
+
+def recommend_products(
+    items: DataFrame, before: date, places: int = 10, reach: int = 4, discount: float = 0.95, shrinkage: float = 30
+) -> DataFrame:
+    """For each customer, the best products that they have not bought, judging by all sales before a day.
+
+    A product's score is its popularity plus the weight of the best rule "who bought this buys that" from
+    one of the customer's purchases. No rule is dropped. Thin evidence is damped instead: ``discount``
+    is taken off each pair's count, and a product is weighted as if it had ``shrinkage`` more partners.
+
+    Customers are never crossed with the catalogue, yet the result is the exact top of that score: for a
+    customer with ``n`` purchases, only the first ``n + places`` entries of any ranked list can matter.
     """
     history = materialize(
         current_rows(items, ITEMS, "order_id", "user_id", "product_id", "created_at")
@@ -58,21 +88,19 @@ def recommend_products(items: DataFrame, before: date, places: int = 10) -> Data
         .dropna(subset=["user_id", "product_id"])
     )
     bought = materialize(history.select("user_id", "product_id").distinct())
-    rules, popular = run_together(items.sparkSession, lambda: _rules(history), lambda: _popularity(bought))
-
-    weighted = lookup(rules, popular.selectExpr("product_id AS suggestion", "popularity"), "suggestion", "inner")
-    by_rule = lookup(bought, materialize(weighted), "product_id", "inner")
-    ranks = bought.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1, count + {places})) AS rank")
-    by_popularity = lookup(ranks, popular, "rank", "inner")
+    popular = _popularity(bought)
+    rules, sizes = _rules(materialize(_neighbours(history, reach)), popular, discount, shrinkage)
 
+    users = materialize(bought.groupBy("user_id").agg((F.count("*") + places).alias("depth")))
+    sources = lookup(lookup(bought, users, "user_id", "inner"), sizes, "product_id", "inner", key_source=bought)
+    sources = materialize(sources.selectExpr("user_id", "product_id", "least(depth, listed) AS depth"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        by_rule.selectExpr("user_id", "suggestion AS product_id", "weight", "popularity", "false AS owned")
-        .union(by_popularity.selectExpr("user_id", "product_id", "0D", "popularity", "false"))
-        .union(bought.selectExpr("user_id", "product_id", "0D", "0D", "true"))
+        _leading(sources, rules, ["product_id"])
+        .union(_leading(users, popular, []))
+        .union(bought.selectExpr("user_id", "product_id", "0D", "true"))
         .groupBy("user_id", "product_id")
-        # Decimals add up to the same score in any order, which keeps ties, and so the list, repeatable.
-        .agg(F.expr("sum(CAST(weight AS decimal(8,7))) + max(popularity) AS score"), F.bool_or("owned").alias("owned"))
+        .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
         .where("NOT owned")
         .select("user_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= places)
