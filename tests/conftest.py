@@ -51,10 +51,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of shop tables: the three sizes under ``TEST_DATA_DIR``, one of odd rows and one without rows."""
+    """Folders of shop tables: the three sizes under ``TEST_DATA_DIR``, and odd, skewed and empty ones."""
     sizes = {size: str(Path(os.environ["TEST_DATA_DIR"]) / size) for size in ("sf0.001", "sf0.01", "sf0.1")}
     return {
         **sizes,
         "odd": odd_shop.write(tmp_path_factory.mktemp("odd"), odd_shop.odd_tables(seed=1)),
+        "skewed": odd_shop.write(tmp_path_factory.mktemp("skewed"), odd_shop.skewed_tables(seed=3)),
         "empty": odd_shop.write(tmp_path_factory.mktemp("empty"), {}),
     }

@@ -151,6 +151,18 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def skewed_tables(seed: int) -> dict[str, list[dict]]:
+    """``odd_tables``, with a third of the items on one order, another third on one product, and half on one user."""
+    tables = odd_tables(seed)
+    hot = next(row for row in tables["order_items"] if None not in (row["order_id"], row["product_id"], row["user_id"]))
+    turns = {"order_id": (0, 3), "product_id": (1, 4), "user_id": (0, 2, 4)}
+    tables["order_items"] = [
+        row | {key: hot[key] for key, own in turns.items() if n % 6 in own}
+        for n, row in enumerate(tables["order_items"])
+    ]
+    return tables
+
+
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Store a shop; tables that are not given have no rows."""
     for name, schema in TABLE_SCHEMAS.items():

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+import time
 from collections import Counter
+from contextlib import nullcontext
 from pathlib import Path
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import PythonException
 
 from tests import examples
 from tests.comparing import row_set, stored_kpis
@@ -19,12 +23,16 @@ from tillworks.datasets import ITEMS
 from tillworks.functions.dates import date_key
 from tillworks.jobs.batches import Run
 from tillworks.jobs.intake import Intake
+from tillworks.jobs.repair import repair_quarantine
+from tillworks.jobs.restore import restore_files
 from tillworks.jobs.workflow import Workflow
-from tillworks.operators.kpis import order_daily_kpis
+from tillworks.operators.kpis import complete_order_kpis, order_daily_kpis
+from tillworks.sources import folders as folder_source
 from tillworks.sources.folders import LandingFolder, read_csv, read_or_empty
-from tillworks.sources.landing import data_files, file_lines
+from tillworks.sources.landing import data_files, file_chunks, file_lines, manifest
 from tillworks.sources.shop import Shop
-from tillworks.streaming.ingest import ingest_files
+from tillworks.storage.tables import small_frame
+from tillworks.streaming.ingest import ingest_folder, watch_folder
 
 
 def land(root: Path, bodies: dict[str, str | bytes], at: int = 1_000) -> str:
@@ -36,6 +44,11 @@ def land(root: Path, bodies: dict[str, str | bytes], at: int = 1_000) -> str:
     return str(root)
 
 
+def loaded_items(warehouse):
+    intake = Intake(warehouse)
+    return intake.rows_of(intake.passed(), ITEMS.name)
+
+
 @pytest.fixture
 def command(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
@@ -45,34 +58,61 @@ def command(spark, monkeypatch):
 def test_every_file_is_listed_under_its_own_name(spark, tmp_path):
     bodies = {"orders/a b+c%20é.csv": "x", "orders/deep/zero 100%.csv": "", "products/latin.csv": b"caf\xe9"}
     objects = LandingFolder(spark, land(tmp_path / "raw drops", bodies)).objects()
-    assert row_set(data_files(objects), "object_key", "batch_no", "body") == Counter(
-        zip(bodies, [1_000_000] * 3, ["x", "", None], strict=True)
+    assert row_set(manifest(data_files(objects)), "object_key", "batch_no", "size_bytes") == Counter(
+        zip(bodies, [1_000_000] * 3, [1, 0, 4], strict=True)
     )
+    assert row_set(file_chunks(data_files(objects)), "bytes") == Counter([(b"x",), (b"",), (b"caf\xe9",)])
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 2**20])
+def test_chunks_of_any_size_are_the_files_bytes_and_give_the_same_lines(spark, tmp_path, monkeypatch, chunk_bytes):
+    pieces = [b"a", "é".encode(), b",", b'"', b"\n", b"\n", b"\r\n", b"\r", b"\xef\xbb\xbf", b"\xff", b"\x00"]
+    bodies = {f"products/{n}.csv": b"".join(Random(n).choices(pieces, k=n % 20)) for n in range(200)}
+    rows = [(f"landing://{tmp_path.name}/{key}", 1_000_000, None, body) for key, body in bodies.items()]
+    table = data_files(small_frame(spark, rows, "uri string, batch_no bigint, landed_at timestamp, body binary"))
+    listed = data_files(LandingFolder(spark, land(tmp_path, bodies)).objects())
+    monkeypatch.setattr(folder_source, "CHUNK_BYTES", chunk_bytes)
 
+    assert row_set(file_lines(listed)) == row_set(file_lines(table))
+    for chunks in (file_chunks(listed), file_chunks(table, lines_per_block=min(chunk_bytes, 100))):
+        joined = dict.fromkeys(bodies, b"")
+        for chunk in chunks.orderBy("chunk_no").collect():
+            joined[chunk.uri.split("/", 3)[3]] += chunk.bytes
+        assert joined == bodies
 
-def test_reading_files_in_splits_gives_the_same_lines(spark, tmp_path, configure):
-    large = "\ufeffid,name\r\n" + "".join(f'{number},"a, b"\r\n\n' for number in range(400))
-    root = land(tmp_path, {"products/large.csv": large, "products/header.csv": "id", "orders/blank.csv": "\n"})
-    whole = file_lines(data_files(LandingFolder(spark, root).objects()))
-    configure("spark.sql.files.maxPartitionBytes", 700)
-    landing = LandingFolder(spark, root, max_body_bytes=0)
-    assert row_set(landing.lines(data_files(landing.objects())), *whole.columns) == row_set(whole)
+
+def test_a_file_that_changes_after_it_was_listed_is_not_taken_for_the_listed_one(spark, tmp_path):
+    listed = data_files(LandingFolder(spark, land(tmp_path, {"orders/a.csv": "old"}, at=1)).objects())
+    land(tmp_path, {"orders/a.csv": "new"}, at=2)
+    with pytest.raises(PythonException, match="changed while it was read"):
+        file_chunks(listed).collect()
 
 
 @pytest.mark.parametrize("scheduled", [True, False])
-def test_files_too_large_for_one_row_are_validated_and_loaded(spark, warehouse, tmp_path, configure, scheduled):
-    files = example_files(1)
-    not_utf8 = files["order_items/part1.csv"].encode().replace(b"shipped", b"exp\xe9di\xe9")
-    landing = LandingFolder(spark, land(tmp_path, {**files, "order_items/latin.csv": not_utf8}), max_body_bytes=200)
-    configure("spark.sql.sources.binaryFile.maxLength", 200)
+def test_files_of_many_chunks_are_loaded_repaired_and_restored(spark, warehouse, tmp_path, monkeypatch, scheduled):
+    files = {key: body.encode() for key, body in example_files(1).items()}
+    files["order_items/latin.csv"] = files["order_items/part1.csv"].replace(b",shipped,", b",exp\xe9di\xe9,")
+    landing = LandingFolder(spark, land(tmp_path / "raw", files))
+    monkeypatch.setattr(folder_source, "CHUNK_BYTES", 100)
     if scheduled:
-        assert Workflow(warehouse, steps=[], lines=landing.lines).run(landing.objects(), Run.triggered_at(1_000))
+        assert Workflow(warehouse, steps=[]).run_on_folder(landing, Run.triggered_at(1_000))
     else:
-        ingest_files(warehouse, landing.watch(), lines=landing.lines).awaitTermination()
+        ingest_folder(warehouse, landing)
+    land(tmp_path / "raw", dict.fromkeys(files, "overwritten"))
 
     intake = Intake(warehouse)
-    assert row_set(intake.loaded(ITEMS.name).read(), "row_no", "id") == Counter((n, f"i{n}") for n in (1, 2, 3, 4))
+    assert row_set(loaded_items(warehouse), "row_no", "id") == Counter((n, f"i{n}") for n in (1, 2, 3, 4))
     assert row_set(intake.quarantine.read(), "final_key") == Counter([("quarantine/order_items/latin.csv",)])
+    version = intake.quarantine.latest()
+    assert row_set(intake.explain_quarantine(version), "reason") == Counter({("sound",): 3, ("malformed",): 1})
+    assert row_set(repair_quarantine(warehouse, version), "total_rows", "rescued_rows") == Counter([(4, 3)])
+
+    restored = restore_files(warehouse, str(tmp_path / "restored")).collect()
+    assert len(restored) == (4 if scheduled else 1)
+    for file in restored:
+        body = files[file.uri.split("/", 3)[3]]
+        assert (tmp_path / "restored" / file.path).read_bytes() == body
+        assert (file.size_bytes, file.sha256) == (len(body), hashlib.sha256(body).hexdigest())
 
 
 def test_trusted_files_must_share_their_header(spark, tmp_path):
@@ -83,9 +123,11 @@ def test_trusted_files_must_share_their_header(spark, tmp_path):
         read_csv(spark, root).collect()
 
 
-def test_a_missing_table_reads_as_empty(spark, tmp_path):
+def test_a_table_reads_as_empty_only_while_it_is_missing(spark, tmp_path):
     rows = read_or_empty(spark, str(tmp_path / "nothing"), "id bigint")
     assert (rows.dtypes, rows.count()) == ([("id", "bigint")], 0)
+    spark.range(3).write.parquet(str(tmp_path / "nothing"))
+    assert read_or_empty(spark, str(tmp_path / "nothing"), "id bigint").count() == 3
 
 
 def test_scheduled_runs_from_the_command_line(command, warehouse, tmp_path, capsys):
@@ -109,6 +151,12 @@ def test_scheduled_runs_from_the_command_line(command, warehouse, tmp_path, caps
     printed = capsys.readouterr().out
     assert "event time 500." in printed and "quarantine/orders/empty.csv" in printed
 
+    for name in ("compact", "republish", f"restore --to {warehouse.root}-restored --where dataset='products'"):
+        assert command(f"{name} --warehouse {warehouse.root}") == cli.EXIT_OK
+    assert stored_kpis(warehouse) == (examples.COMPLETE_ORDER_KPIS, examples.COMPLETE_CATEGORY_KPIS)
+    restored = [path.read_text() for path in Path(f"{warehouse.root}-restored").rglob("*.csv")]
+    assert restored == [example_files(1)["products/part1.csv"]]
+
 
 def test_a_backfill_completes_the_days_of_batch_mode(command, warehouse, tmp_path, capsys):
     for number in (1, 2):
@@ -123,9 +171,10 @@ def test_a_backfill_completes_the_days_of_batch_mode(command, warehouse, tmp_pat
 
 
 def test_a_missing_landing_folder_raises_an_alert(command, warehouse, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(PythonException, match="FileNotFoundError"):
         command(f"run --landing {tmp_path}/nothing --warehouse {warehouse.root} --event-time 1")
     assert row_set(Workflow(warehouse).alerts.read(), "alert_type") == Counter([("validator_error",)])
+    assert row_set(Workflow(warehouse).executions(), "state") == Counter([("validator_error",)])
 
 
 @pytest.mark.parametrize("id_type", ["string", "bigint"])
@@ -141,8 +190,66 @@ def test_watching_a_folder_loads_each_file_once(command, warehouse, tmp_path):
     for number in (1, 2, 2):
         land(tmp_path, example_files(number))
         command(f"watch --landing {tmp_path} --warehouse {warehouse.root}")
-    loaded = Intake(warehouse).loaded(ITEMS.name).read()
-    assert row_set(loaded, "id") == Counter((row[0],) for row in examples.ROWS[ITEMS])
+    assert row_set(loaded_items(warehouse), "id") == Counter((row[0],) for row in examples.ROWS[ITEMS])
+
+
+def test_watching_takes_empty_files_old_files_and_reused_names_once_each(spark, warehouse, tmp_path):
+    landing, items, today = LandingFolder(spark, str(tmp_path)), example_files(1)["order_items/part1.csv"], 10**8
+    land(tmp_path, {"order_items/a.csv": items}, at=today)
+    ingest_folder(warehouse, landing)
+    land(tmp_path, {"order_items/a.csv": "broken", "order_items/empty.csv": ""}, at=today + 1)
+    land(tmp_path, {"order_items/old.csv": items}, at=today - 30 * 86_400)
+    query, deadline = watch_folder(warehouse, landing, "1 second"), time.monotonic() + 120
+    while query.isActive and len(query.recentProgress) < 2 and time.monotonic() < deadline:
+        query.awaitTermination(0.2)
+    query.stop()
+
+    verdicts = Intake(warehouse).verdicts.read().selectExpr("substring_index(uri, '/', -1)", "status")
+    expected = [("a.csv", "passed"), ("a.csv", "failed"), ("empty.csv", "failed"), ("old.csv", "passed")]
+    assert row_set(verdicts) == Counter(expected)
+    assert loaded_items(warehouse).count() == 8
+
+
+def test_a_waiting_file_that_was_overwritten_opens_no_gate(spark, warehouse, tmp_path):
+    files, landing, workflow = example_files(1), LandingFolder(spark, str(tmp_path)), Workflow(warehouse, steps=[])
+    items = {"order_items/part1.csv": files.pop("order_items/part1.csv")}
+    for at, bodies in {1: files, 2: {**items, "orders/part1.csv": "broken"}}.items():
+        land(tmp_path, bodies, at)
+        assert not workflow.run_on_folder(landing, Run.triggered_at(at))
+    found = row_set(workflow.executions(), "files_quarantined", "files_waiting", "blocked_by")
+    assert found == Counter([(0, 2, ("order_items",)), (1, 2, ("orders",))])
+
+
+def test_a_sealed_folder_is_not_listed_once_its_files_are_moved(spark, warehouse, tmp_path):
+    files = {key.replace("/", "/day1/"): body for key, body in example_files(1).items()}
+    land(tmp_path, {**files, "orders/day1/_SUCCESS": "", "orders/day2/_SUCCESS": "", "products/_SUCCESS": ""}, at=1)
+    land(tmp_path, {"orders/day2/deep/later.csv": ""}, at=5)
+    landing, workflow = LandingFolder(spark, str(tmp_path)), Workflow(warehouse, steps=[])
+    assert workflow.run_on_folder(landing, Run.triggered_at(1))
+    listed = {row.object_key for row in data_files(workflow.intake.listing(landing)).collect()}
+    assert listed == {"products/day1/part1.csv", "order_items/day1/part1.csv", "orders/day2/deep/later.csv"}
+
+
+@pytest.mark.parametrize("mode", ["batch", "cumulative"])
+def test_a_backfill_after_the_transform_has_a_source_or_is_refused(command, warehouse, folders, mode):
+    tables, shop = f"--tables {folders['sf0.001']}", Shop(warehouse.spark, folders["sf0.001"])
+    backfill = f"backfill --warehouse {warehouse.root} --first 2000-01-01 --last 2030-01-01"
+    command(f"transform {tables} --warehouse {warehouse.root} --mode {mode} --id-type bigint --batch 3")
+    published = stored_kpis(warehouse)
+    with pytest.raises(ValueError, match="no history") if mode == "batch" else nullcontext():
+        command(backfill)
+    assert stored_kpis(warehouse) == published != (Counter(), Counter())
+
+    command(f"{backfill} {tables}")
+    complete = complete_order_kpis(shop.orders, shop.items).dropna()
+    assert stored_kpis(warehouse)[0] == row_set(complete.withColumn("order_date", date_key("order_date")))
+
+
+@pytest.mark.parametrize("other", ["run --mode cumulative", "validate --id-type bigint", "watch"])
+def test_a_warehouse_refuses_another_mode_id_type_or_feed(command, warehouse, tmp_path, other):
+    warehouse.bind(feed="run", mode="batch", id_type="string")
+    with pytest.raises(ValueError, match="cannot become"):
+        command(f"{other} --landing {tmp_path} --warehouse {warehouse.root} {'--event-time 2' * (other != 'watch')}")
 
 
 def test_queries_can_be_listed_and_saved(command, spark, folders, tmp_path, capsys):

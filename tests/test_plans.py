@@ -6,9 +6,14 @@ import re
 
 import pytest
 
+from tests.examples import example_files, landed
+from tillworks.jobs.batches import Run
+from tillworks.jobs.transform import ORDER_STEPS
+from tillworks.jobs.workflow import Workflow
 from tillworks.plans.catalog import all_queries
 from tillworks.sources.shop import Shop
 from tillworks.storage.kpi_store import on_days
+from tillworks.storage.tables import VersionedTable
 
 
 @pytest.fixture
@@ -68,3 +73,29 @@ def test_the_days_of_a_restatement_reach_the_scan(explained, warehouse):
         return parts.where(on_days(["2024-03-01", "2024-03-05"]))
 
     assert "PushedFilters: [In(order_date" in explained(parts_of_two_days)
+
+
+@pytest.mark.parametrize("name", ["dataset_summaries", "delivery_gates"])
+def test_failed_files_are_counted_without_gathering_their_keys(explained, name):
+    assert "uri" not in " ".join(re.findall(r"ReadSchema: .*", explained(all_queries()[name])))
+
+
+def test_a_run_reads_and_parses_landed_bytes_once_and_never_shuffles_them(spark, warehouse, explained, monkeypatch):
+    plans, save = [], VersionedTable._save
+
+    def record(table, rows, version) -> None:
+        plans.append(table._laid_out(rows))
+        save(table, rows, version)
+
+    objects = warehouse.publish("objects", landed(spark, {number: example_files(number) for number in (1, 2)}))
+    workflow = Workflow(warehouse, ORDER_STEPS)
+    assert workflow.run(objects, Run(1, "100"))
+    monkeypatch.setattr(VersionedTable, "_save", record)
+    assert workflow.run(objects, Run(2, "200"))
+
+    texts = [explained(lambda *_: rows) for rows in plans]
+    (landing,), parses = ([t for t in texts if re.search(rf"ReadSchema: .*\b{c}:", t)] for c in ("body", "bytes"))
+    assert "GreaterThan(batch_no,1)" in landing
+    datasets = [re.search(r"PartitionFilters: .* = (\w+)\)\], Pushed", text)[1] for text in parses]
+    assert sorted(datasets) == ["order_items", "orders", "products"]
+    assert not any("Exchange" in text for text in (landing, *parses))

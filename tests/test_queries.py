@@ -14,13 +14,26 @@ from tillworks.plans.sql import query_names, statement
 
 QUERIES_AT_ONCE = 6
 
+# The queries that reach ``lookup``, but for those that only repeat or select from the work of one named here.
+WITH_LOOKUPS = """
+    backfill_category_kpis backfill_order_kpis carry_pending_orders category_daily_kpis copurchase_product_groups
+    copurchase_product_rank curated_item_facts frequent_category_sets gate_wait_times gated_daily_overview
+    items_by_order_version items_by_product_row kpi_overwrite_loss kpi_revenue_cross_check kpi_sink_rejects
+    load_item_files margin_rollup order_daily_kpis order_item_reconciliation orders_of_latest_run
+    products_bought_together rebuilt_category_kpis rebuilt_order_kpis resent_files stream_daily_overview
+    stream_ingest_new_files stream_match_orders_items transform_run_category_kpis transform_run_order_kpis
+    uncategorised_revenue
+""".split()
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """Start all selected cases together: on so few rows, a single query leaves most cores idle."""
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def result(name: str, shop: str) -> pa.Table:
-        return all_queries()[name](spark, folders[shop]).toArrow()
+        return all_queries()[name](without_broadcasts if shop == "skewed" else spark, folders[shop]).toArrow()
 
     cases = [test.callspec.params for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
@@ -32,3 +45,15 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("shop", ["sf0.001", "odd", "empty"])
 def test_query_agrees_with_its_statement(results, folders, name, shop):
     assert_same_table(results[name, shop].result(), sql_result(statement(name), folders[shop]))
+
+
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+@pytest.mark.parametrize("shop", ["skewed"])
+def test_query_agrees_with_its_statement_when_hot_keys_are_salted(results, folders, name, shop):
+    assert_same_table(results[name, shop].result(), sql_result(statement(name), folders[shop]))
+
+
+@pytest.mark.parametrize("name", ["recommend_products", "predict_delivery_hours"])
+@pytest.mark.parametrize("shop", ["skewed"])
+def test_model_gives_the_same_rows_with_and_without_broadcasts(results, spark, folders, name, shop):
+    assert_same_table(results[name, shop].result(), all_queries()[name](spark, folders[shop]).toArrow())

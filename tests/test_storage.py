@@ -17,7 +17,7 @@ from tillworks.jobs.product_stage import ProductStage
 from tillworks.storage.history import History
 from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore
 from tillworks.storage.scratch import checkpoint, materialize
-from tillworks.storage.tables import small_frame
+from tillworks.storage.tables import schema_of, small_frame
 
 MARCH_1, MARCH_2 = date(2024, 3, 1), date(2024, 3, 2)
 
@@ -53,6 +53,38 @@ def test_a_failed_write_leaves_the_previous_version_and_can_be_repeated(spark, w
     assert ids(table.read()) == [1, 2]
 
 
+def test_a_withdrawn_version_is_invisible_and_can_be_written_again(spark, warehouse):
+    log, spared = warehouse.log("deep/numbers", "id bigint"), warehouse.log("spared", "id bigint")
+    for table in (log, spared):
+        table.write(spark.range(1), version=1)
+        table.write(spark.range(1, 2), version=2)
+    log.compact()
+    warehouse.withdraw(2, but=[spared])
+    assert (log.latest(), ids(log.read()), ids(spared.read())) == (1, [0], [0, 1])
+    log.write(spark.range(5, 6), version=2)
+    assert ids(log.read()) == [0, 5]
+
+
+def test_a_compacted_log_has_the_same_rows_in_fewer_folders(spark, warehouse):
+    log = warehouse.log("numbers", "id bigint")
+    for number in range(4):
+        log.append(spark.range(number, number + 1))
+        if number == 2:
+            log.compact()
+    assert (ids(log.read()), ids(log.read(before=3)), ids(log.read(after=2))) == ([0, 1, 2, 3], [0, 1], [2, 3])
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 2
+
+
+@pytest.mark.parametrize("key", ["id * 30000 - 99", "xxhash64(id)", "'o' || id * 30000", "md5(string(id))"])
+def test_a_clustered_log_finds_the_rows_of_any_kind_of_key(spark, warehouse, key):
+    rows = spark.range(20).selectExpr("id", f"IF(id = 0, NULL, {key}) AS key")
+    log = warehouse.clustered_log("rows", schema_of(rows), "key")
+    log.write(rows, version=1)
+    assert ids(log.read()) == list(range(20))
+    assert ids(log.with_keys(rows.where("id % 9 = 0"))) == [9, 18]
+    assert ids(log.near(rows.limit(0))) == []
+
+
 def test_a_table_can_be_replaced_by_rows_read_from_itself(spark, warehouse):
     first = warehouse.publish("numbers", spark.range(4))
     assert ids(warehouse.publish("numbers", first.where("id % 2 = 1"))) == [1, 3]

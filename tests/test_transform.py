@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -13,11 +14,13 @@ from tests.comparing import row_set, stored_kpis
 from tests.examples import example_batch, frame, item, order, product
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS
 from tillworks.jobs.backfill import backfill_order_kpis
-from tillworks.jobs.batches import Batch
-from tillworks.jobs.cumulative import update_all_kpis
+from tillworks.jobs.batches import Batch, batch_numbers
+from tillworks.jobs.cumulative import compact_logs, update_all_kpis
 from tillworks.jobs.transform import pending_orders, run_journal, transform_batch
 from tillworks.operators.kpis import category_daily_kpis, order_daily_kpis
+from tillworks.sources.shop import Shop
 from tillworks.storage.kpi_store import ORDER_LEVEL, KpiStore
+from tillworks.storage.warehouse import Warehouse
 
 MARCH_1, MARCH_2 = date(2024, 3, 1), date(2024, 3, 2)
 
@@ -93,3 +96,43 @@ def test_backfill_replaces_its_range_only(spark, warehouse):
         )
     with pytest.raises(ValueError, match="before it starts"):
         backfill_order_kpis(warehouse, *history, first=MARCH_2, last=MARCH_1)
+
+
+def test_a_late_row_and_a_moved_product_read_only_their_own_partitions(spark, warehouse):
+    def sale(batch: int, month: int, price: str) -> tuple:
+        number = month * 2**20
+        return item(batch, f"i{number}", f"o{number}", f"p{number}", "", f"2024-0{month}-01", price)
+
+    def delivery(number: int, orders: list, items: list, products: list) -> Batch:
+        tables = zip((ORDERS, ITEMS, PRODUCTS), (orders, items, products), strict=True)
+        return Batch(number, *(frame(spark, dataset, rows) for dataset, rows in tables))
+
+    months = range(1, 6)
+    orders = [order(1, f"o{month * 2**20}", "u", "", f"2024-0{month}-01", 1) for month in months]
+    products = [product(1, f"p{month * 2**20}", "Toys") for month in months]
+    update_all_kpis(warehouse, delivery(1, orders, [sale(1, month, "1") for month in months], products))
+
+    # Made-up damage: a run that opened any of these files would fail.
+    untouched = {f"key_range={number}" for month in (2, 4) for number in (month * 2**20, 202400 + month)}
+    damaged = [path for path in Path(warehouse.root).rglob("*.parquet") if path.parent.name in untouched]
+    assert len(damaged) == 14
+    for path in damaged:
+        path.write_bytes(b"unreadable")
+
+    moved = [product(2, f"p{3 * 2**20}", "Books")]
+    update_all_kpis(warehouse, delivery(2, [], [sale(2, 1, "7"), sale(2, 5, "9")], moved))
+    figures = sorted((day, category, revenue) for category, day, revenue, *_ in stored_kpis(warehouse)[1])
+    assert [figure[1:] for figure in figures] == [("Toys", 7), ("Toys", 1), ("Books", 1), ("Toys", 1), ("Toys", 9)]
+
+
+def test_compacting_between_runs_changes_no_figure(spark, folders):
+    shop = Shop(spark, folders["odd"])
+    *_, middle, last = numbers = batch_numbers(shop.items)
+    lots = [f"batch_no < {numbers[1]}", f"batch_no BETWEEN {numbers[1]} AND {middle}", f"batch_no > {middle}"]
+    compacted, at_once = (Warehouse.scratch(spark, "bigint") for _ in range(2))
+    for number, lot in enumerate(lots):
+        compact_logs(compacted)
+        rows = (table.where(lot) for table in (shop.orders, shop.items, shop.products))
+        update_all_kpis(compacted, Batch(number, *rows))
+    update_all_kpis(at_once, Batch(last, shop.orders, shop.items, shop.products))
+    assert stored_kpis(compacted) == stored_kpis(at_once)

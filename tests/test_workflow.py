@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -15,14 +16,15 @@ from tests import examples
 from tests.comparing import row_set, stored_kpis
 from tests.examples import example_files, landed
 from tillworks.datasets import ITEMS, ORDERS, PRODUCTS
+from tillworks.jobs import cumulative
 from tillworks.jobs.alerts import alert_on_executions
 from tillworks.jobs.batches import Run
+from tillworks.jobs.drills import PlannedStop
 from tillworks.jobs.repair import repair_quarantine, rescued_rows
-from tillworks.jobs.restart_drill import PlannedStop
 from tillworks.jobs.transform import pending_orders, transform_batch
 from tillworks.jobs.workflow import Workflow
 from tillworks.operators.validation import file_verdicts
-from tillworks.sources.landing import data_files, file_lines
+from tillworks.sources.landing import data_files, file_lines, whole_files
 from tillworks.sources.shop import Shop
 from tillworks.storage.kpi_store import ORDER_LEVEL, KpiStore
 from tillworks.storage.warehouse import Warehouse
@@ -39,6 +41,14 @@ def troubled_deliveries(spark):
     return landed(spark, {1: {**first, "orders/notes.txt": ""}, 2: items, 3: third, 9: example_files(2)})
 
 
+def stored_bodies(workflow, moves) -> Counter:
+    return row_set(whole_files(workflow.intake.chunks_of(moves.read()), "final_key"), "final_key", "body")
+
+
+def stop(*_) -> None:
+    raise PlannedStop
+
+
 def test_files_wait_behind_a_closed_gate_whether_runs_come_singly_or_as_a_backlog(spark):
     objects = troubled_deliveries(spark)
     singly, together = (Workflow(Warehouse.scratch(spark), steps=[]) for _ in range(2))
@@ -48,10 +58,10 @@ def test_files_wait_behind_a_closed_gate_whether_runs_come_singly_or_as_a_backlo
     for workflow in (singly, together):
         assert row_set(workflow.outcomes.read()) == Counter(
             [
-                (1, "100", False, 2, 0, 0, 2, 0),
-                (2, "200", True, 3, 0, 3, 0, 9),
-                (3, "300", False, 3, 1, 0, 2, 0),
-                (4, "400", True, 2, 0, 2, 0, 4),
+                (1, "100", False, 2, 0, 0, 2, 0, "validation_failed", ("order_items",)),
+                (2, "200", True, 3, 0, 3, 0, 9, "succeeded", ()),
+                (3, "300", False, 3, 1, 0, 2, 0, "validation_failed", ("products",)),
+                (4, "400", True, 2, 0, 2, 0, 4, "succeeded", ()),
             ]
         )
         assert row_set(workflow.alerts.read(), "event_id") == Counter([("100",), ("300",)])
@@ -59,7 +69,7 @@ def test_files_wait_behind_a_closed_gate_whether_runs_come_singly_or_as_a_backlo
             {("archived", 2): 3, ("archived", 4): 2, ("quarantined", 3): 1, ("waiting", None): 2, ("ignored", None): 1}
         )
         archived = {f"archive/{key}": body for key, body in (example_files(1) | example_files(2)).items()}
-        assert row_set(workflow.intake.archive.read(), "final_key", "body") == Counter(archived.items())
+        assert stored_bodies(workflow, workflow.intake.archive) == Counter(archived.items())
 
 
 def test_each_run_leaves_one_json_report_named_by_its_event_id(spark, warehouse):
@@ -74,17 +84,14 @@ def test_each_run_leaves_one_json_report_named_by_its_event_id(spark, warehouse)
     ]
 
 
-def test_a_run_stopped_before_archiving_is_finished_by_the_next(spark, warehouse):
+def test_a_run_stopped_before_archiving_leaves_nothing_and_can_be_started_again(spark, warehouse):
     objects = landed(spark, {1: example_files(1), 2: example_files(2)})
-
-    def stop(*_) -> None:
-        raise PlannedStop
-
     with pytest.raises(PlannedStop):
         Workflow(warehouse, [transform_batch, stop]).run(objects, RUNS[0])
     restarted = Workflow(Warehouse(spark, warehouse.root), [transform_batch])
-    assert restarted.intake.archive.read().isEmpty()
-    assert restarted.run(objects, RUNS[1])
+    assert restarted.intake.archive.read().isEmpty() and pending_orders(warehouse).read().isEmpty()
+    assert stored_kpis(warehouse) == (Counter(), Counter())
+    restarted.catch_up(objects, RUNS[:2])
 
     assert stored_kpis(warehouse) == (examples.LAST_RUN_ORDER_KPIS, examples.LAST_RUN_CATEGORY_KPIS)
     assert row_set(pending_orders(warehouse).read(), "order_id") == Counter([("o4",)])
@@ -116,11 +123,63 @@ def test_a_validator_error_raises_an_alert_and_the_run_can_be_repeated(spark, wa
     assert row_set(workflow.alerts.read(), "alert_type") == Counter([("validator_error",)])
 
 
-def test_a_file_that_shows_up_after_its_run_is_taken_by_the_next(spark, warehouse):
-    workflow = Workflow(warehouse, steps=[])
+@pytest.mark.parametrize(("late_files", "rows_loaded"), [(True, 4), (False, 0)])
+def test_a_finished_delivery_is_looked_at_again_only_if_files_may_be_late(spark, warehouse, late_files, rows_loaded):
+    workflow = Workflow(warehouse, steps=[], late_files=late_files)
     workflow.run(landed(spark, {1: example_files(1)}), RUNS[0])
-    assert workflow.run(landed(spark, {1: example_files(1) | example_files(2)}), RUNS[1])
-    assert row_set(workflow.intake.loaded(ITEMS.name).read(), "run") == Counter({(1,): 4, (2,): 2})
+    assert workflow.run(landed(spark, {1: example_files(1) | example_files(2)}), RUNS[1]) == late_files
+    assert row_set(workflow.outcomes.read(), "batch_no", "rows_loaded") == Counter([(1, 9), (2, rows_loaded)])
+
+
+def test_each_of_three_failing_runs_is_logged_and_alerted_and_the_fourth_catches_up(spark, warehouse):
+    objects = landed(spark, {1: example_files(1), 2: example_files(2)})
+    for run in RUNS[:3]:
+        with pytest.raises(PlannedStop):
+            Workflow(warehouse, [cumulative.merge_histories, stop]).run(objects, run)
+    workflow = Workflow(warehouse)
+    assert workflow.run(objects, RUNS[3])
+
+    text = "Spark transformation failed for file: s3://raw/orders/part1.csv at event time {}00."
+    failures = [(n, "transform_error", text.format(n), 0) for n in (1, 2, 3)]
+    logged = row_set(workflow.executions(), "batch_no", "state", "message", "files_archived")
+    assert logged == Counter([*failures, (4, "succeeded", None, 5)])
+    assert stored_kpis(warehouse) == (examples.COMPLETE_ORDER_KPIS, examples.COMPLETE_CATEGORY_KPIS)
+    with pytest.raises(ValueError, match="cannot follow"):
+        workflow.run(objects, RUNS[2])
+
+
+def test_the_next_run_clears_up_after_one_that_was_killed(spark, warehouse):
+    objects, workflow = landed(spark, {1: example_files(1), 2: example_files(2)}), Workflow(warehouse)
+    workflow.validate(objects, RUNS[:1])
+    cumulative.merge_histories(warehouse, examples.example_batch(spark, 1))
+    assert workflow.run(objects, RUNS[1])
+    assert row_set(workflow.executions(), "batch_no", "state") == Counter([(1, "transform_error"), (2, "succeeded")])
+    assert stored_kpis(warehouse) == (examples.COMPLETE_ORDER_KPIS, examples.COMPLETE_CATEGORY_KPIS)
+
+
+def test_a_waiting_file_opens_no_gate_while_it_is_gone(spark, warehouse):
+    files, workflow = example_files(1), Workflow(warehouse, steps=[])
+    orders = {"orders/part1.csv": files.pop("orders/part1.csv")}
+    buckets = [{1: orders}, {2: files}, {1: orders, 2: files}]
+    assert [workflow.run(landed(spark, bucket), run) for bucket, run in zip(buckets, RUNS)] == [False, False, True]
+    assert row_set(workflow.outcomes.read(), "files_waiting", "rows_loaded") == Counter([(1, 0), (2, 0), (0, 9)])
+
+
+def test_rescued_rows_are_republished_once_and_between_runs(spark, warehouse):
+    late_sale = examples.item(1, "i9", "o1", "p1", "returned", "2024-03-01 09:00", "100.00")
+    misnamed = examples.csv_text(ITEMS, [late_sale]).replace("sale_price", "Price")
+    objects = landed(spark, {1: {**example_files(1), "order_items/bad.csv": misnamed}, 2: example_files(2)})
+    workflow, store = Workflow(warehouse, cumulative.ORDER_STEPS), KpiStore(warehouse).table(ORDER_LEVEL)
+    workflow.run(objects, RUNS[0])
+    with pytest.raises(PlannedStop):
+        Workflow(warehouse, [*cumulative.ORDER_STEPS, stop]).republish_rescued_rows()
+    assert store.read().first().total_revenue == Decimal("40.05")
+
+    for _ in range(2):
+        workflow.republish_rescued_rows()
+        assert store.read().first().total_revenue == Decimal("140.05") and len(store.versions()) == 2
+    workflow.run(objects, RUNS[1])
+    assert row_set(store.read(), "total_revenue") == Counter([(Decimal("148.05"),), (Decimal("7.00"),)])
 
 
 def test_a_dataset_can_be_made_optional(spark, warehouse):
@@ -144,7 +203,7 @@ def test_rescued_rows_pass_validation_and_the_quarantine_stays_unchanged(spark,
     lines = file_lines(data_files(landed(spark, {2: {f"products/{path.name}": path.read_text() for path in written}})))
     assert set(row_set(file_verdicts(lines), "status")) == {("passed",)}
     assert row_set(lines.where("row_no > 0"), "fields") == Counter([(("p7", 'Pots, "pans"', " x ", "", "", "1", "2"),)])
-    assert row_set(workflow.intake.quarantine.read(), "final_key", "body") == Counter(
+    assert stored_bodies(workflow, workflow.intake.quarantine) == Counter(
         [("quarantine/products/bad.csv", BAD_PRODUCTS)]
     )
 

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, Dataset
-from tillworks.functions.csv_text import NUMBER, convert, has_form, split_fields, split_lines, value_of
+from tillworks.functions.csv_text import NUMBER, convert, has_form, split_fields, value_of
 from tillworks.operators.joins import lookup
 from tillworks.operators.validation import missing_columns, names_by_dataset
-from tillworks.sources.landing import FILE_KEY
+from tillworks.sources.landing import FILE_KEY, file_chunks, with_lines
 from tillworks.storage.scratch import materialize
 
 # The types that a column can be inferred to have, narrowest first, each with its bit in a set of types.
@@ -97,16 +97,19 @@ def column_profile(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
 
 
 def header_drift(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """Every well-formed header line that senders used, how it departs from the dataset and when it was seen."""
+    """Every well-formed header line that senders used, how it departs from the dataset and when it was seen.
+
+    A file's last chunk knows its header and its length, so no other is split into lines.
+    """
     known = names_by_dataset(datasets, lambda dataset: dataset.columns)
     return (
-        files.withColumn("lines", split_lines("body"))
-        .groupBy("dataset", F.get("lines", 0).alias("first_line"))
+        with_lines(file_chunks(files).where("is_last"))
+        .groupBy("dataset", F.col("header_line").alias("first_line"))
         .agg(
             # Taken from an aggregate, so that the filter below runs per layout and not per file.
-            F.max(F.get("lines", 0)).alias("header_line"),
+            F.max("header_line").alias("header_line"),
             F.count("*").alias("files"),
-            F.sum(F.array_size("lines") - 1).alias("data_rows"),
+            F.expr("sum(lines_before + array_size(lines) - 1) AS data_rows"),
             F.min("batch_no").alias("first_batch_no"),
             F.max("batch_no").alias("last_batch_no"),
         )
@@ -128,15 +131,14 @@ def header_drift(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
 def resent_files(files: DataFrame) -> DataFrame:
     """Files whose lines were all delivered before in the same order, each with the first file that had them.
 
-    Files are compared by the SHA-256 of their lines, so their text is read once and never shuffled.
+    Files are compared by 128 bits that combine the hashes of their numbered lines. Each chunk adds its
+    own share, so the text is read once and never shuffled, and no task splits a whole large file.
     """
+    numbered = with_lines(file_chunks(files)).selectExpr("* EXCEPT (bytes, lines)", "posexplode_outer(lines)")
+    halves = ", ".join(f"bit_xor(IF(pos IS NULL, 0, xxhash64({seed}, lines_before + pos, col)))" for seed in (1, 2))
     fingerprints = materialize(
-        files.withColumn("lines", split_lines("body")).select(
-            *FILE_KEY,
-            "dataset",
-            "landed_at",
-            (F.array_size("lines") - 1).cast("bigint").alias("data_rows"),
-            F.unhex(F.sha2(F.array_join("lines", "\n"), 256)).alias("content"),
+        numbered.groupBy(*FILE_KEY, "dataset", "landed_at").agg(
+            F.expr("count(pos) - 1 AS data_rows"), F.expr(f"struct({halves}) AS content")
         )
     ).where("data_rows > 0")
     originals = (

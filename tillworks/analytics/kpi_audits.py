@@ -165,3 +165,10 @@ def uncategorised_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
             utc_day(F.max("created_at")).alias("last_sold"),
         )
     )
+
+
+def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each day in two states of the order KPI table: its later measures, null if it is gone, and its revenue change."""
+    change = money(F.zeroifnull("total_revenue") - F.zeroifnull("earlier"))
+    days = after.join(before.selectExpr("order_date", "total_revenue AS earlier"), "order_date", "full")
+    return days.withColumn("revenue_change", change).drop("earlier")

@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,24 +17,27 @@ from tillworks.datasets import ITEMS, ORDERS, PRODUCTS
 from tillworks.jobs import cumulative
 from tillworks.jobs import transform as batch_mode
 from tillworks.jobs.backfill import backfill_category_kpis, backfill_order_kpis
-from tillworks.jobs.batches import Batch, Run, run_steps
+from tillworks.jobs.batches import Batch, Run, Step, run_steps
 from tillworks.jobs.intake import Intake
 from tillworks.jobs.repair import repair_quarantine
-from tillworks.jobs.validator import Validator
+from tillworks.jobs.restore import restore_files
 from tillworks.jobs.workflow import Workflow
 from tillworks.operators.run_reports import report_json
 from tillworks.plans.catalog import all_queries
 from tillworks.session import build_session
 from tillworks.sources.folders import LandingFolder
 from tillworks.sources.shop import Shop
+from tillworks.storage.history import History
 from tillworks.storage.kpi_store import LAYOUTS, KpiStore
 from tillworks.storage.warehouse import Warehouse
-from tillworks.streaming.ingest import ingest_files
+from tillworks.streaming.ingest import ingest_folder, watch_folder
 
 MODES = {"cumulative": cumulative.ALL_STEPS, "batch": batch_mode.ALL_STEPS}
 
+DEFAULTS = {"mode": "cumulative", "id_type": "string"}
+
 RECORDS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "runs": lambda warehouse: Workflow(warehouse).outcomes.read(),
+    "runs": lambda warehouse: Workflow(warehouse).executions(),
     "alerts": lambda warehouse: Workflow(warehouse).alerts.read(),
     "verdicts": lambda warehouse: Intake(warehouse).verdicts.read(),
     "moves": lambda warehouse: Intake(warehouse).ledger(),
@@ -46,8 +50,41 @@ EXIT_OK = 0
 EXIT_GATE_CLOSED = 3
 
 
-def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, args.id_type)
+def _warehouse(args: Namespace, feed: str | None = None) -> Warehouse:
+    """Open the warehouse with the choices that it was made with.
+
+    A command that names its ``feed`` also binds the warehouse to that, to its id type and to its mode.
+    """
+    warehouse = Warehouse(build_session(), args.warehouse)
+    settings = DEFAULTS | warehouse.settings()
+    if feed:
+        choices = {name: vars(args)[name] or settings[name] for name in DEFAULTS if name in args}
+        warehouse.bind(feed=feed, **choices)
+        settings |= choices
+    return replace(warehouse, id_type=settings["id_type"])
+
+
+def _steps(warehouse: Warehouse) -> Sequence[Step]:
+    return MODES[warehouse.settings()["mode"]]
+
+
+def _tables(warehouse: Warehouse, folder: str) -> list[DataFrame]:
+    """The shop's orders, items and products, with the warehouse's id type."""
+    shop = Shop(warehouse.spark, folder)
+    tables = {ORDERS: shop.orders, ITEMS: shop.items, PRODUCTS: shop.products}
+    return [rows.to(StructType.fromDDL(warehouse.schema_of(dataset))) for dataset, rows in tables.items()]
+
+
+def _history(warehouse: Warehouse) -> list[DataFrame]:
+    """All orders, items and products that the warehouse holds, from wherever its feed and mode keep them."""
+    intake, datasets = Intake(warehouse), (ORDERS, ITEMS, PRODUCTS)
+    if History(warehouse, ITEMS).changes.latest() is not None:
+        return [History(warehouse, dataset).current() for dataset in datasets]
+    if intake.archive.latest() is not None:
+        return [intake.rows_of(intake.archive.read(), dataset.name) for dataset in datasets]
+    if warehouse.settings().get("feed") == "watch" and intake.verdicts.latest() is not None:
+        return [intake.rows_of(intake.passed(), dataset.name) for dataset in datasets]
+    raise ValueError(f"{warehouse.root} holds no history to recompute from; name the shop's tables with --tables")
 
 
 def _landing(args: Namespace) -> LandingFolder:
@@ -64,19 +101,16 @@ def _deliver(rows: DataFrame, args: Namespace, order_by: Sequence[Column | str]
 
 def run(args: Namespace) -> int:
     """Carry out one scheduled run: validate, and if the gate opens load, publish and archive."""
-    landing, this_run = _landing(args), Run.triggered_at(args.event_time)
-    workflow = Workflow(_warehouse(args), MODES[args.mode], lines=landing.lines)
-    with workflow.alert_on_error(this_run, "validator_error"):
-        objects = landing.objects()
-    return EXIT_OK if workflow.run(objects, this_run) else EXIT_GATE_CLOSED
+    warehouse = _warehouse(args, feed="run")
+    is_open = Workflow(warehouse, _steps(warehouse)).run_on_folder(_landing(args), Run.triggered_at(args.event_time))
+    return EXIT_OK if is_open else EXIT_GATE_CLOSED
 
 
 def validate(args: Namespace) -> int:
     """Do only the validation of a scheduled run, and print its report."""
-    warehouse, landing, this_run = _warehouse(args), _landing(args), Run.triggered_at(args.event_time)
-    validator = Validator(warehouse, lines=landing.lines)
-    validator.report_waiting_files(Intake(warehouse).open_deliveries(landing.objects()), [this_run])
-    report = validator.report_of(this_run).select("validated_status", report_json().alias("document")).first()
+    workflow, this_run = Workflow(_warehouse(args, feed="run")), Run.triggered_at(args.event_time)
+    workflow.validate(workflow.list_folder(_landing(args), this_run), [this_run])
+    report = workflow.validator.report_of(this_run).select("validated_status", report_json().alias("document")).first()
     if report is None:
         raise ValueError(f"A run later than {args.event_time} has already been validated")
     print(report.document)
@@ -85,28 +119,26 @@ def validate(args: Namespace) -> int:
 
 def transform(args: Namespace) -> int:
     """Publish the KPIs of one delivery in the shop's Parquet tables, which need no validation."""
-    warehouse = _warehouse(args)
-    shop = Shop(warehouse.spark, args.tables)
-    tables = {ORDERS: shop.orders, ITEMS: shop.items, PRODUCTS: shop.products}
-    rows = [
-        table.where(F.col("batch_no") == args.batch).to(StructType.fromDDL(warehouse.schema_of(dataset)))
-        for dataset, table in tables.items()
-    ]
-    run_steps(warehouse, MODES[args.mode], [Batch(args.batch, *rows)])
+    warehouse = _warehouse(args, feed="transform")
+    rows = [table.where(F.col("batch_no") == args.batch) for table in _tables(warehouse, args.tables)]
+    run_steps(warehouse, _steps(warehouse), [Batch(args.batch, *rows)])
     return EXIT_OK
 
 
 def watch(args: Namespace) -> int:
     """Validate and load files as they land, without schedule or gate."""
-    landing = _landing(args)
-    ingest_files(_warehouse(args), landing.watch(), args.every, lines=landing.lines).awaitTermination()
+    warehouse = _warehouse(args, feed="watch")
+    if args.every:
+        watch_folder(warehouse, _landing(args), args.every).awaitTermination()
+    else:
+        ingest_folder(warehouse, _landing(args))
     return EXIT_OK
 
 
 def backfill(args: Namespace) -> int:
-    """Recompute a range of days of both KPI tables from all the rows loaded so far."""
+    """Recompute a range of days of both KPI tables from the warehouse's history, or from the shop's tables."""
     warehouse = _warehouse(args)
-    orders, items, products = (Intake(warehouse).loaded(dataset.name).read() for dataset in (ORDERS, ITEMS, PRODUCTS))
+    orders, items, products = _tables(warehouse, args.tables) if args.tables else _history(warehouse)
     backfill_order_kpis(warehouse, orders, items, args.first, args.last)
     backfill_category_kpis(warehouse, items, products, args.first, args.last)
     return EXIT_OK
@@ -117,6 +149,30 @@ def repair(args: Namespace) -> int:
     return _deliver(repair_quarantine(_warehouse(args), Run.triggered_at(args.event_time).batch_no), args)
 
 
+def republish(args: Namespace) -> int:
+    """Merge the sound rows of all quarantined files into history, and restate the days that they change."""
+    warehouse = _warehouse(args)
+    if warehouse.settings().get("mode") != "cumulative":
+        raise ValueError("Only a warehouse in cumulative mode has a history to merge rescued rows into")
+    Workflow(warehouse).republish_rescued_rows()
+    return EXIT_OK
+
+
+def restore(args: Namespace) -> int:
+    """Write archived and quarantined files back to a folder, byte for byte."""
+    return _deliver(restore_files(_warehouse(args), args.to, args.where), args)
+
+
+def compact(args: Namespace) -> int:
+    """Fold the logs that runs look things up in, so that their cost stops growing with the number of runs."""
+    warehouse = _warehouse(args)
+    intake = Intake(warehouse)
+    for log in (intake.verdicts, intake.quarantine, intake.archive, intake.finished_folders):
+        log.compact()
+    cumulative.compact_logs(warehouse)
+    return EXIT_OK
+
+
 def kpis(args: Namespace) -> int:
     """Read published KPIs by day and category."""
     rows = KpiStore(_warehouse(args)).read(args.table, args.first, args.last, args.category)
@@ -141,10 +197,10 @@ def queries(_: Namespace) -> int:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, landing, tables, event, mode, result = (ArgumentParser(add_help=False) for _ in range(6))
+    warehouse, ids, landing, tables, event, mode, result = (ArgumentParser(add_help=False) for _ in range(7))
     warehouse.add_argument("--warehouse", required=True, help="folder of the tables kept between runs")
-    warehouse.add_argument("--id-type", choices=["string", "bigint"], default="string", help="one per warehouse")
-    mode.add_argument("--mode", choices=MODES, default="cumulative", help="one per warehouse")
+    ids.add_argument("--id-type", choices=["string", "bigint"], help="fixed by the first command; by default string")
+    mode.add_argument("--mode", choices=MODES, help="fixed by the first command; by default cumulative")
     tables.add_argument("--tables", required=True, help="folder of the shop's Parquet tables")
     landing.add_argument("--landing", required=True, help="folder with orders/, order_items/ and products/")
     event.add_argument("--event-time", required=True, type=int, help="when the run was triggered, in epoch seconds")
@@ -159,16 +215,22 @@ def _parser() -> ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    add(run, warehouse, landing, event, mode)
-    add(validate, warehouse, landing, event)
-    command = add(transform, warehouse, tables, mode)
+    add(run, warehouse, ids, landing, event, mode)
+    add(validate, warehouse, ids, landing, event)
+    command = add(transform, warehouse, ids, tables, mode)
     command.add_argument("--batch", required=True, type=int, help="the delivery's batch_no")
-    command = add(watch, warehouse, landing)
+    command = add(watch, warehouse, ids, landing)
     command.add_argument("--every", help="interval such as '5 minutes'; without it, take what is there and stop")
     command = add(backfill, warehouse)
     command.add_argument("--first", required=True, type=date.fromisoformat)
     command.add_argument("--last", required=True, type=date.fromisoformat)
+    command.add_argument("--tables", help="folder of the shop's Parquet tables, to use instead of the stored history")
     add(repair, warehouse, event, result)
+    add(republish, warehouse)
+    command = add(restore, warehouse, result)
+    command.add_argument("--to", required=True, help="new folder for the files")
+    command.add_argument("--where", default="true", help="SQL condition on the columns of 'show moves'")
+    add(compact, warehouse)
     command = add(kpis, warehouse, result)
     command.add_argument("table", choices=LAYOUTS)
     command.add_argument("--first", type=date.fromisoformat, default=date.min)

@@ -10,6 +10,8 @@ equivalent chain of Column methods would take hundreds in every run.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,10 +23,13 @@ NULL_WORDS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Read in this encoding, each byte is one character, so patterns can cut any content without changing it.
+RAW = "'ISO-8859-1'"
+RAW_BYTE_ORDER_MARK = BOM_UTF8.decode("latin-1")
 
+EMPTY_LINES = r"(?:\r?\n)*+"
 # A non-empty line with its ending and the empty lines before it.
-LINE = r"(?:\r?\n)*+[^\n]+\n?"
+LINE = rf"{EMPTY_LINES}[^\n]+\n?"
 
 # A quoted or a bare field. The quantifiers are possessive, so a long field costs neither stack nor backtracking.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
@@ -34,20 +39,31 @@ NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?Z?"
 
 
-def split_block(block: str) -> Column:
-    """The non-empty lines of a piece of a file, without their LF or CRLF endings."""
-    return F.expr(rf"array_remove(split({block}, r'\r?\n'), '')")
+def _text(raw: str) -> str:
+    return f"try_validate_utf8(string(encode({raw}, {RAW})))"
+
+
+def cut_into_blocks(raw: str, lines_per_block: int) -> Column:
+    """All of a file's ``RAW`` content in blocks of so many non-empty lines. An empty file is one empty block."""
+    block = rf"\A\z|(?!\z)(?:\A{RAW_BYTE_ORDER_MARK})?+(?:{LINE}){{0,{lines_per_block}}}+{EMPTY_LINES}"
+    return F.expr(f"regexp_extract_all({raw}, r'{block}', 0)")
+
 
+def first_line(raw: str) -> Column:
+    """The first non-empty line of ``RAW`` content; null if there is none or it is not UTF-8."""
+    line = rf"regexp_extract({raw}, r'\A(?:{RAW_BYTE_ORDER_MARK})?+{EMPTY_LINES}([^\n]*?)(?:\r?\n|\z)')"
+    return F.expr(f"nullif({_text(line)}, '')")
 
-def split_lines(body: str) -> Column:
-    """The non-empty lines of a file, or of its first piece, without a leading byte-order mark."""
-    return split_block(f"IF(startswith({body}, '{BYTE_ORDER_MARK}'), substr({body}, 2), {body})")
 
+def split_lines(content: str, starts_file: str) -> Column:
+    """The non-empty lines in some bytes of a file, without their endings or the file's byte-order mark.
 
-def cut_into_blocks(body: str, lines_per_block: int) -> Column:
-    """A file's text in pieces, found in one pass: its header, then blocks of so many non-empty lines."""
-    piece = rf"\A{BYTE_ORDER_MARK}?+{LINE}|\G(?:{LINE}){{1,{lines_per_block}}}+"
-    return F.expr(f"regexp_extract_all({body}, r'{piece}', 0)")
+    A line that is not UTF-8 is null.
+    """
+    content = f"IF({starts_file} AND startswith({content}, X'{BOM_UTF8.hex()}'), substr({content}, 4), {content})"
+    return F.expr(rf"""coalesce(
+        array_remove(split(try_validate_utf8(string({content})), r'\r?\n'), ''),
+        transform(array_remove(split(decode({content}, {RAW}), r'\r?\n'), ''), line -> {_text("line")}))""")
 
 
 def split_fields(line: str) -> Column:

@@ -7,11 +7,16 @@ only if its JSON type is the declared one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """An object may repeat a name, and the last value counts. Spark has this only as a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT if it is exactly one complete JSON object, else null.
 

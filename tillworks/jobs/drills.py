@@ -1,13 +1,15 @@
-"""Rehearse recovery from the worst moment to fail: after publishing and before archiving."""
+"""Rehearse the workflow's recovery from a stop at the worst moment, and from tasks that keep failing."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from contextlib import suppress
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from tillworks.jobs.batches import Batch, Run, Step, run_steps
+from tillworks.jobs.validator import Validator
 from tillworks.jobs.workflow import Workflow
 from tillworks.storage.warehouse import Warehouse
 
@@ -37,3 +39,41 @@ def run_with_restart(
         Workflow(Warehouse(warehouse.spark, warehouse.root, warehouse.id_type), steps).catch_up(objects, runs)
         return True
     return False
+
+
+class _BrokenValidator(Validator):
+    def report_waiting_files(self, files: DataFrame, runs: Sequence[Run]) -> None:
+        raise PlannedStop("The validator is out of order")
+
+
+def run_with_outages(
+    warehouse: Warehouse,
+    objects: DataFrame,
+    runs: Sequence[Run],
+    steps: Sequence[Step],
+    broken_transforms: Collection[Run],
+    broken_validators: Collection[Run],
+) -> None:
+    """Start each run once, letting the transform or the validator of some of them break before it writes.
+
+    No run is retried. The runs between two outages go as one backlog, which ends with the one that may break.
+    """
+    numbers = {run.batch_no for run in broken_transforms}
+
+    def break_transform(_: Warehouse, batch: Batch) -> None:
+        if batch.number in numbers:
+            raise PlannedStop(f"The transform of run {batch.number} is out of order")
+
+    workflow, without_validator = (Workflow(warehouse, [break_transform, *steps]) for _ in range(2))
+    without_validator.validator = _BrokenValidator(warehouse)
+    backlog = []
+    for run in runs:
+        if run not in broken_validators:
+            backlog.append(run)
+        if run in broken_transforms or run in broken_validators or run == runs[-1]:
+            with suppress(PlannedStop):
+                workflow.catch_up(objects, backlog)
+            backlog = []
+        if run in broken_validators:
+            with suppress(PlannedStop):
+                without_validator.run(objects, run)

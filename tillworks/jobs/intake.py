@@ -1,135 +1,174 @@
-"""Everything that is stored about landed files: verdicts, quarantine, typed rows, archive and ledger."""
+"""Everything that is stored about landed files: their bytes, typed rows and verdicts, and where they were moved."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import run_together
 from tillworks.datasets import DATASETS, Dataset, dataset_named
 from tillworks.functions import object_keys
-from tillworks.operators.loading import typed_rows, typed_schema
-from tillworks.operators.validation import file_verdicts, with_line_fault
-from tillworks.sources.landing import FILE_KEY, OBJECT_SCHEMA, LineReader, data_files, file_lines
-from tillworks.storage.tables import LogTable
+from tillworks.operators import validation
+from tillworks.operators.joins import lookup
+from tillworks.operators.loading import typed_lines, typed_schema
+from tillworks.sources.folders import LandingFolder
+from tillworks.sources.landing import CHUNK_SCHEMA, FILE_KEY, chunk_lines, data_files, file_chunks
+from tillworks.storage.tables import LogTable, VersionedTable
 from tillworks.storage.warehouse import Warehouse
 
 VERDICT_SCHEMA = (
     "uri string, batch_no bigint, dataset string, status string, unreadable boolean, row_count bigint, "
     "missing_cols array<string>, null_violations array<string>, seen_by bigint"
 )
-MOVED_FILE_SCHEMA = f"{OBJECT_SCHEMA}, final_key string, moved_by bigint, dataset string"
+MOVE_SCHEMA = "uri string, batch_no bigint, final_key string, moved_by bigint, dataset string"
 QUARANTINED_LINE_SCHEMA = "uri string, batch_no bigint, row_no bigint, dataset string, line string, reason string"
 
+# With a file of this name, a sender declares a folder below a dataset's own to be complete.
+SEAL = "_SUCCESS"
+
 
 def first_run_from(number: str, runs: Sequence[int]) -> Column:
     """The first of the ascending runs that is at or above the named column; the last run if none is."""
-    numbers = ", ".join(f"{run}L" for run in runs)
-    return F.expr(f"coalesce(get(filter(array({numbers}), run -> run >= {number}), 0), {runs[-1]}L)")
+    earlier = " ".join(f"WHEN {number} <= {run}L THEN {run}L" for run in runs[:-1])
+    return F.expr(f"CASE {earlier} ELSE {runs[-1]}L END" if earlier else f"{runs[-1]}L")
 
 
 class Intake:
     """Takes files (see ``sources.landing``) from landing to quarantine or archive.
 
-    Each step takes the ascending numbers of the ``runs`` that it works for, and reads the files once
-    however many runs there are. The last run becomes the version that the step writes, so a table's
-    latest version says where the step has to go on.
-
-    A file is validated once, and its verdict names the first run that sees it (``seen_by``). The
-    other steps pick their files by the stored verdicts, so a file that lands in the middle of a run
-    is never archived unread.
+    A landed file is read once, into the chunks of ``content``, and those are parsed once, into the typed
+    rows of its dataset with their faults. Verdicts and loads both come from these rows. So what is
+    validated, what is loaded and what is kept are the same bytes, and a run shuffles no content.
 
-    Moving a file means storing it unchanged, under its ``final_key``, in the quarantine or archive
-    table. Those two tables are also the ledger, so a file cannot be moved without being recorded.
-    The landing area itself is never changed.
+    The ``quarantine`` and the ``archive`` share that store of bytes. Moving a file enters it, under its
+    ``final_key``, in one of the two, so a file cannot be moved without being recorded. The landing area
+    itself is never changed.
 
-    ``lines`` reads the files. The default needs their bodies; ``LandingFolder.lines`` also reads
-    files that are too large to have one, whose move is then recorded without their text.
+    Each step takes the ascending numbers of the ``runs`` that it works for, and reads the files once
+    however many runs there are. The last run becomes the version that the step writes, so a table's
+    latest version says where the step has to go on. A verdict names the first run that sees its file
+    (``seen_by``). An intake that ``loads`` nothing skips the typed rows.
     """
 
-    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS, lines: LineReader = file_lines):
+    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS, loads: bool = True):
         self._warehouse = warehouse
         self._datasets = datasets
-        self._lines = lines
+        self._loads = loads
+        self.content = warehouse.log("content", CHUNK_SCHEMA, "dataset")
         self.verdicts = warehouse.log("verdicts", VERDICT_SCHEMA)
-        self.quarantine = warehouse.log("quarantine", MOVED_FILE_SCHEMA, "dataset")
+        self.quarantine = warehouse.log("quarantine", MOVE_SCHEMA, "dataset")
         self.quarantined_lines = warehouse.log("quarantined_lines", QUARANTINED_LINE_SCHEMA, "dataset")
-        self.archive = warehouse.log("archive", MOVED_FILE_SCHEMA, "dataset")
+        self.archive = warehouse.log("archive", MOVE_SCHEMA, "dataset")
+        self.finished_folders = warehouse.log("finished_folders", "uri string")
 
-    def loaded(self, dataset_name: str) -> LogTable:
-        """The typed rows of a dataset's passing files, with the ``run`` that took them."""
-        dataset = dataset_named(dataset_name, self._datasets)
-        schema = f"{typed_schema(dataset, self._warehouse.id_type)}, run bigint"
-        return self._warehouse.log(f"loaded/{dataset.name}", schema, "run")
+    @property
+    def tables(self) -> list[VersionedTable]:
+        """All tables that the intake writes."""
+        moves = [self.quarantine, self.quarantined_lines, self.archive, self.finished_folders]
+        return [self.content, *map(self._typed, self._datasets), self.verdicts, *moves]
+
+    def unjudged(self, files: DataFrame) -> DataFrame:
+        """Those of the files that have no verdict.
+
+        The listing shows whether they are simply the newest deliveries. They mostly are, and a filter then
+        finds them without joining any body.
+        """
+        if self.verdicts.latest() is None:
+            return files
+        judged = self._since_first_of(files, self.verdicts.read()).selectExpr(*FILE_KEY, "true AS judged")
+        listing = files.select(FILE_KEY).join(judged, FILE_KEY, "left")
+        bounds = ("min(batch_no) FILTER (WHERE judged IS NULL)", "max(batch_no) FILTER (WHERE judged)")
+        first_new, last_judged = listing.selectExpr(*bounds).first()
+        if first_new is None:
+            return files.limit(0)
+        newer = files.where(F.col("batch_no") >= first_new)
+        return newer if last_judged is None or last_judged < first_new else newer.join(judged, FILE_KEY, "left_anti")
 
     def validate(self, files: DataFrame, runs: Sequence[int]) -> DataFrame:
-        """Store and return a verdict on each of the files that has none yet."""
-        if not self.verdicts.has_reached(runs[-1]):
-            new_files = files.join(self.verdicts.read(), FILE_KEY, "left_anti")
-            verdicts = file_verdicts(self._lines(new_files, []), self._datasets)
-            self.verdicts.write(verdicts.withColumn("seen_by", first_run_from("batch_no", runs)), runs[-1])
-        return self.verdicts.at(runs[-1])
-
-    def quarantine_failed(self, files: DataFrame) -> None:
+        """Store the content of each of the files that has no verdict yet, and store and return its verdict."""
+        version, judged = runs[-1], self.verdicts.latest()
+        if judged is None or judged < version:
+            # What an interrupted validation left has no verdicts, and its files are about to be read again.
+            for table in (self.content, *map(self._typed, self._datasets)):
+                for stale in table.versions(after=judged):
+                    table.withdraw(stale)
+            self.content.write(file_chunks(self.unjudged(files)), version)
+            verdicts = validation.verdicts_from_faults(self._parse(self.content.at(version), runs), self._datasets)
+            self.verdicts.write(verdicts.withColumn("seen_by", first_run_from("batch_no", runs)), version)
+        return self.verdicts.at(version)
+
+    def rows_of(self, files: DataFrame, dataset_name: str, seen_by: Sequence[int] = ()) -> DataFrame:
+        """The typed rows in those of some validated files that are of one dataset.
+
+        If the runs that first saw the files are given, only their rows are read.
+        """
+        if not self._loads:
+            raise ValueError("This intake keeps no typed rows")
+        table = self._typed(dataset_named(dataset_name, self._datasets))
+        rows = table.read(after=min(seen_by) - 1).where(F.col("seen_by").isin(*seen_by)) if seen_by else table.read()
+        rows = rows.where("row_no > 0").drop(*self._checks, "seen_by")
+        return lookup(rows, files.select(FILE_KEY), FILE_KEY, "left_semi")
+
+    def passed(self) -> DataFrame:
+        """The verdicts of the files that passed."""
+        return self.verdicts.read().where("status = 'passed'")
+
+    def quarantine_failed(self) -> None:
         """Move the files that have failed since the last call to the quarantine."""
-        version = self.verdicts.latest()
-        if version is None:
-            return
-        failed = self.verdicts.read(after=self.quarantine.latest()).where("status = 'failed'")
-        moved = files.join(failed.selectExpr(*FILE_KEY, "seen_by AS moved_by"), FILE_KEY)
-        self.quarantine.write(moved.withColumn("final_key", object_keys.quarantine_key("object_key")), version)
+        version, done = self.verdicts.latest(), self.quarantine.latest()
+        if version != done:
+            failed = self.verdicts.read(after=done).where("status = 'failed'").withColumnRenamed("seen_by", "moved_by")
+            final_key = object_keys.quarantine_key(object_keys.object_key("uri"))
+            self.quarantine.write(failed.withColumn("final_key", final_key), version)
+
+    def archive_consumed(self, files: DataFrame, runs: Sequence[int]) -> None:
+        """Move passing files to the archive, each by the first of the consuming ``runs`` that sees it."""
+        final_key = object_keys.archive_key(object_keys.object_key("uri"))
+        moved = files.withColumns({"final_key": final_key, "moved_by": first_run_from("seen_by", runs)})
+        self.archive.write(moved, runs[-1])
+
+    def chunks_of(self, moves: DataFrame) -> DataFrame:
+        """The stored chunks of some rows of the archive, the quarantine or the ledger, with those rows' columns."""
+        return self.content.read().join(moves, [*FILE_KEY, "dataset"])
+
+    def quarantined_chunks(self, after: int | None, up_to: int) -> DataFrame:
+        """The chunks of the files in a range of the quarantine's versions."""
+        failed = self.quarantine.read(up_to + 1, after)
+        return self.content.read(up_to + 1, after).join(failed, FILE_KEY, "left_semi")
 
     def explain_quarantine(self, version: int) -> DataFrame:
         """Store and return the lines of the files quarantined in a version, each with what is wrong with it."""
-        self.quarantined_lines.write(with_line_fault(file_lines(self.quarantine.at(version)), self._datasets), version)
+        lines = chunk_lines(self.quarantined_chunks(self.quarantine.latest(before=version), version))
+        self.quarantined_lines.write(validation.with_line_fault(lines, self._datasets), version)
         return self.quarantined_lines.at(version)
 
-    def seen_since(self, run: int | None, status: str) -> DataFrame:
-        """The ``passed`` or ``failed`` verdicts on the files that no run up to the given one saw."""
-        verdicts = self.verdicts.read(after=run).where(F.col("status") == status)
-        return verdicts if run is None else verdicts.where(f"seen_by > {run}")
-
-    def accepted(self, runs: Sequence[int], after: int | None = None) -> DataFrame:
-        """Each passing file's key and ``row_count``, with the ``run`` that consumes it: the first that sees it.
-
-        ``after`` is the last run before these that consumed its files.
-        """
-        passed = self.seen_since(after, "passed").where(f"seen_by <= {runs[-1]}")
-        return passed.select(*FILE_KEY, "row_count", first_run_from("seen_by", runs).alias("run"))
-
-    def load(self, files: DataFrame, dataset_name: str, runs: Sequence[int]) -> DataFrame:
-        """Store and return the typed rows of one dataset's passing files. ``runs`` are those that consume files."""
-        dataset, table = dataset_named(dataset_name, self._datasets), self.loaded(dataset_name)
-        if not table.has_reached(runs[-1]):
-            own_files = files.where(F.col("dataset") == dataset.name)
-            lines = self._lines(own_files.join(self.accepted(runs, after=table.latest()), FILE_KEY), ["run"])
-            table.write(typed_rows(lines, dataset, self._warehouse.id_type, keep=["run"]), runs[-1])
-        return table.read(after=runs[0] - 1).where(f"run BETWEEN {runs[0]} AND {runs[-1]}")
+    def ledger(self) -> DataFrame:
+        """Where each moved file went and which run moved it."""
+        quarantined = self.quarantine.read().selectExpr("*", "'quarantined' AS state")
+        return quarantined.union(self.archive.read().selectExpr("*", "'archived' AS state"))
 
-    def archive_consumed(self, files: DataFrame, runs: Sequence[int]) -> None:
-        """Move the files that the runs consumed to the archive."""
-        if not self.archive.has_reached(runs[-1]):
-            consumed = self.accepted(runs, after=self.archive.latest()).withColumnRenamed("run", "moved_by")
-            moved = files.join(consumed, FILE_KEY).withColumn("final_key", object_keys.archive_key("object_key"))
-            self.archive.write(moved, runs[-1])
+    def unmoved(self, files: DataFrame) -> DataFrame:
+        """The keys of those of the files that are in neither the quarantine nor the archive."""
+        return files.select(FILE_KEY).join(self._since_first_of(files, self.ledger()), FILE_KEY, "left_anti")
 
-    def ledger(self) -> DataFrame:
-        """Where each moved file went and which run moved it. File contents are not read."""
-        columns = [*FILE_KEY, "final_key", "moved_by"]
-        quarantined = self.quarantine.read().selectExpr(*columns, "'quarantined' AS state")
-        return quarantined.union(self.archive.read().selectExpr(*columns, "'archived' AS state"))
+    def listing(self, landing: LandingFolder) -> DataFrame:
+        """The objects of a landing folder, without so much as listing the ``finished_folders``."""
+        return landing.objects(skip=self.finished_folders.read())
 
-    def open_deliveries(self, objects: DataFrame) -> DataFrame:
-        """The data files from the oldest delivery on that has an unmoved one.
+    def finish_folders(self, objects: DataFrame, open_files: DataFrame) -> None:
+        """Record the folders among the objects that have a ``SEAL`` and none of the ``open_files``.
 
-        Of earlier deliveries only the listing is read, which keeps a run's cost from growing with history.
+        Only sealed folders are finished, since a file may yet land in any other.
         """
-        files = data_files(objects, self._datasets)
-        if self.archive.latest() is None:
-            return files
-        oldest = files.join(self.ledger(), FILE_KEY, "left_anti").selectExpr("min(batch_no)").first()[0]
-        return files.where("false" if oldest is None else f"batch_no >= {oldest}")
+        seals = objects.where(object_keys.object_key("uri").rlike(rf"/.*/{SEAL}\z"))
+        if not seals.isEmpty():
+            above = "transform(split(uri, '/'), (part, depth) -> substring_index(uri, '/', depth))"
+            sealed = seals.selectExpr(f"element_at({above}, -1) AS uri")
+            finished = sealed.join(open_files.selectExpr(f"explode({above}) AS uri").distinct(), "uri", "left_anti")
+            self.finished_folders.append(finished)
 
     def whereabouts(self, objects: DataFrame) -> DataFrame:
         """Account for every landed object: ``archived``, ``quarantined``, ``waiting`` or ``ignored``."""
@@ -145,3 +184,31 @@ class Intake:
                 "moved_by",
             )
         )
+
+    @staticmethod
+    def _since_first_of(files: DataFrame, records: DataFrame) -> DataFrame:
+        return records.where(F.col("batch_no") >= files.agg(F.min("batch_no")).scalar())
+
+    @property
+    def _checks(self) -> list[str]:
+        return ["header_line", *validation.fault_flags(self._datasets)]
+
+    def _typed(self, dataset: Dataset) -> LogTable:
+        flags = ", ".join(f"{flag} boolean" for flag in validation.fault_flags(self._datasets))
+        schema = f"{typed_schema(dataset, self._warehouse.id_type)}, header_line string, {flags}, seen_by bigint"
+        return self._warehouse.log(f"typed/{dataset.name}", schema, "seen_by")
+
+    def _parse(self, chunks: DataFrame, runs: Sequence[int]) -> DataFrame:
+        """The chunks' lines with their faults, by way of the typed rows if those are kept."""
+        flagged = validation.with_faults(chunk_lines(chunks), self._datasets)
+        if not self._loads:
+            return flagged
+
+        def stage(dataset: Dataset) -> DataFrame:
+            table, own = self._typed(dataset), flagged.where(F.col("dataset") == dataset.name)
+            rows = typed_lines(own, dataset, self._warehouse.id_type, keep=self._checks)
+            table.write(rows.withColumn("seen_by", first_run_from("batch_no", runs)), runs[-1])
+            return table.at(runs[-1]).selectExpr(*FILE_KEY, f"'{dataset.name}' AS dataset", "row_no", *self._checks)
+
+        stages = (partial(stage, dataset) for dataset in self._datasets)
+        return reduce(DataFrame.union, run_together(self._warehouse.spark, *stages))

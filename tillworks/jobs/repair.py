@@ -13,8 +13,9 @@ from tillworks.concurrency import run_together
 from tillworks.datasets import DATASETS, Dataset
 from tillworks.functions.csv_text import split_fields
 from tillworks.jobs.intake import Intake
+from tillworks.operators.loading import typed_rows
 from tillworks.operators.validation import missing_columns, with_line_fault
-from tillworks.sources.landing import FILE_KEY, file_lines, with_texts
+from tillworks.sources.landing import FILE_KEY, chunk_lines, with_texts
 from tillworks.storage.scratch import materialize
 from tillworks.storage.tables import LogTable
 from tillworks.storage.warehouse import Warehouse
@@ -28,9 +29,9 @@ def _repaired_name(name: Column) -> Column:
     return F.coalesce(*(F.when(tidy == synonym, proper) for synonym, proper in COLUMN_SYNONYMS.items()), tidy)
 
 
-def lines_under_repaired_header(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """Check the files' lines again with header names trimmed, lower-cased and renamed. The lines stay as they are."""
-    lines = file_lines(files, split_header=lambda line: F.transform(split_fields(line), _repaired_name))
+def lines_under_repaired_header(chunks: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """Check files' lines again with header names trimmed, lower-cased and renamed. The lines stay as they are."""
+    lines = chunk_lines(chunks, split_header=lambda line: F.transform(split_fields(line), _repaired_name))
     return with_line_fault(lines, datasets)
 
 
@@ -49,6 +50,15 @@ def repair_outcomes(repaired_lines: DataFrame, datasets: Sequence[Dataset] = DAT
     )
 
 
+def rescued_typed_rows(
+    warehouse: Warehouse, chunks: DataFrame, datasets: Sequence[Dataset] = DATASETS
+) -> dict[str, DataFrame]:
+    """By dataset name, the sound rows of quarantined files as typed rows, each with its file's ``batch_no``."""
+    sound = lines_under_repaired_header(chunks, datasets).where("reason = 'sound'")
+    sound = materialize(sound.drop("header_line", "line"), "dataset")
+    return {dataset.name: typed_rows(sound, dataset, warehouse.id_type) for dataset in datasets}
+
+
 def rescued_rows(warehouse: Warehouse, dataset: Dataset) -> LogTable:
     """A dataset's rescued rows, as CSV files that pass validation and can be dropped again."""
     schema = ", ".join(f"{name} string" for name in dataset.columns)
@@ -60,8 +70,9 @@ def repair_quarantine(warehouse: Warehouse, version: int, datasets: Sequence[Dat
 
     The quarantine is only read.
     """
-    checked = lines_under_repaired_header(Intake(warehouse, datasets).quarantine.at(version), datasets)
-    lines = materialize(checked.drop("header_line", "line"), "dataset")
+    intake = Intake(warehouse, datasets)
+    chunks = intake.quarantined_chunks(intake.quarantine.latest(before=version), version)
+    lines = materialize(lines_under_repaired_header(chunks, datasets).drop("header_line", "line"), "dataset")
 
     def rescue(dataset: Dataset) -> None:
         sound = lines.where((F.col("dataset") == dataset.name) & (F.col("reason") == "sound"))

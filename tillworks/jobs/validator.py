@@ -17,21 +17,27 @@ from tillworks.functions.object_keys import report_name
 from tillworks.jobs.batches import RUN_SCHEMA, Run
 from tillworks.jobs.intake import Intake, first_run_from
 from tillworks.operators import run_reports
-from tillworks.sources.landing import LineReader, file_lines
+from tillworks.sources.landing import FILE_KEY
 from tillworks.storage.tables import small_frame
 from tillworks.storage.warehouse import Warehouse
 
+OFFER_SCHEMA = "uri string, batch_no bigint, dataset string, row_count bigint, seen_by bigint, offered_to bigint"
+
 
 class Validator:
     """Keeps ``reports``: one JSON document per run, in a folder named for its event id.
 
     The reports are written last, so a run that has one has been validated in full. Such a run is skipped.
+
+    ``offers`` holds the passing files behind the latest reports. Each is ``offered_to`` the first of those
+    runs that sees it, or to none while it is missing from the landing area.
     """
 
-    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS, lines: LineReader = file_lines):
+    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS, loads: bool = True):
         schema = f"{run_reports.REPORT_SCHEMA}, report string, batch_no bigint"
         self.reports = warehouse.log("reports", schema, "report", "batch_no", file_format="json")
-        self._intake = Intake(warehouse, datasets, lines)
+        self.offers = warehouse.snapshots("offered_files", OFFER_SCHEMA)
+        self._intake = Intake(warehouse, datasets, loads)
         self._spark = warehouse.spark
         self._datasets = datasets
 
@@ -42,25 +48,51 @@ class Validator:
         for a later delivery that has none.
         """
         if runs := self._validate_for_new_runs(files, runs):
-            self._intake.quarantine_failed(files)
+            self._intake.quarantine_failed()
             verdicts = self._intake.verdicts.read()
             run_rows = small_frame(self._spark, runs, RUN_SCHEMA)
             self._write_reports(run_reports.standing_alone(run_rows, verdicts), verdicts, runs[-1])
 
     def report_waiting_files(self, files: DataFrame, runs: Sequence[Run]) -> None:
-        """Report on all that each run finds: its new files, and the passing ones that earlier runs left waiting."""
-        if runs := self._validate_for_new_runs(files, runs):
-            found = (
-                self._intake.seen_since(self._intake.archive.latest(), "passed")
-                .union(self._intake.seen_since(self.reports.latest(), "failed"))
-                .where(f"seen_by <= {runs[-1].batch_no}")
-                .withColumn("batch_no", first_run_from("seen_by", [run.batch_no for run in runs]))
-            )
-            # Two rows per run and dataset at most.
-            counted = found.groupBy("batch_no", "dataset", "status").agg(F.count("*").alias("files"))
-            counts, _ = run_together(self._spark, counted.collect, lambda: self._intake.quarantine_failed(files))
-            schema = f"{RUN_SCHEMA}, stored array<string>, waiting array<bigint>"
-            self._write_reports(small_frame(self._spark, self._handed_down(runs, counts), schema), found, runs[-1])
+        """Report on all that each run finds: its new files, and the passing ones that earlier runs left waiting.
+
+        A waiting file that has since been overwritten or removed is not found, and so opens no gate.
+        """
+        if not (runs := self._validate_for_new_runs(files, runs)):
+            return
+        version, reported, archived = runs[-1].batch_no, self.reports.latest(), self._intake.archive.latest()
+        own_run = first_run_from("seen_by", [run.batch_no for run in runs])
+        verdicts = self._intake.verdicts.read(after=reported).where(f"seen_by <= {version}")
+        verdicts = verdicts if reported is None else verdicts.where(f"seen_by > {reported}")
+        consumed = (F.col("offered_to") <= F.lit(archived)).eqNullSafe(True)
+        offers = (
+            self.offers.at(reported)
+            .where(~consumed)
+            .unionByName(verdicts.where("status = 'passed'"), allowMissingColumns=True)
+            .join(files.selectExpr(*FILE_KEY, "true AS present"), FILE_KEY, "left")
+            .withColumn("offered_to", F.when(F.col("present"), own_run))
+        )
+        run_together(self._spark, lambda: self.offers.write(offers, version), self._intake.quarantine_failed)
+
+        found = (
+            verdicts.where("status = 'failed'")
+            .select("uri", "dataset", "status", "seen_by")
+            .union(self.offered(version).selectExpr("uri", "dataset", "'passed'", "seen_by"))
+            .withColumn("batch_no", own_run)
+        )
+        # Two rows per run and dataset at most.
+        counts = found.groupBy("batch_no", "dataset", "status").agg(F.count("*").alias("files")).collect()
+        schema = f"{RUN_SCHEMA}, stored array<string>, waiting array<bigint>"
+        self._write_reports(small_frame(self._spark, self._handed_down(runs, counts), schema), found, runs[-1])
+
+    def offered(self, version: int | None = None) -> DataFrame:
+        """The passing files that the reports of a version count, by default those of the latest."""
+        return self.offers.at(self.reports.latest() if version is None else version).where("offered_to IS NOT NULL")
+
+    def offer_summary(self) -> DataFrame:
+        """The ``offered`` files per dataset and run that first saw them: ``files``, ``rows`` and ``first_uri``."""
+        totals = ("count(*) AS files", "sum(row_count) AS rows", "min(uri) AS first_uri")
+        return self.offered().groupBy("dataset", "seen_by").agg(*map(F.expr, totals))
 
     def report_of(self, run: Run) -> DataFrame:
         """One run's stored report; no row if it has none."""
@@ -79,7 +111,7 @@ class Validator:
         """Each run with what the runs before it leave behind: the stored datasets and each dataset's waiting files."""
         found = Counter({(row.batch_no, row.dataset, row.status): row.files for row in counts})
         names = [dataset.name for dataset in self._datasets]
-        stored, waiting = {name for name in names if self._intake.loaded(name).versions()}, Counter()
+        stored, waiting = self._stored_datasets(), Counter()
         for run in runs:
             yield (*run, sorted(stored), [waiting[name] for name in names])
             waiting += Counter({name: found[run.batch_no, name, "passed"] for name in names})
@@ -90,6 +122,13 @@ class Validator:
             ):
                 stored, waiting = stored | waiting.keys(), Counter()
 
+    def _stored_datasets(self) -> set[str]:
+        """Of the datasets for which it matters, those of which a run has consumed a file."""
+        if self._intake.archive.latest() is None:
+            return set()
+        names = (dataset.name for dataset in self._datasets if dataset.when_absent == "use_stored")
+        return {name for name in names if not self._intake.archive.read(where=F.col("dataset") == name).isEmpty()}
+
     def _write_reports(self, runs: DataFrame, verdicts: DataFrame, last: Run) -> None:
         reports = run_reports.nest_reports(run_reports.dataset_summaries(runs, verdicts, self._datasets))
         self.reports.write(reports.withColumn("report", report_name("event_id")), last.batch_no)

@@ -6,53 +6,68 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_staggered, run_together
 from tillworks.datasets import DATASETS, ITEMS, ORDERS, PRODUCTS, Dataset
 from tillworks.jobs import cumulative
 from tillworks.jobs.alerts import ALERT_TEXT_SCHEMA, append_new_alerts
-from tillworks.jobs.batches import RUN_SCHEMA, Batch, Run, Step
+from tillworks.jobs.batches import RUN_SCHEMA, Batch, Run, Step, run_steps
 from tillworks.jobs.intake import Intake
+from tillworks.jobs.repair import rescued_typed_rows
 from tillworks.jobs.validator import Validator
 from tillworks.operators.executions import with_alert_text
-from tillworks.sources.landing import FILE_KEY, LineReader, file_lines
-from tillworks.storage.tables import small_frame
+from tillworks.sources.folders import LandingFolder, is_listing
+from tillworks.sources.landing import data_files
+from tillworks.storage.tables import Version, small_frame
 from tillworks.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 OUTCOME_SCHEMA = (
     f"{RUN_SCHEMA}, validated_status boolean, files_seen bigint, files_quarantined bigint, "
-    "files_archived bigint, files_waiting bigint, rows_loaded bigint"
+    "files_archived bigint, files_waiting bigint, rows_loaded bigint, state string, blocked_by array<string>"
 )
 
+# The distance between the versions of two republications that follow the same run.
+REPUBLICATION_STEP = Decimal("0.0001")
+
 
 @dataclass(frozen=True)
 class _Gate:
-    """What a run's stored report says: whether it is valid, and which datasets have passing files."""
+    """What a run's stored report says, with the ``Validator.offer_summary`` of the passing files that it sees."""
 
     run: Run
     is_open: bool
-    delivered: frozenset[str]
-
+    blocked_by: list[str]
+    quarantined: int
+    offers: list[Row]
 
-def _open_runs(gates: Sequence[_Gate]) -> list[int]:
-    return [gate.run.batch_no for gate in gates if gate.is_open]
+    def outcome(self, state: str) -> tuple:
+        """The run's row of ``OUTCOME_SCHEMA`` if it ends in this state."""
+        passing, rows = sum(offer.files for offer in self.offers), sum(offer.rows for offer in self.offers)
+        fate = (passing, 0, rows) if state == "succeeded" else (0, passing, 0)
+        return *self.run, self.is_open, passing + self.quarantined, self.quarantined, *fate, state, self.blocked_by
 
 
 class Workflow:
     """Turns landed objects into published tables, run by run in ascending ``batch_no``.
 
     A run validates the files that no earlier run has moved and quarantines those that fail. If its
-    report is valid, the gate opens: the passing files are loaded, handed to ``steps`` as one batch
-    and only then archived. Otherwise they wait for a later run and an alert is raised.
+    report is valid, the gate opens: the passing files are handed to ``steps`` as one batch and only
+    then archived. Otherwise they wait for a later run and an alert is raised.
+
+    Archiving commits a run. One that breaks before that is logged and alerted on under its own event
+    id, and whatever its steps wrote is withdrawn. It can be started again. But no later run depends on
+    that: it takes the files that were left together with its own.
 
-    A run that raises an error leaves an alert and consumes nothing. The next call, for the same run
-    or a later one, first finishes it from the stored tables.
+    A table's deliveries count as complete, so those that a run has archived are never looked at again,
+    unless ``late_files`` is set. In a folder a file is found whatever its time.
     """
 
     def __init__(
@@ -60,128 +75,213 @@ class Workflow:
         warehouse: Warehouse,
         steps: Sequence[Step] = cumulative.ALL_STEPS,
         datasets: Sequence[Dataset] = DATASETS,
-        lines: LineReader = file_lines,
+        late_files: bool = False,
     ):
         self.warehouse = warehouse
-        self.intake = Intake(warehouse, datasets, lines)
-        self.validator = Validator(warehouse, datasets, lines)
+        self.intake = Intake(warehouse, datasets)
+        self.validator = Validator(warehouse, datasets)
         self.outcomes = warehouse.log("run_outcomes", OUTCOME_SCHEMA)
+        self.failures = warehouse.log("run_failures", OUTCOME_SCHEMA)
         self.alerts = warehouse.log("run_alerts", f"{RUN_SCHEMA}, {ALERT_TEXT_SCHEMA}")
+        self._begun, self._republished = (
+            warehouse.log(f"republications/{stage}", "up_to bigint") for stage in ("begun", "done")
+        )
+        self._spark = warehouse.spark
         self._steps = steps
         self._datasets = datasets
+        self._late_files = late_files
 
     def run(self, objects: DataFrame, run: Run) -> bool:
-        """Carry out or finish one scheduled run, and say whether its gate opened."""
+        """Carry out one scheduled run, unless it has finished, and say whether its gate opened."""
         self.catch_up(objects, [run])
         outcome = self.outcomes.read(after=run.batch_no - 1).where(f"batch_no = {run.batch_no}").first()
         if outcome is None:
-            raise ValueError(f"Run {run.batch_no} cannot follow run {self.outcomes.latest()}")
+            raise ValueError(f"Run {run.batch_no} cannot follow run {self.validator.reports.latest()}")
         return outcome.validated_status
 
+    def list_folder(self, landing: LandingFolder, run: Run) -> DataFrame:
+        """The objects for a run on a real folder. If they cannot be listed, that is the run's validator error."""
+        with self._validating(run):
+            return self.intake.listing(landing)
+
+    def run_on_folder(self, landing: LandingFolder, run: Run) -> bool:
+        """Like ``run``, and afterwards note which sealed folders no later run needs to list."""
+        objects = self.list_folder(landing, run)
+        is_open = self.run(objects, run)
+        open_files = self.intake.unmoved(data_files(objects, self._datasets))
+        self.intake.finish_folders(objects.where(F.col("batch_no") <= run.batch_no), open_files)
+        return is_open
+
     def catch_up(self, objects: DataFrame, runs: Sequence[Run]) -> None:
-        """Carry out those of the runs that have not finished yet, with the same result as one call each.
+        """Carry out those of the runs that have not finished, with the result of one call each up to the first error.
 
-        The steps go run by run, as each builds on the last. Files are validated, loaded and archived
-        for all the runs together, so a backlog does not multiply the passes over them.
+        The steps go run by run, as each builds on the last. Files are validated and archived for all
+        the runs together, so a backlog does not multiply the passes over them.
         """
-        if not runs:
-            return
-        with self.alert_on_error(max(runs), "validator_error"):
-            files = self.intake.open_deliveries(objects)
-        self._finish_reported_runs(files)
-        with self.alert_on_error(max(runs), "validator_error"):
+        if any(gate.run in runs for gate in self._unfinished_gates()):
+            self._publish(self._take_back_unfinished())
+        if self.validate(objects, runs):
+            self._publish(self._unfinished_gates())
+
+    def validate(self, objects: DataFrame, runs: Sequence[Run]) -> bool:
+        """Report on those of the runs that are new, and say whether any is. Unfinished earlier runs are given up."""
+        if not runs or self.validator.reports.has_reached(max(runs).batch_no):
+            return False
+        self._log_endings(self._take_back_unfinished(), attempted=False)
+        files = self._open_deliveries(objects)
+        with self._validating(max(runs), files):
             self.validator.report_waiting_files(files, runs)
-        self._finish_reported_runs(files)
+        return True
 
-    def outcomes_with_alerts(self) -> DataFrame:
-        """One row per finished run, with the alert's message if its gate stayed closed."""
-        closed = self.alerts.read().where("alert_type = 'validation_failed'").selectExpr("batch_no", "message AS alert")
-        return self.outcomes.read().join(closed, "batch_no", "left")
+    def republish_rescued_rows(self) -> None:
+        """Between runs, hand the steps the rows that ``jobs.repair`` rescues from the quarantine.
+
+        Each row keeps its file's ``batch_no``, so cumulative steps never let it replace a later version.
+        Only the files quarantined since the last call are read, and a call that breaks leaves nothing.
+        """
+        self._take_back_unfinished()
+        last, up_to = self._republished.latest(), self.intake.quarantine.latest()
+        after = None if last is None else self._republished.at(last).first().up_to
+        if up_to == after:
+            return
+        if (archived := self.intake.archive.latest()) is None:
+            archived = self.validator.reports.read().agg(F.min("batch_no") - 1).first()[0] or 0
+        version = (archived if last is None else max(archived, last)) + REPUBLICATION_STEP
+        entry = small_frame(self._spark, [[up_to]], self._begun.schema)
+        self._begun.write(entry, version)
+        try:
+            rows = rescued_typed_rows(self.warehouse, self.intake.quarantined_chunks(after, up_to), self._datasets)
+            run_steps(self.warehouse, self._steps, [_batch(version, rows)])
+            self._republished.write(entry, version)
+        finally:
+            self._take_back_republication()
+
+    def executions(self) -> DataFrame:
+        """Every attempt at a run, with its ``state`` and, unless it succeeded, its alert's subject and message."""
+        alerts = self.alerts.read().selectExpr("batch_no", "alert_type AS state", "subject", "message")
+        attempts = self.outcomes.read().union(self.failures.read())
+        return attempts.join(alerts, ["batch_no", "state"], "left").select(*attempts.columns, "subject", "message")
+
+    def _open_deliveries(self, objects: DataFrame) -> DataFrame:
+        files, archived = data_files(objects, self._datasets), self.intake.archive.latest()
+        if archived is None or self._late_files or is_listing(objects):
+            return files
+        return files.where(F.col("batch_no") > archived)
 
     @contextmanager
-    def alert_on_error(self, run: Run, alert_type: str) -> Iterator[None]:
-        """Store an alert for the run if the block raises an error, and pass the error on."""
+    def _validating(self, run: Run, files: DataFrame | None = None) -> Iterator[None]:
+        """Log and alert on an error in the block, and pass it on. Without a listing, no files can be counted."""
         try:
             yield
         except Exception:
-            self._alert([run], alert_type)
+            self._alert([run], "validator_error")
+            left = None
+            try:
+                if files is not None:
+                    left = self.intake.unmoved(files.where(F.col("batch_no") <= run.batch_no)).count()
+            finally:
+                self.failures.append(self._outcomes([(*run, None, left, 0, 0, left, 0, "validator_error", None)]))
             raise
 
-    def _finish_reported_runs(self, files: DataFrame) -> None:
-        """Load, publish and archive for the runs that have a report but no outcome, up to the first that fails."""
-        finished = self.outcomes.latest()
-        if finished == self.validator.reports.latest():
-            return
-        reports = self.validator.reports.read(after=finished)
-        reports = reports if finished is None else reports.where(f"batch_no > {finished}")
-        gates, done = self._read_gates(reports), []
-        alert = partial(self._alert, [gate.run for gate in gates if not gate.is_open], "validation_failed")
-        loaded, _ = run_together(self.warehouse.spark, partial(self._load, files, gates), alert)
-        steps = [partial(self._take_step, step, loaded) for step in self._steps]
+    def _unfinished_gates(self) -> list[_Gate]:
+        """The runs of the latest validation that have no outcome. Those of any earlier one can no longer start."""
+        version, finished = self.validator.reports.latest(), self.outcomes.latest()
+        if version == finished:
+            return []
+        counted = "array_size(flatten(summary.files_failed_to_validate)) AS quarantined"
+        reports = self.validator.reports.at(version).selectExpr(
+            "batch_no", "event_id", "validated_status", "summary.validation_success", counted
+        )
+        reports, offers = run_together(self._spark, reports.collect, self.validator.offer_summary().collect)
+        gates = []
+        for report in sorted(reports):
+            run, is_open = Run(report.batch_no, report.event_id), report.validated_status is True
+            successes = zip(self._datasets, report.validation_success, strict=True)
+            blocked_by = [dataset.name for dataset, success in successes if not success]
+            seen = [offer for offer in offers if offer.seen_by <= run.batch_no]
+            gates.append(_Gate(run, is_open, blocked_by, report.quarantined, seen))
+            offers = [offer for offer in offers if not is_open or offer not in seen]
+        return [gate for gate in gates if finished is None or gate.run.batch_no > finished]
+
+    def _publish(self, gates: Sequence[_Gate]) -> None:
+        offered, done = self.validator.offered(), self._ended(gates)
+        batches: dict[Run, Batch] = {}
+
+        def load(gate: _Gate) -> None:
+            if gate.is_open:
+                seen_by = sorted({offer.seen_by for offer in gate.offers})
+                names = {offer.dataset for offer in gate.offers}
+                rows = {name: self.intake.rows_of(offered, name, seen_by) for name in names}
+                batches[gate.run] = _batch(gate.run.batch_no, rows)
+
+        def take(step: Step, gate: _Gate) -> None:
+            if gate.is_open:
+                step(self.warehouse, batches[gate.run])
+
         try:
-            run_staggered(self.warehouse.spark, [*steps, done.append], gates)
-        except Exception:
-            self._alert([gates[len(done)].run], "transform_error")
-            raise
+            steps = [load, *(partial(take, step) for step in self._steps), done.append]
+            run_staggered(self._spark, steps, gates[len(done) :])
         finally:
-            if done:
-                self._archive(files, done)
-                self._log_outcomes(reports, done)
+            try:
+                if consuming := [gate.run.batch_no for gate in done if gate.is_open]:
+                    self.intake.archive_consumed(offered.where(F.col("seen_by") <= consuming[-1]), consuming)
+            finally:
+                self._take_back(gates)
+                self._log_endings(gates, attempted=True)
 
-    def _read_gates(self, reports: DataFrame) -> list[_Gate]:
-        gates = []
-        for report in reports.select("batch_no", "event_id", "validated_status", "summary.number_validated").collect():
-            passed = zip(self._datasets, report.number_validated, strict=True)
-            delivered = frozenset(dataset.name for dataset, files in passed if files)
-            gates.append(_Gate(Run(report.batch_no, report.event_id), report.validated_status is True, delivered))
-        return sorted(gates, key=lambda gate: gate.run)
-
-    def _load(self, files: DataFrame, gates: Sequence[_Gate]) -> dict[str, DataFrame]:
-        opened = [gate for gate in gates if gate.is_open]
-        if not opened:
-            return {}
-        names = sorted(frozenset().union(*(gate.delivered for gate in opened)))
-        loads = [partial(self.intake.load, files, name, _open_runs(gates)) for name in names]
-        with self.alert_on_error(opened[0].run, "transform_error"):
-            return dict(zip(names, run_together(self.warehouse.spark, *loads), strict=True))
-
-    def _take_step(self, step: Step, loaded: dict[str, DataFrame], gate: _Gate) -> None:
-        if not gate.is_open:
-            return
-        number = gate.run.batch_no
-        rows = {name: loaded[name].where(f"run = {number}") for name in gate.delivered}
-        step(self.warehouse, Batch(number, rows.get(ORDERS.name), rows.get(ITEMS.name), rows.get(PRODUCTS.name)))
-
-    def _archive(self, files: DataFrame, done: Sequence[_Gate]) -> None:
-        if opened := [gate for gate in done if gate.is_open]:
-            with self.alert_on_error(opened[0].run, "transform_error"):
-                self.intake.archive_consumed(files, _open_runs(done))
-
-    def _log_outcomes(self, reports: DataFrame, done: Sequence[_Gate]) -> None:
-        first, last = done[0].run.batch_no, done[-1].run.batch_no
-        consumed = (
-            self.intake.archive.read(after=first - 1)
-            .join(self.intake.verdicts.read(), FILE_KEY)
-            .groupBy(F.expr("moved_by AS batch_no"))
-            .agg(F.expr("count(*) AS files_archived"), F.expr("sum(row_count) AS rows_loaded"))
-        )
-        outcomes = (
-            reports.where(f"batch_no <= {last}")
-            .join(consumed, "batch_no", "left")
-            .fillna(0, ["files_archived", "rows_loaded"])
-            .selectExpr(
-                "*",
-                "aggregate(summary.total_files, 0L, (seen, files) -> seen + files) AS files_seen",
-                "array_size(flatten(summary.files_failed_to_validate)) AS files_quarantined",
-            )
-            .selectExpr("*", "files_seen - files_quarantined - files_archived AS files_waiting")
-        )
-        self.outcomes.write(outcomes, last)
-        for gate in done:
+    def _ended(self, gates: Sequence[_Gate]) -> list[_Gate]:
+        """The gates before the first open one whose files are not archived."""
+        archived = self.intake.archive.latest()
+        return list(takewhile(lambda g: not g.is_open or (archived is not None and g.run.batch_no <= archived), gates))
+
+    def _withdraw(self, version: Version) -> None:
+        records = [self.outcomes, self.failures, self.alerts, self.validator.reports, self.validator.offers]
+        self.warehouse.withdraw(version, but=[*self.intake.tables, *records, self._begun])
+
+    def _take_back(self, gates: Sequence[_Gate]) -> None:
+        for gate in reversed(gates[len(self._ended(gates)) :]):
+            if gate.is_open:
+                self._withdraw(gate.run.batch_no)
+
+    def _take_back_republication(self) -> None:
+        if (begun := self._begun.latest()) != self._republished.latest():
+            self._withdraw(begun)
+            self._begun.withdraw(begun)
+
+    def _take_back_unfinished(self) -> list[_Gate]:
+        """Clear up after a process that was killed before it could do so itself, and return the unfinished runs."""
+        gates = self._unfinished_gates()
+        self._take_back(gates)
+        self._take_back_republication()
+        return gates
+
+    def _log_endings(self, gates: Sequence[_Gate], attempted: bool) -> None:
+        """Log the runs that ended and the one that broke: for each attempt, or once if it is only now given up."""
+        ended = self._ended(gates)
+        if ended:
+            self._alert([gate.run for gate in ended if not gate.is_open], "validation_failed")
+            outcomes = [gate.outcome("succeeded" if gate.is_open else "validation_failed") for gate in ended]
+            self.outcomes.write(self._outcomes(outcomes), ended[-1].run.batch_no)
+        for gate in ended:
             logger.info("Run %s finished with its gate %s", gate.run.event_id, "open" if gate.is_open else "closed")
+        if len(ended) == len(gates):
+            return
+        broken = gates[len(ended)]
+        logged = self.failures.read().where(f"batch_no = {broken.run.batch_no} AND state = 'transform_error'")
+        if attempted or logged.isEmpty():
+            first = min(broken.offers, key=lambda offer: (offer.dataset != ORDERS.name, offer.first_uri), default=None)
+            self._alert([broken.run], "transform_error", first and first.first_uri)
+            self.failures.append(self._outcomes([broken.outcome("transform_error")]))
+
+    def _outcomes(self, rows: Sequence[tuple]) -> DataFrame:
+        return small_frame(self._spark, rows, OUTCOME_SCHEMA).coalesce(1)
 
-    def _alert(self, runs: Sequence[Run], alert_type: str) -> None:
+    def _alert(self, runs: Sequence[Run], alert_type: str, file_uri: str | None = None) -> None:
         if runs:
             schema = f"{RUN_SCHEMA}, alert_type string, file_uri string"
-            failures = small_frame(self.warehouse.spark, [(*run, alert_type, None) for run in runs], schema)
+            failures = small_frame(self._spark, [(*run, alert_type, file_uri) for run in runs], schema)
             append_new_alerts(self.alerts, with_alert_text(failures), once_per=["batch_no", "alert_type"])
+
+
+def _batch(number: Version, rows: dict[str, DataFrame]) -> Batch:
+    return Batch(number, rows.get(ORDERS.name), rows.get(ITEMS.name), rows.get(PRODUCTS.name))

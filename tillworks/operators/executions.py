@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import event_id
-from tillworks.functions.strict_json import parse_object, read_as
+from tillworks.functions.strict_json import allow_repeated_names, parse_object, read_as
 from tillworks.operators.ordering import running_totals
 from tillworks.operators.run_reports import REPORT_SCHEMA
 
@@ -33,6 +33,7 @@ def with_alert_text(failures: DataFrame) -> DataFrame:
 
 
 def _with_parsed_report(log: DataFrame) -> DataFrame:
+    allow_repeated_names(log.sparkSession)
     return log.withColumn("document", parse_object(F.col("report"))).withColumns(
         {
             "readable": F.col("document").isNotNull(),

@@ -18,8 +18,13 @@ def typed_schema(dataset: Dataset, id_type: str = "string") -> str:
     return f"uri string, batch_no bigint, row_no bigint, {values}, bad_values int"
 
 
-def typed_rows(lines: DataFrame, dataset: Dataset, id_type: str = "string", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per data row of the dataset, with the file and position it came from.
+def typed_rows(lines: DataFrame, dataset: Dataset, id_type: str = "string") -> DataFrame:
+    """One row per data row of the dataset, as in ``typed_lines``."""
+    return typed_lines(lines.where((F.col("dataset") == dataset.name) & F.expr("row_no > 0")), dataset, id_type)
+
+
+def typed_lines(lines: DataFrame, dataset: Dataset, id_type: str = "string", keep: Sequence[str] = ()) -> DataFrame:
+    """Each of one dataset's lines as its values, with the file and position it came from.
 
     Columns are found by each file's own header, so their order is free and absent ones are null.
     A value that does not convert becomes null and is counted in ``bad_values``; its row stays.
@@ -28,7 +33,7 @@ def typed_rows(lines: DataFrame, dataset: Dataset, id_type: str = "string", keep
     types = dataset.types(id_type)
     failures = [f"int({name}_text IS NOT NULL AND {name} IS NULL)" for name in types if types[name] != "string"]
     return (
-        with_texts(lines.where((F.col("dataset") == dataset.name) & F.expr("row_no > 0")), dataset.columns)
+        with_texts(lines, dataset.columns)
         .withColumns({name: convert(f"{name}_text", kind) for name, kind in types.items()})
         .selectExpr(*origin, *types, f"{' + '.join(['0', *failures])} AS bad_values")
     )

@@ -56,6 +56,24 @@ def dataset_presence(files: DataFrame, runs: DataFrame, datasets: Sequence[Datas
     )
 
 
+def dimension_sources(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
+    """From one dataset's verdicts: each run's ``source`` for it, and the ``last_batch_no`` that this source is of."""
+    counts = verdicts.groupBy("batch_no").agg(F.expr("bool_or(status = 'passed') AS passed"))
+    return (
+        runs.selectExpr("batch_no", "true AS scheduled")
+        .join(counts, "batch_no", "full")
+        .withColumn("last_passed", F.max(F.when(F.col("passed"), F.col("batch_no"))).over(Window.orderBy("batch_no")))
+        .where("scheduled")
+        .selectExpr(
+            "batch_no",
+            """CASE WHEN passed THEN 'files'
+                    WHEN passed IS NULL AND last_passed IS NOT NULL THEN 'table'
+                    ELSE 'missing' END AS source""",
+            "IF(source = 'missing', NULL, last_passed) AS last_batch_no",
+        )
+    )
+
+
 def succeeds(passed: Count, failed: Count, when_absent: Column | str, stored: Flag) -> Flag:
     """Whether a dataset lets its run go on. The rule takes plain values as well as Columns.
 
@@ -81,24 +99,27 @@ def dataset_summaries(runs: DataFrame, verdicts: DataFrame, datasets: Sequence[D
     """One row per run and dataset, from the verdicts with the run's ``batch_no``.
 
     Besides ``batch_no`` and ``event_id``, ``runs`` have the names of the ``stored`` datasets and, in
-    dataset order, the numbers of passing files that are ``waiting`` from earlier runs.
+    dataset order, the numbers of passing files that are ``waiting`` from earlier runs. The keys of the
+    failed files are gathered only for a caller that selects them.
     """
     failed_key = F.when(F.expr("status = 'failed'"), object_key("uri"))
     counts = verdicts.groupBy("batch_no", "dataset").agg(
-        F.expr("count_if(status = 'passed') AS passed"), F.sort_array(F.collect_list(failed_key)).alias("failed")
+        F.expr("count_if(status = 'passed') AS passed"),
+        F.expr("count_if(status = 'failed') AS failed"),
+        F.sort_array(F.collect_list(failed_key)).alias("failed_keys"),
     )
-    success = succeeds(F.col("passed"), F.array_size("failed"), F.col("when_absent"), F.col("is_stored"))
+    success = succeeds(F.col("passed"), F.col("failed"), F.col("when_absent"), F.col("is_stored"))
     return (
         _for_each_dataset(runs, datasets)
         .join(counts, ["batch_no", "dataset"], "left")
         .withColumns(
             {
                 "passed": F.expr("coalesce(passed, 0) + coalesce(get(waiting, position), 0)"),
-                "failed": F.expr("coalesce(failed, array())"),
+                "failed": F.expr("coalesce(failed, 0)"),
                 "is_stored": F.expr("array_contains(stored, dataset)"),
             }
         )
-        .withColumns({"total_files": F.expr("passed + array_size(failed)"), "validation_success": success})
+        .withColumns({"total_files": F.expr("passed + failed"), "validation_success": success})
         .selectExpr(
             "batch_no",
             "event_id",
@@ -109,7 +130,7 @@ def dataset_summaries(runs: DataFrame, verdicts: DataFrame, datasets: Sequence[D
                     ELSE 'files' END AS file_type""",
             "total_files",
             "passed AS number_validated",
-            "failed AS files_failed_to_validate",
+            "coalesce(failed_keys, array()) AS files_failed_to_validate",
             "validation_success",
         )
     )

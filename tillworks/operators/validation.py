@@ -31,44 +31,49 @@ def missing_columns(datasets: Sequence[Dataset] = DATASETS) -> Column:
     return F.array_except(names_by_dataset(datasets, lambda dataset: dataset.required), "header")
 
 
-def _with_null_flags(lines: DataFrame, datasets: Sequence[Dataset]) -> tuple[DataFrame, dict[str, str]]:
-    """Flag each not-null column that is in a line's header and null in the line; also name each column's flag."""
-    flags = {name: f"{name}_is_null" for name in sorted({name for dataset in datasets for name in dataset.not_null})}
-    checks = []
+def _null_flags(datasets: Sequence[Dataset]) -> dict[str, str]:
+    return {name: f"{name}_is_null" for name in sorted({name for dataset in datasets for name in dataset.not_null})}
+
+
+def fault_flags(datasets: Sequence[Dataset] = DATASETS) -> list[str]:
+    """The columns that ``with_faults`` adds."""
+    return ["malformed", *_null_flags(datasets).values()]
+
+
+def with_faults(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """Flag malformed lines, and each not-null column that is in a line's header and null in the line.
+
+    With these flags, ``header_line`` and ``row_no``, a file can be judged without its text.
+    """
+    flags, checks = _null_flags(datasets), [f"{MALFORMED} AS malformed"]
     for name, flag in flags.items():
         applies = f"dataset IN ({sql_texts(dataset.name for dataset in datasets if name in dataset.not_null)})"
         checked = f"{applies} AND fields IS NOT NULL AND array_contains(header, '{name}')"
         checks.append(f"{name}_text IS NULL AND {checked} AS {flag}")
-    return with_texts(lines, list(flags)).selectExpr(*lines.columns, *checks), flags
+    return with_texts(lines, list(flags)).selectExpr(*lines.columns, *checks)
 
 
 def with_line_fault(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Add ``reason``: the first of ``no_rows``, ``malformed``, ``missing_column`` and ``null_key``, or ``sound``."""
-    flagged, flags = _with_null_flags(lines, datasets)
     reason = (
         F.when(F.col("row_no") == 0, "no_rows")
-        .when(F.expr(MALFORMED), "malformed")
+        .when(F.col("malformed"), "malformed")
         .when(F.array_size(missing_columns(datasets)) > 0, "missing_column")
-        .when(F.expr(" OR ".join(["false", *flags.values()])), "null_key")
+        .when(F.expr(" OR ".join(fault_flags(datasets))), "null_key")
         .otherwise("sound")
     )
-    return flagged.select(*lines.columns, reason.alias("reason"))
+    return with_faults(lines, datasets).select(*lines.columns, reason.alias("reason"))
 
 
-def file_findings(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """Everything the checks find, one row per file. Tasks count their own lines, so only counts are shuffled.
-
-    Lines of a dataset that has no rules fail the job, since no verdict on them would mean anything.
-    """
+def _findings(flagged: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     has_rules = f"dataset IN ({sql_texts(dataset.name for dataset in datasets)})"
-    flagged, flags = _with_null_flags(lines, datasets)
-    bad = " OR ".join([f"({MALFORMED})", *flags.values()])
-    violated = ", ".join(f"IF(bool_or({flag}), '{name}', NULL)" for name, flag in flags.items())
+    bad = " OR ".join(fault_flags(datasets))
+    violated = ", ".join(f"IF(bool_or({flag}), '{name}', NULL)" for name, flag in _null_flags(datasets).items())
     return (
         flagged.groupBy(*FILE_KEY, "dataset", "header_line")
         .agg(
             F.expr(f"IF({has_rules}, count_if(row_no > 0), raise_error('No rules for ' || dataset)) AS data_rows"),
-            F.expr(f"count_if({MALFORMED}) AS malformed_rows"),
+            F.expr("count_if(malformed) AS malformed_rows"),
             F.expr(f"count_if({bad}) AS bad_rows"),
             F.expr(f"min(CASE WHEN {bad} THEN row_no END) AS first_bad_row"),
             F.expr(f"array_compact(CAST(array({violated}) AS array<string>)) AS null_violations"),
@@ -79,10 +84,23 @@ def file_findings(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> D
     )
 
 
+def file_findings(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """Everything the checks find, one row per file. Tasks count their own lines, so only counts are shuffled.
+
+    Lines of a dataset that has no rules fail the job, since no verdict on them would mean anything.
+    """
+    return _findings(with_faults(lines, datasets), datasets)
+
+
 def file_verdicts(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Whether each file passed, and why not. An unreadable file gets a verdict like any other."""
+    return verdicts_from_faults(with_faults(lines, datasets), datasets)
+
+
+def verdicts_from_faults(flagged: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """The ``file_verdicts`` of lines that have been through ``with_faults``."""
     return (
-        file_findings(lines, datasets)
+        _findings(flagged, datasets)
         .selectExpr("*", "header IS NULL OR malformed_rows > 0 AS unreadable")
         .selectExpr(
             *FILE_KEY,
@@ -101,11 +119,6 @@ def passing(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     return files.join(verdicts.where("status = 'passed'").selectExpr(*FILE_KEY), FILE_KEY, "left_semi")
 
 
-def head_per_file(lines: DataFrame, rows: int) -> DataFrame:
-    """Each file's first data rows, in file order."""
-    return lines.where(F.col("row_no") <= rows)
-
-
 def quick_and_full_verdicts(lines: DataFrame, rows: int, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Compare checking each file's first ``rows`` rows with checking all, to show what the shortcut misses."""
     return (

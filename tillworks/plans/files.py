@@ -13,8 +13,9 @@ from tillworks.jobs.product_stage import ProductStage
 from tillworks.jobs.repair import repair_quarantine
 from tillworks.jobs.validator import Validator
 from tillworks.operators import run_reports, validation
-from tillworks.sources.landing import file_lines, manifest
+from tillworks.sources.landing import data_files, file_lines, manifest, whole_files
 from tillworks.sources.shop import Shop
+from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
 # These queries take in all deliveries together, as the only run of a new warehouse.
@@ -24,16 +25,16 @@ ONLY_RUN = 0
 def _screened(files: DataFrame) -> Warehouse:
     """A new warehouse in which the files have been validated and the failed ones quarantined."""
     warehouse = Warehouse.scratch(files.sparkSession)
-    intake = Intake(warehouse)
+    intake = Intake(warehouse, loads=False)
     intake.validate(files, [ONLY_RUN])
-    intake.quarantine_failed(files)
+    intake.quarantine_failed()
     return warehouse
 
 
 def _loaded(shop: Shop, dataset: Dataset) -> DataFrame:
-    intake, files = Intake(Warehouse.scratch(shop.spark)), shop.files.where(F.col("dataset") == dataset.name)
-    intake.validate(files, [ONLY_RUN])
-    return intake.load(files, dataset.name, [ONLY_RUN]).drop("run")
+    intake = Intake(Warehouse.scratch(shop.spark), [dataset])
+    intake.validate(data_files(shop.objects, [dataset]), [ONLY_RUN])
+    return intake.rows_of(intake.passed(), dataset.name)
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,7 @@ def validate_first_500_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON report of each scheduled run, as read back from storage."""
-    shop, validator = Shop(spark, folder), Validator(Warehouse.scratch(spark))
+    shop, validator = Shop(spark, folder), Validator(Warehouse.scratch(spark), loads=False)
     if runs := scheduled_runs(shop.schedule):
         validator.report_deliveries(shop.files, runs)
     return validator.reports.read()
@@ -89,7 +90,8 @@ def validation_run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine: each failed file, unchanged, under its new key."""
-    return Intake(_screened(Shop(spark, folder).files)).quarantine.read().drop("moved_by")
+    intake = Intake(_screened(Shop(spark, folder).files))
+    return whole_files(intake.chunks_of(intake.quarantine.read()), "final_key", "dataset")
 
 
 def quarantine_failed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +144,7 @@ def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
     A type that changes between deliveries would break any consumer that reads the files without a schema.
     """
     files = Shop(spark, folder).files
-    verdicts = Intake(Warehouse.scratch(spark)).validate(files, [ONLY_RUN])
+    verdicts = materialize(validation.file_verdicts(file_lines(files)))
     return file_quality.inferred_types(file_lines(validation.passing(files, verdicts)))
 
 

@@ -15,7 +15,7 @@ from tillworks.operators import executions, kpis, pending, run_reports, validati
 from tillworks.operators.joins import lookup
 from tillworks.plans import files
 from tillworks.sources.folders import read_or_empty
-from tillworks.sources.landing import FILE_KEY, file_lines, with_texts
+from tillworks.sources.landing import FILE_KEY, data_files, file_lines, whole_files, with_texts
 from tillworks.sources.shop import ID_TYPE, Shop
 from tillworks.storage.kpi_store import CATEGORY_LEVEL, LAYOUTS, ORDER_LEVEL, KpiStore, convert_for_store
 from tillworks.storage.warehouse import Warehouse
@@ -91,8 +91,8 @@ def destination_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_heads(spark: SparkSession, folder: str, rows: int = 500) -> DataFrame:
     """The lines at the head of each file, which is all that a quick check sees."""
-    lines = file_lines(Shop(spark, folder).files).where("row_no > 0")
-    return validation.head_per_file(lines, rows).select(*FILE_KEY, "row_no", "line")
+    lines = file_lines(Shop(spark, folder).files, first_rows=rows)
+    return lines.where("row_no > 0").select(*FILE_KEY, "row_no", "line")
 
 
 def missing_required_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,20 +108,25 @@ def violated_not_null_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each run takes its products from new files or the stored table, and of which delivery."""
-    presence = files.dataset_presence(spark, folder)
-    return presence.where(F.col("dataset") == PRODUCTS.name).select("batch_no", "source", "last_batch_no")
+    """Whether each run takes its products from new files or the stored table, and of which delivery.
+
+    Only passing files count. A run whose products files all failed has no source, even if a table is stored.
+    """
+    shop = Shop(spark, folder)
+    verdicts = validation.file_verdicts(file_lines(data_files(shop.objects, [PRODUCTS])))
+    return run_reports.dimension_sources(verdicts, shop.schedule)
 
 
 def datasets_delivered(spark: SparkSession, folder: str) -> DataFrame:
     """For every delivery, scheduled or not, whether it has a file of each dataset."""
     shop = Shop(spark, folder)
-    presence = run_reports.dataset_presence(shop.files, shop.objects.select("batch_no").distinct())
+    deliveries = shop.objects.select("batch_no").union(shop.schedule.select("batch_no")).distinct()
+    presence = run_reports.dataset_presence(shop.files, deliveries)
     return presence.selectExpr("batch_no", "dataset", "file_count > 0 AS present")
 
 
 def _summaries(shop: Shop) -> DataFrame:
-    verdicts = Intake(Warehouse.scratch(shop.spark)).validate(shop.files, [files.ONLY_RUN])
+    verdicts = Intake(Warehouse.scratch(shop.spark), loads=False).validate(shop.files, [files.ONLY_RUN])
     runs = shop.schedule.select("batch_no", dates.event_id("triggered_at").alias("event_id"))
     return run_reports.dataset_summaries(run_reports.standing_alone(runs, verdicts), verdicts)
 
@@ -139,10 +144,10 @@ def delivery_gates(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_files(spark: SparkSession, folder: str) -> DataFrame:
     """The archive after all valid files were consumed together: each unchanged, under its new key."""
-    intake, landed = Intake(Warehouse.scratch(spark)), Shop(spark, folder).files
-    intake.validate(landed, [files.ONLY_RUN])
-    intake.archive_consumed(landed, [files.ONLY_RUN])
-    return intake.archive.read().drop("moved_by")
+    intake = Intake(Warehouse.scratch(spark), loads=False)
+    intake.validate(Shop(spark, folder).files, [files.ONLY_RUN])
+    intake.archive_consumed(intake.passed(), [files.ONLY_RUN])
+    return whole_files(intake.chunks_of(intake.archive.read()), "final_key", "dataset")
 
 
 def orders_for_kpis(spark: SparkSession, folder: str) -> DataFrame:

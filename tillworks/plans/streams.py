@@ -5,10 +5,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.datasets import PRODUCTS
-from tillworks.functions.money import total
 from tillworks.operators.versions import current_rows
 from tillworks.sources.shop import ID_TYPE, Shop
 from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore
@@ -52,10 +50,7 @@ def stream_daily_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Both KPI tables maintained by one query over all three streams, shown side by side per day."""
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark, ID_TYPE)
     replay(maintain_kpis, warehouse, items=shop.items, orders=shop.orders, products=shop.products)
-    store = KpiStore(warehouse)
-    by_day = store.table(CATEGORY_LEVEL).read().groupBy("order_date")
-    categories = by_day.agg(F.count("*").alias("categories"), total("daily_revenue").alias("category_revenue"))
-    return store.table(ORDER_LEVEL).read().drop("batch_no").join(categories, "order_date", "full")
+    return KpiStore(warehouse).daily_overview()
 
 
 def stream_dedup_items(spark: SparkSession, folder: str) -> DataFrame:

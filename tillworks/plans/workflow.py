@@ -6,12 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.analytics.gates import wait_times
+from tillworks.analytics.kpi_audits import revenue_changes
 from tillworks.jobs import cumulative, transform
 from tillworks.jobs.alerts import alert_on_executions
 from tillworks.jobs.batches import Step, scheduled_runs
-from tillworks.jobs.restart_drill import run_with_restart
+from tillworks.jobs.drills import run_with_outages, run_with_restart
 from tillworks.jobs.workflow import Workflow
 from tillworks.operators import executions
+from tillworks.operators.validation import file_verdicts
+from tillworks.sources.landing import file_lines
 from tillworks.sources.shop import Shop
 from tillworks.storage.kpi_store import CATEGORY_LEVEL, ORDER_LEVEL, KpiStore
 from tillworks.storage.warehouse import Warehouse
@@ -32,7 +36,20 @@ def gated_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
     Every file that a run sees is quarantined, archived or left waiting, so the counts add up.
     """
-    return _after_all_runs(Shop(spark, folder)).outcomes_with_alerts()
+    outcomes = _after_all_runs(Shop(spark, folder)).executions()
+    return outcomes.drop("state", "blocked_by", "subject").withColumnRenamed("message", "alert")
+
+
+def gate_wait_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many runs and days each valid file waited behind closed gates, and which datasets closed them.
+
+    It shows whose bad or missing deliveries delay everybody's figures.
+    """
+    shop = Shop(spark, folder)
+    workflow = _after_all_runs(shop)
+    not_yet_seen = file_verdicts(file_lines(workflow.intake.unjudged(shop.files))).where("status = 'passed'")
+    passing = workflow.intake.passed().unionByName(not_yet_seen, allowMissingColumns=True)
+    return wait_times(passing, workflow.outcomes.read(), shop.schedule)
 
 
 def archive_consumed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +87,16 @@ def gated_cumulative_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gated_cumulative_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The category KPI table of the full workflow, which keeps both tables in cumulative mode."""
-    return _published(Shop(spark, folder), cumulative.ALL_STEPS, CATEGORY_LEVEL).drop("batch_no")
+    """The category KPI table that the workflow publishes in cumulative mode.
+
+    A product that comes late or changes category takes its earlier sales along, and emptied groups disappear.
+    """
+    return _published(Shop(spark, folder), cumulative.CATEGORY_STEPS, CATEGORY_LEVEL).drop("batch_no")
+
+
+def gated_daily_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Both KPI tables as the full workflow leaves them in its default, cumulative mode, side by side per day."""
+    return KpiStore(_after_all_runs(Shop(spark, folder), cumulative.ALL_STEPS).warehouse).daily_overview()
 
 
 def gated_run_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +113,33 @@ def gated_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     return transform.run_journal(warehouse).read()
 
 
+def gated_outage_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The log and alerts of a workflow whose transform breaks in runs two to four and whose validator in the seventh.
+
+    It is an outage drill: each failure is reported under its own event time and changes no KPI, and the
+    next good run catches up on all that waited.
+    """
+    shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark)
+    runs = scheduled_runs(shop.schedule)
+    run_with_outages(warehouse, shop.objects, runs, transform.ORDER_STEPS, runs[1:4], runs[6:7])
+    revenues = KpiStore(warehouse).revenue_after(ORDER_LEVEL, [run.batch_no for run in runs])
+    counts = ["files_quarantined", "files_archived", "files_waiting"]
+    log = Workflow(warehouse).executions().select("batch_no", "state", "subject", "message", *counts)
+    return log.join(revenues, "batch_no")
+
+
+def republish_rescued_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The cumulative order KPIs after the sound rows of the quarantined files were merged into history.
+
+    Each day comes with the revenue that this recovered; a rescued correction can also take some away.
+    """
+    workflow = _after_all_runs(Shop(spark, folder), cumulative.ORDER_STEPS)
+    table = KpiStore(workflow.warehouse).table(ORDER_LEVEL)
+    before = table.read()
+    workflow.republish_rescued_rows()
+    return revenue_changes(before, table.read().drop("batch_no"))
+
+
 def run_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts for the executions that went wrong.
 

@@ -1,23 +1,33 @@
-"""Read CSV drops from a real folder or bucket."""
+"""Read CSV drops from a real folder or bucket.
+
+Spark's own file sources list on one machine, pass over empty files and cannot read a range of raw
+bytes. So tasks list the folders and read the files themselves, through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.csv_text import split_fields
-from tillworks.operators.joins import lookup
-from tillworks.sources.landing import FILE_KEY, file_lines, with_fields
-from tillworks.storage.files import absolute_path, glob, modified_millis
-from tillworks.storage.scratch import checkpoint, materialize
-from tillworks.storage.tables import FORMAT_OPTIONS, empty_frame, small_frame
+from tillworks.storage.files import arrow_path, glob, qualified
+from tillworks.storage.scratch import materialize
+from tillworks.storage.tables import FORMAT_OPTIONS, empty_frame, schema_of, small_frame
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SPLIT_KEY = [*FILE_KEY, "split"]
+# A chunk has the lines that start within so many bytes of its file, and a task reads about so many in all.
+CHUNK_BYTES = 8 * 2**20
+TASK_BYTES = 128 * 2**20
+FOLDERS_PER_TASK = 64
+# Where Hadoop's writers keep the files that they have not finished.
+UNFINISHED_FOLDER = "_temporary"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -38,99 +48,118 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, file_format: str
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """The files under ``root`` as *objects* and *lines* (see ``sources.landing``).
+    """The files under ``root`` as *objects* (see ``sources.landing``).
 
     Files in a folder carry no delivery number, so their modification time in epoch milliseconds
     serves as ``batch_no``: later is higher, and a name that is written again is a new file. Their
     ``uri`` is ``landing://<name of the folder>/<path within it>``.
-
-    A file of more than ``max_body_bytes`` is ``oversized``. It is never held in one row, so its body
-    is null, and ``lines`` reads it in splits with many tasks.
     """
 
     spark: SparkSession
     root: str
-    max_body_bytes: int = 64 * 2**20
-
-    def objects(self) -> DataFrame:
-        """Every file there is now. The body of one that is not UTF-8 is null."""
-        scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
-        return self._as_objects(scan).unionByName(self._empty_objects(scan))
-
-    def watch(self) -> DataFrame:
-        """A stream of the non-empty files as they appear. Each path is seen once."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return self._as_objects(reader.option("recursiveFileLookup", True).load(self.root))
-
-    def lines(self, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """What ``file_lines`` gives, for some of this folder's files, oversized ones included."""
-        from_bodies = file_lines(files.where("NOT oversized"), keep)
-        oversized = checkpoint(files.where("oversized").select(*FILE_KEY, "dataset", *keep))
-        uris = [row.uri for row in oversized.select("uri").collect()]
-        return from_bodies.unionByName(_lines_of_splits(self._read_splits(uris), oversized)) if uris else from_bodies
-
-    def _uri(self, file_url: Column) -> Column:
-        root_path = absolute_path(self.spark, self.root).rstrip("/")
-        encoded_path = F.regexp_replace(file_url, "^[^:/]+:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-        return F.concat(F.lit(f"landing://{root_path.rpartition('/')[2]}"), F.substr(path, F.lit(len(root_path) + 1)))
-
-    def _identity(self) -> list[Column]:
-        """Taken from ``_metadata``, so that a filter on these columns skips files without opening them."""
-        modified = F.col("_metadata.file_modification_time")
-        uri = self._uri(F.col("_metadata.file_path"))
-        return [uri.alias("uri"), F.unix_millis(modified).alias("batch_no"), modified.alias("landed_at")]
-
-    def _as_objects(self, scan: DataFrame) -> DataFrame:
-        oversized = F.col("length") > self.max_body_bytes
-        listing = [*self._identity(), oversized.alias("oversized")]
-        with_bodies = scan.where(~oversized).select(*listing, F.expr("try_validate_utf8(string(content)) AS body"))
-        return with_bodies.unionByName(scan.where(oversized).select(*listing), allowMissingColumns=True)
-
-    def _empty_objects(self, scan: DataFrame) -> DataFrame:
-        """Files of zero bytes, which Spark has in its listing but does not scan."""
-        urls = small_frame(self.spark, [[url] for url in scan.inputFiles()], "url string")
-        listed = urls.withColumn("uri", self._uri(F.col("url")))
-        unscanned = listed.join(scan.select(*self._identity()), "uri", "left_anti").collect()
-        found = [(row.uri, modified_millis(self.spark, unquote(row.url))) for row in unscanned]
-        return small_frame(self.spark, found, "uri string, batch_no bigint").selectExpr(
-            "*", "timestamp_millis(batch_no) AS landed_at", "false AS oversized", "'' AS body"
-        )
 
-    def _read_splits(self, uris: Sequence[str]) -> DataFrame:
-        """The files' non-empty lines, null where not UTF-8, with ids that are consecutive within each split.
+    def objects(self, skip: DataFrame | None = None) -> DataFrame:
+        """List every file there is now, however old, empty or large, but for the folders with a ``uri`` in ``skip``.
 
-        They are stored, because another scan might split the files differently.
+        The folders of one depth are listed side by side, and the listing stays on the cluster.
         """
-        text = self.spark.read.options(recursiveFileLookup=True, lineSep="\n").text(self.root)
-        line = F.regexp_replace(F.try_validate_utf8("value"), r"\r\z", "")
-        return materialize(
-            text.select(*self._identity(), F.col("_metadata.file_block_start").alias("split"), line.alias("line"))
-            .where(F.col("uri").isin(uris) & F.expr("NOT line <=> ''"))
-            .select(*_SPLIT_KEY, "line", F.monotonically_increasing_id().alias("line_id"))
-        )
-
-
-def _lines_of_splits(scanned: DataFrame, files: DataFrame) -> DataFrame:
-    """Give each scanned line its file's header and, from the sizes of the file's earlier splits, its row number."""
-    in_file = Window.partitionBy(*FILE_KEY).orderBy("split")
-    splits = materialize(
-        scanned.groupBy(*_SPLIT_KEY)
-        .agg(F.count("*").alias("lines"), F.min(F.struct("line_id", "line")).alias("first"))
-        .select(
-            *_SPLIT_KEY,
-            F.first("first.line").over(in_file).alias("header_line"),
-            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first.line_id")).alias("shift"),
-            F.sum("lines").over(Window.partitionBy(*FILE_KEY)).alias("file_lines"),
-        )
-        .join(files, FILE_KEY)
+        root = qualified(self.spark, self.root).rstrip("/")
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, path = arrow_path(root)
+            for folder in (folder for batch in batches for folder in batch["key"].to_pylist()):
+                entries = [
+                    (f"{folder}/{entry.base_name}", entry.is_file, entry.size or 0, (entry.mtime_ns or 0) // 10**6)
+                    for entry in file_system.get_file_info(FileSelector(path + folder))
+                    if entry.is_file or (entry.type == FileType.Directory and entry.base_name != UNFINISHED_FOLDER)
+                ]
+                if entries:
+                    yield pa.record_batch(list(zip(*entries)), ["key", "is_file", "size_bytes", "batch_no"])
+
+        uri = F.concat(F.lit(f"landing://{root.rpartition('/')[2]}"), "key")
+        folders, levels = small_frame(self.spark, [[""]], "key string"), []
+        while True:
+            listed = folders.mapInArrow(list_folders, "key string, is_file boolean, size_bytes bigint, batch_no bigint")
+            levels.append(materialize(listed).withColumn("uri", uri))
+            folders = levels[-1].where("NOT is_file")
+            folders = folders if skip is None else folders.join(skip, "uri", "left_anti")
+            if not (count := folders.count()):
+                break
+            folders = folders.repartition(_tasks(self.spark, count, count // FOLDERS_PER_TASK))
+        files = reduce(DataFrame.union, levels).where("is_file").withColumn("url", F.concat(F.lit(root), "key"))
+        return files.selectExpr("uri", "batch_no", "timestamp_millis(batch_no) AS landed_at", "url", "size_bytes")
+
+
+def is_listing(objects: DataFrame) -> bool:
+    """Whether the objects only say where their content is, rather than hold it."""
+    return "url" in objects.columns and "body" not in objects.columns
+
+
+def _tasks(spark: SparkSession, pieces: int, needed: int) -> int:
+    """Enough tasks for the amount of work and for all cores, but no more than there are pieces of it."""
+    return max(min(pieces, max(needed, spark.sparkContext.defaultParallelism)), 1)
+
+
+def _lines_in(content: bytes, starts_file: bool) -> list[bytes]:
+    return list(filter(None, re.split(rb"\r?\n", content.removeprefix(BOM_UTF8) if starts_file else content)))
+
+
+def _read_chunk(chunk: Mapping, chunk_bytes: int) -> tuple[bytes | None, bytes]:
+    """A file's first non-empty line, and the lines that start within one stretch of it, with all their bytes."""
+    file_system, path = arrow_path(chunk["url"])
+    start = chunk["chunk_no"] * chunk_bytes
+    with io.BufferedReader(file_system.open_input_file(path), 2**16) as file:
+        header = next((line for number, raw in enumerate(file) for line in _lines_in(raw, number == 0)), None)
+        file.seek(max(start - 1, 0))
+        if start:
+            file.readline(chunk_bytes + 1)
+        content = file.read(start + chunk_bytes - file.tell())
+        if content and not content.endswith(b"\n"):
+            content += file.readline()
+    now = file_system.get_file_info(path)
+    if now.size != chunk["size_bytes"] or now.mtime_ns // 10**6 > chunk["batch_no"]:
+        raise OSError(f"{chunk['url']} was changed while it was read")
+    return header, content
+
+
+def read_chunks(files: DataFrame) -> DataFrame:
+    """Read listed files as *chunks* (see ``sources.landing``), a large one with many tasks.
+
+    The lines of all chunks but a file's last are counted first, so that only the counts are shuffled.
+    """
+    chunk_bytes, address = CHUNK_BYTES, ["url", "batch_no", "size_bytes", "chunk_no", "is_last"]
+    last = f"greatest(size_bytes - 1, 0) DIV {chunk_bytes}"
+    count, further, size = files.selectExpr("count(*)", f"nvl(sum({last}), 0)", "nvl(sum(size_bytes), 0)").first()
+    tasks = _tasks(files.sparkSession, count + further, size // TASK_BYTES)
+
+    def lines_to_count(chunk: Mapping) -> int:
+        return 0 if chunk["is_last"] else len(_lines_in(_read_chunk(chunk, chunk_bytes)[1], chunk["chunk_no"] == 0))
+
+    @F.arrow_udf("bigint")
+    def count_lines(chunks: pa.Array) -> pa.Array:
+        return pa.array(map(lines_to_count, chunks.to_pylist()), pa.int64())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, chunk in enumerate(batch.select(address).to_pylist()):
+                header, content = (pa.array([part], pa.binary()) for part in _read_chunk(chunk, chunk_bytes))
+                yield batch.slice(row, 1).append_column("header_line", header).append_column("bytes", content)
+
+    chunks = (
+        files.selectExpr("*", f"explode(sequence(0, int({last}))) AS chunk_no")
+        .selectExpr("*", f"chunk_no = {last} AS is_last", "0L AS lines_before")
+        .repartition(tasks, "url", "chunk_no")
     )
-    rows = (
-        lookup(scanned, splits, _SPLIT_KEY, "inner")
-        .selectExpr("*", "line_id + shift AS row_no")
-        .where("row_no > 0 OR file_lines = 1")
-        .selectExpr(*files.columns, "header_line", "row_no", "IF(row_no > 0, line, NULL) AS line")
+    if further:
+        in_file = Window.partitionBy("url").orderBy("chunk_no")
+        chunks = (
+            chunks.withColumn("lines", count_lines(F.struct(address)))
+            .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+            .drop("lines")
+            .repartition(tasks, "url", "chunk_no")
+        )
+    return (
+        chunks.mapInArrow(read, f"{schema_of(chunks)}, header_line binary, bytes binary")
+        .withColumn("header_line", F.expr("try_validate_utf8(string(header_line))"))
+        .drop("url", "size_bytes")
     )
-    blank_files = files.join(splits, FILE_KEY, "left_anti").selectExpr("*", "0L AS row_no")
-    lines = rows.unionByName(blank_files, allowMissingColumns=True)
-    return with_fields(lines.withColumn("header", split_fields("header_line")))

@@ -1,16 +1,21 @@
 """From landed objects to the lines of their CSV files.
 
-Three shapes of DataFrame are used throughout the library:
+Four shapes of DataFrame are used throughout the library:
 
 objects
-    ``uri``, ``batch_no``, ``landed_at`` and ``body``, which is null if it could not be fetched.
-    ``uri`` and ``batch_no`` identify an object: a name used again later is another file.
+    ``uri``, ``batch_no`` and ``landed_at``. The first two identify an object: a name used again later
+    is another file. In a table, an object has its ``body`` as text or bytes, null if it could not be
+    fetched. In the listing of a folder (``sources.folders``) it has a ``url`` and ``size_bytes`` instead.
 files
     The objects that are CSV files of a dataset, with ``object_key`` and ``dataset``.
+chunks
+    A file's ``bytes`` in pieces of whole lines, which in the order of ``chunk_no`` are exactly the file.
+    Each knows the ``header_line``, the non-empty ``lines_before`` it and whether it ``is_last``, so it can
+    be parsed on its own. Every file has a chunk, which has null bytes if there was no body.
 lines
     One row per data row: ``uri``, ``batch_no``, ``dataset``, ``header_line``, ``header``, ``row_no``
-    (from 1), ``line`` and ``fields``. ``header`` and ``fields`` are null where malformed. A file
-    without data rows is represented by one row with ``row_no`` 0, so no file goes missing.
+    (from 1), ``line`` and ``fields``. ``header`` and ``fields`` are null where malformed, and a line that is
+    not UTF-8 is null. A file without data rows is one row with ``row_no`` 0, so no file goes missing.
 """
 
 from __future__ import annotations
@@ -23,16 +28,18 @@ from pyspark.sql import functions as F
 from tillworks.datasets import DATASETS, Dataset
 from tillworks.functions import object_keys
 from tillworks.functions.columns import sql_texts
-from tillworks.functions.csv_text import cut_into_blocks, split_block, split_fields, split_lines, value_of
+from tillworks.functions.csv_text import RAW, cut_into_blocks, first_line, split_fields, split_lines, value_of
+from tillworks.sources.folders import is_listing, read_chunks
 
 OBJECT_SCHEMA = "uri string, batch_no bigint, landed_at timestamp, body string"
+CHUNK_SCHEMA = (
+    "uri string, batch_no bigint, landed_at timestamp, dataset string, "
+    "chunk_no int, is_last boolean, lines_before bigint, header_line string, bytes binary"
+)
 FILE_KEY = ["uri", "batch_no"]
 
 LINES_PER_BLOCK = 2_000
 
-# Turns files into lines that also carry the named columns, as ``file_lines`` does.
-LineReader = Callable[[DataFrame, Sequence[str]], DataFrame]
-
 
 def data_files(objects: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Keep the ``.csv`` objects that lie, at any depth, in a dataset's folder."""
@@ -51,38 +58,74 @@ def manifest(files: DataFrame) -> DataFrame:
         "object_key",
         "dataset",
         object_keys.file_stem("object_key").alias("file_stem"),
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
+        "size_bytes" if is_listing(files) else F.octet_length("body").cast("bigint").alias("size_bytes"),
         "landed_at",
         object_keys.archive_key("object_key").alias("archive_key"),
         object_keys.quarantine_key("object_key").alias("quarantine_key"),
     )
 
 
-def file_lines(
-    files: DataFrame,
-    keep: Sequence[str] = (),
-    lines_per_block: int = LINES_PER_BLOCK,
-    split_header: Callable[[str], Column] = split_fields,
-) -> DataFrame:
-    """Turn files into lines, which also carry the files' columns named in ``keep``.
+def file_chunks(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Turn files into chunks, whatever their size or encoding. No content is shuffled."""
+    file_columns = [*FILE_KEY, "landed_at", "dataset"]
+    if is_listing(files):
+        return read_chunks(files.select(*file_columns, "url", "size_bytes"))
+    return (
+        files.withColumn("blocks", cut_into_blocks(f"decode(binary(body), {RAW})", lines_per_block))
+        .withColumn("header_line", first_line("get(blocks, 0)"))
+        .selectExpr(*file_columns, "header_line", "array_size(blocks) AS count", "posexplode_outer(blocks)")
+        .selectExpr(
+            *file_columns,
+            "coalesce(pos, 0) AS chunk_no",
+            "coalesce(pos + 1 = count, true) AS is_last",
+            f"coalesce(pos, 0) * {lines_per_block}L AS lines_before",
+            "header_line",
+            f"encode(col, {RAW}) AS bytes",
+        )
+    )
+
+
+def with_lines(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's non-empty ``lines``. The header is the first of a file's."""
+    return chunks.withColumn("lines", F.coalesce(split_lines("bytes", starts_file="chunk_no = 0"), F.array()))
 
-    Files are cut into blocks of lines and the blocks are spread over the cluster before any line
-    is split, so a file that holds much of the delivery does not keep one task busy.
-    """
-    file_columns = [*FILE_KEY, "dataset", *keep, "header_line"]
+
+def chunk_lines(chunks: DataFrame, split_header: Callable[[str], Column] = split_fields) -> DataFrame:
+    """Turn chunks into lines, without a shuffle."""
+    file_columns = [*FILE_KEY, "dataset", "header_line", "header"]
+    first_row = "IF(no_rows, 0, greatest(lines_before, 1)) AS first_row"
+    data_rows = """CASE WHEN no_rows THEN array(NULL)
+                        WHEN lines_before = 0 THEN slice(lines, 2, array_size(lines))
+                        ELSE lines END"""
     numbered = (
-        files.withColumn("pieces", cut_into_blocks("body", lines_per_block))
-        .withColumn("header_line", F.get(split_lines("get(pieces, 0)"), 0))
-        .selectExpr(*file_columns, "posexplode_outer(slice(pieces, 2, array_size(pieces))) AS (block_no, block)")
-        .repartition(*FILE_KEY, "block_no")
+        with_lines(chunks)
         .withColumn("header", split_header("header_line"))
-        .select(*file_columns, "header", "block_no", F.posexplode_outer(split_block("block")).alias("position", "line"))
-        .withColumn("row_no", F.expr(f"coalesce(block_no * {lines_per_block}L + position + 1, 0)"))
-        .select(*file_columns, "header", "row_no", "line")
+        .selectExpr("*", "is_last AND lines_before + array_size(lines) <= 1 AS no_rows")
+        .selectExpr(*file_columns, first_row, f"posexplode({data_rows})")
+        .selectExpr(*file_columns, "first_row + pos AS row_no", "col AS line")
     )
     return with_fields(numbered)
 
 
+def file_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK, first_rows: int | None = None) -> DataFrame:
+    """Turn files into lines without storing them: all lines, or each file's ``first_rows``.
+
+    The chunks of a table's files are first dealt out, so that a cell with a huge file does not keep one task busy.
+    """
+    chunks = file_chunks(files, lines_per_block)
+    if first_rows is not None:
+        chunks = chunks.where(F.col("lines_before") <= max(first_rows, 1))
+    lines = chunk_lines(chunks if is_listing(files) else chunks.repartition(*FILE_KEY, "chunk_no"))
+    return lines if first_rows is None else lines.where(F.col("row_no") <= first_rows)
+
+
+def whole_files(chunks: DataFrame, *keep: str) -> DataFrame:
+    """Join chunks into the text ``body`` of each file. ``jobs.restore`` also gives back files too large for a row."""
+    in_order = "sort_array(collect_list(struct(chunk_no, string(bytes) AS text))).text"
+    body = F.expr(f"IF(count(bytes) > 0, array_join({in_order}, ''), NULL) AS body")
+    return chunks.groupBy(*FILE_KEY, "landed_at", *keep).agg(body).select(*FILE_KEY, "landed_at", "body", *keep)
+
+
 def with_fields(numbered_lines: DataFrame) -> DataFrame:
     """Add ``fields``: null if the line has broken quotes, outgrows its header or has no sound header."""
     return numbered_lines.withColumn("fields", split_fields("line")).withColumn(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.concurrency import run_together
 from tillworks.datasets import MONEY
 from tillworks.functions.dates import date_key
-from tillworks.functions.money import total_or_zero
+from tillworks.functions.money import total, total_or_zero
 from tillworks.storage.scratch import checkpoint
 from tillworks.storage.tables import LogTable, SnapshotTable, Version, empty_frame
 from tillworks.storage.warehouse import Warehouse
@@ -132,6 +132,12 @@ class KpiStore:
         rows = self.table(kpi_type).read().where(days_between(first, last))
         return rows if category is None else rows.where(F.col("category") == category)
 
+    def daily_overview(self) -> DataFrame:
+        """Both tables side by side: each day's order KPIs, with the number and the revenue of its categories."""
+        by_day = self.table(CATEGORY_LEVEL).read().groupBy("order_date")
+        categories = by_day.agg(F.count("*").alias("categories"), total("daily_revenue").alias("category_revenue"))
+        return self.table(ORDER_LEVEL).read().drop("batch_no").join(categories, "order_date", "full")
+
     def revenue_after(self, kpi_type: str, runs: Iterable[int]) -> DataFrame:
         """For each of a few runs, by ``batch_no``, the whole ``stored_revenue`` of the table as that run left it."""
         revenue, table = total_or_zero(LAYOUTS[kpi_type].revenue), self.table(kpi_type)

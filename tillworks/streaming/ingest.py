@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -9,39 +10,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.concurrency import run_together
 from tillworks.datasets import DATASETS, Dataset
 from tillworks.jobs.intake import Intake
-from tillworks.sources.landing import LineReader, data_files, file_lines
+from tillworks.sources.folders import LandingFolder
+from tillworks.sources.landing import data_files
 from tillworks.storage.warehouse import Warehouse
 from tillworks.streaming.runner import start_query
 
 
+def _ingest(intake: Intake, files: DataFrame, trigger: int) -> None:
+    intake.validate(files, [trigger])
+    intake.quarantine_failed()
+
+
 def ingest_files(
-    warehouse: Warehouse,
-    objects: DataFrame,
-    every: str | None = None,
-    datasets: Sequence[Dataset] = DATASETS,
-    lines: LineReader = file_lines,
+    warehouse: Warehouse, objects: DataFrame, every: str | None = None, datasets: Sequence[Dataset] = DATASETS
 ) -> StreamingQuery:
-    """Append the typed rows of each arriving file to its dataset's table, or quarantine the file."""
-    intake = Intake(warehouse, datasets, lines)
+    """Append the typed rows of each file in a stream of objects to its dataset's table, or quarantine the file."""
+    ingest = partial(_ingest, Intake(warehouse, datasets))
+    return start_query(warehouse, "ingest", data_files(objects, datasets), ingest, every)
 
-    def ingest(files: DataFrame, trigger: int) -> None:
-        intake.validate(files, [trigger])
-        loads = [partial(intake.load, files, dataset.name, [trigger]) for dataset in datasets]
-        run_together(warehouse.spark, partial(intake.quarantine_failed, files), *loads)
 
-    return start_query(warehouse, "ingest", data_files(objects, datasets), ingest, every)
+def ingest_folder(warehouse: Warehouse, landing: LandingFolder, datasets: Sequence[Dataset] = DATASETS) -> None:
+    """Do the same for every file of a folder that has no verdict yet.
+
+    The verdicts are the only record of progress. So, unlike with Spark's file streams, empty files, files
+    with old times and names that are written again are all taken, and each exactly once.
+    """
+    intake = Intake(warehouse, datasets)
+    intake.quarantine_failed()
+    started = time.time_ns() // 10**6
+    objects = intake.listing(landing)
+    files = intake.unjudged(data_files(objects, datasets))
+    if not files.isEmpty():
+        _ingest(intake, files, (intake.verdicts.latest() or 0) + 1)
+    intake.finish_folders(objects.where(F.col("batch_no") < started), open_files=files.limit(0))
+
+
+def watch_folder(
+    warehouse: Warehouse, landing: LandingFolder, every: str, datasets: Sequence[Dataset] = DATASETS
+) -> StreamingQuery:
+    """Keep running ``ingest_folder`` at an interval such as ``"5 minutes"``."""
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    clock = Warehouse.scratch(warehouse.spark)
+    return start_query(clock, "watch", ticks, lambda *_: ingest_folder(warehouse, landing, datasets), every)
 
 
 def ingested_counts(warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Per dataset and delivery: the files loaded and quarantined, and the rows and ids found in the tables."""
     intake = Intake(warehouse, datasets)
+    passed = intake.passed()
     entries = [
-        intake.verdicts.read().where("status = 'passed'").selectExpr("dataset", "batch_no", "'file' kind", "NULL id"),
+        passed.selectExpr("dataset", "batch_no", "'file' kind", "NULL id"),
         intake.quarantine.read().selectExpr("dataset", "batch_no", "'quarantined'", "NULL"),
-        *(intake.loaded(d.name).read().selectExpr(f"'{d.name}'", "batch_no", "'row'", d.key) for d in datasets),
+        *(intake.rows_of(passed, d.name).selectExpr(f"'{d.name}'", "batch_no", "'row'", d.key) for d in datasets),
     ]
     return (
         reduce(DataFrame.union, entries)
