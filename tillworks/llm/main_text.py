@@ -119,7 +119,7 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: Element) -
 
     # An article's own header is a frame too, but its headings belong to the article.
     element.in_article = parent.in_article or tag in ("article", "main")
-    element.is_own_header = (tag == "header" or "header" in names) and bool(parent.in_article or names & OWN_HEADER_NAMES)
+    element.is_own_header = "header" in {tag, *names} and bool(parent.in_article or names & OWN_HEADER_NAMES)
     if tag in HEADINGS and element.frame and element.frame.is_own_header:
         element.frame = element.frame.parent.frame
     return element

@@ -158,8 +158,7 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
 def mix_documents(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     """Each row as many times as ``mixing_rates`` says. Texts are classified again rather than shuffled."""
     _, rate = _fit(docs, classifier, mixture)
-    rows = docs.select(
-        F.struct("*").alias("row"), _draw(mixture).alias("draw"), _membership(classifier)["posterior"].alias("posterior")
-    )
+    posterior = _membership(classifier)["posterior"].alias("posterior")
+    rows = docs.select(F.struct("*").alias("row"), _draw(mixture).alias("draw"), posterior)
     copies = F.floor(rate + F.col("draw")).cast("int")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

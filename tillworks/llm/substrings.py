@@ -104,9 +104,8 @@ def _repeated_anchors(texts: DataFrame, window: int, sharding: Sharding) -> Data
             }
             yield pa.record_batch(columns)
 
-    anchors = store(
-        texts.select("key_hash", "text").mapInArrow(list_anchors, "key_hash long, anchor long, places byte, wording short")
-    )
+    schema = "key_hash long, anchor long, places byte, wording short"
+    anchors = store(texts.select("key_hash", "text").mapInArrow(list_anchors, schema))
     repeated = store(
         anchors.groupBy("anchor")
         .agg(F.sum("places").alias("places"), F.approx_count_distinct("wording", 0.3).alias("wordings"))

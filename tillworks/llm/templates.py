@@ -21,10 +21,11 @@ LITERAL, NUMBER, UNIT, NAME = range(4)
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
     dozen""".split()
-UNIT_NOUNS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile acre milligram gram
-    kilogram ton tonne ounce pound milliliter liter millilitre litre pint quart gallon cup second minute hour day week
-    month year dollar cent euro rupee degree byte""".split()
-UNIT_SIGNS = "mm cm km inch inches foot feet ft mph mg kg oz lb lbs ml sec min hr hrs yen percent kb mb gb $ € £ ¥ %".split()
+UNIT_NOUNS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile acre milligram
+    gram kilogram ton tonne ounce pound milliliter liter millilitre litre pint quart gallon cup second minute hour day
+    week month year dollar cent euro rupee degree byte""".split()
+UNIT_SIGNS = """mm cm km inch inches foot feet ft mph mg kg oz lb lbs ml sec min hr hrs yen percent kb mb gb
+    $ € £ ¥ %""".split()
 UNITS = [*UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_SIGNS]
 
 TOKEN = r"\pN+(?:[.,:/]\pN+)*|\pL[\pL\pM]*|[$€£¥%]"
