@@ -69,7 +69,7 @@ ODD_ROWS = [
     (3, "", "en", "b"),
     (4, " \t\n\x0b\x0c\r", "", "b"),
     (5, "one", "xx", ""),
-    (6, "no break here\x1c \x00 \x01 İ ΣΑΣ 😀 é ́ 中文 <|endoftext|> it's", "en", "c"),
+    (6, "no\u00a0break\u2003here\x1c \x00 \x01 İ ΣΑΣ 😀 e\u0301 \u0301 中文 <|endoftext|> it's", "en", "c"),
     (7, "x" * 300_000, "en", "c"),
     (8, "la " * 5_000, "fr", "c"),
 ]

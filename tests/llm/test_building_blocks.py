@@ -19,7 +19,7 @@ examples = settings(deadline=None, database=None, derandomize=True)
 
 
 @examples
-@given(st.lists(st.text("ab é\t\n\x0b\x0c\r\x1c\x85 \x00"), min_size=1), st.integers(1, 20))
+@given(st.lists(st.text("ab é\t\n\x0b\x0c\r\x1c\x85\u00a0\x00"), min_size=1), st.integers(1, 20))
 def test_words_and_their_hashes_do_not_depend_on_slicing(texts, size):
     array, hashes = pa.array(texts), {}
     for rows in W.slices(array, size):

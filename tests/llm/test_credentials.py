@@ -28,7 +28,7 @@ def spans_by_hand(text: str) -> list[tuple]:
 
 
 def test_the_query_digests_the_spans_of_the_patterns(spark, tmp_path):
-    pieces = [*"=:\"' 😀\n", "token=", "Secret", "API_KEY = ", "toKen=", "AKIA", "Q7ZT4MW2", "0f" * 8, "ab"]
+    pieces = [*"=:\"' 😀\n", "token=", "Secret", "API_KEY = ", "to\u212aen=", "AKIA", "Q7ZT4MW2", "0f" * 8, "ab"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(500)]
     texts += [None, 'token=secret="abcdefghij"', "token=1 " * 50_000 + "f" * 32]

@@ -28,9 +28,9 @@ DISGUISED = [
     ("email", "JANE AT EXAMPLE DOT COM"),
     ("email", "j.doe at example.com"),
     ("email", "jane @ example . com"),
-    ("email", "jаne@exаmple.cоm"),
+    ("email", "j\u0430ne@ex\u0430mple.c\u043em"),
     ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
-    ("email", "ja​ne@​example.com"),
+    ("email", "ja\u200bne@\u200bexample.com"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("card", "four one one one " + "one " * 11 + "one"),
@@ -55,7 +55,7 @@ def spans_by_hand(text: str) -> list[tuple]:
     return sorted(spans, key=lambda span: span[1])
 
 
-PIECES = [*"a_.@+- ()é😀о", "0", "25", "256", "1.2.3", "a@b.c", "4111 1111 1111 1111"]
+PIECES = [*"a_.@+- ()é😀\u043e", "0", "25", "256", "1.2.3", "a@b.c", "4111 1111 1111 1111"]
 PIECES += [" at ", " dot ", "[at]", "one", "com"]
 
 
@@ -69,7 +69,7 @@ def test_plain_spans_are_those_of_the_patterns_and_no_clue_means_no_span(text):
 
 
 def test_disguised_identifiers_are_located_in_the_original_text(spark):
-    texts = [f"😀 Ｗrite,​ twо ways: {identifier}, thanks" for _, identifier in DISGUISED]
+    texts = [f"😀 Ｗrite,\u200b tw\u043e ways: {identifier}, thanks" for _, identifier in DISGUISED]
     found = by_id(find_personal_data(documents(spark, [*texts, *(identifier for _, identifier in DISGUISED)])))
     for number, (kind, identifier) in enumerate(DISGUISED):
         start = texts[number].index(identifier)
@@ -96,13 +96,13 @@ def test_words_beside_a_plain_identifier_are_not_taken_for_part_of_it():
     assert all_spans("reach us2 at jo.de@example.com") == [("email", 13, 30, False)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "a dot ", "one ", "+1 ", "a at ", "​", "a@"])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "a dot ", "one ", "+1 ", "a at ", "\u200b", "a@"])
 def test_long_runs_take_linear_time(unit):
     assert all_spans(unit * 100_000 + " @ ; x@example.com")[-1].kind == "email"
 
 
 def test_redaction_replaces_each_identifier_once(spark):
-    texts = ["to jаne@example.com or 192.0.2.1.", None, "", "nothing"]
+    texts = ["to j\u0430ne@example.com or 192.0.2.1.", None, "", "nothing"]
     found = by_id(documents(spark, texts).select("doc_id", redacted("text").alias("text")))
     assert [found[number].text for number in range(4)] == ["to <EMAIL> or <IP>.", None, "", "nothing"]
 

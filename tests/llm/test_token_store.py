@@ -32,7 +32,7 @@ def ids_of(text: str | None) -> list[int]:
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text() | st.text(" \t\nAΣs'1\x01́ "), min_size=1))
+@given(st.lists(st.text() | st.text(" \t\nAΣs'1\x01\u0301\u00a0"), min_size=1))
 def test_encoding_word_by_word_changes_no_id(texts):
     ids, counts = ENCODER.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == list(map(ids_of, texts))

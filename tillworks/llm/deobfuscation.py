@@ -19,7 +19,7 @@ LOOKALIKES = (
     ("‐‑‒–—−·。｡", "------..."),
 )
 # The soft hyphen, and the spaces, joiners and direction marks without width.
-INVISIBLE = "­​‌‍‎‏⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
 
 # The digits from 0 to 9 in English, German, French and Spanish.
 DIGIT_NAMES = (

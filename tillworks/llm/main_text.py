@@ -131,7 +131,7 @@ def _tidied(html: str) -> str:
     html = html if unclosed < 0 else html[:unclosed]
     if cut_off := TAG_START.search(html, html.rfind(">") + 1):
         html = html[: cut_off.start()]
-    return OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).removeprefix("﻿").replace("<![", "<!-[")
+    return OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).removeprefix("\ufeff").replace("<![", "<!-[")
 
 
 class Page(HTMLParser):
