@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Counters are shuffled in blocks of this many, so that many tasks share the work of adding them.
@@ -81,3 +81,12 @@ class BloomFilter:
         for shift in FILTER_SHIFTS:
             found &= words >> ((hashes >> shift) & 63)
         return found.astype(bool)
+
+    def passes(self, hashes: Column) -> Column:
+        """``may_contain`` as a condition on a column. Only the hashes leave the JVM."""
+
+        @F.arrow_udf("boolean")
+        def test(values: pa.Array) -> pa.Array:
+            return pa.array(self.may_contain(values.to_numpy().view(np.uint64)))
+
+        return test(hashes)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import words as W
-from tillworks.llm.counters import count_slots
+from tillworks.llm.counters import BloomFilter, count_slots
 from tillworks.llm.frames import digest, row_key, store
 from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import lookup
@@ -252,8 +252,10 @@ def _verified(pairs: DataFrame, end: str, texts: DataFrame, similarity: Similari
 
     pairs = store(pairs.selectExpr(f"{end} AS a", f"other_{end} AS b", "key", "other_key"))
     needed = pairs.selectExpr("explode(array(key, other_key)) AS key").distinct()
-    texts = store(texts.join(needed, "key", "left_semi").dropDuplicates(["key"]))
-    with_texts = pairs.join(texts, "key").join(_as_other(texts), "other_key")
+    likely = BloomFilter.of(needed.select(F.xxhash64("key").alias("hash")), "hash").passes(F.xxhash64("key"))
+    # Not a semi join, which Spark would move below the filter and so shuffle every text.
+    texts = store(texts.where(likely).join(needed, "key").dropDuplicates(["key"]))
+    with_texts = lookup(pairs.join(texts, "key"), _as_other(texts), "other_key", "inner", key_source=pairs)
     return store(with_texts.where(link("text", "other_text")).select("a", "b"))
 
 
