@@ -69,7 +69,8 @@ class BloomFilter:
         bits = min(FILTER_BITS_PER_KEY * rows.count(), MAX_FILTER_BITS)
         size = 1 << max(bits // 64 - 1, 0).bit_length()
         mask = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({column}, {shift}) & 63))" for shift in FILTER_SHIFTS)
-        filled = rows.groupBy(F.pmod(column, F.lit(size)).alias("word")).agg(F.expr(f"bit_or({mask}) AS bits")).toArrow()
+        by_word = rows.groupBy(F.pmod(column, F.lit(size)).alias("word"))
+        filled = by_word.agg(F.expr(f"bit_or({mask}) AS bits")).toArrow()
         words = np.zeros(size, np.int64)
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         return cls(words.view(np.uint64))

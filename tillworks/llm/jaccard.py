@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,50 +63,80 @@ class Similarity:
         common = len(left & right)
         return common > 0 and 100 * common >= self.percent * (len(left) + len(right) - common)
 
-    def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each non-null text, the sorted 64-bit hashes of its different shingles."""
+
+@dataclass(frozen=True)
+class _Hashed:
+    """The 64-bit hashes of some texts' ``words``, and of their ``shingles`` of ``widths`` words from ``starts``."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+    starts: np.ndarray
+    widths: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, shingle_words: int) -> _Hashed:
         words = W.Words.of(pc.ascii_lower(texts))
-        hashes = W.hash_strings(words.values)
-        shingles = W.sliding(hashes, self.shingle_words)
-        for start, end in pairwise(words.bounds.tolist()):
-            if end - start < self.shingle_words:
-                yield W.sliding(hashes[start:end], end - start)
-            else:
-                ordered = np.sort(shingles[start : end - self.shingle_words + 1])
-                yield np.append(ordered[:-1][ordered[:-1] != ordered[1:]], ordered[-1])
+        hashes, widths = W.hash_strings(words.values), np.minimum(words.counts, shingle_words)
+        counts = words.counts - widths + (widths > 0)
+        starts, shingles = W.ranges(words.bounds[:-1], counts), np.empty(counts.sum(), np.uint64)
+        for width in set(widths.tolist()) - {0}:
+            own = np.repeat(widths == width, counts)
+            shingles[own] = W.sliding(hashes, width)[starts[own]]
+        return cls(hashes, shingles, starts, np.repeat(widths, counts), W.bounds_of(counts))
+
 
+def _slots(hashes: np.ndarray, size: int) -> np.ndarray:
+    return (hashes % size).view(np.int64)
 
-def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """Count the shingles of all documents by their hash's remainder, and grade each count from 0 to 255.
 
-    Half of the grades are quantiles and half grow geometrically, so that low and high counts both differ.
+@dataclass(frozen=True)
+class _Order:
+    """An order of all shingles, rarest first, from counts by hash over all documents. Grades are logarithms.
+
+    A sketch of fixed size shows only the shingles that stand out of its noise, such as those of shared
+    passages. They come last. The others go by how common their words are, which holds at any size.
     """
-    size = similarity.sketch_counters
 
-    def slots(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for rows in W.slices(batch["text"]):
-            hashes = np.concatenate(list(similarity.hashed_sets(batch["text"][rows].fill_null(""))))
-            yield (hashes % size).view(np.int64)
+    word_grades: np.ndarray
+    excess_grades: np.ndarray
+
+    @classmethod
+    def of(cls, texts: DataFrame, similarity: Similarity) -> _Order:
+        size, word_size = similarity.sketch_counters, similarity.sketch_counters // 4 + 1
+
+        def slots(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for rows in W.slices(batch["text"]):
+                hashed = _Hashed.of(batch["text"][rows].fill_null(""), similarity.shingle_words)
+                yield from (_slots(hashed.shingles, size), size + _slots(hashed.words, word_size))
+
+        counts = count_slots(texts.select("text"), slots, size + word_size).astype(np.float32)
+        noise = np.median(counts[:size])
+        counts[:size] -= noise + 4 * np.sqrt(noise) + 1
+        grades = np.minimum(3 * np.log2(1 + counts.clip(0)), 127).astype(np.uint8)
+        return cls(grades[size:], grades[:size])
 
-    counts = count_slots(texts.select("text"), slots, size)
-    quantiles = np.quantile(counts, np.arange(1, 128) / 128, method="lower")
-    edges = np.concatenate([quantiles, np.geomspace(quantiles[-1] + 1, counts.max() + 2, 128, dtype=np.int64)])
-    return np.searchsorted(edges, counts).astype(np.uint8)
+    def ranks(self, hashed: _Hashed) -> np.ndarray:
+        """For each shingle a number that sorts it: eight bits of grade and 56 of its hash."""
+        sums = W.bounds_of(self.word_grades[_slots(hashed.words, len(self.word_grades))])
+        by_words = (sums[hashed.starts + hashed.widths] - sums[hashed.starts]) // hashed.widths
+        excess = self.excess_grades[_slots(hashed.shingles, len(self.excess_grades))]
+        return np.where(excess > 0, 128 + excess, by_words).astype(np.uint64) << 56 | hashed.shingles >> 8
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: a ``node`` number, its ``key``, and its set's ``size``, ``set_digest``, ``prefix`` and ``parity``."""
-    commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, similarity))
+    order = _Order.of(texts, similarity)
 
     def describe(part: pa.Array) -> pa.Array:
+        hashed = _Hashed.of(part, similarity.shingle_words)
         sizes, digests, prefixes, parities = [], [], [], []
-        for hashes in similarity.hashed_sets(part):
-            grades = commonness.value[(hashes % similarity.sketch_counters).view(np.int64)]
-            ordered = np.sort(grades.astype(np.uint64) << 56 | hashes >> 8)
-            classes = np.bincount((hashes >> 40).view(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
-            sizes.append(len(hashes))
-            digests.append(hashlib.sha256(hashes).digest()[:16])
-            prefixes.append(ordered[: len(hashes) * (100 - similarity.percent) // 100 + 1].view(np.int64))
+        for ranks in map(np.sort, np.split(order.ranks(hashed), hashed.bounds[1:-1])):
+            ranks = np.append(ranks[:-1][ranks[:-1] != ranks[1:]], ranks[-1:]).view(np.int64)
+            classes = np.bincount(ranks % PARITY_BITS, minlength=PARITY_BITS)
+            sizes.append(len(ranks))
+            digests.append(hashlib.sha256(ranks).digest()[:16])
+            prefixes.append(ranks[: len(ranks) * (100 - similarity.percent) // 100 + 1])
             parities.append(np.packbits(classes.astype(np.uint8) & 1).view(np.int64))
         return W.record(
             size=pa.array(sizes, pa.int64()),
@@ -189,7 +218,8 @@ def _towards_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
     The most typical one has the smallest share of rarer shingles; among near copies that is the original.
     """
     groups = store(members.groupBy("group").agg(F.min("node").alias("node"), *_shared_by_group()))
-    within = lookup(members.select("group", "node"), _as_other(groups.select("group", "node"), "group"), "group", "inner")
+    heads = _as_other(groups.select("group", "node"), "group")
+    within = lookup(members.select("group", "node"), heads, "group", "inner")
     postings = _postings(groups, "node")
     typical = F.expr("max(struct(rest / size AS share, node, size, rest)) AS centre")
     centres = postings.groupBy("shingle").agg(typical).select("shingle", "centre.node", "centre.size", "centre.rest")
