@@ -153,17 +153,22 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return store(described.select(F.monotonically_increasing_id().alias("node"), "key", "profile.*"))
 
 
-def _members(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+def _different_sets(profiles: DataFrame) -> DataFrame:
+    """One profile of each non-empty set. Each task folds its own copies, so a crowd of them burdens none."""
+    alike = [F.first(name).alias(name) for name in ("size", "prefix", "parity")]
+    first = [F.min(name).alias(name) for name in ("node", "key")]
+    return store(profiles.where("size > 0").groupBy("set_digest").agg(*first, *alike))
+
+
+def _members(sets: DataFrame) -> DataFrame:
     """The different sets that share a prefix shingle with another, each with its stripped ``prefix`` and ``group``."""
-    distinct = profiles.join(sets.select("node"), "node", "left_semi")
-    postings = distinct.select("node", F.posexplode("prefix").alias("position", "shingle"))
+    postings = sets.select("node", F.posexplode("prefix").alias("position", "shingle"))
     shared = store(postings.groupBy("shingle").count().where("count > 1").select("shingle"))
-    every_posting = profiles.select(F.explode("prefix").alias("shingle"))
     return store(
-        lookup(postings, shared, "shingle", "left_semi", key_source=every_posting)
+        lookup(postings, shared, "shingle", "left_semi")
         .groupBy("node")
         .agg(F.expr("sort_array(collect_list(struct(position, shingle))) AS prefix"))
-        .join(profiles.select("node", "key", "size", "parity"), "node")
+        .join(sets.select("node", "key", "size", "parity"), "node")
         .withColumn("group", digest(F.struct("size", "prefix").cast("string")))
     )
 
@@ -299,8 +304,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     """Each row's ``key``, ``size`` and ``component``; and each component's ``first`` key and ``n_rows``."""
     texts = docs.select(row_key(docs).alias("key"), F.make_valid_utf8("text").alias("text"))
     profiles = _profiles(texts, similarity)
-    sets = store(profiles.where("size > 0").groupBy("set_digest").agg(F.min("node").alias("node")))
-    members = _members(profiles, sets)
+    sets = _different_sets(profiles)
+    members = _members(sets)
 
     members = _relabelled(members, "node", _verified(_towards_centres(members, similarity), "node", texts, similarity))
     other_links = _verified(_across_components(members, similarity), "component", texts, similarity)
