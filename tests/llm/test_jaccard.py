@@ -10,22 +10,27 @@ import pytest
 
 from tests.comparing import row_set
 from tests.llm.corpus import ODD_ROWS, by_id, documents, edited, frame, odd_documents, prose, words_of
-from tillworks.llm.jaccard import Similarity, drop_near_duplicates, similar_components
+from tillworks.llm.jaccard import Similarity, drop_near_duplicates, similar_components, similar_pairs
 from tillworks.llm.queries import jaccard_join
 from tillworks.llm.recipe import table
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size")
 
 
-def components_by_hand(rows: list[tuple], width: int, percent: int) -> Counter:
+def links_by_hand(rows: list[tuple], width: int, percent: int) -> tuple[list[set], list[tuple[int, int]]]:
     sets = []
     for _, text, *_ in rows:
         words = tuple(word.encode().lower() for word in words_of(text))
         sets.append({words[start : start + width] for start in range(max(len(words) - width + 1, bool(words)))})
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(rows)), 2))
+    return sets, [(a, b) for a, b, n in overlaps if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
+
+
+def components_by_hand(rows: list[tuple], width: int, percent: int) -> Counter:
+    sets, links = links_by_hand(rows, width, percent)
     components = [{number} for number in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        common = len(sets[a] & sets[b])
-        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common) and a not in components[b]:
+    for a, b in links:
+        if a not in components[b]:
             for member in (merged := components[a] | components[b]):
                 components[member] = merged
     names = [min({rows[member][0] for member in members} - {None}, default=None) for members in components]
@@ -50,6 +55,15 @@ def test_a_crowd_of_copies_without_its_original_needs_no_broadcasts(spark, confi
     assert found == components_by_hand(list(enumerate(texts)), 3, 90)
 
 
+def test_pairs_and_membership_hold_every_link(spark):
+    texts = [*(edited(prose(seed % 3, 100), seed % 4, seed) for seed in range(150)), None]
+    sets, links = links_by_hand(list(enumerate(texts)), 5, 80)
+    first = [sets.index(own) if own else None for own in sets]
+    pairs, membership = similar_pairs(documents(spark, texts))
+    assert row_set(pairs) == Counter((a, b) for a, b in links if (first[a], first[b]) == (a, b))
+    assert row_set(membership) == Counter(enumerate(first))
+
+
 def test_the_threshold_itself_links(spark):
     sizes = [("a", 10), ("a", 9), ("b", 9), ("b", 8)]
     texts = [" ".join(f"{letter}{number}" for number in range(size)) for letter, size in sizes]

@@ -32,7 +32,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>Imprint</table>",
     "form": f"<form><div class='menu'>Home</div><div>{ARTICLE}</div></form>",
     "misnamed wrapper": f"<p>Skip</p><div class=layout-sidebar><main>{ARTICLE}</main><aside>{CHATTER}</aside></div>",
-    "own header": f"<article><header><h1>Flood</h1></header><p>{FIRST}<p>Yes.<p>{SECOND}<footer>Tags</footer></article>",
+    "own header": f"<article><header><h1>Flood</h1></header><p>{FIRST}<p>Yes.<p>{SECOND}<footer>x</footer></article>",
     "split": f"<h1>Flood</h1><div class=t><p>{FIRST}<p>Yes.</div><div class=ad>Buy</div><div class=t>{SECOND}</div>",
     "wrapped": f"<div><h1>Flood</h1><div><p>{FIRST}</div><div><p>Yes.</div><div><p>{SECOND}</div></div>{LINKS}",
     "inserts": (
@@ -59,7 +59,7 @@ def test_a_page_without_an_article_is_empty():
     assert article_text(f"<nav>{LINKS}</nav><div>{LINKS}</div><footer>{FIRST}</footer>") == ""
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<p><b>x", "<a ", "</i>", "<!--", "<![x", "<ul><li>x", "<blockquote>x", "&#"])
+@pytest.mark.parametrize("unit", ["<div>", "<p><b>x", "<a ", "</i>", "<!--", "<![x", "<ul><li>x", "<figure>x", "&#"])
 def test_deep_and_broken_pages_take_linear_time(unit):
     assert article_text(f"<article>{FIRST}{unit * 50_000}").startswith(FIRST)
 

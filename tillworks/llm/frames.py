@@ -38,6 +38,11 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``key`` and ``text``, in which any bytes that are not UTF-8 are replaced."""
+    return docs.select(row_key(docs).alias("key"), F.make_valid_utf8("text").alias("text"))
+
+
 def digest(value: Column | str) -> Column:
     """Sixteen bytes that stand for a string: the first half of its SHA-256."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

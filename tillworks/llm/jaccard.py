@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import words as W
 from tillworks.llm.counters import BloomFilter, count_slots
-from tillworks.llm.frames import digest, row_key, store
+from tillworks.llm.frames import digest, keyed_texts, row_key, store
 from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import lookup
 
@@ -302,7 +302,7 @@ def _relabelled(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
 
 def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each row's ``key``, ``size`` and ``component``; and each component's ``first`` key and ``n_rows``."""
-    texts = docs.select(row_key(docs).alias("key"), F.make_valid_utf8("text").alias("text"))
+    texts = keyed_texts(docs)
     profiles = _profiles(texts, similarity)
     sets = _different_sets(profiles)
     members = _members(sets)
@@ -330,6 +330,28 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     )
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, as ``doc_id`` and a higher ``other_id``; and each document's ``set_id``.
+
+    Documents with equal sets are not expanded into pairs: the smallest non-null id among them stands for
+    all, and is their ``set_id``. A text without words has none. Unlike the components, these links can be
+    as many as the square of a group of near copies.
+    """
+    texts = keyed_texts(docs)
+    profiles = _profiles(texts, similarity)
+    apart = _members(_different_sets(profiles)).withColumn("component", F.col("node"))
+    links = _verified(_across_components(apart, similarity), "node", texts, similarity)
+    links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+    named = profiles.where("size > 0").groupBy("set_digest")
+    named = store(named.agg(F.min("node").alias("node"), F.min("key.doc_id").alias("set_id")))
+    for end in ("a", "b"):
+        links = lookup(links, named.selectExpr(f"node AS {end}", f"set_id AS {end}_id"), end, "inner")
+    ends = F.array_sort(F.array("a_id", "b_id"))
+    membership = lookup(profiles.select("key.doc_id", "set_digest"), named, "set_digest")
+    return links.select(ends[0].alias("doc_id"), ends[1].alias("other_id")), membership.select("doc_id", "set_id")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the ``similar_components``: that with the smallest id, null ids last.
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import words as W
 from tillworks.llm.fm_index import END, FmIndex
-from tillworks.llm.frames import digest, row_key, store
+from tillworks.llm.frames import digest, keyed_texts, store
 from tillworks.operators.joins import lookup
 
 INTERVALS_SCHEMA = "array<struct<start: long, end: long>>"
@@ -237,7 +237,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50, sharding: Shar
     """
     if window < 2:
         raise ValueError("A window has at least two words")
-    texts = docs.select(row_key(docs).alias("key"), F.make_valid_utf8("text").alias("text"))
+    texts = keyed_texts(docs)
     repeats = _repeats(texts.withColumn("key_hash", F.xxhash64("key")), window, sharding)
 
     @F.arrow_udf(f"n_words long, n_removed long, intervals {INTERVALS_SCHEMA}, text string")
