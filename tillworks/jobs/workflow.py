@@ -19,7 +19,7 @@ from tillworks.jobs import cumulative
 from tillworks.jobs.alerts import ALERT_TEXT_SCHEMA, append_new_alerts
 from tillworks.jobs.batches import RUN_SCHEMA, Batch, Run, Step, run_steps
 from tillworks.jobs.intake import Intake
-from tillworks.jobs.repair import rescued_typed_rows
+from tillworks.jobs.repair import rescued_rows, rescued_typed_rows
 from tillworks.jobs.validator import Validator
 from tillworks.operators.executions import with_alert_text
 from tillworks.sources.folders import LandingFolder, is_listing
@@ -236,7 +236,8 @@ class Workflow:
 
     def _withdraw(self, version: Version) -> None:
         records = [self.outcomes, self.failures, self.alerts, self.validator.reports, self.validator.offers]
-        self.warehouse.withdraw(version, but=[*self.intake.tables, *records, self._begun])
+        repairs = [rescued_rows(self.warehouse, dataset) for dataset in self._datasets]
+        self.warehouse.withdraw(version, but=[*self.intake.tables, *records, *repairs, self._begun])
 
     def _take_back(self, gates: Sequence[_Gate]) -> None:
         for gate in reversed(gates[len(self._ended(gates)) :]):

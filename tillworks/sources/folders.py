@@ -105,17 +105,22 @@ def _lines_in(content: bytes, starts_file: bool) -> list[bytes]:
 
 
 def _read_chunk(chunk: Mapping, chunk_bytes: int) -> tuple[bytes | None, bytes]:
-    """A file's first non-empty line, and the lines that start within one stretch of it, with all their bytes."""
+    """A file's first non-empty line, and the lines that start within one stretch of it, with all their bytes.
+
+    A stretch in the middle of a very long line has neither.
+    """
     file_system, path = arrow_path(chunk["url"])
     start = chunk["chunk_no"] * chunk_bytes
     with io.BufferedReader(file_system.open_input_file(path), 2**16) as file:
-        header = next((line for number, raw in enumerate(file) for line in _lines_in(raw, number == 0)), None)
         file.seek(max(start - 1, 0))
         if start:
             file.readline(chunk_bytes + 1)
         content = file.read(start + chunk_bytes - file.tell())
         if content and not content.endswith(b"\n"):
             content += file.readline()
+        file.seek(0)
+        lines = (line for number, raw in enumerate(file) for line in _lines_in(raw, number == 0))
+        header = next(lines, None) if content or chunk["is_last"] else None
     now = file_system.get_file_info(path)
     if now.size != chunk["size_bytes"] or now.mtime_ns // 10**6 > chunk["batch_no"]:
         raise OSError(f"{chunk['url']} was changed while it was read")
