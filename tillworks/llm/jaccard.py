@@ -290,6 +290,8 @@ def _verified(pairs: DataFrame, end: str, texts: DataFrame, similarity: Similari
     likely = BloomFilter.of(needed.select(F.xxhash64("key").alias("hash")), "hash").passes(F.xxhash64("key"))
     # Not a semi join, which Spark would move below the filter and so shuffle every text.
     texts = store(texts.where(likely).join(needed, "key").dropDuplicates(["key"]))
+    # Near copies compress so well that their size on disk would be no bound on a broadcast.
+    texts = texts.hint("merge")
     with_texts = lookup(pairs.join(texts, "key"), _as_other(texts), "other_key", "inner", key_source=pairs)
     return store(with_texts.where(link("text", "other_text")).select("a", "b"))
 
