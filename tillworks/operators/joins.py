@@ -31,7 +31,8 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(F.struct(*on).alias("hot_key")).sample(INSPECTED_SHARE, seed=0).groupBy("hot_key").count()
     share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
-    return checkpoint(counts.select("hot_key", F.ceil(share * all_pieces).alias("pieces")).where("pieces > 1"))
+    hot = counts.select("hot_key", F.ceil(share * all_pieces).alias("pieces")).where("pieces > 1")
+    return checkpoint(hot.repartition(1))
 
 
 def lookup(
