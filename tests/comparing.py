@@ -55,7 +55,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in actual.column_names if name not in doubles]
     for name in doubles:
         pairs = zip(*(table.sort_by(order)[name].to_pylist() for table in (actual, expected)), strict=True)
-        assert all(math.isclose(left, right, rel_tol=1e-9) for left, right in pairs), name
+        assert all(left == right or math.isclose(left, right, rel_tol=1e-9) for left, right in pairs), name
 
 
 def sql_rows(select: str, folder: str) -> list[tuple]:
