@@ -168,12 +168,12 @@ def fit_references(
         .groupBy("lang", "feature", "value")
         .agg(F.sum("count").alias("count"))
     )
-    # A limit on the rank alone lets each task keep its own best before a language's words meet.
-    rank = F.row_number().over(Window.partitionBy("lang", "feature").orderBy(F.desc("count"), "value"))
+    # Only words compete for a rank, and each task keeps its own best before a language's words meet.
+    rivals = Window.partitionBy("lang", "feature", F.expr("IF(feature = 'word', '', value)"))
+    rank = F.row_number().over(rivals.orderBy(F.desc("count"), "value"))
     languages = (
         counts.withColumn("rank", rank)
-        .where(F.col("rank") <= max(common_words, SHARE_STEPS + 1))
-        .where((F.col("feature") != "word") | (F.col("rank") <= common_words))
+        .where(F.col("rank") <= common_words)
         .groupBy("lang")
         .agg(
             F.expr("sum(count) FILTER (WHERE feature = 'all_words') AS words"),
