@@ -17,17 +17,19 @@ from tillworks.llm.frames import store
 from tillworks.llm.jaccard import drop_near_duplicates
 from tillworks.llm.mixing import mix_documents
 from tillworks.llm.quality import drop_low_quality
-from tillworks.llm.recipe import TRAINING_MIX, export_tokens, table, training_domains
+from tillworks.llm.recipe import TRAINING_MIX, export_tokens, limit_batches, table, training_domains
 from tillworks.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repeats itself or is unlike every language. Null and empty texts go here."""
+    limit_batches(spark)
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of texts linked by 80% of their five-word shingles; repeated rows once."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,6 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the token store, and return each row's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from it."""
+    limit_batches(spark)
     return export_tokens(docs, output)
 
 

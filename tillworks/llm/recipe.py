@@ -19,9 +19,20 @@ TRAINING_MIX = Mixture({"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, LOW_QUALITY:
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# By default a batch has up to 64 MB, of which the JVM and Python each keep several copies outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has chosen a size. No result depends on it."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``benchmark`` and ``labels``."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
