@@ -127,17 +127,11 @@ def _draw(mixture: Mixture) -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(mixture.seed)), 32) / 2**32
 
 
-def _fit(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> tuple[DataFrame, Column]:
-    """The documents' stored memberships, and the fitted rate as a function of a column ``posterior``."""
+def _fit(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> tuple[DataFrame, Descent]:
+    """The documents' stored memberships, and the descent fitted to them."""
     members = docs.select("doc_id", _draw(mixture).alias("draw"), _membership(classifier).alias("member"))
     members = store(members.select("doc_id", "draw", "member.*"))
-    descent, width = fit_rates(members, classifier.domains, mixture), len(classifier.domains)
-
-    @F.arrow_udf("double")
-    def rate(posteriors: pa.Array) -> pa.Array:
-        return pa.array(descent.replay(_matrix(posteriors, width))[0])
-
-    return members, rate("posterior")
+    return members, fit_rates(members, classifier.domains, mixture)
 
 
 def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
@@ -147,18 +141,28 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     rounded up or down by a hash of the row, so reruns agree and so do repeated rows. A null or empty
     text has no tokens and an even posterior.
     """
-    members, rate = _fit(docs, classifier, mixture)
+    members, descent = _fit(docs, classifier, mixture)
+    width = len(classifier.domains)
+
+    @F.arrow_udf("double")
+    def rate(posteriors: pa.Array) -> pa.Array:
+        return pa.array(descent.replay(_matrix(posteriors, width))[0])
+
     likeliest = F.array_position("posterior", F.array_max("posterior")) - 1
     domain = F.get(F.lit(classifier.domains).cast("array<string>"), likeliest.cast("int"))
-    return members.withColumns({"domain": domain, "rate": rate}).selectExpr(
+    return members.withColumns({"domain": domain, "rate": rate("posterior")}).selectExpr(
         "doc_id", "n_tokens", "posterior", "domain", "rate", "floor(rate + draw) AS copies"
     )
 
 
 def mix_documents(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     """Each row as many times as ``mixing_rates`` says. Texts are classified again rather than shuffled."""
-    _, rate = _fit(docs, classifier, mixture)
-    posterior = _membership(classifier)["posterior"].alias("posterior")
-    rows = docs.select(F.struct("*").alias("row"), _draw(mixture).alias("draw"), posterior)
-    copies = F.floor(rate + F.col("draw")).cast("int")
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    _, descent = _fit(docs, classifier, mixture)
+
+    @F.arrow_udf("double")
+    def rate(texts: pa.Array) -> pa.Array:
+        return W.map_slices(lambda part: pa.array(descent.replay(classifier.predict(part)[1])[0]), texts)
+
+    copies = F.floor(rate(F.make_valid_utf8("text")) + _draw(mixture)).cast("int")
+    rows = docs.select(F.struct("*").alias("row"), copies.alias("copies"))
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
