@@ -218,22 +218,20 @@ def _group_parity() -> list[Column]:
 
 
 def _towards_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each set with the head of its group, and each head with the most typical head of each of its shingles.
+    """Pair each set with the head of its group, and with the most typical head of each of its shingles.
 
     The most typical one has the smallest share of rarer shingles; among near copies that is the original.
     """
     groups = store(members.groupBy("group").agg(F.min("node").alias("node"), *_shared_by_group()))
-    heads = _as_other(groups.select("group", "node"), "group")
-    within = lookup(members.select("group", "node"), heads, "group", "inner")
-    postings = _postings(groups, "node")
+    postings = _postings(groups, "group", "node")
     typical = F.expr("max(struct(rest / size AS share, node, size, rest)) AS centre")
     centres = postings.groupBy("shingle").agg(typical).select("shingle", "centre.node", "centre.size", "centre.rest")
-    between = lookup(postings, _as_other(centres, "shingle"), "shingle", "inner").where(_can_overlap(similarity))
+    fitting = lookup(postings, _as_other(centres, "shingle"), "shingle", "inner").where(_can_overlap(similarity))
+    targets = store(fitting.select("group", "other_node").union(groups.select("group", "node")).distinct())
 
-    ends = ["node", "other_node"]
-    pairs = within.select(ends).union(between.select(ends)).where("node != other_node").distinct()
-    sets = members.select("node", "key", "size", "parity")
-    return pairs.join(sets, "node").join(_as_other(sets), "other_node").where(_can_be_close(similarity))
+    sets = members.select("group", "node", "key", "size", "parity")
+    pairs = lookup(sets, targets, "group", "inner").where("node != other_node")
+    return pairs.join(_as_other(sets), "other_node").where(_can_be_close(similarity))
 
 
 def _shared_by_group() -> list[Column]:
