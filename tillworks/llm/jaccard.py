@@ -189,6 +189,14 @@ def _can_overlap(similarity: Similarity) -> Column:
     return F.expr(f"{100 + percent} * least(rest, other_rest) >= {percent} * (size + other_size)")
 
 
+def _prefixes_overlap(similarity: Similarity) -> Column:
+    """The count filter: beyond what their prefixes share, two sets share at most the longer of their suffixes."""
+    percent, larger = similarity.percent, "greatest(size, other_size)"
+    shared = "array_size(array_intersect(prefix.shingle, other_prefix.shingle))"
+    suffix = f"{larger} - {larger} * {100 - percent} DIV 100 - 1"
+    return F.expr(f"{100 + percent} * ({shared} + {suffix}) >= {percent} * (size + other_size)")
+
+
 def _can_be_close(similarity: Similarity) -> Column:
     """The parity filter: each bit in which two parities differ takes a shingle that only one of the sets has."""
     return _few_enough((f"parity[{word}] ^ other_parity[{word}]" for word in range(PARITY_WORDS)), similarity)
@@ -263,11 +271,11 @@ def _across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
         .select("group", "component", "other_group", "other_component")
         .distinct()
     )
-    sets = members.select("group", "component", "node", "key", "size", "parity")
+    sets = members.select("group", "component", "node", "key", "size", "parity", "prefix")
     return (
         group_pairs.join(sets, ["group", "component"])
         .join(_as_other(sets), ["other_group", "other_component"])
-        .where(_can_be_close(similarity))
+        .where(_can_be_close(similarity) & _prefixes_overlap(similarity))
     )
 
 
