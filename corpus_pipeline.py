@@ -1,7 +1,9 @@
 """From raw documents to a token store: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return rows of the documents with their columns unchanged.
+tables. All but the last return rows of the documents with their columns unchanged, whatever extra
+columns there are. Texts of any length are read whole, a null text counts as empty, rows with null or
+repeated ids are told apart by their texts, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <token store>
 """

@@ -117,6 +117,7 @@ def scan_secrets(
 
     ``owner`` and ``repository`` name columns of ``docs``. Repeated rows add no owners or repositories,
     and a null or empty text has no spans.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scanned = store(
         docs.select(

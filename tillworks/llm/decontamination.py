@@ -150,6 +150,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     ``n_leaked_tokens`` counts the tokens of its leaks and ``item_ids`` names their items. ``leak_kind`` is
     ``reparameterised`` if some window matched only as a template, else ``verbatim``, and null without a
     leak. Null and empty texts on either side match nothing, and repeated rows get the same answer.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     keys = docs.select(row_key(docs).alias("key"))
     return keys.join(_leaks(docs, benchmark, rules), "key", "left").selectExpr(

@@ -167,6 +167,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     The score is the winner's posterior probability under equal priors, and ties go to the first language
     in alphabetical order. A text that is null or has no letter, and any text if no language was learned,
     is ``und`` with score 0 and null bits.
+    Each row, repeated or not, is coded whole; other columns are ignored, and an empty table gives no rows.
     """
     names = pa.array(trees.languages or [UNDETERMINED])
 

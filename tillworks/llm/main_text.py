@@ -309,7 +309,11 @@ def main_text(html: Column | str) -> Column:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Per page (``page_id``, ``url``, ``html``), its article's ``text`` and the ``n_chars`` in that."""
+    """Per page (``page_id``, ``url``, ``html``), its article's ``text`` and the ``n_chars`` in that.
+
+    Each row, repeated or not, is parsed whole, and null or empty HTML gives the empty text. Other columns
+    are ignored, and an empty table gives no rows.
+    """
     return pages.select("page_id", "url", main_text("html").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )

@@ -98,6 +98,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document, its ``spans``: each has a ``kind``, ``start``, exclusive ``end`` and whether it is ``disguised``.
 
     Plain spans always stay, also where a disguised one contains them. A null or empty text has none.
+    Each row, repeated or not, is searched whole; other columns are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf(SPANS_SCHEMA)

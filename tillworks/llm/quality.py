@@ -277,6 +277,7 @@ def assess_quality(
     within the limits for its own language or for any established one; a null or wrong ``lang`` thus
     costs nothing. ``reference_lang``, ``char_distance`` and ``word_distance`` describe the best fit.
     They are null if there is no such reference, and the base rules then decide alone.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return per_document(docs, _verdict(docs, references, rules))
 

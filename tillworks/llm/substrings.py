@@ -234,6 +234,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50, sharding: Shar
     ``n_words``, ``n_removed``, the maximal ``intervals`` of removed words (from 0, ``end`` exclusive) and the
     ``text`` that is left, with one blank between words. Repeated rows are occurrences like any other. A null
     or empty text has no words, and a text shorter than the window keeps all of them.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 2:
         raise ValueError("A window has at least two words")

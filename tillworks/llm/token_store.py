@@ -117,7 +117,7 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: Vocabulary, shar
 
     ``doc_id`` must be an integer. A null or empty text is just the end id. Rows with equal ids are all
     written, in the order of their texts' hashes, and rows without an id come last. An empty table gives
-    a store without shards. The texts are shuffled once, into ranges of ids.
+    a store without shards, and other columns are ignored. The texts are shuffled once, into ranges of ids.
     """
     folder = qualified(docs.sparkSession, folder)
     # Each worker process keeps its copy of a broadcast between tasks, so they can share an encoder's memory.
