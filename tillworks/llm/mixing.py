@@ -31,14 +31,14 @@ TOKEN_FRACTIONS = 1 << 16
 class Mixture:
     """The ``weights`` of the domains in a sample that has ``size`` times the tokens of the corpus.
 
-    No document is taken more than ``max_rate`` times on average. The fit stops once no rate moves by
-    ``tolerance`` in a step, or after ``max_steps``.
+    No document is taken more than ``max_rate`` times on average. The fit stops once a step moves less than
+    the share ``tolerance`` of the corpus's tokens, or after ``max_steps``.
     """
 
     weights: Mapping[str, float]
     size: float = 1.0
     max_rate: float = 4.0
-    tolerance: float = 1e-3
+    tolerance: float = 1e-4
     max_steps: int = 100
     seed: int = 0
 
@@ -69,22 +69,21 @@ def _matrix(posteriors: pa.Array, width: int) -> np.ndarray:
 
 
 def _expected_tokens(members: DataFrame, descent: Descent, width: int) -> tuple[np.ndarray, float]:
-    """Each domain's tokens at the point from which the next step starts, and the last step's largest move."""
+    """Each domain's tokens at the point from which the next step starts, and the tokens that the last one moved."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, moved = np.zeros(width, np.int64), 0.0
+        totals = np.zeros(width + 1, np.int64)
         for batch in batches:
             posteriors = _matrix(batch["posterior"], width)
             _, moves, ahead = descent.replay(posteriors)
-            tokens = (ahead * batch["n_tokens"].to_numpy())[:, None] * posteriors
+            tokens = batch["n_tokens"].to_numpy()[:, None] * np.column_stack([ahead[:, None] * posteriors, moves])
             totals += np.rint(tokens * TOKEN_FRACTIONS).astype(np.int64).sum(axis=0)
-            moved = moves.max(initial=moved)
-        yield pa.record_batch({"totals": pa.array([totals]), "moved": pa.array([moved], pa.float64())})
+        yield pa.record_batch({"totals": pa.array([totals])})
 
-    parts = members.select("n_tokens", "posterior").mapInArrow(add_up, "totals array<long>, moved double")
-    sums = [F.sum(F.col("totals")[domain]) for domain in range(width)]
-    moved, *totals = parts.agg(*map(F.zeroifnull, [F.max("moved"), *sums])).first()
-    return np.array(totals) / TOKEN_FRACTIONS, moved
+    parts = members.select("n_tokens", "posterior").mapInArrow(add_up, "totals array<long>")
+    sums = [F.zeroifnull(F.sum(F.col("totals")[column])) for column in range(width + 1)]
+    totals = np.array(parts.agg(*sums).first()) / TOKEN_FRACTIONS
+    return totals[:-1], totals[-1]
 
 
 def fit_rates(members: DataFrame, domains: list[str], mixture: Mixture) -> Descent:
@@ -104,7 +103,7 @@ def fit_rates(members: DataFrame, domains: list[str], mixture: Mixture) -> Desce
     for _ in range(mixture.max_steps):
         descent = replace(descent, errors=(*descent.errors, (expected - targets) / np.maximum(available, 1)))
         expected, moved = _expected_tokens(members, descent, len(domains))
-        if moved < mixture.tolerance:
+        if moved <= mixture.tolerance * available.sum():
             break
     return descent
 
