@@ -35,7 +35,9 @@ def store(rows: DataFrame) -> DataFrame:
 
 def row_key(docs: DataFrame) -> Column:
     """A small join key that is never null. Rows share it only if they have the same id and text."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    # This is the type that it has when read back. Another would be cast in joins, and so shuffled once more.
+    stored_type = f"struct<doc_id: {docs.select('doc_id').dtypes[0][1]}, text_hash: bigint>"
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast(stored_type)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

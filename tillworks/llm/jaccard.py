@@ -367,5 +367,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     _, components = _classes(docs, similarity)
     keyed = docs.select(row_key(docs).alias("first"), F.struct("*").alias("row"))
-    chosen = keyed.join(components, "first", "left_semi")
+    # A merge join leaves the rows partitioned for the aggregate, so the texts are shuffled only once.
+    chosen = keyed.join(components.select("first").distinct().hint("merge"), "first")
     return chosen.groupBy("first").agg(F.min_by("row", digest(F.to_json("row"))).alias("row")).select("row.*")
