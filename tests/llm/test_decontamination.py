@@ -42,6 +42,42 @@ def test_copies_and_consistent_variants_leak_and_nothing_else_does(spark):
     assert found[0].n_leaked_tokens == found[2].n_leaked_tokens == len(ORIGINAL.split())
 
 
+def test_variants_leak_whose_names_open_sentences_change_pronouns_or_take_several_words(spark):
+    variants = {
+        "{} has {} red apples. {} gives him {} more apples. {} eats some of them. How many apples are left?": (
+            ["Tom", "5", "Mary", "3", "John"],
+            ["Raj", "7", "Mia", "4", "Omar"],
+        ),
+        "When {} sold {} clips, {} gave {} sister half of {} money. What did {} keep for {}?": (
+            ["Ann", "her 48", "she", "her", "her", "she", "herself"],
+            ["Bob", "his 12", "he", "his", "his", "he", "himself"],
+        ),
+        "If {} pays {} coins for a hat in {} and {} coins for a scarf, what does {} pay in all?": (
+            ["Bob", "25", "York", "two hundred", "Bob"],
+            ["Mary Ann", "forty-two", "New York", "nine", "Mary Ann"],
+        ),
+    }
+    items, changed = ([question.format(*values[side]) for question, values in variants.items()] for side in (0, 1))
+    texts = [f"{prose(number, 33)} {text} {prose(-number, 30)}" for number, text in enumerate([*changed, *items])]
+    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    expected = [(kind, [item]) for kind in ("reparameterised", "verbatim") for item in range(3)]
+    assert [(found[number].leak_kind, found[number].item_ids) for number in range(6)] == expected
+
+
+def test_of_items_with_one_template_the_quoted_one_is_named(spark):
+    question = "A train leaves {} at {} and travels {} towards the coast before it stops at a small station by the sea."
+    items = [question.format("Paris", 9, "120 km"), question.format("Rome", 7, "80 miles")]
+    texts = [*items, question.format("Oslo", 6, "30 km"), " ".join(items)]
+    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, [*items, items[1]])))
+    assert [found[number].item_ids for number in range(4)] == [[0], [1], [0], [0, 1]]
+
+
+def test_many_words_in_one_slot_do_not_make_a_short_phrase_a_leak(spark):
+    item = f"{prose(1, 22)} The sum of the numbers is equal to 7 {prose(2, 22)}"
+    texts = [f"the sum of the numbers is equal to {' '.join(map(str, range(30)))}"]
+    assert not find_contamination(documents(spark, texts), benchmark(spark, [item])).first().contaminated
+
+
 def test_an_item_in_most_documents_and_many_times_in_the_benchmark_needs_no_broadcasts(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     texts = [prose(number, 20) + (f" {ORIGINAL}" if number % 4 else "") for number in range(1_000)]

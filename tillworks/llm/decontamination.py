@@ -25,6 +25,8 @@ from tillworks.llm.templates import Templates
 from tillworks.operators.joins import lookup
 
 TEMPLATE_SLICE_BYTES = 4 << 20
+# The words on either side of a verbatim excerpt may fit its item's slots by chance.
+EDGE_WINDOWS = 2
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,10 @@ class LeakRules:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], wanted: BloomFilter | None = None) -> DataFrame:
-    """The windows of each ``text``, with its ``key``. ``slots`` has their slots' back references."""
+    """The windows of each ``text``, with its ``key``. ``slots`` has their slots' back references.
+
+    A window lies at an ``offset`` in its template, and from ``position`` to ``end`` among the text's words.
+    """
 
     def rows(keys: pa.Array, templates: Templates, width: int, min_slots: int) -> Iterator[pa.RecordBatch]:
         starts, hashes = templates.windows(width)
@@ -57,10 +62,13 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: BloomFilter | None
         slot_count = np.searchsorted(slots, starts + width) - first_slot
         text_no = np.searchsorted(templates.bounds, starts, side="right") - 1
         references = templates.back_references()[slots[W.ranges(first_slot, slot_count)]]
+        origin = templates.places[templates.bounds[text_no]]
         columns = {
             "key": keys.take(text_no),
             "n_tokens": np.diff(templates.bounds)[text_no],
-            "position": starts - templates.bounds[text_no],
+            "offset": starts - templates.bounds[text_no],
+            "position": templates.places[starts] - origin,
+            "end": templates.places[starts + width] - origin,
             "width": np.full(len(starts), width),
             "hash": hashes.view(np.int64),
             "slots": W.lists(W.bounds_of(slot_count), references),
@@ -70,43 +78,51 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: BloomFilter | None
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch["text"], TEMPLATE_SLICE_BYTES):
-                templates = Templates.of(batch["text"][part].fill_null(""))
+                verbatim, templates = Templates.of(batch["text"][part].fill_null(""))
                 for width in widths:
-                    yield from rows(batch["key"][part], templates.verbatim(), width, min_slots=0)
+                    yield from rows(batch["key"][part], verbatim, width, min_slots=0)
                     yield from rows(batch["key"][part], templates, width, min_slots=1)
 
     key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, n_tokens long, position long, width long, hash long, slots array<int>"
+    numbers = ", ".join(f"{name} long" for name in ("n_tokens", "offset", "position", "end", "width", "hash"))
+    schema = f"key {key_type}, {numbers}, slots array<int>"
     return texts.select("key", F.make_valid_utf8("text").alias("text")).mapInArrow(scan, schema)
 
 
 def _benchmark_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The benchmark's different windows. One that several items share speaks for the first of them."""
-    items = benchmark.select(F.col("item_id").alias("key"), "text")
+    """The benchmark's different windows, each with the ``first_item`` and ``last_item`` whose text has it."""
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("key"))
     needed = F.least(F.lit(rules.min_tokens), F.ceil(F.col("n_tokens") * rules.min_item_share))
     return store(
         _windows(items, range(min(rules.min_item_tokens, rules.window), rules.window + 1))
         .where(F.col("width") == F.least("n_tokens", F.lit(rules.window)))
-        .groupBy("hash", "width", F.expr("slots AS item_slots"), F.expr("if(size(slots) > 0, position, 0) AS offset"))
-        .agg(F.min("key").alias("item_id"), F.min(needed).alias("needed"))
+        .groupBy("hash", "width", F.expr("slots AS item_slots"), F.expr("if(size(slots) > 0, offset, 0) AS offset"))
+        .agg(F.min("key").alias("first_item"), F.max("key").alias("last_item"), F.min(needed).alias("needed"))
     )
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The windows of documents that the benchmark has too: verbatim or ``altered``, and ``consistent`` or not."""
+    """The windows of documents that the benchmark has too: verbatim or ``altered``, and ``consistent`` or not.
+
+    Where a window matches verbatim, that match alone says how far it reaches and which items have it.
+    """
     known = _benchmark_windows(benchmark, rules)
     widths = sorted(row.width for row in known.select("width").distinct().collect())
     found = _windows(docs.select(row_key(docs).alias("key"), "text"), widths, BloomFilter.of(known, "hash"))
-    found = store(found.drop("n_tokens").distinct())
+    found = store(found.drop("n_tokens", "offset").distinct())
 
     # A value that is new in the item may have occurred in the document before the item starts there.
     agrees = "if(theirs > 0, ours = theirs, ours = 0 OR ours >= offset + width)"
     consistent = f"NOT array_contains(zip_with(slots, item_slots, (ours, theirs) -> {agrees}), false)"
+    closest = {"first_item": "min", "last_item": "max", "end": "max", "width": "max"}
     return (
         lookup(found, known, ["hash", "width"], "inner")
-        .groupBy("key", "position", "width")
+        .groupBy("key", "position")
         .agg(
-            F.min("item_id").alias("item_id"),
+            *(
+                F.expr(f"coalesce({pick}(`{name}`) FILTER (WHERE size(slots) = 0), {pick}(`{name}`))").alias(name)
+                for name, pick in closest.items()
+            ),
             F.min("needed").alias("needed"),
             F.expr("min(size(slots)) > 0 AS altered"),
             F.expr(f"bool_or({consistent}) AS consistent"),
@@ -116,21 +132,23 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for the ``key`` of each contaminated document."""
-    in_order = Window.partitionBy("key").orderBy("position", "width")
-    end = F.col("position") + F.col("width")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = Window.partitionBy("key").orderBy("position")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_passage = F.col("position") > F.col("reached") + rules.window
+    # A slot counts as one token, however many words fill it.
+    new_tokens = "greatest(width - greatest(reached - position, 0), int(`end` > reached))"
+    singled_out = "collect_set(first_item) FILTER (WHERE first_item = last_item)"
     passages = (
         _matches(docs, benchmark, rules)
         .withColumn("reached", reached)
         .withColumn("passage", F.count_if(starts_passage).over(in_order))
         .groupBy("key", "passage")
         .agg(
-            F.sum(F.greatest(end - F.greatest("position", "reached"), F.lit(0))).alias("covered"),
+            F.expr(f"sum({new_tokens}) AS covered"),
             F.min("needed").alias("needed"),
             F.avg(F.col("consistent").cast("int")).alias("consistency"),
-            F.collect_set("item_id").alias("item_ids"),
-            F.bool_or("altered").alias("altered"),
+            F.expr(f"if(size({singled_out}) > 0, {singled_out}, collect_set(first_item)) AS item_ids"),
+            F.expr(f"bool_and(altered) OR count_if(altered) > {EDGE_WINDOWS} AS altered"),
         )
     )
     return store(
@@ -147,9 +165,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Per document, whether it is ``contaminated`` by the benchmark (``item_id``, ``text``).
 
-    ``n_leaked_tokens`` counts the tokens of its leaks and ``item_ids`` names their items. ``leak_kind`` is
-    ``reparameterised`` if some window matched only as a template, else ``verbatim``, and null without a
-    leak. Null and empty texts on either side match nothing, and repeated rows get the same answer.
+    ``n_leaked_tokens`` counts the tokens of its leaks and ``item_ids`` names their items; where a leak's
+    wording does not tell several items apart, the lowest id stands for them. ``leak_kind`` is
+    ``reparameterised`` if values within a leak were changed, else ``verbatim``, and null without a leak.
+    Null and empty texts on either side match nothing, and repeated rows get the same answer.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     keys = docs.select(row_key(docs).alias("key"))

@@ -1,7 +1,7 @@
-"""Reduce texts to templates, in which numbers, names and units are typed slots.
+"""Reduce texts to templates, in which numbers, names, units and the pronouns that follow a name are typed slots.
 
-"Ann walks 5 km to Bob" and "Raj walks 12 miles to Mia" have the same template. Case and punctuation
-do not count.
+"Ann walks her dog 5 km to York" and "Raj walks his dog forty two miles to New Delhi" have the same
+template. Punctuation does not count, and case only tells names from other words.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from tillworks.llm import words as W
 
 # The kinds of tokens. The number of a slot's kind is also its placeholder.
-LITERAL, NUMBER, UNIT, NAME = range(4)
+LITERAL, NUMBER, UNIT, PRONOUN, NAME = range(5)
 
 # English number words, and common units of length, mass, volume, time, money and data.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -28,8 +28,14 @@ UNIT_SIGNS = """mm cm km inch inches foot feet ft mph mg kg oz lb lbs ml sec min
     $ € £ ¥ %""".split()
 UNITS = [*UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_SIGNS]
 
+# The English pronouns that change with a person, and the common words that open sentences but name nobody.
+PRONOUNS = "he him his himself she her hers herself".split()
+OPENERS = """a after all an and are as at because before both but by can did do does during each every for from given
+    how if in is it its last next no now of on since so some that the their then there these they this those to today
+    was we were what when where which while who why with yesterday you your""".split()
+
 TOKEN = r"\pN+(?:[.,:/]\pN+)*|\pL[\pL\pM]*|[$€£¥%]"
-SENTENCE_ENDS = ".!?:"
+PAUSES = ".!?:,;"
 
 
 def _flags(values: pa.Array) -> np.ndarray:
@@ -38,51 +44,58 @@ def _flags(values: pa.Array) -> np.ndarray:
 
 def _tokens(spellings: pa.Array) -> W.Words:
     """The tokens within each word. Most words are letters and a stop or comma, and need no pattern."""
-    spaced = pc.utf8_trim(spellings.cast(pa.string()), SENTENCE_ENDS + ",;")
+    spaced = pc.utf8_trim(spellings.cast(pa.string()), PAUSES)
     mixed = pc.invert(pc.utf8_is_alpha(spaced))
     split = pc.replace_substring_regex(spaced.filter(mixed), rf"({TOKEN})|[^\pL\pN$€£¥%]+", r"\1 ")
     return W.Words.of(pc.replace_with_mask(spaced, mixed, split))
 
 
+def _kinds(tokens: pa.Array, lower: pa.Array) -> np.ndarray:
+    """A token's kind depends on nothing around it, so an item has the same slots wherever it is quoted."""
+
+    def among(words: list[str]) -> np.ndarray:
+        return _flags(pc.is_in(lower, pa.array(words)))
+
+    is_number = _flags(pc.utf8_is_numeric(pc.utf8_slice_codeunits(lower, 0, 1))) | among(NUMBER_WORDS)
+    is_name = _flags(pc.utf8_is_title(tokens)) & (pc.utf8_length(lower).to_numpy() > 1) & ~among(OPENERS)
+    return np.select([is_number, among(UNITS), among(PRONOUNS), is_name], [NUMBER, UNIT, PRONOUN, NAME])
+
+
 @dataclass(frozen=True)
 class Templates:
     """The tokens of several texts: those of text ``i`` lie from ``bounds[i]`` to ``bounds[i + 1]``.
 
-    ``values`` has the hash of each token in lower case, and ``kinds`` says which tokens are slots.
+    ``values`` has the hash of each token in lower case, and ``kinds`` says which tokens are slots. A slot
+    may take in several words, so token ``t`` stands for those from ``places[t]`` to ``places[t + 1]``.
     """
 
     bounds: np.ndarray
     values: np.ndarray
     kinds: np.ndarray
+    places: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Templates:
-        """A name is a capitalised word that its text also has, capitalised, where no sentence starts."""
+    def of(cls, texts: pa.Array) -> tuple[Templates, Templates]:
+        """The texts without any slot, which is how a copy in another case still matches, and with their slots."""
         words = W.Words.of(texts)
         spellings, spelling = words.distinct()
         tokens = _tokens(spellings)
         lower = pc.utf8_lower(tokens.values)
-        is_number = _flags(pc.utf8_is_numeric(pc.utf8_slice_codeunits(lower, 0, 1)))
-        is_number |= _flags(pc.is_in(lower, pa.array(NUMBER_WORDS)))
-        is_capitalised = _flags(pc.utf8_is_title(tokens.values)) & (pc.utf8_length(lower).to_numpy() > 1)
-        kinds = np.select([is_number, _flags(pc.is_in(lower, pa.array(UNITS))), is_capitalised], [NUMBER, UNIT, NAME])
-
         counts = tokens.counts[spelling]
         token, word_bounds = W.ranges(tokens.bounds[spelling], counts), W.bounds_of(counts)
-        bounds, values, kinds = word_bounds[words.bounds], W.hash_strings(lower)[token], kinds.astype(np.uint8)[token]
-
-        ends_sentence = _flags(pc.not_equal(pc.utf8_rtrim(spellings, SENTENCE_ENDS), spellings))
-        starts_sentence = np.zeros(len(token) + 1, bool)
-        starts_sentence[bounds] = starts_sentence[word_bounds[1:][ends_sentence[spelling]]] = True
-        capitalised = np.flatnonzero(kinds == NAME)
-        in_text = W.combine(np.searchsorted(bounds, capitalised, side="right"), values[capitalised])
-        is_name = _flags(pc.is_in(pa.array(in_text), pa.array(in_text[~starts_sentence[capitalised]])))
-        kinds[capitalised[~is_name]] = LITERAL
-        return cls(bounds, values, kinds)
-
-    def verbatim(self) -> Templates:
-        """The same tokens without any slot, which is how a copy in another case still matches."""
-        return Templates(self.bounds, self.values, np.zeros_like(self.kinds))
+        bounds, values = word_bounds[words.bounds], W.hash_strings(lower)[token]
+        kinds = _kinds(tokens.values, lower).astype(np.uint8)[token]
+        verbatim = cls(bounds, values, np.zeros_like(kinds), np.arange(len(token) + 1))
+
+        # Names or numbers that follow each other without a pause fill one slot.
+        pauses = _flags(pc.not_equal(pc.utf8_rtrim(spellings, PAUSES), spellings))
+        is_first = np.ones(len(token) + 1, bool)
+        is_first[1:-1] = (kinds[1:] != kinds[:-1]) | ((kinds[1:] != NAME) & (kinds[1:] != NUMBER))
+        is_first[bounds] = is_first[word_bounds[1:][pauses[spelling]]] = True
+        places, followers = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+        filled = values[places[:-1]]
+        np.add.at(filled, np.searchsorted(places, followers) - 1, W.mix(values[followers]))
+        return verbatim, cls(np.searchsorted(places, bounds), filled, kinds[places[:-1]], places)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The start and the hash of every ``width`` consecutive tokens of one text, with placeholders in the slots."""
@@ -90,8 +103,11 @@ class Templates:
         return starts, W.sliding(np.where(self.kinds == LITERAL, self.values, self.kinds), width)[starts]
 
     def back_references(self) -> np.ndarray:
-        """For each slot, how many tokens back its text last had a slot with that value; else 0 (Baker, 1993)."""
-        slots = np.flatnonzero(self.kinds)
+        """For each slot, how many tokens back its text last had a slot with that value; else 0 (Baker, 1993).
+
+        Pronouns refer to nothing, since one "her" may become "him" and the next "his".
+        """
+        slots = np.flatnonzero((self.kinds != LITERAL) & (self.kinds != PRONOUN))
         in_text = W.combine(np.searchsorted(self.bounds, slots, side="right"), self.values[slots])
         order = np.argsort(in_text, kind="stable")
         slots, in_text = slots[order], in_text[order]
