@@ -31,6 +31,16 @@ DISGUISED = [
     ("email", "j\u0430ne@ex\u0430mple.c\u043em"),
     ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "ja\u200bne@\u200bexample.com"),
+    ("email", "&#106;ane&#64;example&#x2E;co&#109;"),
+    ("email", "jane&commat;example&period;com"),
+    ("email", "jane%40example.com"),
+    ("email", "j a n e @ e x a m p l e . c o m"),
+    ("email", "jane  [at]  example  [dot]  com"),
+    ("ip", "l92.O.2.I7"),
+    ("card", "4111 11l1 1111 I111"),
+    ("phone", "plus four four two oh seven nine four six oh nine five eight"),
+    ("phone", "plus double four triple seven double oh triple nine"),
+    ("phone", "+44 20 seven nine double four zero triple five"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("card", "four one one one " + "one " * 11 + "one"),
@@ -56,7 +66,7 @@ def spans_by_hand(text: str) -> list[tuple]:
 
 
 PIECES = [*"a_.@+- ()é😀\u043e", "0", "25", "256", "1.2.3", "a@b.c", "4111 1111 1111 1111"]
-PIECES += [" at ", " dot ", "[at]", "one", "com"]
+PIECES += [" at ", " dot ", "[at]", "one", "com", "&commat;", "&#1;", "&#0;", "%40", "l", "O", "double ", "oh "]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=1000)
@@ -84,6 +94,8 @@ def test_disguised_identifiers_are_located_in_the_original_text(spark):
         "We met at noon. Then one or two left at that point in time",
         "He was at one point to be the first",
         "one two three four five, once I caught a fish alive",
+        "Oh, oh, I sold 10l of oil at 40%2 in a double one way bet",
+        "Take a b c d e f, or 3 @ 2 . 5 each",
         "Это обычный текст, без адреса.",
     ],
 )
@@ -96,7 +108,7 @@ def test_words_beside_a_plain_identifier_are_not_taken_for_part_of_it():
     assert all_spans("reach us2 at jo.de@example.com") == [("email", 13, 30, False)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "a dot ", "one ", "+1 ", "a at ", "\u200b", "a@"])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "a dot ", "one ", "+1 ", "a at ", "\u200b", "a@", "a ", "l"])
 def test_long_runs_take_linear_time(unit):
     assert all_spans(unit * 100_000 + " @ ; x@example.com")[-1].kind == "email"
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 # An edit replaces ``text[start:end]`` by a string. A transducer yields edits in order, without overlap.
 Edit = tuple[int, int, str]
@@ -18,6 +20,8 @@ LOOKALIKES = (
     ("αεικορτυνχΑΒΕΗΙΚΜΝΟΡΤΧΥΖ", "aeikoptuvxABEHIKMNOPTXYZ"),
     ("‐‑‒–—−·。｡", "------..."),
 )
+# The letters that pass for digits within a number.
+DIGIT_LOOKALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
 # The soft hyphen, and the spaces, joiners and direction marks without width.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
 
@@ -33,9 +37,11 @@ AT_NAMES = ("at", "arobase", "arroba")
 NUMBER_WORDS = {
     **{name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())},
     **dict.fromkeys(DOT_NAMES, "."),
+    "oh": "0",
     "plus": "+",
     "dash": "-",
 }
+REPEATERS = {"double": 2, "triple": 3}
 # The shortest identifier, an IP address, has this many digits.
 MIN_DIGITS = 4
 
@@ -60,17 +66,22 @@ def _bracketed(names: Iterable[str]) -> str:
 HOMOGLYPHS = _homoglyphs()
 # Everything but ASCII and the accented letters of Latin-1, which are common and never a disguise.
 UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\xff]")
+# The character references of HTML, and the signs that a URL escapes in an address or a number.
+ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp);|%(?:40|2[BbEe])")
+SPACED_OUT = re.compile(r"(?<!\S)\w(?: [\w.@+-](?!\w)){4,}+")
+LETTERS_AS_DIGITS = re.compile(r"\b(?=[OoIl]*+[0-9])[0-9OoIl]++\b|(?<=[0-9]\.)[OoIl]++(?=\.[0-9])")
 
 DIGIT_NAME = "|".join(name for name, meaning in NUMBER_WORDS.items() if meaning.isdigit())
 BRACKETED_AT = _bracketed([*AT_NAMES, "@"])
 BRACKETED_DOT = _bracketed([*DOT_NAMES, r"\."])
-DISGUISED_DOT = rf" ?{BRACKETED_DOT} ?| (?:{'|'.join(DOT_NAMES)}|\.) |_dot_"
-DISGUISED_AT = rf" ?{BRACKETED_AT} ?| @ |_at_"
+DISGUISED_DOT = rf" {{0,3}}{BRACKETED_DOT} {{0,3}}| (?:{'|'.join(DOT_NAMES)}|\.) |_dot_"
+DISGUISED_AT = rf" {{0,3}}{BRACKETED_AT} {{0,3}}| @ |_at_"
 SPOKEN_AT = rf" (?:{'|'.join(AT_NAMES)}) "
 
-_NUMERAL = rf"(?:[0-9]++|(?:{DIGIT_NAME})\b)"
+SPOKEN_DIGIT = rf"(?:(?:{'|'.join(REPEATERS)}) )?(?:{DIGIT_NAME})"
+_NUMERAL = rf"(?:[0-9]++|{SPOKEN_DIGIT}\b)"
 NUMBER = re.compile(rf"(?:\bplus |\+ ?|\b){_NUMERAL}(?:(?:{DISGUISED_DOT}| dash |[ ().-]{{1,2}}){_NUMERAL})++", re.I)
-NUMBER_PART = re.compile(rf"(?P<dot>{DISGUISED_DOT})|(?<=\+) |plus | dash |(?:{DIGIT_NAME})\b", re.I)
+NUMBER_PART = re.compile(rf"(?P<dot>{DISGUISED_DOT})|(?<=\+) |plus | dash |{SPOKEN_DIGIT}\b", re.I)
 DOT = re.compile(DISGUISED_DOT, re.I)
 AT_AND_DOMAIN = re.compile(
     rf"(?P<at>{DISGUISED_AT}|(?P<spoken>{SPOKEN_AT})|@)"
@@ -84,6 +95,12 @@ MAILBOX_REACH = 256
 GENERIC_TOP_DOMAINS = frozenset("app biz com dev edu gov info int mil name net org".split())
 
 
+def plain_escapes(text: str) -> Iterator[Edit]:
+    """Decode the escapes of HTML and of URLs, by which pages hide addresses from harvesters."""
+    for escape in ESCAPE.finditer(text):
+        yield *escape.span(), html.unescape(unquote(escape[0]))
+
+
 def plain_characters(text: str) -> Iterator[Edit]:
     """Replace homoglyphs by the ASCII characters that they look like, and drop invisible ones."""
     for match in UNUSUAL_CHARACTER.finditer(text):
@@ -91,16 +108,36 @@ def plain_characters(text: str) -> Iterator[Edit]:
             yield *match.span(), HOMOGLYPHS[match[0]]
 
 
+def plain_spacing(text: str) -> Iterator[Edit]:
+    """Close up an address that is written with a blank after every character."""
+    for run in SPACED_OUT.finditer(text) if " @ " in text else ():
+        if "@" in run[0] and run[0].rstrip(" .")[-1].isalpha():
+            yield from ((blank, blank + 1, "") for blank in range(run.start() + 1, run.end(), 2))
+
+
+def plain_digits(text: str) -> Iterator[Edit]:
+    """Replace the letters that stand for digits in a word of nothing else, or between the dots of a number."""
+    for word in LETTERS_AS_DIGITS.finditer(text):
+        for place, character in enumerate(word[0], word.start()):
+            if character in DIGIT_LOOKALIKES:
+                yield place, place + 1, DIGIT_LOOKALIKES[character]
+
+
+def _signs(spoken: str) -> str:
+    repeater, _, name = spoken.strip().lower().rpartition(" ")
+    return NUMBER_WORDS.get(name, "") * REPEATERS.get(repeater, 1)
+
+
 def plain_numbers(text: str) -> Iterator[Edit]:
     """Within runs of at least four digits, write spelled digits, dots, dashes and a leading plus as signs."""
     for number in NUMBER.finditer(text):
         edits = []
         for part in NUMBER_PART.finditer(text, *number.span()):
-            start, sign = part.start(), "." if part["dot"] else NUMBER_WORDS.get(part[0].strip().lower(), "")
+            start, sign = part.start(), "." if part["dot"] else _signs(part[0])
             if sign.isdigit() and edits and edits[-1][2].isdigit() and text[edits[-1][1] : start] == " ":
                 start -= 1
             edits.append((start, part.end(), sign))
-        spelled = sum(sign.isdigit() for _, _, sign in edits)
+        spelled = sum(len(sign) for _, _, sign in edits if sign.isdigit())
         # A lone "one" or "un" before or after a number belongs to the sentence.
         is_prose = len(edits) == spelled == 1 and (edits[0][0] == number.start() or edits[0][1] == number.end())
         if sum(map(str.isdigit, number[0])) + spelled >= MIN_DIGITS and not is_prose:
@@ -129,7 +166,7 @@ def plain_addresses(text: str) -> Iterator[Edit]:
             done = rest.end()
 
 
-TRANSDUCERS: tuple[Transducer, ...] = (plain_characters, plain_numbers, plain_addresses)
+TRANSDUCERS = (plain_escapes, plain_characters, plain_spacing, plain_digits, plain_numbers, plain_addresses)
 
 
 @dataclass(frozen=True)

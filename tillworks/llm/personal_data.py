@@ -32,7 +32,8 @@ CLUES = "|".join(
     (
         "[0-9@]",
         D.UNUSUAL_CHARACTER.pattern,
-        rf"(?i:(?:{D.DIGIT_NAME})(?:{D.DISGUISED_DOT}| dash |[ ().-]+)(?:{D.DIGIT_NAME}))",
+        D.ESCAPE.pattern,
+        rf"(?i:(?:{D.DIGIT_NAME})(?:{D.DISGUISED_DOT}| dash |[ ().-]+){D.SPOKEN_DIGIT})",
         rf"(?i:(?:{D.DISGUISED_AT}|{D.SPOKEN_AT})[a-z0-9-]+(?:{D.DISGUISED_DOT}|\.)[a-z0-9-])",
     )
 )
