@@ -19,6 +19,7 @@ from tillworks.storage.tables import small_frame
 FIRST = "The river rose overnight, flooding the lower fields, the mill and two roads."
 SECOND = "By noon, however, the water had gone down, and the ferry was running again."
 ARTICLE = f"<h1>Flood</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+SUBTITLED = ARTICLE.replace("h1", "h2")
 TEXT = f"Flood\n{FIRST}\nYes.\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long title, that is linked</a></li>" * 12 + "</ul>"
 REMARK = "<p>Well, I think, honestly, that this is, all in all, quite a long remark, is it not?</p>"
@@ -40,6 +41,14 @@ LAYOUTS = {
         "<div style='display: none'>x</div><script>'</p>'</script><!-- <p>x -->"
         f"<p>{SECOND}</p><div>{LINKS}</div></main>"
     ),
+    "comment sign in a script": f"<script>var start = '<!--';</script><article>{ARTICLE}</article>",
+    "open comment": f"<article>{ARTICLE}<!-- {CHATTER}",
+    "open anchor": f"<div><a name=top>{ARTICLE}</div>",
+    "logo": f"<h1><a href=/>Site</a></h1><div class='layout sidebar-right'><main>{ARTICLE}</main></div>",
+    "misnamed article": f"<p>Skip</p><main><article class='story share-enabled'>{ARTICLE}</article></main>",
+    "site title": f"<header><h1>Site</h1></header><div class=content-sidebar-wrap><article>{SUBTITLED}</article></div>",
+    "form without title": f"<form><div id=menu>Home</div><div id=content>{SUBTITLED}</div></form>",
+    "comments without title": f"<div>{SUBTITLED}</div><div class=comments><article>{CHATTER}</article></div>",
     "cut off": f"<title>Site</title><div class='cookie-notice'>{CHATTER}</div><div></span>{ARTICLE}<a href='",
 }
 SOUP = [*re.findall(r"<[^>]*>", "".join(LAYOUTS.values())), *"<>&;!/x, ", "&#" + "9" * 5000]
@@ -55,6 +64,12 @@ def test_references_are_decoded_and_blocks_folded():
     assert article_text(page) == "a bc &amp; é<p> d\ne\nf\ng\nh"
 
 
+def test_styled_words_and_table_heads_stay_in_the_article():
+    sentence = "<p>See <a class=search-link href=/>the index</a> and <span class=notice>this</span> for the figures."
+    figures = "<table><tr class=header><th>Year<tr><td>2024</table>"
+    assert article_text(f"<article>{sentence}{figures}") == "See the index and this for the figures.\nYear\n2024"
+
+
 def test_a_page_without_an_article_is_empty():
     assert article_text(f"<nav>{LINKS}</nav><div>{LINKS}</div><footer>{FIRST}</footer>") == ""
 

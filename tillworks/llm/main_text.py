@@ -29,6 +29,7 @@ UNREADABLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 BLOCKS = PARAGRAPHS | ARRANGERS | CONTAINERS | FRAMES
+TABLE_HEADS = frozenset(("th", "thead", "tr"))
 LINE_BREAKS = frozenset(("br", "hr"))
 # Tags that open no element: those without content, and those that every page implies.
 IGNORED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
@@ -45,12 +46,12 @@ IMPLIED_ENDS = {
 # Words in a class, id or role that announce an article, and those that announce something else.
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 OWN_HEADER_NAMES = frozenset("article entry post story".split())
-FRAME_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
-    gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+ADVERT_NAMES = frozenset("ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split())
+FRAME_NAMES = ADVERT_NAMES | frozenset(
+    """alert alertdialog aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup related replies reply respond search share sharing side sidebar signup
+    social subscribe toolbar widget""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" tells what an element comes with, not what it is.
 MODIFIER = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]")
@@ -85,6 +86,8 @@ class Element:
     weight: float = 1
     frame: Element | None = None
     unreadable: bool = False
+    in_link: bool = False
+    in_paragraph: bool = False
     in_article: bool = False
     is_own_header: bool = False
     has_title: bool = False
@@ -110,7 +113,12 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: Element) -
     names = {word.lower() for label in labels if not MODIFIER.search(label) for word in NAME_WORD.findall(label)}
     hidden = "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style") or "")
     element.unreadable = parent.unreadable or tag in UNREADABLE or bool(hidden)
-    if tag in FRAMES or tag == "form" or (names & FRAME_NAMES and tag not in HEADINGS):
+    element.in_link = "href" in attributes if tag == "a" else parent.in_link
+    element.in_paragraph = tag == "p" or parent.in_paragraph
+    # On a heading, a table's head or a part of a sentence, a name tells how the text looks, not what it is.
+    is_heading = tag in HEADINGS or (tag in TABLE_HEADS and parent.in_article)
+    is_named_frame = names & (ADVERT_NAMES if parent.in_paragraph else FRAME_NAMES) and not is_heading
+    if tag in FRAMES or tag == "form" or is_named_frame:
         element.frame = element
     elif tag in ("article", "main"):
         element.weight = ARTICLE_TAG_WEIGHT
@@ -127,10 +135,10 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: Element) -
 
 def _tidied(html: str) -> str:
     """Mend, as a browser would, what the parser trips over: a cut-off end, marked sections and absurd references."""
-    unclosed = html.find("<!--", html.rfind("-->") + 1)
-    html = html if unclosed < 0 else html[:unclosed]
     if cut_off := TAG_START.search(html, html.rfind(">") + 1):
         html = html[: cut_off.start()]
+    # This ends a comment that was left open, and is nothing otherwise.
+    html += "<!-- -->"
     return OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).removeprefix("\ufeff").replace("<![", "<!-[")
 
 
@@ -203,7 +211,7 @@ class Page(HTMLParser):
         inner = self._open[-1]
         if not inner.unreadable and inner.frame is self._block.frame:
             self._pieces.append(data)
-            if self._open_tags["a"]:
+            if inner.in_link:
                 self._link_chars += len(data.strip())
 
 
@@ -216,11 +224,17 @@ def _article_frame(page: Page) -> Element | None:
     prose = Counter()
     for leaf, text in page.blocks:
         prose[leaf.frame] += max(len(text) - 2 * leaf.link_chars, 0)
-    frames = [element.frame for element in page.elements if element.tag in ("main", "h1")]
-    frames = frames or [element.frame for element in page.elements if element.tag == "article"]
-    if None in frames:
-        return None
-    return max([None, *(frame for frame in frames if frame.tag not in FRAMES)], key=prose.__getitem__)
+    inner = [element for element in page.elements if element.frame is None or element.frame.tag not in FRAMES]
+    mains, titles, articles = ([e.frame for e in inner if e.tag == tag] for tag in ("main", "h1", "article"))
+    candidates = mains
+    # Comments and notices have headings and article elements too, so those need more in their favour.
+    if None not in titles:
+        is_bare = prose[None] < CHARS_PER_POINT
+        if is_bare or None not in mains:
+            candidates += titles
+        if is_bare and None not in articles:
+            candidates += articles or [e.frame for e in inner if e.weight > 1 and e.frame and e.frame.tag == "form"]
+    return max([None, *candidates], key=prose.__getitem__)
 
 
 def _score(page: Page, frame: Element | None) -> None:
