@@ -52,6 +52,12 @@ def test_a_domain_that_runs_out_gives_all_it_has_and_the_others_meet_their_targe
     assert totals == pytest.approx([100, 100, 6], abs=0.01)
 
 
+def test_a_corpus_of_hundreds_of_trillions_of_tokens_overflows_no_sum(spark):
+    members = spark.range(8, numPartitions=8).selectExpr("50000000000000 AS n_tokens", "array(1D) AS posterior")
+    descent = fit_rates(members, ["en"], Mixture({"en": 1}, size=0.5))
+    assert descent.replay(np.ones((1, 1)))[0] == pytest.approx([0.5])
+
+
 def test_the_sample_has_the_target_shares_however_the_rows_are_partitioned(spark, classifier):
     langs = ["en"] * 1_200 + ["de"] * 600 + ["fr"] * 200
     docs = frame(spark, [(seed, prose(seed, 20 + seed % 20, lang), lang, "s") for seed, lang in enumerate(langs)])

@@ -81,8 +81,9 @@ def _expected_tokens(members: DataFrame, descent: Descent, width: int) -> tuple[
         yield pa.record_batch({"totals": pa.array([totals])})
 
     parts = members.select("n_tokens", "posterior").mapInArrow(add_up, "totals array<long>")
-    sums = [F.zeroifnull(F.sum(F.col("totals")[column])) for column in range(width + 1)]
-    totals = np.array(parts.agg(*sums).first()) / TOKEN_FRACTIONS
+    # A task's fractions fit in 64 bits, but a whole corpus's need not.
+    sums = [F.zeroifnull(F.sum(F.col("totals")[column].cast("decimal(38,0)"))) for column in range(width + 1)]
+    totals = np.array(parts.agg(*sums).first(), float) / TOKEN_FRACTIONS
     return totals[:-1], totals[-1]
 
 
