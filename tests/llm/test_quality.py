@@ -64,6 +64,15 @@ def test_a_histogram_with_too_few_counts_is_not_judged(spark):
     assert found[0].char_distance > 0.5 and found[0].kept and not found[1].kept
 
 
+def test_a_language_too_rare_for_a_reference_is_left_to_the_base_rules(spark):
+    rows = [(number, prose(number), "en", "s") for number in range(20)]
+    rows += [(20, prose(20, 600, "fr"), "fr", "s"), (21, "trop court", "fr", "s"), (22, prose(22).upper(), None, "s")]
+    docs = frame(spark, rows)
+    found = by_id(assess_quality(docs, fit_references(docs, max_languages=1)))
+    assert {doc_id for doc_id, row in found.items() if not row.kept} == {21, 22}
+    assert found[20].reference_lang is found[20].word_distance is None
+
+
 def test_the_filter_returns_whole_rows(spark):
     docs = odd_documents(spark)
     kept = drop_low_quality(docs)

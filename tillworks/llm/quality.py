@@ -239,7 +239,9 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
         nearest[nearer], least_strain[nearer] = reference.lang, strain[nearer]
         char_distance[nearer], word_distance[nearer] = by_chars[nearer], by_words[nearer]
 
-    unjudged = np.isinf(least_strain)
+    known = pa.array([None, *(reference.lang for reference in references)], langs.type)
+    lacks_reference = ~pc.is_in(langs, known).to_numpy(zero_copy_only=False)
+    unjudged = np.isinf(least_strain) | (lacks_reference & (least_strain > 1))
     raw = texts.cast(pa.large_binary()).to_pylist()
     return W.record(
         n_words=words.counts,
@@ -249,7 +251,7 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
         n_repeat_words=repeated,
         base_failed=base_failed,
         kept=~base_failed & (unjudged | (least_strain <= 1)),
-        reference_lang=pa.array(nearest, pa.string()),
+        reference_lang=pa.array(nearest, pa.string(), mask=unjudged),
         char_distance=pa.array(char_distance, mask=unjudged),
         word_distance=pa.array(word_distance, mask=unjudged),
     )
@@ -276,7 +278,8 @@ def assess_quality(
     repetition, so null and empty texts fail. Another document is ``kept`` if both its distances are
     within the limits for its own language or for any established one; a null or wrong ``lang`` thus
     costs nothing. ``reference_lang``, ``char_distance`` and ``word_distance`` describe the best fit.
-    They are null if there is no such reference, and the base rules then decide alone.
+    They are null, and the base rules decide alone, if there is no such reference or the document fits
+    none and its ``lang`` has none; no text is rejected for being in a rare language.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return per_document(docs, _verdict(docs, references, rules))
