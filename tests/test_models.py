@@ -120,6 +120,21 @@ def test_a_product_with_very_many_even_partners_keeps_its_rules(spark):
     assert row_set(lists, "position", "product_id") == Counter(enumerate(best, start=1))
 
 
+def test_pairs_that_occur_only_in_large_orders_are_counted_in_full(spark):
+    orders = [("hub", "twin", *(f"{side}{number:03}" for number in range(150))) for side in "ab"]
+    orders += [("hub",), *[("filler",)] * 3]
+    sales = [
+        (f"{number}{name}", f"o{number}", f"u{number}", name, "", utc("2024-01-01"), None, None, None, Decimal(1), 1)
+        for number, names in enumerate(orders)
+        for name in names
+    ]
+    lists = recommend_products(frame(spark, ITEMS, sales), date(2024, 2, 1)).where("user_id = 'u2'")
+    scores = {name: 1 / 308 + 0.05 / 332 for names in orders[:2] for name in names[2:]}
+    scores |= {"twin": 2 / 308 + 1.05 / 332, "filler": 3 / 308}
+    best = sorted(scores, key=lambda name: (-scores[name], name))[:10]
+    assert row_set(lists, "position", "product_id") == Counter(enumerate(best, start=1))
+
+
 def test_imputed_categories_beat_the_departments_commonest(spark, folder):
     products = sql_frame(
         """SELECT id, category, coalesce(department, '(none)') AS department,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import ITEMS
 from tillworks.functions.dates import utc_day
+from tillworks.operators.cooccurrence import frequent_pairs
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import running_totals
 from tillworks.operators.versions import current_rows
@@ -29,20 +30,11 @@ def _popularity(bought: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(history: DataFrame, reach: int) -> DataFrame:
-    """How often two products stand within ``reach`` places of each other, with each order's products shuffled.
-
-    Those are all pairs of a small order, while a huge one costs no more than its size.
-    """
-    members = history.select("order_id", "product_id").dropna().distinct()
-    in_line = ["order_id", F.xxhash64("order_id", "product_id"), "product_id"]
-    line = materialize(running_totals(members, in_line, {"place": F.lit(1)}))
-    behind = f"explode(sequence(place + 1, place + {reach})) AS place"
-    return (
-        line.join(line.selectExpr("order_id", "product_id AS other", behind), ["order_id", "place"])
-        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, suggestion)")
-        .groupBy("product_id", "suggestion")
-        .count()
+def _copurchases(history: DataFrame) -> DataFrame:
+    """Every two products that share an order of any size, both ways round, with the ``count`` of such orders."""
+    members = materialize(history.selectExpr("order_id AS basket", "product_id AS member").dropna().distinct())
+    return frequent_pairs(members, min_baskets=1).selectExpr(
+        "stack(2, a, b, b, a) AS (product_id, suggestion)", "together AS count"
     )
 
 
@@ -70,7 +62,7 @@ def _leading(wanted: DataFrame, ranked: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def recommend_products(
-    items: DataFrame, before: date, places: int = 10, reach: int = 4, discount: float = 0.95, shrinkage: float = 30
+    items: DataFrame, before: date, places: int = 10, discount: float = 0.95, shrinkage: float = 30
 ) -> DataFrame:
     """For each customer, the best products that they have not bought, judging by all sales before a day.
 
@@ -89,7 +81,7 @@ def recommend_products(
     )
     bought = materialize(history.select("user_id", "product_id").distinct())
     popular = _popularity(bought)
-    rules, sizes = _rules(materialize(_neighbours(history, reach)), popular, discount, shrinkage)
+    rules, sizes = _rules(materialize(_copurchases(history)), popular, discount, shrinkage)
 
     users = materialize(bought.groupBy("user_id").agg((F.count("*") + places).alias("depth")))
     sources = lookup(lookup(bought, users, "user_id", "inner"), sizes, "product_id", "inner", key_source=bought)
