@@ -64,6 +64,29 @@ def test_variants_leak_whose_names_open_sentences_change_pronouns_or_take_severa
     assert [(found[number].leak_kind, found[number].item_ids) for number in range(6)] == expected
 
 
+def test_variants_of_questions_dense_in_numbers_and_units_leak_whole(spark):
+    def series(first: int) -> str:
+        return ", ".join(map(str, range(first, first + 20)))
+
+    variants = {
+        "{} drives {} in {} hours and {} drives {} in {} hours. Who is faster?": (
+            ["Tom", "60 miles", 2, "Ann", "45 miles", 3],
+            ["Raj", "80 km", 4, "Mary Lou", "fifty five km", 5],
+        ),
+        "What is the median of {}?": ([series(1)], [series(31)]),
+        "{}: which of these are prime?": ([series(1)], [series(31)]),
+        "Which of {} is largest?": ([series(1)], [series(31)]),
+        "Convert {}, {} and {} to {}.": (["5 km", "3 miles", "9 feet", "cm"], ["2 kg", "7 pounds", "4 oz", "grams"]),
+    }
+    for question, values in variants.items():
+        item, changed = (question.format(*side) for side in values)
+        unrelated = [f"The scores were {series(61)} that night.", "Raj swims 80 km for 4 hours, Mia 50 km for 5 hours."]
+        texts = [f"{prose(1, 33)} {text} {prose(2, 30)}" for text in (changed, item, *unrelated)]
+        found = by_id(find_contamination(documents(spark, [changed, *texts]), benchmark(spark, [item])))
+        expected = [(kind, len(item.split())) for kind in ("reparameterised", "reparameterised", "verbatim")]
+        assert [(found[n].leak_kind, found[n].n_leaked_tokens) for n in range(5)] == [*expected, (None, 0), (None, 0)]
+
+
 def test_of_items_with_one_template_the_quoted_one_is_named(spark):
     question = "A train leaves {} at {} and travels {} towards the coast before it stops at a small station by the sea."
     items = [question.format("Paris", 9, "120 km"), question.format("Rome", 7, "80 miles")]

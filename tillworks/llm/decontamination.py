@@ -33,10 +33,11 @@ EDGE_WINDOWS = 2
 class LeakRules:
     """What counts as a leak.
 
-    Texts are compared in windows of ``window`` tokens, at most half of them slots. A shorter item is
-    one window, and one of under ``min_item_tokens`` is too common a phrase to be looked for. A passage
-    must cover ``min_tokens``, or ``min_item_share`` of its item if that is less, and the share
-    ``min_consistency`` of its windows must be consistent; an item may repeat a number by chance.
+    Texts are compared in windows of ``window`` tokens. One that is mostly slots matches only together with
+    the wording around it. A shorter item is one window, and one of under ``min_item_tokens`` is too common
+    a phrase to be looked for. A passage must cover ``min_tokens``, or ``min_item_share`` of its item if that
+    is less, and the share ``min_consistency`` of its windows must be consistent; an item may repeat a number
+    by chance.
     """
 
     window: int = 8
@@ -53,7 +54,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: BloomFilter | None
     """
 
     def rows(keys: pa.Array, templates: Templates, width: int, min_slots: int) -> Iterator[pa.RecordBatch]:
-        starts, hashes = templates.windows(width)
+        starts, hashes = templates.windows(width, quoting=wanted is not None)
         if wanted is not None:
             passes = wanted.may_contain(hashes)
             starts, hashes = starts[passes], hashes[passes]
@@ -73,7 +74,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: BloomFilter | None
             "hash": hashes.view(np.int64),
             "slots": W.lists(W.bounds_of(slot_count), references),
         }
-        yield pa.record_batch(columns).filter((slot_count >= min_slots) & (2 * slot_count <= width))
+        yield pa.record_batch(columns).filter(slot_count >= min_slots)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

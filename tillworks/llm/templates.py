@@ -7,6 +7,7 @@ template. Punctuation does not count, and case only tells names from other words
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -97,10 +98,45 @@ class Templates:
         np.add.at(filled, np.searchsorted(places, followers) - 1, W.mix(values[followers]))
         return verbatim, cls(np.searchsorted(places, bounds), filled, kinds[places[:-1]], places)
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the hash of every ``width`` consecutive tokens of one text, with placeholders in the slots."""
+    @cached_property
+    def symbols(self) -> np.ndarray:
+        """The ``values`` with placeholders in the slots."""
+        return np.where(self.kinds == LITERAL, self.values, self.kinds)
+
+    def windows(self, width: int, quoting: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of every ``width`` consecutive tokens of one text, with placeholders in the slots.
+
+        A window of mostly slots would fit unrelated texts. Its hash therefore takes in the tokens around it
+        until they hold half a window of literals, or all that the text has, and it is listed once for each
+        way to share them out between its two sides. Texts that may be ``quoting`` one with so few literals
+        list the narrower surroundings too. A text without any literal has no wording to be known by.
+        """
         starts = W.window_starts(self.bounds, width)
-        return starts, W.sliding(np.where(self.kinds == LITERAL, self.values, self.kinds), width)[starts]
+        hashes = W.sliding(self.symbols, width)[starts]
+        if not self.kinds.any():
+            return starts, hashes
+        enough = (width + 1) // 2
+        literals_before = W.bounds_of(self.kinds == LITERAL)
+        is_sparse = (literals_before[width:] - literals_before[:-width] < enough)[starts]
+        if not is_sparse.any():
+            return starts, hashes
+
+        found = [(starts[~is_sparse], hashes[~is_sparse])]
+        starts = starts[is_sparse]
+        text_no = np.searchsorted(self.bounds, starts, side="right") - 1
+        text_first, text_last = literals_before[self.bounds[text_no]], literals_before[self.bounds[text_no + 1]]
+        most = np.clip(text_last - text_first, 1, enough)
+        fewest = 1 if quoting else most
+        literals, hash_spans = np.flatnonzero(self.kinds == LITERAL), W.span_hasher(self.symbols)
+        for before in range(enough + 1):
+            for after in range(enough + 1 - before):
+                first, last = literals_before[starts] - before, literals_before[starts + width] + after
+                fits = (first >= text_first) & (last <= text_last) & (last - first >= fewest) & (last - first <= most)
+                own = starts[fits]
+                left = literals[first[fits]] if before else own
+                right = literals[last[fits] - 1] + 1 if after else own + width
+                found.append((own, W.combine(own - left, hash_spans(left, right))))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def back_references(self) -> np.ndarray:
         """For each slot, how many tokens back its text last had a slot with that value; else 0 (Baker, 1993).

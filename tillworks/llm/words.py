@@ -113,6 +113,14 @@ def sliding(values: np.ndarray, width: int, merge: Callable = combine) -> np.nda
     return values
 
 
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes each non-empty ``values[start:end]`` in constant time (Karp and Rabin, 1987)."""
+    base = 0x9E3779B97F4A7C15
+    powers, inverses = (np.cumprod(np.full(len(values), step, np.uint64)) for step in (base, pow(base, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values) * powers)])
+    return lambda starts, ends: combine(ends - starts, (sums[ends] - sums[starts]) * inverses[starts])
+
+
 def covered_by(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in at least one interval ``[start, end)``."""
     changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
