@@ -87,6 +87,15 @@ def test_variants_of_questions_dense_in_numbers_and_units_leak_whole(spark):
         assert [(found[n].leak_kind, found[n].n_leaked_tokens) for n in range(5)] == [*expected, (None, 0), (None, 0)]
 
 
+def test_inconsistent_variants_beside_an_exact_copy_do_not_hide_it(spark):
+    first = QUESTION.format("Raj", "12 miles", "Mia", "Tom", "Eve", "3 days", "Kim", "Lee")
+    second = QUESTION.format("Uma", "9 miles", "Ian", "Joe", "Zoe", "4 days", "Max", "Ada")
+    texts = [f"{ORIGINAL} {first} {second}", f"{first} {ORIGINAL} {second}", f"{first} {second}"]
+    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, [ORIGINAL])))
+    assert found[0][1:] == found[1][1:] == (True, len(ORIGINAL.split()), [0], "verbatim")
+    assert not found[2].contaminated
+
+
 def test_of_items_with_one_template_the_quoted_one_is_named(spark):
     question = "A train leaves {} at {} and travels {} towards the coast before it stops at a small station by the sea."
     items = [question.format("Paris", 9, "120 km"), question.format("Rome", 7, "80 miles")]

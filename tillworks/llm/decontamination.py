@@ -3,7 +3,7 @@
 Items and documents are reduced to ``templates``, and windows of both are joined by hash, once verbatim
 and once with placeholders. Matching windows close to each other form a passage. A long passage is a
 leak if its slots are filled consistently: where the item repeats a value the document repeats one too,
-and where the item brings a new value so does the document.
+and where the item brings a new value so does the document. Its verbatim part counts in any case.
 
 A Bloom filter of the benchmark's windows stops nearly all others in the scan, so no text is shuffled.
 """
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import words as W
@@ -36,8 +36,8 @@ class LeakRules:
     Texts are compared in windows of ``window`` tokens. One that is mostly slots matches only together with
     the wording around it. A shorter item is one window, and one of under ``min_item_tokens`` is too common
     a phrase to be looked for. A passage must cover ``min_tokens``, or ``min_item_share`` of its item if that
-    is less, and the share ``min_consistency`` of its windows must be consistent; an item may repeat a number
-    by chance.
+    is less. Its verbatim windows always count, and its altered ones if the share ``min_consistency`` of them
+    is consistent; an item may repeat a number by chance.
     """
 
     window: int = 8
@@ -131,29 +131,44 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
     )
 
 
+def _coverage(counted: str, reached: str) -> Column:
+    """What the ``counted`` windows of a passage add up to. The column ``reached`` says where the earlier ones end."""
+    only = f"FILTER (WHERE {counted})"
+    # A slot counts as one token, however many words fill it.
+    new_tokens = f"greatest(width - greatest({reached} - position, 0), int(`end` > {reached}))"
+    singled_out = f"collect_set(first_item) FILTER (WHERE {counted} AND first_item = last_item)"
+    return F.struct(
+        F.expr(f"sum({new_tokens}) {only} AS covered"),
+        F.expr(f"min(needed) {only} AS needed"),
+        F.expr(f"if(size({singled_out}) > 0, {singled_out}, collect_set(first_item) {only}) AS item_ids"),
+        F.expr(f"bool_and(altered) {only} OR count_if(altered AND {counted}) > {EDGE_WINDOWS} AS altered"),
+    )
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for the ``key`` of each contaminated document."""
     in_order = Window.partitionBy("key").orderBy("position")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     starts_passage = F.col("position") > F.col("reached") + rules.window
-    # A slot counts as one token, however many words fill it.
-    new_tokens = "greatest(width - greatest(reached - position, 0), int(`end` > reached))"
-    singled_out = "collect_set(first_item) FILTER (WHERE first_item = last_item)"
     passages = (
         _matches(docs, benchmark, rules)
-        .withColumn("reached", reached)
+        .select(
+            "*",
+            F.max("end").over(earlier).alias("reached"),
+            F.max(F.when(~F.col("altered"), F.col("end"))).over(earlier).alias("reached_verbatim"),
+        )
         .withColumn("passage", F.count_if(starts_passage).over(in_order))
         .groupBy("key", "passage")
         .agg(
-            F.expr(f"sum({new_tokens}) AS covered"),
-            F.min("needed").alias("needed"),
-            F.avg(F.col("consistent").cast("int")).alias("consistency"),
-            F.expr(f"if(size({singled_out}) > 0, {singled_out}, collect_set(first_item)) AS item_ids"),
-            F.expr(f"bool_and(altered) OR count_if(altered) > {EDGE_WINDOWS} AS altered"),
+            _coverage("true", "reached").alias("whole"),
+            _coverage("NOT altered", "reached_verbatim").alias("verbatim"),
+            F.expr("avg(int(consistent)) FILTER (WHERE altered) AS consistency"),
         )
+        .selectExpr("key", f"if(consistency >= {rules.min_consistency}, whole, verbatim) AS counted")
+        .select("key", "counted.*")
     )
     return store(
-        passages.where(f"covered >= needed AND consistency >= {rules.min_consistency}")
+        passages.where("covered >= needed")
         .groupBy("key")
         .agg(
             F.sum("covered").alias("n_leaked_tokens"),
