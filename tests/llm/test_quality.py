@@ -73,6 +73,23 @@ def test_a_language_too_rare_for_a_reference_is_left_to_the_base_rules(spark):
     assert found[20].reference_lang is found[20].word_distance is None
 
 
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_junk_is_rejected_in_the_smallest_of_hundreds_of_languages(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = [(1_000 + number, prose(number, 900), f"l{number}", "s") for number in range(205)]
+    for first, size, lang in [(0, 4, "fr"), (100, 10, "de")]:
+        # Symbol noise made up for the test.
+        junk = " ".join(f"{word}###" for word in prose(99, 30, lang).split())
+        texts = [junk, *(prose(number, 60, lang) for number in range(size))]
+        rows += [(first + number, text, lang, "s") for number, text in enumerate(texts)]
+    docs = frame(spark, [*rows, (200, prose(200, 150, "de"), None, "s")])
+    found = by_id(assess_quality(docs))
+    assert {doc_id for doc_id, row in found.items() if not row.kept} == {0, 100}
+    assert [found[doc_id].reference_lang for doc_id in (1, 101, 200, 1_204)] == ["fr", "de", "de", "l204"]
+    assert found == by_id(assess_quality(docs, fit_references(docs)))
+    assert row_set(drop_low_quality(docs)) == row_set(docs.where("doc_id NOT IN (0, 100)"))
+
+
 def test_the_filter_returns_whole_rows(spark):
     docs = odd_documents(spark)
     kept = drop_low_quality(docs)

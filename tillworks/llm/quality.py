@@ -7,6 +7,7 @@ Symbol noise and shouting move the first; keyword lists and gibberish move the s
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -15,20 +16,25 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import words as W
-from tillworks.llm.frames import per_document
+from tillworks.llm.frames import store
+from tillworks.operators.joins import lookup
 
 CHARACTER_CLASSES = ("lower", "upper", "other_letter", "digit", "space", "punctuation", "exclamation", "symbol")
 BASE_SYMBOLS = "#*$%&|<>"
 # What may cling to a word in prose without being part of it.
 WORD_EDGES = ".,;:!?\"'()[]«»“”„‘’¿¡…"
 REPEAT_WINDOW = 8
+COMMON_WORDS = 20
+MIN_DOCUMENTS = 10
 # Shares of character classes are counted in this many steps to find their medians.
 SHARE_STEPS = 500
 COUNTING_SLICE_BYTES = 8 << 20
+# Up to so many references are all sent to every task. Of more, only the established ones are.
+BROADCAST_LANGUAGES = 200
 
 VERDICT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -136,32 +142,28 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield rows(lang, name, pa.array(values), counts)
 
 
-def _reference(lang: str, features: dict[str, dict[str, int]], min_documents: int) -> LanguageReference:
+def _reference(lang: str, established: bool, feature_counts: str) -> LanguageReference:
     def median(counts: dict[str, int]) -> float:
         return np.quantile([int(step) for step in counts], 0.5, weights=list(counts.values()), method="inverted_cdf")
 
+    features = defaultdict(dict)
+    for entry in json.loads(feature_counts):
+        features[entry["feature"]][entry["value"]] = entry["count"]
     medians = np.array([median(features[name]) for name in CHARACTER_CLASSES])
     common = sorted(features["word"])
     counts = [features["word"][word] for word in common]
     total = features["all_words"][""]
     return LanguageReference(
         lang=lang,
-        established=sum(features["lower"].values()) >= min_documents,
+        established=established,
         class_shares=medians / max(medians.sum(), 1),
         common_words=common,
         word_shares=np.array([*counts, total - sum(counts)]) / total,
     )
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 20, min_documents: int = 10, max_languages: int = 200
-) -> list[LanguageReference]:
-    """Learn a reference for each ``lang`` from all of its documents, in one pass.
-
-    Class shares are medians over documents, so a minority of junk does not move them. A language with
-    ``min_documents`` is established. Rows without a language or without words teach nothing. Only the
-    ``max_languages`` languages with most words get a reference, which bounds the result's size.
-    """
+def _count_languages(docs: DataFrame, common_words: int, min_documents: int) -> DataFrame:
+    """Each ``lang`` that has ``words``, whether it is ``established``, and its ``feature_counts`` as JSON."""
     counts = (
         docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
         .mapInArrow(_count_features, "lang string, feature string, value string, count long")
@@ -171,25 +173,40 @@ def fit_references(
     # Only words compete for a rank, and each task keeps its own best before a language's words meet.
     rivals = Window.partitionBy("lang", "feature", F.expr("IF(feature = 'word', '', value)"))
     rank = F.row_number().over(rivals.orderBy(F.desc("count"), "value"))
-    languages = (
+    return (
         counts.withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy("lang")
         .agg(
             F.expr("sum(count) FILTER (WHERE feature = 'all_words') AS words"),
-            F.expr("collect_list(struct(feature, value, count)) AS counts"),
+            F.expr(f"sum(count) FILTER (WHERE feature = 'lower') >= {min_documents} AS established"),
+            F.expr("to_json(collect_list(struct(feature, value, count))) AS feature_counts"),
         )
         .where("words > 0")
-        .orderBy(F.desc("words"), "lang")
-        .limit(max_languages)
     )
-    references = []
-    for language in languages.collect():
-        features = defaultdict(dict)
-        for feature, value, count in language.counts:
-            features[feature][value] = count
-        references.append(_reference(language.lang, features, min_documents))
-    return references
+
+
+def _collect_references(languages: DataFrame) -> list[LanguageReference]:
+    rows = sorted(languages.collect(), key=lambda row: (not row.established, -row.words, row.lang))
+    return [_reference(row.lang, row.established, row.feature_counts) for row in rows]
+
+
+def fit_references(
+    docs: DataFrame,
+    common_words: int = COMMON_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
+    max_languages: int | None = None,
+) -> list[LanguageReference]:
+    """Learn a reference for each ``lang`` from all of its documents, in one pass.
+
+    Class shares are medians over documents, so a minority of junk does not move them. A language with
+    ``min_documents`` is established. Rows without a language or without words teach nothing. Every
+    language gets a reference, unless the caller asks for only the ``max_languages`` with most words.
+    """
+    languages = _count_languages(docs, common_words, min_documents)
+    if max_languages is not None:
+        languages = languages.orderBy(F.desc("words"), "lang").limit(max_languages)
+    return _collect_references(languages)
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -213,10 +230,7 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
     repeated = _repeated_words(word_ids, words.bounds)
     base_failed = (words.counts < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words.counts)
 
-    vocabulary = sorted({word for reference in references for word in reference.common_words})
-    bin_of = {word: number for number, word in enumerate(vocabulary)}
-    bins = pc.index_in(_plain(spellings), pa.array(vocabulary, spellings.type)).fill_null(len(vocabulary)).to_numpy()
-    word_counts = _histograms(bins[word_ids], words.bounds, len(vocabulary) + 1)
+    plain = _plain(spellings)
     class_counts = _class_counts(texts)
     chars_judged = class_counts.sum(axis=1) >= rules.min_chars_judged
     words_judged = words.counts >= rules.min_words_judged
@@ -226,18 +240,23 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
     nearest = np.full(len(texts), None)
     least_strain, char_distance, word_distance = np.full((3, len(texts)), np.inf)
     for reference in references:
-        common = word_counts[:, [bin_of[word] for word in reference.common_words]]
-        common = np.column_stack([common, words.counts - common.sum(axis=1)])
-        by_chars = jensen_shannon(class_counts, reference.class_shares)
-        by_words = jensen_shannon(common, reference.word_shares)
-        word_limit = rules.widened(rules.max_word_distance, common.shape[1], words.counts)
-        strain = np.maximum(chars_judged * by_chars / char_limit, words_judged * by_words / word_limit)
+        rows = np.arange(len(texts)) if reference.established else np.flatnonzero(own_langs == reference.lang)
+        if len(rows) == 0:
+            continue
+        n_words, other = words.counts[rows], len(reference.common_words)
+        ids = word_ids if reference.established else word_ids[W.ranges(words.bounds[rows], n_words)]
+        bins = pc.index_in(plain, pa.array(reference.common_words, plain.type)).fill_null(other).to_numpy()
+        by_chars = jensen_shannon(class_counts[rows], reference.class_shares)
+        by_words = jensen_shannon(_histograms(bins[ids], W.bounds_of(n_words), other + 1), reference.word_shares)
+        word_limit = rules.widened(rules.max_word_distance, other + 1, n_words)
+        char_strain = chars_judged[rows] * by_chars / char_limit[rows]
+        strain = np.maximum(char_strain, words_judged[rows] * by_words / word_limit)
         # Among the references that a document passes, the one with the nearest words is reported.
         strain = np.maximum(strain, 1)
-        nearer = (strain < least_strain) | ((strain == least_strain) & (by_words < word_distance))
-        nearer &= reference.established | (own_langs == reference.lang)
-        nearest[nearer], least_strain[nearer] = reference.lang, strain[nearer]
-        char_distance[nearer], word_distance[nearer] = by_chars[nearer], by_words[nearer]
+        nearer = (strain < least_strain[rows]) | ((strain == least_strain[rows]) & (by_words < word_distance[rows]))
+        rows = rows[nearer]
+        nearest[rows], least_strain[rows] = reference.lang, strain[nearer]
+        char_distance[rows], word_distance[rows] = by_chars[nearer], by_words[nearer]
 
     known = pa.array([None, *(reference.lang for reference in references)], langs.type)
     lacks_reference = ~pc.is_in(langs, known).to_numpy(zero_copy_only=False)
@@ -257,14 +276,31 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
     )
 
 
-def _verdict(docs: DataFrame, references: Sequence[LanguageReference] | None, rules: QualityRules) -> Column:
-    references = fit_references(docs) if references is None else references
+def _verdicts(docs: DataFrame, references: Sequence[LanguageReference] | None, rules: QualityRules) -> DataFrame:
+    """Each ``row`` with its ``verdict``.
+
+    Every document is compared with every established language. Any other reference concerns only its own
+    documents, so where languages are many it is joined to those.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("lang").cast("string"))
+    own_counts = F.lit(None).cast("string")
+    if references is None:
+        languages = store(_count_languages(docs, COMMON_WORDS, MIN_DOCUMENTS))
+        if languages.count() > BROADCAST_LANGUAGES:
+            rows = lookup(rows, languages.where("NOT established").select("lang", "feature_counts"), "lang")
+            languages, own_counts = languages.where("established"), F.col("feature_counts")
+        references = _collect_references(languages)
+
+    def judge_slice(texts: pa.Array, langs: pa.Array, counts: pa.Array) -> pa.Array:
+        joined = dict(zip(langs.filter(counts.is_valid()).to_pylist(), counts.drop_null().to_pylist(), strict=True))
+        own = [_reference(lang, False, feature_counts) for lang, feature_counts in joined.items()]
+        return _judge(texts, langs, [*references, *own], rules)
 
     @F.arrow_udf(VERDICT_SCHEMA)
-    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        return W.map_slices(lambda part, own: _judge(part, own, references, rules), texts, langs)
+    def judge(texts: pa.Array, langs: pa.Array, counts: pa.Array) -> pa.Array:
+        return W.map_slices(judge_slice, texts, langs, counts)
 
-    return judge(F.make_valid_utf8("text"), F.col("lang").cast("string"))
+    return rows.select("row", judge(F.make_valid_utf8("row.text"), "lang", own_counts).alias("verdict"))
 
 
 def assess_quality(
@@ -278,15 +314,15 @@ def assess_quality(
     repetition, so null and empty texts fail. Another document is ``kept`` if both its distances are
     within the limits for its own language or for any established one; a null or wrong ``lang`` thus
     costs nothing. ``reference_lang``, ``char_distance`` and ``word_distance`` describe the best fit.
-    They are null, and the base rules decide alone, if there is no such reference or the document fits
-    none and its ``lang`` has none; no text is rejected for being in a rare language.
+    They are null, and the base rules decide alone, if there is no such reference, or if the document fits
+    none and the caller's ``references`` lack its ``lang``. By default every language has its own.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    return per_document(docs, _verdict(docs, references, rules))
+    return _verdicts(docs.select("doc_id", "text", "lang"), references, rules).select("row.doc_id", "verdict.*")
 
 
 def drop_low_quality(
     docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that ``assess_quality`` keeps. No text is shuffled."""
-    return docs.where(_verdict(docs, references, rules)["kept"])
+    """The rows that ``assess_quality`` keeps. Text is shuffled only if the references are too many to broadcast."""
+    return _verdicts(docs, references, rules).where("verdict.kept").select("row.*")
