@@ -55,6 +55,30 @@ def test_code_lengths_equal_those_of_a_byte_by_byte_coder(spark, order, monkeypa
     assert trees.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected), rel=1e-9)
 
 
+def test_a_gram_seen_once_in_a_large_corpus_is_kept(spark):
+    training = ["the cat sat " * 45_000, "quiz"]
+    trees = fit_context_trees(documents(spark, training))
+    assert trees.code_lengths(pa.array(["quiz"]))[0, 0] == pytest.approx(bits_by_hand(training, "quiz", 3), rel=1e-9)
+
+
+def test_trees_too_large_to_broadcast_give_the_same_answers_by_a_join(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    twins = [(seed, text, "zz", source) for seed, text, lang, source in TRAINING if lang == "fr"]
+    training, docs = frame(spark, [*TRAINING, *twins]), odd_documents(spark)
+
+    def answers(trees) -> list[tuple]:
+        rows = identify_languages(docs, trees).collect()
+        return [tuple(row) for row in sorted(rows, key=lambda row: (str(row.doc_id), row.bits_per_byte or 0))]
+
+    expected = answers(fit_context_trees(training))
+    monkeypatch.setattr(language, "BROADCAST_CELLS", 100)
+    stored = fit_context_trees(training)
+    assert isinstance(stored, language.StoredTrees)
+    for found, wanted in zip(answers(stored), expected, strict=True):
+        assert found[:2] == wanted[:2] and found[2] == pytest.approx(wanted[2], rel=1e-9)
+        assert found[3] == (wanted[3] and pytest.approx(wanted[3], rel=1e-9))
+
+
 def test_pruned_trees_stay_within_their_bound_and_still_tell_languages_apart(spark):
     trees = fit_context_trees(frame(spark, TRAINING), min_share=0.005)
     assert all(len(level.grams) <= len(LANGUAGES) / 0.005 for level in trees.levels)

@@ -17,17 +17,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import words as W
-from tillworks.llm.frames import per_document, store
+from tillworks.llm.frames import keyed_texts, per_document, row_key, store
+from tillworks.operators.joins import lookup
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 COUNTING_BYTES = 4 << 20
 # Bytes times languages that are coded at once.
 CODING_CELLS = 1 << 19
+# Different grams times languages that may be sent to every task.
+BROADCAST_CELLS = 1 << 24
 
 
 def _grams(texts: pa.Array, order: int, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -110,15 +113,69 @@ class ContextTrees:
         return lengths
 
 
+@dataclass(frozen=True)
+class StoredTrees:
+    """Trees too large to send to every task, as a table of ``terms`` that texts are joined to.
+
+    A byte's cost in a ``lang`` is the sum of the ``bits`` of its grams and contexts at every ``depth``. A
+    context's term is its escape; a gram's term takes back that escape and the cost of the shorter gram.
+    A ``node`` is a gram, or the complement of a context.
+    """
+
+    order: int
+    terms: DataFrame
+
+    @classmethod
+    def of(cls, nodes: DataFrame, order: int) -> StoredTrees:
+        """The trees in which each ``gram`` of a ``lang`` and ``depth`` has the given ``probability``."""
+        suffixes = nodes.selectExpr("lang", "depth + 1 AS depth", "gram AS suffix", "probability AS shorter")
+        siblings = Window.partitionBy("lang", "depth", F.shiftright("gram", 8)).orderBy("gram")
+        context = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        not_excluded = F.greatest(1 - F.sum("shorter").over(context), F.lit(float(np.finfo(float).eps)))
+        costs = (
+            nodes.withColumn("suffix", F.expr("gram % shiftleft(1L, 8 * depth)"))
+            .join(suffixes, ["lang", "depth", "suffix"], "left")
+            .fillna({"shorter": 1 / 256})
+            .withColumn("escape_bits", F.log2(not_excluded) - F.log2(1 - F.sum("probability").over(context)))
+        )
+        grams = costs.selectExpr("lang", "depth", "gram AS node", "log2(shorter / probability) - escape_bits AS bits")
+        contexts = costs.selectExpr("lang", "depth", "~shiftright(gram, 8)", "escape_bits + if(depth = 0, 8, 0)")
+        return cls(order, store(grams.union(contexts.distinct())))
+
+    def code_lengths(self, texts: DataFrame) -> DataFrame:
+        """The ``bits`` that each non-empty ``text``, named by its unique ``key``, takes in each ``lang``."""
+        order = self.order
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for grams, bounds in _grams(batch["text"].fill_null(""), order, CODING_CELLS):
+                    rows = np.tile(W.owners(bounds), 2)
+                    for depth in range(order + 1):
+                        ends = grams % 256 ** (depth + 1)
+                        visits = pa.table({"row": rows, "node": np.concatenate([ends, ~(ends >> 8)])})
+                        for part in visits.group_by(["row", "node"]).aggregate([([], "count_all")]).to_batches():
+                            labels = {"key": batch["key"].take(part["row"]), "depth": np.full(len(part), depth, "i4")}
+                            yield pa.record_batch({**labels, "node": part["node"], "count": part["count_all"]})
+
+        schema = f"key {texts.schema['key'].dataType.simpleString()}, depth int, node long, count long"
+        # Decimals add up alike in any order, so languages that tie do so exactly.
+        return (
+            lookup(texts.mapInArrow(count, schema), self.terms, ["depth", "node"], "inner")
+            .groupBy("key", "lang")
+            .agg(F.expr("double(sum(CAST(count * bits AS decimal(28, 12)))) AS bits"))
+        )
+
+
 def fit_context_trees(
-    labelled: DataFrame, order: int = 3, min_share: float = 2e-6, max_cells: int = 1 << 24
-) -> ContextTrees:
+    labelled: DataFrame, order: int = 3, min_share: float = 0.0, max_cells: int | None = None
+) -> ContextTrees | StoredTrees:
     """Count the grams of every whole ``text`` that has a ``lang``, in contexts of up to ``order`` bytes.
 
-    A tree branches only into grams that make up ``min_share`` of their language's bytes; the counts of
-    rarer ones go to their context's escape. However large the corpus, a language thus has at most
-    ``1 / min_share`` nodes at each depth. Raises ``ValueError`` if the different grams times the
-    languages exceed ``max_cells``, which bounds what is sent to every task.
+    Every gram is kept. Trees with more than ``BROADCAST_CELLS`` stay in a table and give the same codes.
+
+    A caller who wants a small model can have it branch only into grams that make up ``min_share`` of their
+    language's bytes; the counts of rarer ones then go to their context's escape. If ``max_cells`` is given,
+    raises ``ValueError`` when the different grams times the languages exceed it.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -150,8 +207,10 @@ def fit_context_trees(
         .selectExpr("lang", "depth", "gram", "count / total AS probability")
     )
     cells = nodes.selectExpr("count(DISTINCT depth, gram) * count(DISTINCT lang)").first()[0]
-    if cells > max_cells:
+    if max_cells is not None and cells > max_cells:
         raise ValueError(f"The trees need {cells} cells, more than {max_cells}: raise min_share or lower the order")
+    if cells > BROADCAST_CELLS:
+        return StoredTrees.of(nodes, order)
 
     table = nodes.toArrow().to_pandas().sort_values(["lang", "gram"])
     table["language"], languages = pd.factorize(table["lang"])
@@ -161,7 +220,19 @@ def fit_context_trees(
     return ContextTrees(list(languages), levels)
 
 
-def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
+def _identify_by_join(docs: DataFrame, trees: StoredTrees) -> DataFrame:
+    texts = keyed_texts(docs).where(F.col("text").rlike(r"\p{L}")).dropDuplicates(["key"])
+    codes = trees.code_lengths(texts).groupBy("key").agg(F.expr("sort_array(collect_list((bits, lang))) AS codes"))
+    sizes = docs.select(row_key(docs).alias("key"), F.octet_length(F.make_valid_utf8("text")).alias("bytes"))
+    return lookup(sizes, store(codes), "key").selectExpr(
+        "key.doc_id AS doc_id",
+        f"coalesce(codes[0].lang, '{UNDETERMINED}') AS lang_pred",
+        "coalesce(1 / aggregate(codes, 0D, (odds, code) -> odds + pow(2, codes[0].bits - code.bits)), 0) AS score",
+        "codes[0].bits / greatest(bytes, 1) AS bits_per_byte",
+    )
+
+
+def identify_languages(docs: DataFrame, trees: ContextTrees | StoredTrees) -> DataFrame:
     """Per document, from its text alone: ``lang_pred``, its ``score`` and the text's ``bits_per_byte`` in it.
 
     The score is the winner's posterior probability under equal priors, and ties go to the first language
@@ -169,6 +240,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     is ``und`` with score 0 and null bits.
     Each row, repeated or not, is coded whole; other columns are ignored, and an empty table gives no rows.
     """
+    if isinstance(trees, StoredTrees):
+        return _identify_by_join(docs, trees)
     names = pa.array(trees.languages or [UNDETERMINED])
 
     def predict(texts: pa.Array) -> pa.Array:
