@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -15,6 +16,7 @@ from tests import odd_shop
 from tests.comparing import row_set, sql_result, sql_rows
 from tests.examples import frame, item, product, utc
 from tillworks.datasets import ITEMS, PRODUCTS
+from tillworks.models import recommend
 from tillworks.models.delivery import predict_delivery_hours
 from tillworks.models.forecast import forecast_revenue
 from tillworks.models.recommend import recommend_products
@@ -120,6 +122,26 @@ def test_a_product_with_very_many_even_partners_keeps_its_rules(spark):
     assert row_set(lists, "position", "product_id") == Counter(enumerate(best, start=1))
 
 
+def test_more_candidates_make_more_tasks_and_the_same_lists(spark, configure, monkeypatch, capsys):
+    # Made-up sales: a guest account places every fifth order.
+    orders = [(f"u{n % 40}" if n % 5 else "guest", {n % 7, n * n % 61, n * 13 % 97}) for n in range(150)]
+    sales = [
+        (f"{number}-{name}", f"o{number}", user, f"p{name}", "", utc("2024-01-01"), None, None, None, Decimal(1), 1)
+        for number, (user, names) in enumerate(orders)
+        for name in names
+    ]
+    expected = row_set(recommend_products(frame(spark, ITEMS, sales), date(2024, 2, 1)))
+    assert expected.total() == 330
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(recommend, "ROWS_PER_TASK", 200)
+    lists = recommend_products(frame(spark, ITEMS, sales), date(2024, 2, 1))
+    lists.explain()
+    dealt = re.search(r"hashpartitioning\(user_id\S+ piece\S+ (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert int(dealt[1]) >= 25 and "Aggregate" not in dealt.string[dealt.end() :]
+    assert row_set(lists) == expected
+
+
 def test_pairs_that_occur_only_in_large_orders_are_counted_in_full(spark):
     orders = [("hub", "twin", *(f"{side}{number:03}" for number in range(150))) for side in "ab"]
     orders += [("hub",), *[("filler",)] * 3]

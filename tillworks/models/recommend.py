@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.datasets import ITEMS
 from tillworks.functions.dates import utc_day
 from tillworks.operators.cooccurrence import frequent_pairs
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import PIECES_PER_PARTITION, lookup
 from tillworks.operators.ordering import running_totals
 from tillworks.operators.versions import current_rows
 from tillworks.storage.scratch import materialize
@@ -20,6 +21,13 @@ from tillworks.storage.scratch import materialize
 RANKS_PER_BLOCK = 16
 BLOCKS_PER_LOT = 1_024
 
+# Rules and candidates compress so well that tasks sized by their shuffled bytes would hold far too many of them.
+ROWS_PER_TASK = 1_000_000
+
+
+def _tasks(spark: SparkSession, rows: int) -> int:
+    return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
 
 def _popularity(bought: DataFrame) -> DataFrame:
     """Each product as a ``suggestion``, with its ``rank`` from 0 and its share of all purchases as ``score``."""
@@ -44,21 +52,47 @@ def _rules(pairs: DataFrame, popular: DataFrame, discount: float, shrinkage: flo
     sizes = materialize(running_totals(sizes, ["product_id"], {"last_place": F.col("listed")}))
     scored = lookup(lookup(pairs, sizes, "product_id", "inner"), popular, "suggestion", "inner", key_source=pairs)
     scored = scored.withColumn("score", F.expr(f"score + (count - {discount}D) / (strength + {shrinkage}D)"))
-    ranked = running_totals(scored, ["product_id", F.desc("score"), "suggestion"], {"place": F.lit(1)})
+    ranges = _tasks(pairs.sparkSession, pairs.count())
+    ranked = running_totals(scored, ["product_id", F.desc("score"), "suggestion"], {"place": F.lit(1)}, ranges)
     rules = ranked.selectExpr("product_id", "suggestion", "place - 1 - (last_place - listed) AS rank", "score")
     return materialize(rules), sizes.select("product_id", "listed")
 
 
-def _leading(wanted: DataFrame, ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each wanted ``user_id``, the first ``depth`` suggestions of the ranked list with the same keys."""
+def _leading(wanted: DataFrame, ranked: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """For each wanted ``user_id``, the first ``depth`` suggestions of the ranked list with the same keys.
+
+    ``rows`` is the sum of those depths.
+    """
     blocks = (
         wanted.withColumn("last", F.expr(f"(depth - 1) DIV {RANKS_PER_BLOCK}"))
         .withColumn("lot", F.expr(f"explode(sequence(0L, last, {BLOCKS_PER_LOT}L))"))
         .withColumn("block", F.expr(f"explode(sequence(lot, least(lot + {BLOCKS_PER_LOT - 1}, last)))"))
     )
     ranked = ranked.withColumn("block", F.expr(f"rank DIV {RANKS_PER_BLOCK}"))
-    found = lookup(blocks, ranked, [*keys, "block"], "inner").where("rank < depth")
-    return found.selectExpr("user_id", "suggestion AS product_id", "score", "false AS owned")
+    tasks = _tasks(wanted.sparkSession, rows) if rows > ROWS_PER_TASK else None
+    found = lookup(blocks, ranked, [*keys, "block"], "inner", tasks=tasks).where("rank < depth")
+    return found.selectExpr("user_id", "reach", "suggestion AS product_id", "score", "false AS owned")
+
+
+def _best_new(candidates: DataFrame, places: int, tasks: int) -> DataFrame:
+    """Each customer's best candidates that they do not own. ``reach`` is how many a customer can have at most.
+
+    A customer with very many is cut into pieces by product, and only the best of each piece meet in one task.
+    """
+
+    def best(rows: DataFrame, *keys: str) -> DataFrame:
+        best_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "product_id")
+        return rows.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= places)
+
+    pieces = F.ceil(F.least(F.col("reach") / ROWS_PER_TASK, F.lit(tasks)) * PIECES_PER_PARTITION)
+    new = (
+        candidates.withColumn("piece", F.pmod(F.xxhash64("product_id"), pieces))
+        .repartition(tasks, "user_id", "piece")
+        .groupBy("user_id", "piece", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
+        .where("NOT owned")
+    )
+    return best(best(new, "user_id", "piece"), "user_id").select("user_id", "position", "product_id")
 
 
 def recommend_products(
@@ -72,6 +106,7 @@ def recommend_products(
 
     Customers are never crossed with the catalogue, yet the result is the exact top of that score: for a
     customer with ``n`` purchases, only the first ``n + places`` entries of any ranked list can matter.
+    Those entries are counted first, so that more of them make more tasks and not larger ones.
     """
     history = materialize(
         current_rows(items, ITEMS, "order_id", "user_id", "product_id", "created_at")
@@ -83,17 +118,17 @@ def recommend_products(
     popular = _popularity(bought)
     rules, sizes = _rules(materialize(_copurchases(history)), popular, discount, shrinkage)
 
-    users = materialize(bought.groupBy("user_id").agg((F.count("*") + places).alias("depth")))
-    sources = lookup(lookup(bought, users, "user_id", "inner"), sizes, "product_id", "inner", key_source=bought)
-    sources = materialize(sources.selectExpr("user_id", "product_id", "least(depth, listed) AS depth"))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (
-        _leading(sources, rules, ["product_id"])
-        .union(_leading(users, popular, []))
-        .union(bought.selectExpr("user_id", "product_id", "0D", "true"))
-        .groupBy("user_id", "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
-        .where("NOT owned")
-        .select("user_id", F.row_number().over(best_first).alias("position"), "product_id")
-        .where(F.col("position") <= places)
+    users = bought.groupBy("user_id").agg((F.count("*") + places).alias("depth"))
+    users = materialize(users.withColumn("reach", F.pow(F.col("depth") + 1, 2)))
+    sources = lookup(lookup(bought, users, "user_id", "inner"), sizes, "product_id", key_source=bought)
+    sources = materialize(
+        sources.selectExpr("user_id", "reach", "product_id", "least(depth, coalesce(listed, 0)) AS depth")
+    )
+    by_rule, owned = sources.agg(F.zeroifnull(F.sum("depth")), F.count("*")).first()
+    by_popularity = owned + places * users.count()
+    candidates = (
+        _leading(sources.where("depth > 0"), rules, ["product_id"], by_rule)
+        .union(_leading(users, popular, [], by_popularity))
+        .union(sources.selectExpr("user_id", "reach", "product_id", "0D", "true"))
     )
+    return _best_new(candidates, places, _tasks(items.sparkSession, by_rule + by_popularity + owned))

@@ -41,6 +41,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     key_source: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows whose key may be skewed to a dimension that has few rows per key.
 
@@ -51,15 +52,26 @@ def lookup(
     ``key_source`` is a cheaper frame in which to look for hot keys, typically the table that
     ``rows`` come from; it saves computing them twice. In a right join it must have no key that
     ``rows`` lack.
+
+    ``tasks`` is the least number of tasks for a join that multiplies its rows. Spark would size
+    them by what they read, not by what they make.
     """
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(rows if how == "right" else dimension):
-        return rows.join(dimension, on, how)
+        return _dealt(rows, tasks).join(dimension, on, how)
     hot = hot_keys(rows if key_source is None else key_source, on)
-    return rows.join(dimension, on, how) if hot.isEmpty() else salted_join(rows, dimension, on, how, hot)
+    if hot.isEmpty():
+        return _dealt(rows, tasks, *on).join(dimension, on, how)
+    return salted_join(rows, dimension, on, how, hot, tasks)
+
 
+def _dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return rows if tasks is None else rows.repartition(tasks, *keys)
 
-def salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], how: str, hot: DataFrame) -> DataFrame:
+
+def salted_join(
+    rows: DataFrame, dimension: DataFrame, on: list[str], how: str, hot: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Spread each of the ``hot_keys`` over its pieces and give every piece a copy of its dimension rows.
 
     The salt is a hash of the row plus the number of the partition that it comes from. So exact
@@ -74,7 +86,7 @@ def salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], how: str,
     copies = dimension.join(F.broadcast(hot), is_hot & can_match, "left").withColumn(
         "salt", F.expr("explode(sequence(0L, coalesce(pieces, 1) - 1))")
     )
-    joined = salted.join(copies, [*on, "salt"], how)
+    joined = _dealt(salted, tasks, *on, "salt").join(copies, [*on, "salt"], how)
     if how == "right":
         # A hot key has rows, so a copy that met none of them is not an unmatched dimension row.
         joined = joined.where("has_row OR pieces IS NULL")

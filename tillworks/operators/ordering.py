@@ -13,15 +13,18 @@ from tillworks.storage.scratch import checkpoint
 BAND_BITS = 12
 
 
-def running_totals(rows: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column], ranges: int | None = None
+) -> DataFrame:
     """For each named, non-null amount add ``<name>``, its inclusive running sum, and ``<name>_overall``.
 
     ``order_by`` must leave no ties. Rows are split into ranges; each range is summed on its own and
     then lifted by the total of the ranges before it. Only those totals, one row per shuffle
     partition, meet in one task and are broadcast. The checkpoint fixes the ranges, which Spark
-    would otherwise draw anew for each reader.
+    would otherwise draw anew for each reader. Unless their number is given, Spark chooses it.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order_by).withColumn("range_no", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order_by) if ranges is None else rows.repartitionByRange(ranges, *order_by)
+    ranged = checkpoint(ranged.withColumn("range_no", F.spark_partition_id()))
     in_order = Window.orderBy("range_no")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
