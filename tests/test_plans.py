@@ -67,6 +67,11 @@ def test_each_task_cuts_its_rankings_before_the_shuffle(explained, name):
     assert re.search("WindowGroupLimit .* Partial", explained(all_queries()[name]))
 
 
+def test_only_totals_are_copied_for_each_level_of_the_hierarchy(explained):
+    copied = re.findall(r"Expand .*", explained(all_queries()["margin_rollup"]))
+    assert copied and "order_id" not in " ".join(copied)
+
+
 def test_the_days_of_a_restatement_reach_the_scan(explained, warehouse):
     def parts_of_two_days(spark, folder):
         parts = warehouse.publish("parts", Shop(spark, folder).orders.selectExpr("date(created_at) AS order_date"))

@@ -46,19 +46,43 @@ def category_daily_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def margin_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales at every level of the product hierarchy; ``depth`` tells a rolled-up null from a missing value."""
+    """Sales at every level of the product hierarchy; ``depth`` tells a rolled-up null from a missing value.
+
+    With an order's sales sorted along the hierarchy, just one of its rows is the first in each group of any
+    depth. Counts of those rows add up, so only totals per brand are rolled up and no order is held per level.
+    """
+    depths = range(len(HIERARCHY) + 1)
+    previous = F.lag(F.struct(*HIERARCHY)).over(Window.partitionBy("order_id").orderBy(*HIERARCHY))
+
+    def orders_at(depth: int) -> Column:
+        seen = " AND ".join(["previous IS NOT NULL", *(f"previous.{name} <=> {name}" for name in HIERARCHY[:depth])])
+        return F.expr(f"count_if(order_id IS NOT NULL AND NOT ({seen})) AS orders_{depth}")
+
     return (
         items_with_products(items, products, ["order_id", "status", "sale_price"], [*HIERARCHY, "cost"])
-        .withColumns({"returned": is_returned(), "margin": F.col("sale_price") - F.col("cost")})
+        .groupBy("order_id", *HIERARCHY)
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_if(is_returned()).alias("returned_items"),
+            F.sum("sale_price").alias("revenue"),
+            F.sum(F.col("sale_price") - F.col("cost")).alias("margin"),
+        )
+        .withColumn("previous", previous)
+        .groupBy(*HIERARCHY)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("item_count", "returned_items", "revenue", "margin")),
+            *map(orders_at, depths),
+        )
         .rollup(*HIERARCHY)
         .agg(
             (len(HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("item_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_if("returned").alias("returned_items"),
-            total("sale_price").alias("revenue"),
+            F.sum("item_count").alias("item_count"),
+            F.array(*(F.sum(f"orders_{depth}") for depth in depths)).alias("orders"),
+            F.sum("returned_items").alias("returned_items"),
+            total("revenue").alias("revenue"),
             total("margin").alias("margin"),
         )
+        .withColumn("order_count", F.get("orders", "depth"))
         .select("depth", *HIERARCHY, "item_count", "order_count", "returned_items", "revenue", "margin")
     )
 
