@@ -15,9 +15,10 @@ from tests.comparing import row_set
 from tests.examples import landed, utc
 from tillworks.datasets import MONEY, PRODUCTS, Dataset, dataset_named
 from tillworks.functions.csv_text import NULL_WORDS, convert
+from tillworks.jobs.repair import rescued_typed_rows
 from tillworks.operators.loading import typed_rows
 from tillworks.operators.validation import file_verdicts, quick_and_full_verdicts
-from tillworks.sources.landing import data_files, file_lines
+from tillworks.sources.landing import chunk_lines, data_files, file_chunks, file_lines
 from tillworks.storage.tables import small_frame
 
 HEADER = "id,category,name,department,brand,retail_price,cost"
@@ -71,6 +72,25 @@ def test_very_long_fields_and_runs_of_empty_lines_are_read_whole(spark):
     assert row_set(typed_rows(lines, PRODUCTS), "name") == Counter([(name.replace('""', '"'),)])
 
 
+def test_located_columns_give_the_same_rows_without_a_search_per_line(spark, capsys):
+    bodies = {"products/a.csv": f"{HEADER}\n{ROW}", "products/b.csv": "cost,id,id\n1,p2,p3\n2", "products/c.csv": '"\nx'}
+    chunks = file_chunks(data_files(landed(spark, {1: bodies})))
+    rows = typed_rows(chunk_lines(chunks, locate=PRODUCTS.columns), PRODUCTS)
+    rows.explain()
+    per_line, _, per_chunk = capsys.readouterr().out.partition("Generate")
+    assert "array_position" in per_chunk and "array_position" not in per_line
+    assert row_set(rows) == row_set(typed_rows(chunk_lines(chunks), PRODUCTS))
+
+
+def test_rescued_rows_are_not_converted_again_when_read(spark, warehouse, capsys):
+    body = f"{HEADER.replace('cost', 'Unit_Cost')}\n{ROW}\n,Toys\n{ROW},"
+    chunks = file_chunks(data_files(landed(spark, {1: {"products/a.csv": body, "products/b.csv": ""}})))
+    rows = rescued_typed_rows(warehouse, chunks)[PRODUCTS.name]
+    rows.explain()
+    assert "RLIKE" not in capsys.readouterr().out
+    assert row_set(rows, "id", "cost", "batch_no") == Counter([("p1", Decimal(9), 1)])
+
+
 def test_each_fault_gets_its_verdict(spark):
     bodies = {
         "reordered": "cost,id,category,name,department,brand,retail_price,extra\n1,p1",

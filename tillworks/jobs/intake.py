@@ -200,12 +200,13 @@ class Intake:
 
     def _parse(self, chunks: DataFrame, runs: Sequence[int]) -> DataFrame:
         """The chunks' lines with their faults, by way of the typed rows if those are kept."""
-        flagged = validation.with_faults(chunk_lines(chunks), self._datasets)
         if not self._loads:
-            return flagged
+            return validation.with_faults(chunk_lines(chunks), self._datasets)
 
         def stage(dataset: Dataset) -> DataFrame:
-            table, own = self._typed(dataset), flagged.where(F.col("dataset") == dataset.name)
+            names = validation.consulted_columns(dataset, self._datasets)
+            lines = chunk_lines(chunks.where(F.col("dataset") == dataset.name), locate=names)
+            table, own = self._typed(dataset), validation.with_faults(lines, self._datasets)
             rows = typed_lines(own, dataset, self._warehouse.id_type, keep=self._checks)
             table.write(rows.withColumn("seen_by", first_run_from("batch_no", runs)), runs[-1])
             return table.at(runs[-1]).selectExpr(*FILE_KEY, f"'{dataset.name}' AS dataset", "row_no", *self._checks)

@@ -13,8 +13,8 @@ from tillworks.concurrency import run_together
 from tillworks.datasets import DATASETS, Dataset
 from tillworks.functions.csv_text import split_fields
 from tillworks.jobs.intake import Intake
-from tillworks.operators.loading import typed_rows
-from tillworks.operators.validation import missing_columns, with_line_fault
+from tillworks.operators.loading import typed_lines
+from tillworks.operators.validation import consulted_columns, missing_columns, with_line_fault
 from tillworks.sources.landing import FILE_KEY, chunk_lines, with_texts
 from tillworks.storage.scratch import materialize
 from tillworks.storage.tables import LogTable
@@ -29,9 +29,11 @@ def _repaired_name(name: Column) -> Column:
     return F.coalesce(*(F.when(tidy == synonym, proper) for synonym, proper in COLUMN_SYNONYMS.items()), tidy)
 
 
-def lines_under_repaired_header(chunks: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def lines_under_repaired_header(
+    chunks: DataFrame, datasets: Sequence[Dataset] = DATASETS, locate: Sequence[str] = ()
+) -> DataFrame:
     """Check files' lines again with header names trimmed, lower-cased and renamed. The lines stay as they are."""
-    lines = chunk_lines(chunks, split_header=lambda line: F.transform(split_fields(line), _repaired_name))
+    lines = chunk_lines(chunks, lambda line: F.transform(split_fields(line), _repaired_name), locate)
     return with_line_fault(lines, datasets)
 
 
@@ -53,10 +55,19 @@ def repair_outcomes(repaired_lines: DataFrame, datasets: Sequence[Dataset] = DAT
 def rescued_typed_rows(
     warehouse: Warehouse, chunks: DataFrame, datasets: Sequence[Dataset] = DATASETS
 ) -> dict[str, DataFrame]:
-    """By dataset name, the sound rows of quarantined files as typed rows, each with its file's ``batch_no``."""
-    sound = lines_under_repaired_header(chunks, datasets).where("reason = 'sound'")
-    sound = materialize(sound.drop("header_line", "line"), "dataset")
-    return {dataset.name: typed_rows(sound, dataset, warehouse.id_type) for dataset in datasets}
+    """By dataset name, the sound rows of quarantined files as typed rows, each with its file's ``batch_no``.
+
+    They are stored typed, so each line is parsed and converted once however often a merge reads it.
+    """
+
+    def rescue(dataset: Dataset) -> tuple[str, DataFrame]:
+        own = chunks.where(F.col("dataset") == dataset.name)
+        lines = lines_under_repaired_header(own, datasets, consulted_columns(dataset, datasets))
+        # Filtering first would make Spark split a line again for each check in the condition.
+        typed = materialize(typed_lines(lines, dataset, warehouse.id_type, keep=["reason"]))
+        return dataset.name, typed.where("reason = 'sound'").drop("reason")
+
+    return dict(run_together(warehouse.spark, *(partial(rescue, dataset) for dataset in datasets)))
 
 
 def rescued_rows(warehouse: Warehouse, dataset: Dataset) -> LogTable:

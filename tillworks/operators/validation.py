@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.datasets import DATASETS, Dataset
 from tillworks.functions.columns import sql_texts
 from tillworks.functions.csv_text import split_fields
-from tillworks.sources.landing import FILE_KEY, with_texts
+from tillworks.sources.landing import FILE_KEY, place_of, with_texts
 
 MALFORMED = "row_no > 0 AND fields IS NULL"
 
@@ -35,6 +35,11 @@ def _null_flags(datasets: Sequence[Dataset]) -> dict[str, str]:
     return {name: f"{name}_is_null" for name in sorted({name for dataset in datasets for name in dataset.not_null})}
 
 
+def consulted_columns(dataset: Dataset, datasets: Sequence[Dataset] = DATASETS) -> list[str]:
+    """The names that are looked up in the header when a dataset's lines are checked and typed."""
+    return sorted({*dataset.columns, *_null_flags(datasets)})
+
+
 def fault_flags(datasets: Sequence[Dataset] = DATASETS) -> list[str]:
     """The columns that ``with_faults`` adds."""
     return ["malformed", *_null_flags(datasets).values()]
@@ -48,7 +53,7 @@ def with_faults(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Dat
     flags, checks = _null_flags(datasets), [f"{MALFORMED} AS malformed"]
     for name, flag in flags.items():
         applies = f"dataset IN ({sql_texts(dataset.name for dataset in datasets if name in dataset.not_null)})"
-        checked = f"{applies} AND fields IS NOT NULL AND array_contains(header, '{name}')"
+        checked = f"{applies} AND fields IS NOT NULL AND {place_of(lines, name)} >= 0"
         checks.append(f"{name}_text IS NULL AND {checked} AS {flag}")
     return with_texts(lines, list(flags)).selectExpr(*lines.columns, *checks)
 

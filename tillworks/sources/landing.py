@@ -20,7 +20,7 @@ lines
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,9 +90,15 @@ def with_lines(chunks: DataFrame) -> DataFrame:
     return chunks.withColumn("lines", F.coalesce(split_lines("bytes", starts_file="chunk_no = 0"), F.array()))
 
 
-def chunk_lines(chunks: DataFrame, split_header: Callable[[str], Column] = split_fields) -> DataFrame:
-    """Turn chunks into lines, without a shuffle."""
-    file_columns = [*FILE_KEY, "dataset", "header_line", "header"]
+def chunk_lines(
+    chunks: DataFrame, split_header: Callable[[str], Column] = split_fields, locate: Iterable[str] = ()
+) -> DataFrame:
+    """Turn chunks into lines, without a shuffle.
+
+    The header is searched once per chunk for the names in ``locate``, which spares ``place_of`` a search per line.
+    """
+    places = {f"{name}_place": F.expr(_header_search(name)) for name in locate}
+    file_columns = [*FILE_KEY, "dataset", "header_line", "header", *places]
     first_row = "IF(no_rows, 0, greatest(lines_before, 1)) AS first_row"
     data_rows = """CASE WHEN no_rows THEN array(NULL)
                         WHEN lines_before = 0 THEN slice(lines, 2, array_size(lines))
@@ -100,6 +106,7 @@ def chunk_lines(chunks: DataFrame, split_header: Callable[[str], Column] = split
     numbered = (
         with_lines(chunks)
         .withColumn("header", split_header("header_line"))
+        .withColumns(places)
         .selectExpr("*", "is_last AND lines_before + array_size(lines) <= 1 AS no_rows")
         .selectExpr(*file_columns, first_row, f"posexplode({data_rows})")
         .selectExpr(*file_columns, "first_row + pos AS row_no", "col AS line")
@@ -133,11 +140,20 @@ def with_fields(numbered_lines: DataFrame) -> DataFrame:
     )
 
 
+def _header_search(name: str) -> str:
+    return f"int(array_position(header, {sql_texts([name])}) - 1)"
+
+
+def place_of(lines: DataFrame, name: str) -> str:
+    """SQL for the place, from 0, of a name's first entry in a line's header; -1 if it has none."""
+    return f"{name}_place" if f"{name}_place" in lines.columns else _header_search(name)
+
+
 def with_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``<name>_text`` for each name: the field under its first header entry, null if absent or a null word.
 
     Each field is looked up once, in a projection of its own. Looking it up wherever it is used
     makes the generated method too long for the JVM to compile.
     """
-    found = [f"get(fields, int(array_position(header, {sql_texts([name])})) - 1) AS {name}_text" for name in names]
+    found = [f"get(fields, {place_of(lines, name)}) AS {name}_text" for name in names]
     return lines.selectExpr("*", *found).withColumns({f"{name}_text": value_of(f"{name}_text") for name in names})
