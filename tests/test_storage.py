@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.comparing import row_set
 from tests.examples import frame, product
@@ -85,6 +86,16 @@ def test_a_clustered_log_finds_the_rows_of_any_kind_of_key(spark, warehouse, key
     assert ids(log.near(rows.limit(0))) == []
 
 
+def test_a_large_range_of_a_clustered_log_is_shared_between_tasks(spark, warehouse):
+    rows = spark.range(45_000_000_000, 45_000_200_000).selectExpr("id", "md5(string(id)) AS content")
+    log = warehouse.clustered_log("rows", schema_of(rows), "id")
+    log.write(rows, version=1)
+    per_file = dict(log.read().groupBy(F.input_file_name()).count().collect())
+    assert len({Path(name).parent for name in per_file}) == 1
+    assert sum(per_file.values()) == 200_000 and max(per_file.values()) < 160_000
+    assert ids(log.with_keys(rows.where("id % 100000 = 7"))) == [45_000_000_007, 45_000_100_007]
+
+
 def test_a_table_can_be_replaced_by_rows_read_from_itself(spark, warehouse):
     first = warehouse.publish("numbers", spark.range(4))
     assert ids(warehouse.publish("numbers", first.where("id % 2 = 1"))) == [1, 3]

@@ -211,7 +211,8 @@ class Workflow:
             if gate.is_open:
                 seen_by = sorted({offer.seen_by for offer in gate.offers})
                 names = {offer.dataset for offer in gate.offers}
-                rows = {name: self.intake.rows_of(offered, name, seen_by) for name in names}
+                own = offered.where(F.col("seen_by").isin(seen_by))
+                rows = {name: self.intake.rows_of(own.where(F.col("dataset") == name), name, seen_by) for name in names}
                 batches[gate.run] = _batch(gate.run.batch_no, rows)
 
         def take(step: Step, gate: _Gate) -> None:

@@ -22,6 +22,8 @@ MAX_COUNTER_DIGITS = 15
 UNORDERED_RANGES = 8
 # Up to so many ranges, each one's own lowest and highest key is also handed to the Parquet reader.
 MAX_BOUNDED_RANGES = 32
+# A range is dealt out in so many slices for each core. Spark joins small slices again, so few rows make few files.
+SLICES_PER_CORE = 4
 
 
 def key_range(key: str, key_type: str) -> str:
@@ -35,7 +37,10 @@ def key_range(key: str, key_type: str) -> str:
 
 @dataclass(frozen=True)
 class ClusteredLog(LogTable):
-    """A log with one folder for each ``key_range`` of a version, in which the rows are sorted by ``key``."""
+    """A log with one folder for each ``key_range`` of a version, in whose files the rows are sorted by ``key``.
+
+    A run's keys often all lie in one range, so several tasks share the writing, and later the reading, of a range.
+    """
 
     partition_by: tuple[str, ...] = ("key_range",)
     key: str = field(kw_only=True)
@@ -66,7 +71,13 @@ class ClusteredLog(LogTable):
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         ranged = super()._laid_out(rows).withColumn("key_range", F.expr(self._range()))
-        return ranged.hint("rebalance", "key_range").sortWithinPartitions("key_range", self.key)
+        slices = SLICES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return (
+            ranged.withColumn("key_slice", F.pmod(F.xxhash64(self.key), F.lit(slices)))
+            .hint("rebalance", "key_range", "key_slice")
+            .drop("key_slice")
+            .sortWithinPartitions("key_range", self.key)
+        )
 
     def _stored_schema(self) -> str:
         return f"{self.schema}, key_range bigint"
